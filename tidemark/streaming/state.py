@@ -1,0 +1,41 @@
+"""Lake tables in which a streaming job keeps what it must remember."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tidemark.lake.replica import Replica
+from tidemark.operators.shape import DELETED, as_batch, with_partition_day
+from tidemark.spec import TableSpec
+from tidemark.storage import Folder
+
+# Each trigger adds only a small batch, so compaction can wait longer than for a replica.
+_COMPACT_EVERY = 10
+_DAY = "state_day"
+
+
+class StateTable:
+    """One row per key, filed by the day of `time`. The last write of a key wins.
+
+    Writing the same rows again changes nothing, so a repeated micro-batch does no harm.
+    """
+
+    def __init__(self, folder: Folder, keys: Sequence[str], time: str, keys_move: bool = False):
+        spec = TableSpec(tuple(keys), None, _DAY, time, load_time=None, keys_move=keys_move)
+        self.replica = Replica(folder.spark, folder.path, spec, _COMPACT_EVERY)
+
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The rows. Before the first write there are none, with the columns of `like`."""
+        if like is not None:
+            self._create(like)
+        return self.replica.read().drop(_DAY)
+
+    def put(self, rows: DataFrame) -> None:
+        """Store rows with unique keys. If they have a delete marker, tombstones remove theirs."""
+        self._create(rows.drop(DELETED))
+        batch = rows if DELETED in rows.columns else as_batch(rows)
+        self.replica.upsert(with_partition_day(batch, self.replica.spec))
+
+    def _create(self, like: DataFrame) -> None:
+        if not self.replica.base.snapshot().number:
+            self.replica.base.create(with_partition_day(like, self.replica.spec).schema)
