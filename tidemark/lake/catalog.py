@@ -17,7 +17,7 @@ def register(replica: Replica, name: str) -> None:
     """
     spark, base = replica.spark, replica.base
     snapshot = replica.compact()
-    wanted = _locations(snapshot)
+    wanted, data = _locations(snapshot), base.data.qualified_path
     table = ".".join(map(_identifier, name.split(".")))
     properties = _properties(spark, table) if spark.catalog.tableExists(table) else None
     if properties is not None and properties.get(_PATH_PROPERTY) != base.root.path:
@@ -32,7 +32,7 @@ def register(replica: Replica, name: str) -> None:
         spark.sql(
             f"CREATE TABLE {table} ({snapshot.schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({_identifier(base.partition)}) "
-            f"LOCATION {_text(base.data.qualified_path)} TBLPROPERTIES "
+            f"LOCATION {_text(data)} TBLPROPERTIES "
             f"('{_PATH_PROPERTY}' = {_text(base.root.path)}, '{_COMMIT_PROPERTY}' = '0')"
         )
 
@@ -40,7 +40,7 @@ def register(replica: Replica, name: str) -> None:
         return f"PARTITION ({_identifier(base.partition)} = {_text(day or NULL_PARTITION)})"
 
     def location(day: str | None) -> str:
-        return f"LOCATION {_text(f'{base.data.qualified_path}/{wanted[day]}')}"
+        return f"LOCATION {_text(f'{data}/{wanted[day]}')}"
 
     listed, known = listed_partitions(spark, name), _locations(published)
     if added := wanted.keys() - listed:

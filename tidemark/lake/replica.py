@@ -19,13 +19,12 @@ from tidemark.lake.table import (
     read_folders,
     unused_folders,
 )
-from tidemark.operators.keyed import latest_per_key, with_keys
-from tidemark.operators.merge import apply_batch
-from tidemark.operators.shape import DELETED, as_batch, live_rows
+from tidemark.operators.keyed import with_keys
+from tidemark.operators.merge import BATCH, apply_batches, resolve
+from tidemark.operators.shape import DELETED, live_rows
 from tidemark.spec import TableSpec
 
 COMPACT_EVERY = 3
-BATCH = "change_batch"
 
 
 @dataclass(frozen=True)
@@ -78,27 +77,26 @@ class Replica:
         `with_batch` adds the number of the pending batch that a row comes from; null for the base.
         """
         snapshot = snapshot or self.base.written_snapshot()
-        rows = self.base.read(snapshot).withColumn(BATCH, F.lit(None).cast("bigint"))
-        if batches := pending_batches(snapshot):
-            reach = self._reach(batches)
-            merged = apply_batch(rows.where(reach), self.changes(snapshot, batches), self.spec)
-            rows = rows.where(~reach).unionByName(merged)
+        rows = self.base.read(snapshot)
+        if not (batches := pending_batches(snapshot)):
+            return rows.withColumn(BATCH, F.lit(None).cast("bigint")) if with_batch else rows
+        reach = self._reach(batches)
+        merged = apply_batches(rows.where(reach), self.batch_rows(snapshot, batches), self.spec)
+        rows = rows.where(~reach).unionByName(merged, allowMissingColumns=True)
         return rows if with_batch else rows.drop(BATCH)
 
     def lookup(self, wanted: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
         """The visible rows whose key occurs in `wanted`. Only these rows are merged."""
-        snapshot, keys = snapshot or self.base.written_snapshot(), self.spec.keys
-        images = as_batch(self.base.read(snapshot)).withColumn(BATCH, F.lit(None).cast("bigint"))
-        images = images.unionByName(self._batch_rows(snapshot, pending_batches(snapshot)))
-        newest = latest_per_key(with_keys(images, wanted, keys), keys, [*self.spec.ordering, BATCH])
-        return live_rows(newest).drop(BATCH)
-
-    def changes(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> DataFrame:
-        """These batches as one: each key's newest row, tombstones included."""
-        rows = self._batch_rows(snapshot, batches)
-        if len(batches) > 1:
-            rows = latest_per_key(rows, self.spec.keys, [*self.spec.ordering, BATCH])
-        return rows
+        snapshot = snapshot or self.base.written_snapshot()
+        parts = self.base.read(snapshot), self.batch_rows(snapshot, pending_batches(snapshot))
+        stored, pending = (with_keys(part, wanted, self.spec.keys) for part in parts)
+        return resolve(stored, pending, self.spec).drop(BATCH)
+
+    def batch_rows(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> DataFrame:
+        """The rows of these batches, tombstones included, each with its `BATCH`."""
+        markers = [StructField(DELETED, BooleanType()), StructField(BATCH, LongType())]
+        schema = StructType([*snapshot.schema, *markers])
+        return read_folders(self._changes, [batch.folder for batch in batches], schema)
 
     def load(self, batch: DataFrame) -> int:
         """Replace the table with a prepared batch, and return the commit's number."""
@@ -169,13 +167,8 @@ class Replica:
         used = {batch.folder for snapshot in recent for batch in pending_batches(snapshot)}
         return self.base.superseded_folders(keep) + unused_folders(self._changes, used)
 
-    def _batch_rows(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> DataFrame:
-        markers = [StructField(DELETED, BooleanType()), StructField(BATCH, LongType())]
-        schema = StructType([*snapshot.schema, *markers])
-        return read_folders(self._changes, [batch.folder for batch in batches], schema)
-
     def _fold(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> Snapshot:
-        changes = self.changes(snapshot, batches).drop(BATCH)
+        changes = self.batch_rows(snapshot, batches)
         touched = changes.select(self.spec.partition)
         if self.spec.keys_move:
             # Only the key columns are scanned, and only in files that the key bounds reach.
@@ -183,7 +176,7 @@ class Replica:
             held = with_keys(candidates, changes, self.spec.keys)
             touched = touched.union(held.select(self.spec.partition))
         days = partition_values(touched, self.spec.partition)
-        merged = apply_batch(self.base.read(snapshot, days), changes, self.spec)
+        merged = apply_batches(self.base.read(snapshot, days), changes, self.spec).drop(BATCH)
         return self.base.replace(snapshot, days, merged, pending=[])
 
     def _reach(self, batches: Sequence[ChangeBatch]) -> Column:

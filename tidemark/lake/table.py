@@ -27,6 +27,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Listing folders on a mounted disk takes less time than starting a job that lists them.
 _LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+# Parquet pages carry checksums, so Hadoop's `.crc` files would only double the files to create.
+_LOCAL_WRITING = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class MissingTable(RuntimeError):
@@ -220,7 +225,8 @@ class LakeTable:
         partition_by = [self.partition] if self.partition else []
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
-        rows.write.partitionBy(*partition_by).parquet(load.path, compression="zstd")
+        writer = rows.write.options(**_LOCAL_WRITING if load.is_local else {})
+        writer.partitionBy(*partition_by).parquet(load.path, compression="zstd")
         folders = [load.child(name) for name in load.names()] if self.partition else [load]
         written = {folder.path.removeprefix(self.data.path + "/"): folder for folder in folders}
         self._own_loads |= written

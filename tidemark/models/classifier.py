@@ -83,8 +83,10 @@ def train_and_evaluate(
     training: DataFrame, held_out: DataFrame, label: str, folder: Folder
 ) -> Evaluation:
     """Train, score the held-out rows, and save `model` and `evaluation.json` in a new folder."""
-    model = train(training, label)
-    model.save(folder.child("model").path)
+    saved = folder.child("model").path
+    train(training, label).save(saved)
+    # Unlike a fresh model, a loaded one does not drag its training summary along to the executors.
+    model = PipelineModel.load(saved)
     scored = materialize(score(model, held_out), folder)
     area = area_under_roc(scored, label)
     folder.write_record("evaluation.json", {"label": label, "area_under_roc": area})

@@ -10,29 +10,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import sum_or_zero, total
-from tidemark.operators.keyed import join_on_keys, side_by_side, with_keys, without_keys
-from tidemark.operators.shape import DELETED, live_rows
+from tidemark.operators.keyed import (
+    join_on_keys,
+    latest_per_key,
+    side_by_side,
+    with_keys,
+    without_keys,
+)
+from tidemark.operators.shape import DELETED, as_batch, live_rows
 from tidemark.spec import TableSpec
 
+BATCH = "change_batch"
 SIGN = "_sign"
 _STORED = "_stored"
 
 
-def apply_batch(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table after the batch.
+def resolve(stored: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key's newest row among stored rows and numbered batches, unless it is a tombstone.
 
-    The stored rows only ever stream past the batch's keys and versions. While those are small
-    enough to broadcast, the table is not shuffled at all.
+    Equal versions go to the highest `BATCH`, which is null for a stored row.
     """
-    entering = live_rows(batch)
-    if not spec.ordering:
-        return without_keys(stored, batch, spec.keys).unionByName(entering)
-    version = F.struct(*spec.ordering)
-    incoming = batch.select(*spec.keys, version.alias("_incoming"))
-    replaced = version <= F.col("_incoming")
-    kept = join_on_keys(stored, incoming, spec.keys, "left_anti", replaced)
-    newer = join_on_keys(stored, incoming, spec.keys, "left_semi", ~replaced)
-    return kept.unionByName(without_keys(entering, newer, spec.keys))
+    images = as_batch(stored).unionByName(batches, allowMissingColumns=True)
+    return live_rows(latest_per_key(images, spec.keys, [*spec.ordering, BATCH]))
+
+
+def apply_batches(stored: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table after the batches, with the `BATCH` that each row comes from.
+
+    Only rows that a batch contests are ranked. The others stream past the batches' keys, and are
+    not shuffled at all while those keys are small enough to broadcast.
+    """
+    winners = resolve(with_keys(stored, batches, spec.keys), batches, spec)
+    return without_keys(stored, batches, spec.keys).unionByName(winners, allowMissingColumns=True)
 
 
 def _with_stored_row(batch: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import clock_literal
 from tidemark.functions.numbers import total
-from tidemark.lake.replica import BATCH, Replica, pending_batches
+from tidemark.lake.replica import Replica, pending_batches
 from tidemark.lake.totals import TotalsTable
 from tidemark.operators import merge
 from tidemark.operators.keyed import with_keys
-from tidemark.operators.shape import prepare_batch
+from tidemark.operators.shape import newest_images, prepare_batch
 from tidemark.plans import orders, sql
 from tidemark.plans.orders import LOAD_TIME, ORDER_COLUMNS, ORDERS, read_table
 from tidemark.spec import TableSpec
@@ -114,7 +114,7 @@ JOIN {sql.LANDED} n USING (order_id) LEFT JOIN lake_orders l USING (order_id)
 def merge_on_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake as readers see it while all batches lie beside an unchanged base."""
     replica, _ = _with_batches_committed(spark, data_dir, compact_every=None)
-    number = F.col(BATCH).cast("int").alias(BATCH_NO)
+    number = F.col(merge.BATCH).cast("int").alias(BATCH_NO)
     return replica.read(with_batch=True).select(*ORDER_COLUMNS, "order_date", number)
 
 
@@ -129,8 +129,9 @@ def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     replica, _ = _with_batches_committed(spark, data_dir, compact_every=None)
     pending = replica.base.snapshot()
     before, after = replica.base.read(pending), replica.base.read(replica.compact())
-    winners = merge.winning_changes(before, replica.changes(pending, pending_batches(pending)), ORDERS)
-    moves = merge.signed_rows(winners, ["order_date", "amount"])
+    folded = replica.batch_rows(pending, pending_batches(pending))
+    newest = newest_images(folded, ORDERS, arrival=[merge.BATCH])
+    moves = merge.signed_rows(merge.winning_changes(before, newest, ORDERS), ["order_date", "amount"])
     entries = (
         before.selectExpr("order_date", "amount", "'before' AS entry")
         .union(moves.selectExpr("order_date", "amount", f"IF({merge.SIGN} < 0, 'displaced', 'entered')"))
@@ -185,7 +186,7 @@ def rollback_batches(spark: SparkSession, data_dir: str, count: int = 2) -> Data
     replica, ledger = _with_batches_committed(spark, data_dir, compact_every=None)
     committed = replica.base.snapshot()
     withdrawn = roll_back(replica, ledger, min(count, len(pending_batches(committed))))
-    affected = replica.changes(committed, withdrawn)
+    affected = replica.batch_rows(committed, withdrawn)
     undone, restored = (
         replica.lookup(affected, snapshot).select(*ORDER_COLUMNS) for snapshot in (committed, None)
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import os
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,35 +26,25 @@ class Folder:
         self.spark = spark
         self.path = os.fspath(path).rstrip("/")
         self._made_here = False
-
-    @cached_property
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-
-    @cached_property
-    def _fs(self):
-        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return self._hadoop_path(self.path).getFileSystem(settings)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._entry("").getFileSystem(settings)
+        self.is_local = self._fs.getUri().getScheme() == "file"
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    @cached_property
+    @property
     def qualified_path(self) -> str:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._entry("")).toString()
 
-    @cached_property
-    def is_local(self) -> bool:
-        """Whether the folder is on a mounted disk."""
-        return self._fs.getUri().getScheme() == "file"
-
     def child(self, name: str) -> Folder:
         """A folder within this one."""
         if {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"{name!r} is not a name within {self.path}")
-        child = Folder(self.spark, f"{self.path}/{name}")
-        child._made_here = self._made_here
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
         return child
 
     def fresh_child(self, prefix: str) -> Folder:

@@ -19,6 +19,15 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted disk a rename is atomic and Hadoop keeps checksums already. The default file manager
+# would start several processes for each state file there.
+_LOCAL_PROGRESS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 class StreamJob(Protocol):
@@ -45,9 +54,10 @@ def launch(writer: DataStreamWriter, progress: Folder, **trigger) -> StreamingQu
     if the session sets it, else one per core.
     """
     spark = progress.spark
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = _STATE_STORE | (_LOCAL_PROGRESS if progress.is_local else {})
+    settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = writer.option("checkpointLocation", progress.path)
-    with scoped_settings(spark, _STATE_STORE | partitions):
+    with scoped_settings(spark, settings):
         return writer.trigger(**trigger or {"availableNow": True}).start()
 
 
