@@ -24,6 +24,11 @@ def format_time(value: datetime | None) -> str | None:
     return None if value is None else value.isoformat(" ", "microseconds")
 
 
+def read_time(text: str | None) -> datetime | None:
+    """The reverse of `format_time`. Empty text is no time."""
+    return datetime.fromisoformat(text.strip()) if text else None
+
+
 def clock_literal(value: datetime | None) -> Column:
     """A naive Python time as a `timestamp_ntz` constant that Spark can push into a scan."""
     return F.lit(format_time(value)).cast("timestamp_ntz")

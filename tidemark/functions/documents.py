@@ -5,16 +5,28 @@ from pyspark.sql import functions as F
 
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
+    """Parse JSON text into a document for `is_whole_object` and `member`.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
     parsed inside an array that ends with the text's own hash: the parser only arrives at that
     second element if it consumed the whole text as the first.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    sealed = F.try_variant_get(wrapped, "$[1]", "string") == seal
-    return F.when(sealed, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
+
+
+def is_whole_object(document: Column, text: Column) -> Column:
+    """Whether the text that a document was parsed from is exactly one JSON object."""
+    sealed = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_seal(text))
+    return sealed & text.rlike(r"\A\s*\{")
+
+
+def member(document: Column, name: str, data_type: str = "variant") -> Column:
+    """A top-level member of a document, or null if it is absent or not of that type."""
+    return F.try_variant_get(document, f"$[0].{name}", data_type)
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def typed_value(value: Column, variant_type: str, data_type: str) -> Column:

@@ -1,7 +1,7 @@
 """Expressions that compare or summarise whole rows."""
 
 import operator
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,18 +13,16 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A name as Spark SQL spells it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of at least one condition."""
     return reduce(operator.and_, conditions)
 
 
-def one_of(name: str, values: Collection) -> Column:
-    """`isin` that is never null and treats `None` as a value."""
-    column = F.col(name)
-    listed = column.isin([value for value in values if value is not None])
-    return column.isNull() | listed if None in values else column.isNotNull() & listed
-
-
 def differing_names(left: str, right: str, names: Sequence[str]) -> Column:
     """The fields in which two struct columns differ, joined by commas. Null equals null."""
     return F.concat_ws(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from tidemark.functions.rows import quoted
 from tidemark.lake.replica import Replica
 from tidemark.lake.table import NULL_PARTITION, Snapshot, partition_value
 
@@ -18,7 +19,7 @@ def register(replica: Replica, name: str) -> None:
     spark, base = replica.spark, replica.base
     snapshot = replica.compact()
     wanted, data = _locations(snapshot), base.data.qualified_path
-    table = ".".join(map(_identifier, name.split(".")))
+    table = ".".join(map(quoted, name.split(".")))
     properties = _properties(spark, table) if spark.catalog.tableExists(table) else None
     if properties is not None and properties.get(_PATH_PROPERTY) != base.root.path:
         raise ValueError(f"{name} already names another table than {base.root.path}")
@@ -31,13 +32,13 @@ def register(replica: Replica, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(
             f"CREATE TABLE {table} ({snapshot.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({_identifier(base.partition)}) "
+            f"PARTITIONED BY ({quoted(base.partition)}) "
             f"LOCATION {_text(data)} TBLPROPERTIES "
             f"('{_PATH_PROPERTY}' = {_text(base.root.path)}, '{_COMMIT_PROPERTY}' = '0')"
         )
 
     def clause(day: str | None) -> str:
-        return f"PARTITION ({_identifier(base.partition)} = {_text(day or NULL_PARTITION)})"
+        return f"PARTITION ({quoted(base.partition)} = {_text(day or NULL_PARTITION)})"
 
     def location(day: str | None) -> str:
         return f"LOCATION {_text(f'{data}/{wanted[day]}')}"
@@ -56,7 +57,7 @@ def register(replica: Replica, name: str) -> None:
 
 def listed_partitions(spark: SparkSession, name: str) -> set[str | None]:
     """The partition values that the catalog lists for a table."""
-    table = ".".join(map(_identifier, name.split(".")))
+    table = ".".join(map(quoted, name.split(".")))
     return {partition_value(row[0]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 
 
@@ -71,9 +72,5 @@ def _properties(spark: SparkSession, table: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, LongType, StructField, StructType
 
-from tidemark.functions.rows import one_of
 from tidemark.lake.table import (
     RETAINED_COMMITS,
     LakeTable,
@@ -20,8 +19,8 @@ from tidemark.lake.table import (
     unused_folders,
 )
 from tidemark.operators.keyed import with_keys
-from tidemark.operators.merge import BATCH, apply_batches, resolve
-from tidemark.operators.shape import DELETED, live_rows
+from tidemark.operators.merge import BATCH, apply_batch, apply_batches
+from tidemark.operators.shape import DELETED, as_batch, live_rows, newest_images
 from tidemark.spec import TableSpec
 
 COMPACT_EVERY = 3
@@ -74,15 +73,16 @@ class Replica:
     def read(self, snapshot: Snapshot | None = None, *, with_batch: bool = False) -> DataFrame:
         """The visible rows. The result stays pinned to this commit, whatever is written later.
 
-        `with_batch` adds the number of the pending batch that a row comes from; null for the base.
+        `with_batch` adds the number of the pending batch that a row comes from, or null.
         """
         snapshot = snapshot or self.base.written_snapshot()
-        rows = self.base.read(snapshot)
         if not (batches := pending_batches(snapshot)):
+            rows = self.base.read(snapshot)
             return rows.withColumn(BATCH, F.lit(None).cast("bigint")) if with_batch else rows
-        reach = self._reach(batches)
-        merged = apply_batches(rows.where(reach), self.batch_rows(snapshot, batches), self.spec)
-        rows = rows.where(~reach).unionByName(merged, allowMissingColumns=True)
+        reached = snapshot.partitions if self.spec.keys_move else _days_of(batches)
+        rows = self._merged(self.base.read(snapshot, reached), snapshot, batches)
+        if settled := snapshot.partitions - reached:
+            rows = rows.unionByName(self.base.read(snapshot, settled), allowMissingColumns=True)
         return rows if with_batch else rows.drop(BATCH)
 
     def lookup(self, wanted: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
@@ -90,7 +90,8 @@ class Replica:
         snapshot = snapshot or self.base.written_snapshot()
         parts = self.base.read(snapshot), self.batch_rows(snapshot, pending_batches(snapshot))
         stored, pending = (with_keys(part, wanted, self.spec.keys) for part in parts)
-        return resolve(stored, pending, self.spec).drop(BATCH)
+        images = as_batch(stored).unionByName(pending, allowMissingColumns=True)
+        return live_rows(newest_images(images, self.spec, arrival=[BATCH])).drop(BATCH)
 
     def batch_rows(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> DataFrame:
         """The rows of these batches, tombstones included, each with its `BATCH`."""
@@ -126,7 +127,7 @@ class Replica:
         is_integer = isinstance(snapshot.schema[key].dataType, IntegralType)
         bounded = F.col(key) if is_integer else F.lit(None).cast("bigint")
         seen, load = Observation(), self._changes.fresh_child("load=")
-        batches.hint("rebalance", BATCH).observe(
+        batches.hint("rebalance", *self.spec.keys).observe(
             seen,
             F.collect_set(self.spec.partition).alias("days"),
             F.count_if(F.isnull(self.spec.partition)).alias("undated"),
@@ -167,24 +168,31 @@ class Replica:
         used = {batch.folder for snapshot in recent for batch in pending_batches(snapshot)}
         return self.base.superseded_folders(keep) + unused_folders(self._changes, used)
 
+    def _merged(
+        self, stored: DataFrame, snapshot: Snapshot, batches: Sequence[ChangeBatch]
+    ) -> DataFrame:
+        apply = apply_batch if len(batches) == 1 else apply_batches
+        return apply(stored, self.batch_rows(snapshot, batches), self.spec)
+
     def _fold(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> Snapshot:
-        changes = self.batch_rows(snapshot, batches)
-        touched = changes.select(self.spec.partition)
-        if self.spec.keys_move:
-            # Only the key columns are scanned, and only in files that the key bounds reach.
-            candidates = self.base.read(snapshot).where(self._reach(batches))
-            held = with_keys(candidates, changes, self.spec.keys)
-            touched = touched.union(held.select(self.spec.partition))
-        days = partition_values(touched, self.spec.partition)
-        merged = apply_batches(self.base.read(snapshot, days), changes, self.spec).drop(BATCH)
-        return self.base.replace(snapshot, days, merged, pending=[])
-
-    def _reach(self, batches: Sequence[ChangeBatch]) -> Column:
-        """A predicate, fit for pushdown, that holds for every base row the batches may replace."""
+        days = self._touched_days(snapshot, batches)
+        merged = self._merged(self.base.read(snapshot, days), snapshot, batches)
+        return self.base.replace(snapshot, days, merged.drop(BATCH), pending=[])
+
+    def _touched_days(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> set[str | None]:
+        """The days that the batches' rows belong to, and those that hold their keys now."""
+        changes, day = self.batch_rows(snapshot, batches), self.spec.partition
         if not self.spec.keys_move:
-            return one_of(self.spec.partition, {day for batch in batches for day in batch.days})
-        if any(batch.key_bounds is None for batch in batches):
-            return F.lit(True)
-        bounds = [bound for batch in batches for bound in batch.key_bounds]
-        key = F.col(self.spec.keys[0])
-        return key.isNull() | key.between(min(bounds), max(bounds))
+            return partition_values(changes, day)
+        # Only the key columns are scanned, and only in row groups that the key bounds reach.
+        candidates = self.base.read(snapshot)
+        if all(batch.key_bounds for batch in batches):
+            bounds = [bound for batch in batches for bound in batch.key_bounds]
+            key = F.col(self.spec.keys[0])
+            candidates = candidates.where(key.isNull() | key.between(min(bounds), max(bounds)))
+        held = with_keys(candidates, changes, self.spec.keys)
+        return partition_values(changes.select(day).union(held.select(day)), day)
+
+
+def _days_of(batches: Sequence[ChangeBatch]) -> set[str | None]:
+    return {day for batch in batches for day in batch.days}

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.functions.rows import quoted
 from tidemark.session import scoped_settings
 from tidemark.storage import Folder, Journal
 
@@ -32,6 +33,8 @@ _LOCAL_WRITING = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# A day costs a file however few rows it has, so even a small write is worth several tasks.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 class MissingTable(RuntimeError):
@@ -68,7 +71,7 @@ def read_folders(root: Folder, folders: Sequence[str], schema: StructType) -> Da
     reader = spark.read.schema(schema).option("basePath", root.path)
     with scoped_settings(spark, _LOCAL_LISTING if root.is_local else {}):
         rows = reader.parquet(*(f"{root.path}/{folder}" for folder in folders))
-    return rows.select(*schema.names)
+    return rows.selectExpr(*map(quoted, schema.names))
 
 
 @dataclass(frozen=True)
@@ -120,6 +123,7 @@ class LakeTable:
         self.root = Folder(spark, path)
         self.data = self.root.child("data")
         self._commits = Journal(self.root.child("commits"))
+        self._last_committed = Snapshot()
         self._own_loads: dict[str, Folder] = {}
 
     def snapshot(self, number: int | None = None) -> Snapshot:
@@ -127,6 +131,8 @@ class LakeTable:
         number = self._commits.last_number() if number is None else number
         if number == 0:
             return Snapshot()
+        if number == self._last_committed.number:
+            return self._last_committed
         record = self._commits.read(number)
         schema = StructType.fromJson(record["schema"])
         return Snapshot(number, schema, tuple(record["folders"]), record["notes"])
@@ -178,7 +184,7 @@ class LakeTable:
         `ConcurrentWrite` if `base` is no longer the newest commit.
         """
         base.check_columns(rows)
-        rows = rows.select(*base.schema.names)
+        rows = rows.selectExpr(*map(quoted, base.schema.names))
         kept = tuple(folder for folder in base.folders if partition_value(folder) not in partitions)
         folders = kept + self._write(self._balanced(rows) if balance else rows)
         return self._commit(Snapshot(base.number + 1, base.schema, folders, base.notes | notes))
@@ -226,7 +232,8 @@ class LakeTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
         writer = rows.write.options(**_LOCAL_WRITING if load.is_local else {})
-        writer.partitionBy(*partition_by).parquet(load.path, compression="zstd")
+        with scoped_settings(rows.sparkSession, _SMALL_TASKS if self.partition else {}):
+            writer.partitionBy(*partition_by).parquet(load.path, compression="zstd")
         folders = [load.child(name) for name in load.names()] if self.partition else [load]
         written = {folder.path.removeprefix(self.data.path + "/"): folder for folder in folders}
         self._own_loads |= written
@@ -239,6 +246,7 @@ class LakeTable:
             "notes": snapshot.notes,
         }
         self._commits.write(snapshot.number, record)
+        self._last_committed = snapshot
         return snapshot
 
 

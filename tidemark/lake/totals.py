@@ -18,6 +18,11 @@ class TotalsTable:
         self.table = LakeTable(spark, path)
         self.groups, self.amount = list(groups), amount
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that the totals are made of."""
+        return [*self.groups, self.amount]
+
     def rebuild(self, rows: DataFrame) -> Snapshot:
         """Sum a whole table."""
         return self.table.overwrite(totals_by(rows, self.groups, self.amount))

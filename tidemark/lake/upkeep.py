@@ -119,21 +119,15 @@ def purge_deleted_keys(archive: LakeTable, source: DataFrame, spec: TableSpec) -
     `archive.superseded_folders(keep=1)` lists them for the storage's retention job.
     """
     snapshot, day = archive.written_snapshot(), archive.partition
-    images = archive.read(snapshot).groupBy(*spec.keys, day).count()
-    surviving = source.where(~spec.is_deleted()).select(*spec.keys, F.lit(True).alias("_survives"))
-    purged = F.lit(False) if source.isEmpty() else F.isnull("_survives")
-    verdicts = materialize(
-        join_on_keys(images, surviving, spec.keys, "left").select(
-            *images.columns, purged.alias("_purged")
-        )
-    )
-    doomed = verdicts.where("_purged")
+    images = archive.read(snapshot, () if source.isEmpty() else None)
+    surviving = source.where(~spec.is_deleted())
+    doomed = materialize(without_keys(images.groupBy(*spec.keys, day).count(), surviving, spec.keys))
+    sizes = materialize(archive.read(snapshot).groupBy(day).agg(F.count("*").alias("rows_before")))
     if days := partition_values(doomed, day):
         kept = without_keys(archive.read(snapshot, days), doomed, [*spec.keys, day])
         archive.replace(snapshot, days, kept)
         archive.erase_own_superseded()
-    return verdicts.groupBy(day).agg(
-        F.sum("count").alias("rows_before"),
-        F.sum(F.expr("IF(_purged, count, 0)")).alias("rows_purged"),
-        F.count_if("_purged").alias("keys_purged"),
+    purged = doomed.groupBy(day).agg(
+        F.sum("count").alias("rows_purged"), F.count("*").alias("keys_purged")
     )
+    return join_on_keys(sizes, purged, [day], "left").fillna(0)

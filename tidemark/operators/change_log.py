@@ -16,7 +16,7 @@ from tidemark.functions.clock import clock_literal, day_of, interval, millis_bet
 from tidemark.functions.numbers import TOTAL_TYPE
 from tidemark.operators.capture import DEFAULT_OVERLAP
 from tidemark.operators.components import connected_components
-from tidemark.operators.keyed import join_on_keys, latest_per_key
+from tidemark.operators.keyed import join_group_facts, join_on_keys, latest_per_key
 from tidemark.operators.quantiles import exact_percentiles
 from tidemark.operators.sequences import (
     Sequences,
@@ -285,27 +285,27 @@ def replay_groups(log: DataFrame, key: str) -> DataFrame:
     transaction links its keys to its least one, never to each other.
     """
     members = materialize(log.where("txn_id IS NOT NULL").select("txn_id", key).distinct())
-    anchors = members.groupBy("txn_id").agg(F.min(key).alias("node"))
-    edges = members.join(anchors, "txn_id").selectExpr(f"{key} AS a", "node AS b")
-    weights = (
-        log.selectExpr(f"{key} AS node", "0 AS txns")
-        .union(anchors.selectExpr("node", "1"))
-        .groupBy("node")
-        .agg(F.sum("txns").alias("txns"))
+    anchors = materialize(
+        members.groupBy("txn_id").agg(F.min(key).alias("node"), F.count("*").alias("size"))
     )
-    components = connected_components(edges)
-    groups = (
-        components.join(weights, "node")
-        .groupBy("component")
-        .agg(
-            F.min("node").alias("group_id"),
-            F.count("*").alias("group_keys"),
-            F.sum("txns").alias("group_txns"),
+    linked = join_group_facts(members, anchors, ["txn_id"], "size")
+    components = connected_components(linked.selectExpr(f"{key} AS a", "node AS b"))
+    # A transaction is counted at its least key. That key is in no component if it is the only one.
+    nodes = materialize(
+        components.join(anchors.groupBy("node").count(), "node", "full").selectExpr(
+            "node", "coalesce(component, node) AS component", "coalesce(count, 0) AS txns"
         )
     )
-    return weights.join(components.join(groups, "component"), "node", "left").selectExpr(
+    groups = nodes.groupBy("component").agg(
+        F.min("node").alias("group_id"),
+        F.count("*").alias("group_keys"),
+        F.sum("txns").alias("group_txns"),
+    )
+    grouped = join_group_facts(nodes, materialize(groups), ["component"], "group_keys")
+    every_key = log.selectExpr(f"{key} AS node").distinct()
+    return every_key.join(grouped, "node", "left").selectExpr(
         f"node AS {key}",
         "coalesce(group_id, node) AS group_id",
         "coalesce(group_keys, 1) AS group_keys",
-        "coalesce(group_txns, txns) AS group_txns",
+        "coalesce(group_txns, 0) AS group_txns",
     )

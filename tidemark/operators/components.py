@@ -5,50 +5,56 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.storage import materialize
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with a `component`, which is one of its nodes.
 
-    Each pass cuts the edges into slices of bounded size, merges the nodes that are connected
-    within a slice, and keeps only the edges between the merged nodes. A hub's edges simply fill
-    several slices. Nodes merge into the one with the least hash, a fresh hash in each pass, which
-    shrinks any graph by a constant factor: a chain of n nodes takes about log n passes at worst.
+    Each pass cuts the edges into slices of bounded size and elects a leader for whatever is
+    connected within a slice. A hub's edges simply fill several slices. The next pass works on the
+    leaders, linked where they share a node. The node with the least hash leads, a fresh hash in
+    each pass, which shrinks any graph by a constant factor: n nodes take about log n passes at
+    worst.
     """
     passes = []
     while True:
         edges = materialize(
             edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
-        slices = math.ceil(edges.count() / edges_per_task)
-        labels = materialize(_merge_nodes(edges, max(slices, 1), seed=len(passes)))
-        if slices <= 1:
+        slices = max(math.ceil(edges.count() / edges_per_task), 1)
+        votes = materialize(_elect_leaders(edges, slices, seed=len(passes)))
+        labels = votes.where("is_first").select("node", "component")
+        if slices == 1:
             break
         passes.append(labels)
-        edges = _relabel(_relabel(edges, "a", labels), "b", labels)
+        edges = votes.selectExpr("leader AS a", "component AS b")
     for earlier in reversed(passes):
-        labels = _relabel(earlier, "component", labels)
+        merged = labels.selectExpr("node AS component", "component AS merged_into")
+        relabelled = earlier.join(merged, "component", "left")
+        labels = materialize(
+            relabelled.selectExpr("node", "coalesce(merged_into, component) AS component")
+        )
     return labels
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*rows.columns)
-
-
-def _merge_nodes(edges: DataFrame, slices: int, seed: int) -> DataFrame:
+def _elect_leaders(edges: DataFrame, slices: int, seed: int) -> DataFrame:
+    """Per node and slice that holds it: its `leader` there, and its best one as `component`."""
     hashed = edges.repartitionByRange(slices, "a", "b").select(
         "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab")
     )
-    leaders = hashed.mapInArrow(_slice_leaders(), "node bigint, leader bigint, hash bigint")
-    return leaders.groupBy("node").agg(F.min_by("leader", "hash").alias("component"))
+    best_first = Window.partitionBy("node").orderBy("hash")
+    return hashed.mapInArrow(_slice_leaders(), "node bigint, leader bigint, hash bigint").select(
+        "node",
+        "leader",
+        F.first("leader").over(best_first).alias("component"),
+        (F.row_number().over(best_first) == 1).alias("is_first"),
+    )
 
 
 def _slice_leaders() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -59,7 +65,9 @@ def _slice_leaders() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
             return
         edges = pa.Table.from_batches(batches)
         a, b, a_hash, b_hash = (column.to_numpy() for column in edges.columns)
-        hashes, first, ends = np.unique(np.r_[a_hash, b_hash], True, True)
+        hashes, first, ends = np.unique(
+            np.r_[a_hash, b_hash], return_index=True, return_inverse=True
+        )
         nodes = np.r_[a, b][first]
         left, right = np.split(ends, 2)
         leader = np.arange(len(nodes))

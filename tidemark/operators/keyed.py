@@ -1,7 +1,7 @@
 """Joins and reductions by key. A null key is a key like any other.
 
-No join here carries a broadcast hint: Spark broadcasts a side whose measured size allows it and
-shuffles otherwise.
+Only `join_group_facts` asks for a broadcast, of a fixed number of rows. Everywhere else Spark
+broadcasts a side whose size allows it, and shuffles otherwise.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.rows import all_of
 
+_MAX_LARGE_GROUPS = 10_000
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], ordering: Sequence[Column | str]
@@ -53,6 +55,19 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_on_keys(rows, others.select(*keys), keys, "left_anti")
 
 
+def join_group_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Join rows to `facts`, which has one row per group and the group's number of rows as `size`.
+
+    The facts of large groups are broadcast, so that their rows stay where they are. Only rows of
+    groups that fit a task are shuffled. Both inputs are read more than once.
+    """
+    # No more than n groups can each hold an n-th of the total.
+    is_large = F.col(size) >= facts.agg(F.sum(size) / _MAX_LARGE_GROUPS).scalar()
+    large = F.broadcast(facts.where(is_large))
+    others = join_on_keys(without_keys(rows, large, keys), facts, keys)
+    return join_on_keys(rows, large, keys).union(others)
+
+
 def side_by_side(keys: Sequence[str], how: str = "full", **sides: DataFrame) -> DataFrame:
     """Match two tables with unique keys: the keys, and each side's row as a struct or null.
 

@@ -17,7 +17,7 @@ from tidemark.operators.keyed import (
     with_keys,
     without_keys,
 )
-from tidemark.operators.shape import DELETED, as_batch, live_rows
+from tidemark.operators.shape import DELETED, live_rows
 from tidemark.spec import TableSpec
 
 BATCH = "change_batch"
@@ -25,23 +25,38 @@ SIGN = "_sign"
 _STORED = "_stored"
 
 
-def resolve(stored: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key's newest row among stored rows and numbered batches, unless it is a tombstone.
+def apply_batch(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table after a batch with one row per key.
 
-    Equal versions go to the highest `BATCH`, which is null for a stored row.
+    Whole stored rows are read once and never ranked. They stream past the batch's keys and
+    versions, and are not shuffled at all while those are small enough to broadcast.
     """
-    images = as_batch(stored).unionByName(batches, allowMissingColumns=True)
-    return live_rows(latest_per_key(images, spec.keys, [*spec.ordering, BATCH]))
+    kept, winners = _contest(stored, batch, spec)
+    return kept.unionByName(live_rows(winners), allowMissingColumns=True)
 
 
 def apply_batches(stored: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table after the batches, with the `BATCH` that each row comes from.
+    """`apply_batch` for numbered batches: equal versions go to the highest `BATCH`.
 
-    Only rows that a batch contests are ranked. The others stream past the batches' keys, and are
-    not shuffled at all while those keys are small enough to broadcast.
+    Each row of the result has the number of the batch that it comes from, or null.
     """
-    winners = resolve(with_keys(stored, batches, spec.keys), batches, spec)
-    return without_keys(stored, batches, spec.keys).unionByName(winners, allowMissingColumns=True)
+    kept, unbeaten = _contest(stored, batches, spec)
+    winners = latest_per_key(unbeaten, spec.keys, [*spec.ordering, BATCH])
+    return kept.unionByName(live_rows(winners), allowMissingColumns=True)
+
+
+def _contest(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that no change displaces, and the changes that no stored row outdates."""
+    if not spec.ordering:
+        return without_keys(stored, changes, spec.keys), changes
+    version, offered, held = F.struct(*spec.ordering), F.col("_offered"), F.col("_held")
+    offers = changes.select(*spec.keys, version.alias("_offered"))
+    holdings = stored.select(*spec.keys, version.alias("_held"))
+    ahead = join_on_keys(holdings, offers, spec.keys, "left_semi", held > offered)
+    return (
+        join_on_keys(stored, offers, spec.keys, "left_anti", offered >= version),
+        join_on_keys(changes, ahead, spec.keys, "left_anti", held > version),
+    )
 
 
 def _with_stored_row(batch: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
@@ -64,7 +79,8 @@ def classify_changes(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> Da
     incoming_version, stored_version = _versions(spec)
     unknown, tombstone = F.isnull(_STORED), F.col(DELETED)
     same_day = F.equal_null(f"{_STORED}.{spec.partition}", spec.partition)
-    return _with_stored_row(batch, stored, spec).select(
+    places = stored.select(*spec.keys, *spec.ordering, spec.partition)
+    return _with_stored_row(batch, places, spec).select(
         *batch.columns,
         F.when(unknown & tombstone, "noop")
         .when(unknown, "insert")
@@ -78,11 +94,14 @@ def classify_changes(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> Da
     )
 
 
-def winning_changes(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The batch rows that win, each with the stored row that it displaces."""
+def winning_changes(
+    stored: DataFrame, batch: DataFrame, spec: TableSpec, columns: Sequence[str]
+) -> DataFrame:
+    """The batch rows that win, each with these `columns` of the stored row that it displaces."""
     incoming_version, stored_version = _versions(spec)
     wins = F.isnull(_STORED) | (incoming_version >= stored_version)
-    return _with_stored_row(batch, stored, spec).where(wins)
+    needed = dict.fromkeys([*spec.keys, *spec.ordering, *columns])
+    return _with_stored_row(batch, stored.select(*needed), spec).where(wins)
 
 
 def signed_rows(winners: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -105,22 +124,24 @@ def total_changes(winners: DataFrame, groups: Sequence[str], amount: str) -> Dat
     )
 
 
-def delete_outcomes(
-    stored: DataFrame, raw_rows: DataFrame, batch: DataFrame, spec: TableSpec, row_id: str
-) -> DataFrame:
-    """What becomes of each key that `raw_rows` delete, when their prepared `batch` is merged.
-
-    The outcome is `outdated` if the stored row is newer, `restored` if a later live row undid the
-    delete, `removed` if the key leaves the table and `unknown` if it was never there.
-    """
-    deletes = (
+def delete_history(raw_rows: DataFrame, spec: TableSpec, row_id: str) -> DataFrame:
+    """Per key that `raw_rows` delete: its distinct `tombstones`, and the last one's version."""
+    return (
         raw_rows.where(spec.is_deleted())
         .groupBy(*spec.keys)
         .agg(F.count_distinct(row_id).alias("tombstones"), F.max(spec.version).alias("deleted_at"))
     )
+
+
+def delete_outcomes(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the `outcome` of merging a batch of keys that were deleted at some time.
+
+    It is `outdated` if the stored row is newer, `restored` if a later live row undid the delete,
+    `removed` if the key leaves the table and `unknown` if it was never there.
+    """
     effect = F.col("effect")
-    return classify_changes(stored, join_on_keys(batch, deletes, spec.keys), spec).select(
-        *deletes.columns,
+    return classify_changes(stored, batch, spec).select(
+        *batch.columns,
         F.when(effect == "stale", "outdated")
         .when(effect == "delete", "removed")
         .when(effect == "noop", "unknown")

@@ -15,7 +15,6 @@ from tidemark.functions.numbers import sum_or_zero
 from tidemark.functions.text import parse_time
 from tidemark.operators.capture import DEFAULT_OVERLAP
 from tidemark.operators.change_log import COMMIT_ORDER, each_once, is_hard_delete
-from tidemark.operators.keyed import join_on_keys
 from tidemark.operators.quantiles import exact_percentiles
 from tidemark.operators.sequences import Sequences, following, previous
 from tidemark.spec import TableSpec
@@ -106,10 +105,13 @@ def missed_changes(
         F.col("last_run.run_id").alias("previous_run_id"),
         lower.alias("lower_bound"),
     ).where("cause IS NOT NULL")
-    position = F.struct(*COMMIT_ORDER)
-    newest = log.groupBy(*spec.keys).agg(F.max(position).alias("newest"))
-    return join_on_keys(missed, newest, spec.keys).select(
-        *missed.columns, (position < F.col("newest")).alias("superseded")
+    # Matched by change rather than by key, so that the misses of a busy key stay spread out.
+    last_changes = log.groupBy(*spec.keys).agg(
+        F.max_by("change_id", F.struct(*COMMIT_ORDER)).alias("last_change")
+    )
+    is_last = F.expr("change_id = last_change")
+    return missed.join(last_changes.select("last_change"), is_last, "left").select(
+        *missed.columns, F.isnull("last_change").alias("superseded")
     )
 
 

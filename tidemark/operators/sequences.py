@@ -11,11 +11,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from tidemark.functions.rows import as_column
+from tidemark.functions.rows import as_column, quoted
 from tidemark.operators.keyed import join_on_keys, latest_per_key
 
 MIN_SEGMENT_ROWS = "spark.tidemark.minSegmentRows"
@@ -115,17 +115,28 @@ class Sequences:
         self.keys, self.order = list(keys), list(order)
         positions = like.select(*self.keys, *self.order)
         self._position_type = positions.schema.toNullable()
-        self._cuts = self._find_cuts(positions)
+        key_hash = f"xxhash64({', '.join(map(quoted, self.keys)) or 0})"
+        cuts = self._find_cuts(positions, key_hash)
+        self._cuts = [cut.position for cut in cuts]
+        # A position that was picked twice is held by more copies than fit a segment.
+        self._flooded = any(cut.picks > 1 for cut in cuts)
+        cut_keys = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
+        self._in_cut_key = F.expr(f"{key_hash} IN ({cut_keys})" if cuts else "false")
         self._segment = "_".join(["_segment", *self.keys, *self.order])
+        self._part = [*self.keys, self._segment] if cuts else self.keys
 
     def distinct(self, rows: DataFrame, prefer: Sequence[Column | str] = ()) -> DataFrame:
-        """One row per key and position: the greatest by `prefer`, or any if they are copies."""
-        if self._cuts or not self.keys:
+        """One row per key and position: the greatest by `prefer`, or any if they are copies.
+
+        Repeats are dropped within the shuffle that a scan needs anyway. Only a flood of them gets
+        a shuffle of its own, before which each task drops its share.
+        """
+        if self._flooded:
             return latest_per_key(rows, [*self.keys, *self.order], prefer or self.order)
-        # No key is large, so repeats can be dropped within the shuffle that a scan needs anyway.
         position = F.struct(*self.order)
-        window = Window.partitionBy(*self.keys).orderBy(*self.order, *prefer)
-        marked = rows.withColumn("_repeat", F.equal_null(F.lead(position).over(window), position))
+        window = Window.partitionBy(*self._part).orderBy(*self.order, *prefer)
+        repeat = F.equal_null(F.lead(position).over(window), position)
+        marked = self._with_segment(rows).withColumn("_repeat", repeat)
         return marked.where("NOT _repeat").drop("_repeat")
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
@@ -134,24 +145,17 @@ class Sequences:
         Where keys were cut, a helper column stays in the result, so that a second scan of it needs
         no second shuffle.
         """
-        if not self._cuts:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumns({name: s.over(s.value, window) for name, s in scans.items()})
-        if self._segment not in rows.columns:
-            rows = self._with_segment(rows)
-        segment = [*self.keys, self._segment]
-        window = Window.partitionBy(*segment).orderBy(*self.order)
+        rows, window = self._with_segment(rows), Window.partitionBy(*self._part).orderBy(*self.order)
         own = rows.withColumns({name: s.over(s.value, window) for name, s in scans.items()})
+        if not self._cuts:
+            return own
         # At most two rows per cut, and the cuts are bounded by _MAX_SEGMENTS.
         carried = F.broadcast(self._carried_values(rows, scans))
-        return (
-            join_on_keys(own, carried, segment, "left")
-            .withColumns({n: s.combine(F.col(n), F.col(f"_carried.{n}")) for n, s in scans.items()})
-            .drop("_carried")
-        )
+        combined = {n: s.combine(F.col(n), F.col(f"_carried.{n}")) for n, s in scans.items()}
+        return join_on_keys(own, carried, self._part, "left").withColumns(combined).drop("_carried")
 
-    def _find_cuts(self, positions: DataFrame) -> list[str]:
-        """The positions at which large keys are cut, in rising order, as JSON."""
+    def _find_cuts(self, positions: DataFrame, key_hash: str) -> list[Row]:
+        """The positions at which large keys are cut, in rising order, each as JSON."""
         settings = positions.sparkSession.conf
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         least = int(settings.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
@@ -162,46 +166,45 @@ class Sequences:
             return []
         stride = min(_SAMPLES_PER_SEGMENT, segment_rows)
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        cuts = (
+        return (
             positions.sample(stride / segment_rows, seed=0)
+            # The sample has a fixed number of rows per segment, so one task can sort it.
+            .repartition(1)
             .withColumn("_place", F.row_number().over(window))
             .where(F.col("_place") % stride == 0)
-            .agg(F.sort_array(F.collect_set(F.struct(*positions.columns))).alias("cuts"))
+            .groupBy(F.struct(*positions.columns).alias("cut"), F.expr(key_hash).alias("key_hash"))
+            .agg(F.count("*").alias("picks"))
+            .sortWithinPartitions("cut")
+            .select(F.to_json("cut", _EXACT_TIMES).alias("position"), "key_hash", "picks")
+            .collect()
         )
-        return cuts.select(F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
-
-    @staticmethod
-    def _constant(cuts: Sequence[str], fields: StructType) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(fields), _EXACT_TIMES)
 
     def _with_segment(self, rows: DataFrame) -> DataFrame:
-        """Number each row by the cuts at or before it: a binary search, one projection per bit."""
+        """Number each row of a cut key by the cuts at or before it; other rows get null.
+
+        This is a binary search, with one projection per bit of the number.
+        """
+        if not self._cuts or self._segment in rows.columns:
+            return rows
         position = F.struct(*self.keys, *self.order)
-        rows = rows.withColumns({"_position": position, self._segment: F.lit(0)})
+        rows = rows.withColumns({"_position": position, self._segment: F.when(self._in_cut_key, 0)})
         bits = F.col(self._segment)
         for level in reversed(range(len(self._cuts).bit_length())):
             step = 1 << level
-            pivots = self._constant(self._cuts[step - 1 :: 2 * step], self._position_type)
+            listed = F.lit(f"[{','.join(self._cuts[step - 1 :: 2 * step])}]")
+            pivots = F.from_json(listed, ArrayType(self._position_type), _EXACT_TIMES)
             passed = F.when(F.get(pivots, bits) <= F.col("_position"), 1).otherwise(0)
             rows = rows.withColumn(self._segment, bits * 2 + passed)
         return rows.drop("_position")
 
-    def _in_cut_key(self) -> Column:
-        """Whether a row's key goes on beyond one of the two cuts that enclose the row."""
-        if not self.keys:
-            return F.lit(True)
-        cut_keys = self._constant(self._cuts, self._position_type[: len(self.keys)])
-        key, segment = F.struct(*self.keys), F.col(self._segment)
-        return (F.get(cut_keys, segment - 1) == key) | (F.get(cut_keys, segment) == key)
-
     def _carried_values(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """For each segment of a cut key, what the key's other segments add to each scan."""
         position = F.struct(*self.order)
         summaries = (
-            rows.where(self._in_cut_key())
-            .groupBy(*self.keys, self._segment)
+            rows.where(self._in_cut_key)
+            .groupBy(*self._part)
             .agg(*(s.summarise(s.value, position).alias(name) for name, s in scans.items()))
         )
         window = Window.partitionBy(*self.keys).orderBy(self._segment)
         carried = (s.carry(F.col(name), window).alias(name) for name, s in scans.items())
-        return summaries.select(*self.keys, self._segment, F.struct(*carried).alias("_carried"))
+        return summaries.select(*self._part, F.struct(*carried).alias("_carried"))

@@ -15,7 +15,7 @@ from tidemark.operators.shape import newest_images, prepare_batch
 from tidemark.plans import orders, sql
 from tidemark.plans.orders import LOAD_TIME, ORDER_COLUMNS, ORDERS, read_table
 from tidemark.spec import TableSpec
-from tidemark.storage import work_folder
+from tidemark.storage import materialize, work_folder
 from tidemark.sync.batches import BATCH_NO, ROW_ID, commit_batches, roll_back
 from tidemark.sync.ledger import RunLedger
 
@@ -90,11 +90,12 @@ def delete_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the batches' soft deletes into the lake, and report what became of each order."""
     replica = orders.stored_replica(spark, data_dir, compact_every=1)
     landed, before = read_table(spark, data_dir, "order_batches"), replica.read()
-    concerned = with_keys(landed, landed.where(ORDERS.is_deleted()), ORDERS.keys)
-    batch = prepare_batch(concerned, ORDERS, LOAD_TIME, arrival=[BATCH_NO, ROW_ID])
-    replica.upsert(batch)
+    deleted = merge.delete_history(landed, ORDERS, ROW_ID)
+    newest = orders.landed_changes(spark, data_dir)
+    batch = materialize(newest.join(deleted, "order_id"))
+    replica.upsert(batch.select(*newest.columns))
     held = with_keys(replica.read(), batch, ORDERS.keys).selectExpr("order_id", "true AS in_lake")
-    outcomes = merge.delete_outcomes(before, landed, batch, ORDERS, ROW_ID)
+    outcomes = merge.delete_outcomes(before, batch, ORDERS).select(*deleted.columns, "outcome")
     return outcomes.join(held, "order_id", "left").fillna({"in_lake": False})
 
 
@@ -131,11 +132,12 @@ def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     before, after = replica.base.read(pending), replica.base.read(replica.compact())
     folded = replica.batch_rows(pending, pending_batches(pending))
     newest = newest_images(folded, ORDERS, arrival=[merge.BATCH])
-    moves = merge.signed_rows(merge.winning_changes(before, newest, ORDERS), ["order_date", "amount"])
+    counted = ["order_date", "amount"]
+    moves = merge.signed_rows(merge.winning_changes(before, newest, ORDERS, counted), counted)
     entries = (
-        before.selectExpr("order_date", "amount", "'before' AS entry")
-        .union(moves.selectExpr("order_date", "amount", f"IF({merge.SIGN} < 0, 'displaced', 'entered')"))
-        .union(after.selectExpr("order_date", "amount", "'after'"))
+        before.selectExpr(*counted, "'before' AS entry")
+        .union(moves.selectExpr(*counted, f"IF({merge.SIGN} < 0, 'displaced', 'entered')"))
+        .union(after.selectExpr(*counted, "'after'"))
     )
     return entries.groupBy("order_date").agg(
         *(
@@ -221,8 +223,8 @@ def city_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = read_table(spark, data_dir, "lake_orders")
     totals = TotalsTable(spark, work_folder(spark).path, ["order_date", "city"], "amount")
     start = totals.rebuild(lake)
-    winners = merge.winning_changes(lake, orders.landed_changes(spark, data_dir), ORDERS)
-    totals.refresh(winners, change_set=1)
+    batch = orders.landed_changes(spark, data_dir)
+    totals.refresh(merge.winning_changes(lake, batch, ORDERS, totals.inputs), change_set=1)
     return totals.changes_since(start).withColumnRenamed("row_count", "order_count")
 
 

@@ -9,6 +9,7 @@
     order_export     a text dump of an older order table
     parcel_changes   row images of a second table, with a composite key and nested values
     lake_files       a storage listing
+    events           what users did, as an example of a table whose keys keep changing day
 """
 
 from dataclasses import replace
@@ -62,14 +63,51 @@ FEED_IMAGE = (
     .add("updated_at", "timestamp_ntz")
 )
 
+_ORDER = """
+    order_id bigint, customer_id bigint, city string, category string, amount decimal(12,2),
+    status string, is_deleted int, created_at timestamp_ntz, updated_at timestamp_ntz
+"""
+SCHEMAS = {
+    "source_orders": _ORDER,
+    "lake_orders": f"{_ORDER}, order_date string, ingested_at timestamp_ltz",
+    "sync_runs": """
+        run_id bigint, source_table string, run_mode string, started_at timestamp_ntz,
+        last_watermark string, rows_last_run bigint, updated_at string
+    """,
+    "order_batches": f"row_id bigint, batch_no int, {_ORDER}",
+    "order_history": f"""
+        change_id bigint, op string, {_ORDER}, committed_at timestamp_ntz, txn_id bigint,
+        actor string
+    """,
+    "order_feed": """
+        message_id bigint, change_id bigint, order_id bigint, received_at timestamp_ntz,
+        payload string
+    """,
+    "order_export": "line_id bigint, " + ", ".join(f"{name} string" for name in ORDER_COLUMNS),
+    "parcel_changes": """
+        revision_id bigint, order_id bigint, parcel_no int, stage string, carrier string,
+        weight_kg double, box struct<length_cm: int, width_cm: int, height_cm: int>,
+        handling array<string>, remark string, voided boolean, booked_at timestamp_ntz,
+        revised_at timestamp_ntz
+    """,
+    "lake_files": """
+        file_path string, lake_table string, folder_day string, size_bytes bigint,
+        modified_at timestamp_ntz
+    """,
+    "events": """
+        event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double,
+        props string
+    """,
+}
+
 SOURCE_TABLE = "orders"
 SOURCE_UTC_OFFSET = timedelta(hours=5, minutes=30)
 LOAD_TIME = datetime(2026, 4, 5, tzinfo=UTC)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `data_dir`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in `data_dir`, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def order_source(spark: SparkSession, data_dir: str) -> FrameSource:

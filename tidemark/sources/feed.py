@@ -19,8 +19,14 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tidemark.functions.documents import json_type, parse_document, typed_value
-from tidemark.functions.rows import all_of, differing_names
+from tidemark.functions.documents import (
+    is_whole_object,
+    json_type,
+    member,
+    parse_document,
+    typed_value,
+)
+from tidemark.functions.rows import all_of, differing_names, quoted
 from tidemark.functions.text import parse_as, parse_time
 from tidemark.lake.table import LakeTable
 from tidemark.operators.sequences import Sequences, previous
@@ -34,16 +40,19 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _fields(document: Column, names: Sequence[str]) -> Column:
-    """The named members of a JSON object as a struct of variants; null if it is no object."""
-    return document.try_cast(f"struct<{', '.join(f'`{name}`: variant' for name in names)}>")
+def _image(side: str, names: Sequence[str]) -> Column:
+    """The named members of an image as a struct of variants; null if the image is no object."""
+    fields = ", ".join(f"{quoted(name)}: variant" for name in names)
+    return member(F.col("envelope"), side, f"struct<{fields}>")
 
 
 def _opened(messages: DataFrame) -> DataFrame:
     """Add the `envelope`, null unless the payload is one whole JSON object, and a known `op`."""
-    envelope = _fields(parse_document(F.col("payload")), ["op", "before", "after"])
-    op = typed_value(F.col("envelope.op"), "STRING", "string")
-    return _computed_once(messages, "envelope", envelope).withColumn("op", F.when(op.isin(*OPS), op))
+    payload, envelope = F.col("payload"), F.col("envelope")
+    parsed = _computed_once(messages, "envelope", parse_document(payload))
+    whole = _computed_once(parsed, "envelope", F.when(is_whole_object(envelope, payload), envelope))
+    named = whole.withColumn("op", member(envelope, "op", "string"))
+    return named.withColumn("op", F.when(F.col("op").isin(*OPS), F.col("op")))
 
 
 def _typed(value: Column, to: DataType, exact_scale: bool) -> Column:
@@ -69,7 +78,7 @@ def decode(messages: DataFrame, image: StructType, exact_scale: bool = True) ->
     The outcome is `empty`, `malformed`, `bad_op`, `bad_row` or `ok`; only an `ok` message has the
     other columns. Unless `exact_scale`, a decimal may leave out trailing zeros.
     """
-    opened = _computed_once(_opened(messages), "raw", _fields(F.col("envelope.after"), image.names))
+    opened = _computed_once(_opened(messages), "raw", _image("after", image.names))
     values = (_typed(F.col(f"raw.{f.name}"), f.dataType, exact_scale).alias(f.name) for f in image)
     sound = all_of(F.isnotnull(f"row.{name}") for name in image.names)
     outcome = (
@@ -104,7 +113,7 @@ def store_decoded(
 
 def field_census(messages: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Each field and JSON type that after images really carry, and when it was seen."""
-    after = F.col("envelope.after").try_cast("map<string, variant>")
+    after = member(F.col("envelope"), "after", "map<string, variant>")
     return (
         _opened(messages)
         .select("received_at", F.explode(after).alias("field_name", "value"))
@@ -126,7 +135,7 @@ def chain_breaks(messages: DataFrame, keys: Sequence[str], compared: Sequence[st
     readable = _opened(messages).where("op IS NOT NULL")
     images = []
     for side in ("before", "after"):
-        readable = _computed_once(readable, side, _fields(F.col(f"envelope.{side}"), compared))
+        readable = _computed_once(readable, side, _image(side, compared))
         values = (F.expr(f"nullif(to_json({side}.`{name}`), 'null') AS `{name}`") for name in compared)
         images.append(F.struct(*values).alias(side))
     changes = materialize(readable.select(*keys, "change_id", "message_id", *images))

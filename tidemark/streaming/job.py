@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tidemark.session import scoped_settings
 from tidemark.storage import Folder, work_folder
 
+_DELIVERY = "delivery"
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -89,27 +90,29 @@ def drop_repeats(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
 def replay(job: StreamJob, *tables: tuple[DataFrame, str], deliveries: int = 3) -> DataFrame:
     """Backfill a job from stored tables, and return its result.
 
-    Each table comes with an integer column that says in which order its rows arrived. The rows are
-    landed in about equal `deliveries`. After each, the job starts from its saved progress, catches
-    up and stops.
+    Each table comes with an integer column that says in which order its rows arrived, by which it
+    is cut into about equal `deliveries`. For each, the job starts from its saved progress, is shown
+    one more delivery, catches up and stops.
     """
-    inboxes = [
-        (rows, _delivery_number(rows, arrival, deliveries), work_folder(rows.sparkSession).path)
-        for rows, arrival in tables
-    ]
-    for number in range(deliveries):
-        streams = []
-        for rows, delivery, path in inboxes:
-            rows.where(delivery == number).write.parquet(path, mode="append")
-            streams.append(landed_files(rows.sparkSession, path, rows.schema))
+    inboxes = [(_land(rows, arrival, deliveries), rows.schema) for rows, arrival in tables]
+    for count in range(1, deliveries + 1):
+        shown = f"{_DELIVERY}={{{','.join(map(str, range(count)))}}}"
+        streams = (landed_files(box.spark, f"{box.path}/{shown}", schema) for box, schema in inboxes)
         await_all(job.start(*streams))
     return job.read()
 
 
-def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
+def _land(rows: DataFrame, arrival: str, deliveries: int) -> Folder:
+    """Write the rows in one pass, into one folder per delivery."""
     shares = [place / deliveries for place in range(1, deliveries)]
     cuts = rows.approxQuantile(arrival, shares, 0.01) if shares else []
-    return sum((F.when(F.col(arrival) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    number = sum((F.when(F.col(arrival) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    inbox = work_folder(rows.sparkSession)
+    rows.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(inbox.path)
+    if not inbox.names():
+        # An empty file still makes a batch, in which the job creates its tables.
+        rows.write.parquet(inbox.child(f"{_DELIVERY}=0").path)
+    return inbox
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.clock import hour_number, interval
+from tidemark.functions.clock import clock_literal, hour_number, interval
 from tidemark.functions.numbers import floor_div
-from tidemark.operators.keyed import join_on_keys, latest_per_key, with_keys
+from tidemark.operators.keyed import join_on_keys, latest_per_key
 from tidemark.operators.shape import DELETED, as_batch
-from tidemark.storage import Folder, materialize, scratch_folder
+from tidemark.storage import Folder
 from tidemark.streaming.job import for_each_batch
-from tidemark.streaming.state import StateTable
+from tidemark.streaming.state import StateTable, remember
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,6 @@ class FollowUpMatch:
         self.folder, self.keys, self.within = folder, list(keys), within
         self.follow_up, self.origin = follow_up, origin
         self._pair = (follow_up.row_id, origin.row_id)
-        self._origins = StateTable(folder.child("origins"), (origin.row_id,), origin.time)
         self._joined = StateTable(folder.child("joined"), self._pair, follow_up.time)
 
     def start(self, follow_ups: DataFrame, origins: DataFrame, **trigger) -> list[StreamingQuery]:
@@ -54,24 +53,32 @@ class FollowUpMatch:
     def read(self) -> DataFrame:
         return self._joined.read()
 
-    def _apply(self, both: DataFrame, _batch_id: int) -> None:
-        with scratch_folder(self.folder.spark) as scratch:
-            arrived = materialize(both.distinct(), scratch)
-            follow_ups, origins = (
-                arrived.where(F.isnotnull(side)).select(f"{side}.*") for side in both.columns
-            )
-            self._origins.put(origins)
-            candidates = with_keys(self._origins.read(), follow_ups.select(*self.keys).distinct(), self.keys)
-            fresh = self._match(follow_ups, candidates, "left")
-
-            # Every earlier follow-up is in the joined table, matched or not.
-            waiting = with_keys(
-                self._joined.read(like=fresh), origins.select(*self.keys).distinct(), self.keys
-            )
-            found = self._match(waiting.select(*follow_ups.columns).distinct(), origins, "inner")
-            taken_back = as_batch(found.select(*follow_ups.columns), deleted=True)
-            edits = as_batch(fresh.union(found)).unionByName(taken_back, allowMissingColumns=True)
-            self._joined.put(latest_per_key(edits, self._pair, [DELETED]))
+    def _apply(self, both: DataFrame, batch_id: int) -> None:
+        arrived, earlier = remember(both.distinct(), batch_id, self.folder.child("arrivals"))
+        follow_ups, origins = (_rows_of(arrived, side) for side in both.columns)
+        waiting, known = self._near(earlier, arrived)
+
+        fresh = as_batch(self._match(follow_ups, known.union(origins), "left"))
+        # A late match adds its pair, and takes back the row that said there was none.
+        found = self._match(waiting, origins, "inner").withColumn(
+            DELETED, F.explode(F.lit([False, True]))
+        )
+        partner = self.origin.row_id
+        edits = fresh.union(found.withColumn(partner, F.when(~F.col(DELETED), F.col(partner))))
+        self._joined.put(latest_per_key(edits, self._pair, [DELETED]))
+
+    def _near(self, earlier: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The earlier follow-ups and origins close enough in time to match what has arrived.
+
+        The bounds reach the scan, so that a job which keeps up reads only its recent files.
+        """
+        time = F.coalesce(f"follow_up.{self.follow_up.time}", f"origin.{self.origin.time}")
+        first, last = map(clock_literal, arrived.agg(F.min(time), F.max(time)).first())
+        reach = first - interval(self.within), last + interval(self.within)
+        return (
+            _rows_of(earlier, "follow_up").where(F.col(self.follow_up.time).between(*reach)),
+            _rows_of(earlier, "origin").where(F.col(self.origin.time).between(*reach)),
+        )
 
     def _match(self, follow_ups: DataFrame, origins: DataFrame, how: str) -> DataFrame:
         """Join on key and period, so that a row only meets the rows of its key near it in time."""
@@ -87,3 +94,7 @@ class FollowUpMatch:
 
     def _period(self, time: Column) -> Column:
         return floor_div(hour_number(time), self.within // timedelta(hours=1) + 1)
+
+
+def _rows_of(both: DataFrame, side: str) -> DataFrame:
+    return both.where(F.isnotnull(side)).select(f"{side}.*")

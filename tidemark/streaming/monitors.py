@@ -4,21 +4,21 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.clock import clock_literal, format_time, interval
+from tidemark.functions.clock import clock_literal, format_time, interval, read_time
 from tidemark.lake.totals import TotalsTable
 from tidemark.operators.capture import DEFAULT_OVERLAP
 from tidemark.operators.change_log import COMMIT_ORDER, is_late, is_live
-from tidemark.operators.keyed import join_on_keys, latest_per_key, with_keys
+from tidemark.operators.keyed import join_group_facts, latest_per_key, with_keys
 from tidemark.operators.merge import winning_changes
 from tidemark.operators.shape import DELETED, as_batch
 from tidemark.spec import TableSpec
 from tidemark.storage import Folder, Journal, materialize, scratch_folder
 from tidemark.streaming.job import drop_repeats, for_each_batch
-from tidemark.streaming.state import StateTable
+from tidemark.streaming.state import StateTable, remember
 
 
 class ChangeRates:
@@ -83,13 +83,14 @@ class LiveTotals:
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         """Totals are committed before states, so a repeated batch still finds its old states."""
-        states = self._states.read(like=changes)
         if not self._totals.table.snapshot().number:
-            self._totals.rebuild(states)
+            self._totals.rebuild(changes.where(F.lit(False)))
         by_commit = replace(self.spec, version=COMMIT_ORDER[0], tiebreak=COMMIT_ORDER[1:])
         with scratch_folder(self.folder.spark) as scratch:
             newest = materialize(latest_per_key(changes, self.spec.keys, COMMIT_ORDER), scratch)
-            winners = materialize(winning_changes(states, as_batch(newest), by_commit), scratch)
+            states = self._states.lookup(newest)
+            winners = winning_changes(states, as_batch(newest), by_commit, self._totals.inputs)
+            winners = materialize(winners, scratch)
             self._totals.refresh(winners, batch_id)
             self._states.put(winners.select(*changes.columns))
 
@@ -107,49 +108,63 @@ class DeadlineAlerts:
     ):
         self.folder, self.keys, self.deadline = folder, list(keys), deadline
         self.opens, self.closes = opens, closes
-        self._marks = StateTable(folder.child("marks"), ("change_id",), "committed_at")
         self._alerts = StateTable(folder.child("alerts"), keys, "opened_at", keys_move=True)
         self._clock = Journal(folder.child("clock"))
 
     def start(self, log: DataFrame, **trigger) -> list[StreamingQuery]:
         roles = self.opens.alias("opens"), self.closes.alias("closes")
-        changes = log.select(*self.keys, *COMMIT_ORDER, *roles)
+        changes = log.select(*self.keys, "committed_at", *roles)
         return [for_each_batch(changes, self._apply, self.folder.child("progress"), **trigger)]
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _apply(self, changes: DataFrame, _batch_id: int) -> None:
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
         """Each step can be repeated. The clock moves last, so a repeat judges the same keys."""
         tick = self._clock.last_number()
-        then = datetime.fromisoformat(self._clock.read(tick)["now"]) if tick else datetime.min
-        now = max(then, changes.agg(F.max("committed_at")).first()[0] or then)
+        then = read_time(self._clock.read(tick)["now"]) if tick else datetime.min
+        seen = Observation()
+        observed = changes.observe(seen, F.max("committed_at").cast("string").alias("newest"))
+        marked = observed.where("opens OR closes")
+        arrived, earlier = remember(marked, batch_id, self.folder.child("marks"))
+        now = max(then, read_time(seen.get["newest"]) or then)
+
+        since, until = (clock_literal(time) - interval(self.deadline) for time in (then, now))
+        expiring = earlier.where(F.col("opens") & F.col("committed_at").between(since, until))
         with scratch_folder(self.folder.spark) as scratch:
-            arrived = materialize(changes.where("opens OR closes").distinct(), scratch)
-            self._marks.put(arrived)
-            marks = self._marks.read()
-            since, until = (clock_literal(time) - interval(self.deadline) for time in (then, now))
-            expiring = marks.where(F.col("opens") & F.col("committed_at").between(since, until))
-            affected = arrived.union(expiring).select(*self.keys).distinct()
-            verdicts = self._judge(with_keys(marks, affected, self.keys), now)
-            raised = self._alerts.read(like=verdicts.drop(DELETED))
-            known = join_on_keys(
-                verdicts, raised.select(*self.keys, F.lit(True).alias("raised")), self.keys, "left"
-            )
-            self._alerts.put(known.where(f"raised OR NOT {DELETED}").drop("raised"))
+            affected = materialize(arrived.union(expiring).select(*self.keys).distinct(), scratch)
+            periods = self._periods(arrived.union(earlier), affected, scratch)
+            in_time = F.coalesce("closed_at", clock_literal(now)) <= F.col("due_at")
+            self._alerts.put(periods.withColumn(DELETED, in_time))
         self._clock.write(tick + 1, {"now": format_time(now)})
 
-    def _judge(self, marks: DataFrame, now: datetime) -> DataFrame:
-        """One row per opened key: an alert, or a tombstone if it is not overdue."""
-        opened = marks.where("opens").groupBy(*self.keys).agg(F.min("committed_at").alias("opened_at"))
-        closings = join_on_keys(marks.where("closes"), opened, self.keys).where(
-            "committed_at >= opened_at"
+    def _periods(self, marks: DataFrame, affected: DataFrame, scratch: Folder) -> DataFrame:
+        """When each affected key was opened, is due and was closed.
+
+        One aggregation settles nearly all keys. Only those that were also closed before they were
+        opened need a second look at their rows.
+        """
+        summaries = materialize(
+            with_keys(marks, affected, self.keys)
+            .groupBy(*self.keys)
+            .agg(
+                F.expr("min(committed_at) FILTER (WHERE opens) AS opened_at"),
+                F.expr("min(committed_at) FILTER (WHERE closes) AS closed_at"),
+                F.expr("max(committed_at) FILTER (WHERE closes) AS last_closing"),
+                F.expr("count_if(closes) AS closings"),
+            )
+            .where("opened_at IS NOT NULL"),
+            scratch,
+        )
+        unsettled = "closed_at < opened_at AND opened_at <= last_closing"
+        settled = summaries.where(f"({unsettled}) IS NOT TRUE").selectExpr(
+            *self.keys, "opened_at", "IF(closed_at >= opened_at, closed_at, NULL) AS closed_at"
         )
-        periods = (
-            closings.selectExpr(*opened.columns, "committed_at AS closed_at")
-            .unionByName(opened, allowMissingColumns=True)
-            .groupBy(*opened.columns, (F.col("opened_at") + interval(self.deadline)).alias("due_at"))
-            .agg(F.min("closed_at").alias("closed_at"))
+        searched = (
+            join_group_facts(marks.where("closes"), summaries.where(unsettled), self.keys, "closings")
+            .where("committed_at >= opened_at")
+            .groupBy(*self.keys, "opened_at")
+            .agg(F.min("committed_at").alias("closed_at"))
         )
-        in_time = F.coalesce("closed_at", clock_literal(now)) <= F.col("due_at")
-        return periods.withColumn(DELETED, in_time)
+        due = (F.col("opened_at") + interval(self.deadline)).alias("due_at")
+        return settled.union(searched).select(*self.keys, "opened_at", due, "closed_at")

@@ -1,8 +1,9 @@
-"""Lake tables in which a streaming job keeps what it must remember."""
+"""Tables in which a streaming job keeps what it must remember."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.lake.replica import Replica
 from tidemark.operators.shape import DELETED, as_batch, with_partition_day
@@ -12,6 +13,18 @@ from tidemark.storage import Folder
 # Each trigger adds only a small batch, so compaction can wait longer than for a replica.
 _COMPACT_EVERY = 10
 _DAY = "state_day"
+_BATCH_ID = "batch_id"
+
+
+def remember(rows: DataFrame, batch_id: int, folder: Folder) -> tuple[DataFrame, DataFrame]:
+    """Append a micro-batch to a table, and read back its own rows and those of earlier batches.
+
+    A repeated batch appends its rows again, so what is computed from them must ignore copies.
+    """
+    rows.write.parquet(folder.child(f"{_BATCH_ID}={batch_id}").path, "append", compression="zstd")
+    stored = folder.spark.read.schema(rows.schema).parquet(folder.path)
+    own, earlier = F.col(_BATCH_ID) == batch_id, F.col(_BATCH_ID) < batch_id
+    return stored.where(own).drop(_BATCH_ID), stored.where(earlier).drop(_BATCH_ID)
 
 
 class StateTable:
@@ -24,12 +37,15 @@ class StateTable:
         spec = TableSpec(tuple(keys), None, _DAY, time, load_time=None, keys_move=keys_move)
         self.replica = Replica(folder.spark, folder.path, spec, _COMPACT_EVERY)
 
-    def read(self, like: DataFrame | None = None) -> DataFrame:
-        """The rows. Before the first write there are none, with the columns of `like`."""
-        if like is not None:
-            self._create(like)
+    def read(self) -> DataFrame:
+        """The rows."""
         return self.replica.read().drop(_DAY)
 
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that these rows would replace. Before the first write there are none."""
+        self._create(rows.drop(DELETED))
+        return self.replica.lookup(rows).drop(_DAY)
+
     def put(self, rows: DataFrame) -> None:
         """Store rows with unique keys. If they have a delete marker, tombstones remove theirs."""
         self._create(rows.drop(DELETED))

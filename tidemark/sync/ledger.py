@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.clock import format_time
+from tidemark.functions.clock import format_time, read_time
 from tidemark.operators.constants import constant_rows
 from tidemark.storage import Folder, Journal
 
@@ -38,7 +38,7 @@ class RunLedger:
 
     def watermark(self) -> datetime | None:
         """Where the next run resumes: the newest watermark, even if an earlier one is greater."""
-        return _time(self.last_run().get("last_watermark"))
+        return read_time(self.last_run().get("last_watermark"))
 
     def commit(
         self,
@@ -73,7 +73,7 @@ class RunLedger:
         newest_first = map(self._journal.read, range(self._journal.last_number(), 0, -1))
         earlier = (run for run in newest_first if (run["table_commit"] or table_commit) < table_commit)
         kept = next(earlier, {})
-        watermark = _time(kept.get("last_watermark"))
+        watermark = read_time(kept.get("last_watermark"))
         self.commit("rollback", watermark, table_commit=kept.get("table_commit"))
 
     def runs(self) -> DataFrame:
@@ -83,7 +83,3 @@ class RunLedger:
         reader = self.spark.read.schema(RECORD_SCHEMA)
         reader = reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         return reader.json(self.path)
-
-
-def _time(text: str | None) -> datetime | None:
-    return datetime.fromisoformat(text) if text else None
