@@ -8,6 +8,8 @@ from tidemark.sources.frame import FrameSource
 from tidemark.sources.jdbc import Database, JdbcSource
 from tidemark.spec import TableSpec
 from tidemark.sync.ledger import RunLedger
+from tidemark.sync.lock import TableLocked
+from tidemark.sync.maintenance import Maintenance
 from tidemark.sync.run import MissingWatermark, Outcome, RunReport, Sync
 from tidemark.sync.settings import Settings, run_sync
 
@@ -18,6 +20,7 @@ __all__ = [
     "HudiTable",
     "JdbcSource",
     "LakeTable",
+    "Maintenance",
     "MissingTable",
     "MissingWatermark",
     "Outcome",
@@ -27,6 +30,7 @@ __all__ = [
     "SchemaDrift",
     "Settings",
     "Sync",
+    "TableLocked",
     "TableSpec",
     "run_sync",
 ]

@@ -1,35 +1,78 @@
-"""Run one sync from a settings file.
+"""Sync or maintain the table that a settings file describes.
 
-The exit code is 0 if the run succeeded or had nothing to do, 2 if an incremental run has no
-watermark to resume from, and 3 if validation finds different counts.
+The exit code is 0 if all went well or there was nothing to do, 2 if an incremental run has no
+watermark to resume from, 3 if the lake disagrees with the source, and 4 if a maintenance step
+found the table locked.
 """
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
+from datetime import date
 
 from tidemark.lake import hudi
+from tidemark.lake.table import RETAINED_COMMITS
 from tidemark.session import build_session
+from tidemark.sync.lock import TableLocked
+from tidemark.sync.maintenance import Maintenance
+from tidemark.sync.run import Outcome
 from tidemark.sync.settings import MODES, SINKS, Settings, run_sync
 
+log = logging.getLogger(__name__)
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    """The command line, or these arguments in its place."""
+EXIT_LOCKED = 4
+
+
+def parse_arguments(arguments: Sequence[str]) -> argparse.Namespace:
+    """The command and its options. Without a command, the options are those of `sync`."""
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__)
-    parser.add_argument("--config", required=True, help="the table's JSON settings file")
-    parser.add_argument("--mode", choices=MODES, default=MODES[0])
-    parser.add_argument("--sink", choices=SINKS, default=SINKS[0])
-    parser.add_argument("--validate", action="store_true", help="check row counts after the commit")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, purpose: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=purpose, description=purpose)
+        options.add_argument("--config", required=True, help="the table's JSON settings file")
+        return options
+
+    sync = command("sync", "load what has changed in the source (the default)")
+    sync.add_argument("--mode", choices=MODES, default=MODES[0])
+    sync.add_argument("--sink", choices=SINKS, default=SINKS[0])
+    sync.add_argument("--validate", action="store_true", help="check row counts after the commit")
+    command("adopt", "start from the rows of a plain Parquet table").add_argument("path")
+    command("audit", "count the differences from the source that no sync will heal")
+    command("sweep", "remove the keys that the source has deleted for good")
+    command("repair", "make the table equal to the source")
+    backfill = command("backfill", "reload a range of days")
+    backfill.add_argument("first", type=date.fromisoformat)
+    backfill.add_argument("last", type=date.fromisoformat)
+    command("compact", "fold the pending changes into the base")
+    command("resize", "merge small files")
+    command("rollback", "undo the last uncompacted runs").add_argument("batches", type=int)
+    command("register", "publish the table in the catalog").add_argument("name")
+    superseded = command("superseded", "list the folders that recent commits no longer use")
+    superseded.add_argument("--keep", type=int, default=RETAINED_COMMITS, help="commits to keep")
+
+    if arguments and arguments[0].startswith("--") and arguments[0] != "--help":
+        arguments = ["sync", *arguments]
     return parser.parse_args(arguments)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the sync and return its exit code."""
-    given = parse_arguments(arguments)
+    """Run a command and return its exit code."""
+    options = vars(parse_arguments(sys.argv[1:] if arguments is None else arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
-    settings = Settings.from_file(given.config)
-    needed = hudi.SESSION_SETTINGS if given.sink == "hudi" else {}
-    spark = build_session(f"tidemark {settings.source.table}", needed)
-    report = run_sync(spark, settings, mode=given.mode, sink=given.sink, validate=given.validate)
-    return report.outcome.exit_code
+    command, settings = options.pop("command"), Settings.from_file(options.pop("config"))
+    needed = hudi.SESSION_SETTINGS if options.get("sink") == "hudi" else {}
+    spark = build_session(f"tidemark {command} {settings.source.table}", needed)
+    if command == "sync":
+        return run_sync(spark, settings, **options).outcome.exit_code
+
+    try:
+        result = getattr(Maintenance(spark, settings), command)(**options)
+    except TableLocked as refusal:
+        log.error("Refused: %s", refusal)
+        return EXIT_LOCKED
+    if result is not None:
+        print(*result if isinstance(result, list) else [result], sep="\n")
+    return Outcome.MISMATCH.exit_code if command == "audit" and result else 0

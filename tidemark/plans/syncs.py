@@ -62,6 +62,31 @@ FROM ({INCREMENTAL_SYNC_SQL}) GROUP BY city
 """
 
 
+def lake_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the lake, and tell the jobs downstream of it which orders came, changed or went.
+
+    A deleted order has its last stored values. Rows that the overlap merely read again are left out.
+    """
+    sync = orders.stored_sync(spark, data_dir)
+    replica, before = sync.sink, sync.sink.base.snapshot()
+    sync.incremental(load_time=LOAD_TIME)
+    changes = replica.changes_between(before, replica.base.snapshot()).selectExpr(
+        """CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete'
+           ELSE 'update' END AS change_type""",
+        "coalesce(after, before) AS image",
+    )
+    return changes.select("change_type", "image.*")
+
+
+LAKE_CHANGE_FEED_SQL = f"""
+WITH was AS (SELECT {sql.ORDER_ROW}, order_date FROM lake_orders),
+now AS (SELECT {sql.ORDER_ROW}, order_date FROM {sql.merged(sql.NEXT_WINDOW)})
+SELECT if(order_id IN (SELECT order_id FROM was), 'update', 'insert') AS change_type, *
+FROM (FROM now EXCEPT FROM was)
+UNION ALL SELECT 'delete', * FROM was ANTI JOIN now USING (order_id)
+"""
+
+
 def table_format_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the lake's rows into a merge-on-read table, then sync it incrementally.
 

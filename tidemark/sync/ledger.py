@@ -1,6 +1,7 @@
 """The run ledger: one record per committed run, the newest of which is the resume point."""
 
-from datetime import UTC, datetime
+import posixpath
+from datetime import UTC, datetime, tzinfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +21,19 @@ RECORD_SCHEMA = """
 class RunLedger:
     """The runs of one table. Each record is a JSON file that appears whole or not at all.
 
-    Give `clock` the source's time zone if runs are to be compared with the source's commit times.
+    A `path` that ends in `.json` names the watermark file of an earlier job, with the time under
+    `last_watermark`. The first run resumes from that file, if it exists; the records go to a folder
+    beside it. Give `clock` the source's time zone to compare runs with the source's commit times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, source_table: str, clock=UTC):
-        self.spark, self.path, self.source_table, self.clock = spark, path, source_table, clock
-        self._journal = Journal(Folder(spark, path))
+    def __init__(self, spark: SparkSession, path: str, source_table: str, clock: tzinfo = UTC):
+        self.spark, self.source_table, self.clock = spark, source_table, clock
+        self.path, self._inherited = path, {}
+        if path.endswith(".json"):
+            self.path = path.removesuffix(".json") + "_runs"
+            parent, name = Folder(spark, posixpath.dirname(path) or "."), posixpath.basename(path)
+            self._inherited = parent.read_record(name) if parent.has(name) else {}
+        self._journal = Journal(Folder(spark, self.path))
 
     def now(self) -> datetime:
         """The time on the ledger's clock."""
@@ -34,7 +42,7 @@ class RunLedger:
     def last_run(self) -> dict:
         """The newest record; empty if there is none."""
         number = self._journal.last_number()
-        return self._journal.read(number) if number else {}
+        return self._journal.read(number) if number else self._inherited
 
     def watermark(self) -> datetime | None:
         """Where the next run resumes: the newest watermark, even if an earlier one is greater."""
@@ -71,8 +79,8 @@ class RunLedger:
     def rewind(self, table_commit: int) -> None:
         """Record that the next run resumes from where the table stood before `table_commit`."""
         newest_first = map(self._journal.read, range(self._journal.last_number(), 0, -1))
-        earlier = (run for run in newest_first if (run["table_commit"] or table_commit) < table_commit)
-        kept = next(earlier, {})
+        writing = (run for run in newest_first if run["table_commit"])
+        kept = next((run for run in writing if run["table_commit"] < table_commit), self._inherited)
         watermark = read_time(kept.get("last_watermark"))
         self.commit("rollback", watermark, table_commit=kept.get("table_commit"))
 

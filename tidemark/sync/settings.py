@@ -1,9 +1,10 @@
-"""A sync described by a JSON file. `examples/orders.json` shows every setting."""
+"""A sync described by a JSON file. The README lists every setting."""
 
 from __future__ import annotations
 
 import json
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -54,6 +55,8 @@ class SourceSettings:
     def __post_init__(self):
         if (self.url is None) == (self.path is None):
             raise ValueError("a source needs either a url or a path")
+        if self.url is not None and None in (self.driver, self.user):
+            raise ValueError("a database source needs a JDBC driver class and a user")
 
     def __repr__(self) -> str:
         return f"SourceSettings(table={self.table!r})"
@@ -132,17 +135,38 @@ class Settings:
             keys_move=target.keys_move,
         )
 
+    @property
+    def overlap(self) -> timedelta:
+        """How far before the last watermark a run starts."""
+        return timedelta(minutes=self.overlap_minutes)
+
+    def open_source(self, spark: SparkSession, spec: TableSpec | None = None) -> Source:
+        """The source. Its rows need not be unique by a target key other than its own."""
+        source = self.source.open(spark, spec or self.spec)
+        if self.spec.keys != _names(self.source.key):
+            source.unique_keys = False
+        return source
+
+    def open_replica(self, spark: SparkSession) -> Replica:
+        """The lake table, if it is kept as Parquet."""
+        is_eager = self.target.table_type == "COPY_ON_WRITE"
+        every = 1 if is_eager else self.target.compact_every_commits
+        return Replica(spark, self.target.path, self.spec, every)
+
     def open_sink(self, spark: SparkSession, sink: str = "parquet") -> Sink:
-        """The lake table."""
+        """The lake table, in one of the `SINKS`."""
         _check_choice("sink", sink, SINKS)
-        target, every = self.target, self.target.compact_every_commits
-        if sink == "hudi":
-            name = target.table_name or self.source.table
-            return HudiTable(
-                spark, target.path, self.spec, name, target.table_type, every, target.parallelism
-            )
-        is_eager = target.table_type == "COPY_ON_WRITE"
-        return Replica(spark, target.path, self.spec, 1 if is_eager else every)
+        if sink == "parquet":
+            return self.open_replica(spark)
+        return HudiTable(
+            spark,
+            self.target.path,
+            self.spec,
+            name=self.target.table_name or self.source.table,
+            table_type=self.target.table_type,
+            compact_every=self.target.compact_every_commits,
+            parallelism=self.target.parallelism,
+        )
 
     def open_ledger(self, spark: SparkSession) -> RunLedger:
         """The table's run ledger."""
@@ -150,14 +174,11 @@ class Settings:
 
     def open_sync(self, spark: SparkSession, sink: str = "parquet") -> Sync:
         """Source, lake table and ledger, wired together."""
-        source = self.source.open(spark, self.spec)
-        if self.spec.keys != _names(self.source.key):
-            source.unique_keys = False
-        overlap = timedelta(minutes=self.overlap_minutes)
-        return Sync(source, self.open_sink(spark, sink), self.open_ledger(spark), overlap)
+        source, table = self.open_source(spark), self.open_sink(spark, sink)
+        return Sync(source, table, self.open_ledger(spark), self.overlap)
 
-    def lock(self, spark: SparkSession):
-        """A context manager that keeps other runs off the table."""
+    def lock(self, spark: SparkSession) -> AbstractContextManager:
+        """Keep other runs off the table for the length of a block."""
         return table_lock(spark, self.target.path, timedelta(hours=self.lock_hours))
 
 
