@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from tidemark.functions.rows import quoted
 from tidemark.lake.replica import Replica
-from tidemark.lake.table import NULL_PARTITION, Snapshot, partition_value
+from tidemark.lake.table import EMPTY_PARTITION, NULL_PARTITION, Snapshot, partition_value
 
 _COMMIT_PROPERTY = "tidemark.commit"
 _PATH_PROPERTY = "tidemark.path"
@@ -14,7 +14,8 @@ def register(replica: Replica, name: str) -> None:
     """Create or refresh an external table that points at the replica's current day folders.
 
     Pending changes are compacted first, because a plain Parquet table cannot merge them. Only the
-    days that changed since the last call are altered, and no data file is moved or deleted.
+    days that changed since the last call are altered, and no data file is moved or deleted. A
+    catalog has no place for an empty partition value, so it shows `EMPTY_PARTITION` instead.
     """
     spark, base = replica.spark, replica.base
     snapshot = replica.compact()
@@ -38,14 +39,16 @@ def register(replica: Replica, name: str) -> None:
         )
 
     def clause(day: str | None) -> str:
-        return f"PARTITION ({quoted(base.partition)} = {_text(day or NULL_PARTITION)})"
+        value = {None: NULL_PARTITION, "": EMPTY_PARTITION}.get(day, day)
+        return f"PARTITION ({quoted(base.partition)} = {_text(value)})"
 
     def location(day: str | None) -> str:
         return f"LOCATION {_text(f'{data}/{wanted[day]}')}"
 
     listed, known = listed_partitions(spark, name), _locations(published)
     if added := wanted.keys() - listed:
-        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"{clause(d)} {location(d)}" for d in added))
+        entries = " ".join(f"{clause(day)} {location(day)}" for day in added)
+        spark.sql(f"ALTER TABLE {table} ADD {entries}")
     for day in wanted.keys() & listed:
         if known.get(day) != wanted[day]:
             spark.sql(f"ALTER TABLE {table} {clause(day)} SET {location(day)}")

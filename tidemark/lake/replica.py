@@ -141,7 +141,7 @@ class Replica:
         snapshot.check_columns(batches.drop(DELETED, BATCH))
 
         key = self.spec.keys[0]
-        is_integer = isinstance(snapshot.schema[key].dataType, IntegralType)
+        is_integer = isinstance(batches.select(key).schema[0].dataType, IntegralType)
         bounded = F.col(key) if is_integer else F.lit(None).cast("bigint")
         seen, load = Observation(), self._changes.fresh_child("load=")
         batches.hint("rebalance", *self.spec.keys).observe(

@@ -25,6 +25,8 @@ from tidemark.storage import Folder, Journal
 
 RETAINED_COMMITS = 10
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark would file empty text with the nulls, and read it back as null.
+EMPTY_PARTITION = "__EMPTY_TEXT__"
 
 # Listing folders on a mounted disk takes less time than starting a job that lists them.
 _LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
@@ -60,7 +62,7 @@ class SchemaDrift(ValueError):
 def partition_value(folder: str) -> str | None:
     """The value that a `<partition>=<value>` folder holds."""
     value = folder.rsplit("=", 1)[1]
-    return None if value == NULL_PARTITION else unquote(value)
+    return {NULL_PARTITION: None, EMPTY_PARTITION: ""}.get(value, unquote(value))
 
 
 def read_folders(root: Folder, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -152,7 +154,10 @@ class LakeTable:
         folders = snapshot.folders
         if partitions is not None:
             folders = [folder for folder in folders if partition_value(folder) in partitions]
-        return read_folders(self.data, folders, snapshot.schema)
+        rows = read_folders(self.data, folders, snapshot.schema)
+        if "" in map(partition_value, folders):
+            rows = rows.replace(EMPTY_PARTITION, "", self.partition)
+        return rows
 
     def read_between(self, first: str, last: str) -> DataFrame:
         """The partitions from `first` to `last`, both included and compared as text."""
@@ -229,6 +234,8 @@ class LakeTable:
     def _write(self, rows: DataFrame) -> tuple[str, ...]:
         load = self.data.fresh_child("load=")
         partition_by = [self.partition] if self.partition else []
+        if self.partition:
+            rows = rows.replace("", EMPTY_PARTITION, self.partition)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
         writer = rows.write.options(**_LOCAL_WRITING if load.is_local else {})

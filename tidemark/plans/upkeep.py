@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import day_text
 from tidemark.lake import catalog, upkeep
 from tidemark.lake.file_sizes import rewrite_plan
+from tidemark.lake.table import EMPTY_PARTITION
 from tidemark.plans import orders, sql
 from tidemark.plans.orders import LOAD_TIME, ORDERS, read_table
 
@@ -44,7 +45,7 @@ def catalog_sync(spark: SparkSession, data_dir: str, name: str | None = None) ->
     catalog.register(replica, name)
     replica.upsert(orders.landed_changes(spark, data_dir))
     catalog.register(replica, name)
-    days = spark.table(name).groupBy("order_date")
+    days = spark.table(name).replace(EMPTY_PARTITION, "", "order_date").groupBy("order_date")
     return days.agg(F.count("*").alias("row_count"), F.max("updated_at").alias("newest_version"))
 
 

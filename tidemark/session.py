@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run repeats a few plans many times, and their compiled code outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -16,7 +18,8 @@ _DEFAULTS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and the cluster's size are left to `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=_DEFAULTS | dict(settings or {}))
+    return builder.getOrCreate()
 
 
 @contextmanager

@@ -16,7 +16,7 @@ class FrameSource:
     """A table that Spark reads: current rows with `unique_keys`, or several images per key."""
 
     def __init__(self, rows: DataFrame, spec: TableSpec, unique_keys: bool = False):
-        if not isinstance(rows.schema[spec.watermark_column].dataType, TimestampNTZType):
+        if not isinstance(rows.select(spec.watermark_column).schema[0].dataType, TimestampNTZType):
             raise TypeError(
                 f"{spec.watermark_column} must be timestamp_ntz, or the watermark would depend on "
                 "the session's time zone; `tidemark.functions.clock.on_clock` converts an instant"

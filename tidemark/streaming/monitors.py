@@ -74,8 +74,8 @@ class LiveTotals:
         self._states = StateTable(folder.child("states"), spec.keys, "committed_at", keys_move=True)
 
     def start(self, log: DataFrame, **trigger) -> list[StreamingQuery]:
-        live = is_live(self.spec).alias("live")
-        changes = log.select(*self.spec.keys, *COMMIT_ORDER, *self.groups, self.amount, live)
+        needed = dict.fromkeys([*self.spec.keys, *COMMIT_ORDER, *self.groups, self.amount])
+        changes = log.select(*needed, is_live(self.spec).alias("live"))
         return [for_each_batch(changes, self._apply, self.folder.child("progress"), **trigger)]
 
     def read(self) -> DataFrame:
