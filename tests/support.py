@@ -62,8 +62,8 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 def files_by_day(replica: Replica) -> dict[str | None, set[str]]:
     """The base's current data files."""
-    snapshot = replica.base.snapshot()
-    return {day: set(replica.base.read(snapshot, [day]).inputFiles()) for day in snapshot.partitions}
+    days = replica.base.snapshot().partitions
+    return {day: set(replica.base.read(partitions=[day]).inputFiles()) for day in days}
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import pairwise
 from statistics import fmean
@@ -23,16 +23,20 @@ def on_all_tables(job):
     return pytest.mark.parametrize(("job", "data"), cases)
 
 
+def as_tuples(table) -> list[tuple]:
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 @pytest.fixture
 def found(job_pool, job, data) -> list[tuple]:
     """The job's rows."""
-    return [tuple(row.values()) for row in job_pool.result(job, data).rows.to_pylist()]
+    return as_tuples(job_pool.result(job, data).rows)
 
 
 @pytest.fixture
 def exact(data_dirs, data):
     """Runs SQL over the same tables."""
-    return lambda query: [tuple(row.values()) for row in run_sql(data_dirs[data], query).to_pylist()]
+    return lambda query: as_tuples(run_sql(data_dirs[data], query))
 
 
 def area_under_roc(scored: list[tuple]) -> float:
@@ -72,7 +76,8 @@ def test_changing_orders_are_told_from_settled_ones(found, exact, data):
 @on_all_tables(estimates.change_volume_forecast)
 def test_forecast_beats_the_mean(found, exact, data):
     start, hour = datetime(2026, 3, 25), timedelta(hours=1)
-    counts = Counter(time for (time,) in exact(f"SELECT date_trunc('hour', committed_at) FROM {sql.CHANGES}"))
+    commits = exact(f"SELECT date_trunc('hour', committed_at) FROM {sql.CHANGES}")
+    counts = Counter(time for (time,) in commits)
     coming = [start + hour * number for number in range(168)]
     assert sorted(row[:2] for row in found) == [(time, counts[time]) for time in coming]
     assert all(0 <= predicted < math.inf for *_, predicted in found)
@@ -107,9 +112,8 @@ def test_distinct_orders_per_day_and_week(found, exact):
 
 @on_all_tables(estimates.approx_commit_lag)
 def test_lag_percentiles_are_near_their_rank(found, exact):
-    lags, lag = defaultdict(list), sql.millis("updated_at", "committed_at")
-    for actor, millis in exact(f"SELECT actor, {lag} FROM {sql.CHANGES} WHERE op <> 'D' ORDER BY 2"):
-        lags[actor].append(millis)
+    rising = f"list_sort(list({sql.millis('updated_at', 'committed_at')}))"
+    lags = dict(exact(f"SELECT actor, {rising} FROM {sql.CHANGES} WHERE op <> 'D' GROUP BY actor"))
     assert Counter(row[0] for row in found) == Counter(lags.keys())
     for actor, changes, *quantiles, longest in found:
         assert (changes, longest) == (len(lags[actor]), lags[actor][-1])
@@ -122,13 +126,15 @@ def test_lag_percentiles_are_near_their_rank(found, exact):
 @on_all_tables(estimates.approx_hot_customers)
 def test_no_hot_customer_is_missed(found, exact):
     counts = Counter(customer for (customer,) in exact("SELECT customer_id FROM order_history"))
-    hot = [(key, count, counts.total()) for key, count in counts.items() if count >= counts.total() / 100]
+    total = counts.total()
+    hot = [(key, count, total) for key, count in counts.items() if count >= total / 100]
     assert sorted(found) == sorted(hot)
 
 
 @on_all_tables(estimates.approx_stored_key_filter)
 def test_no_stored_order_is_taken_for_new(found, exact):
-    stored = dict(exact("SELECT order_id, order_id IN (SELECT order_id FROM lake_orders) FROM order_batches"))
+    in_lake = "order_id IN (SELECT order_id FROM lake_orders)"
+    stored = dict(exact(f"SELECT order_id, {in_lake} FROM order_batches"))
     assert sorted(key for key, _ in found) == sorted(stored)
     assert all(maybe for key, maybe in found if stored[key])
     doubts = [maybe for key, maybe in found if not stored[key]]

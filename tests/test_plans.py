@@ -21,7 +21,8 @@ def columns_read(rows) -> list[list[str]]:
 def test_both_window_bounds_reach_the_scan(spark, folder):
     source = FrameSource(materialize(items(spark, item(1, "a", 1)), folder), ITEMS)
     plan = plan_of(source.extract(ChangeWindow(at(0), at(5))).rows)
-    assert "GreaterThan(changed,2026-03-08T02:00), LessThanOrEqual(changed,2026-03-08T02:05)" in plan
+    assert "GreaterThan(changed,2026-03-08T02:00)" in plan
+    assert "LessThanOrEqual(changed,2026-03-08T02:05)" in plan
 
 
 def test_unique_keys_need_no_shuffle(spark):

@@ -101,7 +101,8 @@ def test_landed_batch_is_invisible_until_accepted(spark, tmp_path):
 def test_changes_between_commits(spark, tmp_path, compact_every):
     stored = [item(key, "a", 1) for key in (1, 2, 3)]
     replica = replica_of(spark, tmp_path, *stored, compact_every=compact_every)
-    replica.upsert(batch(spark, stored[0], item(2, "b", 2), item(3, "a", 2, gone=1), item(4, "c", 2)))
+    incoming = stored[0], item(2, "b", 2), item(3, "a", 2, gone=1), item(4, "c", 2)
+    replica.upsert(batch(spark, *incoming))
     changes = replica.changes_between(*replica.base.recent_snapshots(2))
     found = changes.selectExpr("id", "before.value AS was", "after.value AS now")
     assert tuples(found) == [(2, "a", "b"), (3, "a", None), (4, None, "c")]

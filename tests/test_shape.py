@@ -26,7 +26,8 @@ def test_window_is_open_below_and_closed_above(session_with, zone):
 
 
 def test_overlap_moves_only_the_lower_bound():
-    assert ChangeWindow.resuming(at(30), at(40), timedelta(hours=1)) == ChangeWindow(at(-30), at(40))
+    hour = timedelta(hours=1)
+    assert ChangeWindow.resuming(at(30), at(40), hour) == ChangeWindow(at(-30), at(40))
     assert ChangeWindow.resuming(None, at(40)) == ChangeWindow(None, at(40))
 
 

@@ -49,9 +49,10 @@ def catch_up_twice(monkeypatch):
             put(table, rows)
             raise RuntimeError("stopped on purpose")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
+        with monkeypatch.context() as patch:
             patch.setattr(StateTable, "put", put_and_die)
-            await_all(job.start(*inputs))
+            with pytest.raises(StreamingQueryException, match="on purpose"):
+                await_all(job.start(*inputs))
         return catch_up(job, *inputs)
 
     return run
@@ -102,7 +103,8 @@ def test_totals_take_back_what_moved(folder, catch_up_twice):
 
 def test_time_raises_an_alert_and_a_late_row_withdraws_it(folder, catch_up_twice):
     roles = F.expr("value = 'paid'"), F.expr("value = 'sent'")
-    job, inbox = DeadlineAlerts(folder, ["id"], *roles, timedelta(minutes=10)), Inbox(folder, LOG_SCHEMA)
+    job = DeadlineAlerts(folder, ["id"], *roles, timedelta(minutes=10))
+    inbox = Inbox(folder, LOG_SCHEMA)
     assert catch_up(job, inbox.stream_after(change(1, 1, "paid", 0), change(2, 2, "paid", 1))) == []
     assert catch_up_twice(job, inbox.stream_after(change(3, 9, "other", 20))) == [
         (1, at(0), at(10), None),
@@ -113,7 +115,8 @@ def test_time_raises_an_alert_and_a_late_row_withdraws_it(folder, catch_up_twice
 
 
 def test_late_origin_replaces_the_unmatched_row(folder, catch_up_twice):
-    job = FollowUpMatch(folder, ["id"], Side("reply", "sent"), Side("ask", "asked"), timedelta(hours=1))
+    sides = Side("reply", "sent"), Side("ask", "asked")
+    job = FollowUpMatch(folder, ["id"], *sides, timedelta(hours=1))
     replies = Inbox(folder, "id bigint, reply bigint, sent timestamp_ntz")
     asks = Inbox(folder, "id bigint, ask bigint, asked timestamp_ntz")
     in_time, too_late = (1, 10, at(60)), (1, 11, at(61))

@@ -1,6 +1,7 @@
 """Whole runs: watermarks, outcomes, and recovery from a stop at any step."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import timedelta
 from itertools import islice
@@ -36,7 +37,7 @@ def stop(*_, **__):
 
 @pytest.fixture
 def sync_of(spark, tmp_path):
-    """Makes a sync from a source with these rows. Like a new process, it knows only stored state."""
+    """Makes a sync of these source rows. Like a new process, it knows only stored state."""
 
     def make(*rows, session=spark, compact_every=3) -> Sync:
         return Sync(
@@ -110,9 +111,10 @@ def test_stopped_run_is_simply_run_again(sync_of, monkeypatch, owner, step):
 
     sync = sync_of(*changed, compact_every=1)
     assert sync.ledger.watermark() == at(1)
-    assert values(sync.sink.read()) == ({1: "b", 3: "c"} if owner is RunLedger else {1: "a", 2: "a"})
+    old, new = {1: "a", 2: "a"}, {1: "b", 3: "c"}
+    assert values(sync.sink.read()) == (new if owner is RunLedger else old)
     sync.incremental()
-    assert values(sync.sink.read()) == {1: "b", 3: "c"}
+    assert values(sync.sink.read()) == new
     assert sync.ledger.last_run()["run_id"] == 2
 
 
@@ -164,7 +166,8 @@ def test_landed_window_carries_its_bounds(spark, sync_of, tmp_path):
 
 def test_batch_is_recorded_once(spark, tmp_path):
     rows = items(spark, item(1, "a", 1), item(2, "b", 2))
-    landed, register = rows.selectExpr("*", "id AS batch_no", "id AS row_id"), LakeTable(spark, tmp_path)
+    landed = rows.selectExpr("*", "id AS batch_no", "id AS row_id")
+    register = LakeTable(spark, str(tmp_path))
     for offered in (landed.where("id = 1"), landed, landed):
         record_batches(register, offered, ITEMS)
     assert tuples(register.read().select("batch_no", "rows_read")) == [(1, 1), (2, 1)]
@@ -180,9 +183,17 @@ def test_ledger_resumes_from_a_watermark_file(spark, tmp_path):
     assert "00.600000" in inherited.read_text()
 
 
-def test_one_run_at_a_time(spark, tmp_path):
+def test_lock_is_held_for_as_long_as_its_run_lives(spark, tmp_path):
     table = str(tmp_path / "table")
-    with table_lock(spark, table), pytest.raises(TableLocked), table_lock(spark, table):
+    with table_lock(spark, table, lease=timedelta(seconds=2)):
+        time.sleep(2.5)
+        with pytest.raises(TableLocked), table_lock(spark, table):
+            pass
+    with table_lock(spark, table):
         pass
-    with table_lock(spark, table, lease=timedelta(seconds=-1)), table_lock(spark, table):
+
+
+def test_lock_of_a_killed_run_lapses(spark, tmp_path):
+    (tmp_path / "table.locks" / "run-killed" / str(time.time() - 1)).mkdir(parents=True)
+    with table_lock(spark, str(tmp_path / "table")):
         pass

@@ -5,7 +5,17 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import ITEMS, LOADED, batch, files_by_day, item, items, replica_of, tuples, values
+from tests.support import (
+    ITEMS,
+    LOADED,
+    batch,
+    files_by_day,
+    item,
+    items,
+    replica_of,
+    tuples,
+    values,
+)
 from tidemark import LakeTable
 from tidemark.lake import upkeep
 
@@ -39,8 +49,8 @@ def test_repair_writes_only_the_differences(spark, replica):
     source = items(spark, UNTOUCHED, item(2, "older", 1, day=2), item(4, "d", 1, day=4))
     later = LOADED + timedelta(days=1)
     assert upkeep.repair(replica, source, later) == upkeep.RepairReport(1, 1, 1, 3, 3)
-    stored = replica.read().toArrow().to_pylist()
-    assert {row["value"]: row["loaded"] for row in stored} == {"a": LOADED, "older": later, "d": later}
+    loaded = {row["value"]: row["loaded"] for row in replica.read().toArrow().to_pylist()}
+    assert loaded == {"a": LOADED, "older": later, "d": later}
     assert upkeep.repair(replica, source) == upkeep.RepairReport(0, 0, 0, 3, 3)
 
 
@@ -53,7 +63,8 @@ def test_empty_source_is_an_outage(spark, replica):
 
 def test_purged_rows_are_in_no_file(spark, tmp_path):
     archive = LakeTable(spark, str(tmp_path), "day")
-    images = UNTOUCHED, UNTOUCHED, item(1, "b", 6, day=2), item(2, "c", 1, day=2), item(3, "d", 1, day=3)
+    images = [UNTOUCHED, UNTOUCHED, item(1, "b", 6, day=2)]
+    images += [item(2, "soft-deleted", 1, day=2), item(3, "gone", 1, day=3)]
     kept = archive.read(archive.overwrite(batch(spark, *images)), ["2026-01-01"]).inputFiles()
     source = items(spark, UNTOUCHED, item(2, "c", 2, gone=1))
     assert tuples(upkeep.purge_deleted_keys(archive, source, ITEMS)) == [
@@ -61,6 +72,6 @@ def test_purged_rows_are_in_no_file(spark, tmp_path):
         ("2026-01-02", 2, 1, 1),
         ("2026-01-03", 1, 1, 1),
     ]
-    on_disk = [pq.ParquetFile(file).read()["id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
-    assert sorted(on_disk) == [[1], [1, 1]]
+    on_disk = map(pq.ParquetFile, tmp_path.rglob("*.parquet"))
+    assert sorted(file.read()["id"].to_pylist() for file in on_disk) == [[1], [1, 1]]
     assert archive.read(partitions=["2026-01-01"]).inputFiles() == kept

@@ -36,7 +36,7 @@ def clock_literal(value: datetime | None) -> Column:
 
 def instant_literal(value: datetime) -> Column:
     """An aware Python time as a `timestamp` constant."""
-    return F.lit(value.astimezone(UTC).isoformat()).cast("timestamp")
+    return F.lit(value.astimezone(UTC).isoformat()).cast("timestamp_ltz")
 
 
 def interval(length: timedelta) -> Column:

@@ -62,7 +62,8 @@ def resize_files(
     """
     snapshot = table.written_snapshot()
     sizes = rewrite_plan(data_files(table, snapshot), [table.partition], small_bytes, target_bytes)
-    scattered = dict(sizes.where("small_files >= 2").select(table.partition, "total_bytes").collect())
+    chosen = sizes.where("small_files >= 2").select(table.partition, "total_bytes")
+    scattered = dict(chosen.collect())
     if not scattered:
         return snapshot
 

@@ -49,6 +49,9 @@ class HudiTable:
         if len(self.spec.ordering) != 1:
             raise ValueError("Hudi ranks the images of a key by exactly one column")
 
+    def check(self, batch: DataFrame) -> None:
+        """Accept any columns. Hudi applies its own rules of schema evolution when it writes."""
+
     def load(self, batch: DataFrame) -> None:
         """Replace the table. A bulk insert would store tombstones as rows, so they are left out."""
         self._write(batch.where(f"NOT {DELETED}"), "bulk_insert", "overwrite")

@@ -116,15 +116,18 @@ class Replica:
         schema = StructType([*snapshot.schema, *markers])
         return read_folders(self._changes, [batch.folder for batch in batches], schema)
 
+    def check(self, batch: DataFrame) -> None:
+        """Raise `SchemaDrift` unless a prepared batch has the table's columns."""
+        self.base.written_snapshot().check_columns(batch.drop(DELETED, BATCH))
+
     def load(self, batch: DataFrame) -> int:
         """Replace the table with a prepared batch, and return the commit's number."""
         return self.base.overwrite(live_rows(batch)).number
 
     def upsert(self, batch: DataFrame) -> int:
         """Apply a prepared batch, and return the commit's number. The batch is read only once."""
-        for landed in self.land(batch):
-            return self.accept(landed).number
-        return self.base.snapshot().number
+        landed = self.land(batch)
+        return (self.accept(landed[0]) if landed else self.base.snapshot()).number
 
     def land(self, batches: DataFrame, number: str | None = None) -> list[ChangeBatch]:
         """Write prepared rows beside the base, where no reader sees them until they are accepted.
@@ -132,34 +135,24 @@ class Replica:
         The rows are one batch, or one batch per value of the column `number`. Raises `SchemaDrift`
         before anything is written.
         """
-        snapshot = self.base.written_snapshot()
         if number is None:
-            highest = max((batch.number for batch in pending_batches(snapshot)), default=0)
-            batches = batches.withColumn(BATCH, F.lit(highest + 1))
+            taken = (batch.number for batch in pending_batches(self.base.written_snapshot()))
+            batches = batches.withColumn(BATCH, F.lit(max(taken, default=0) + 1))
         else:
             batches = batches.withColumnRenamed(number, BATCH)
-        snapshot.check_columns(batches.drop(DELETED, BATCH))
+        self.check(batches)
 
-        key = self.spec.keys[0]
-        is_integer = isinstance(batches.select(key).schema[0].dataType, IntegralType)
-        bounded = F.col(key) if is_integer else F.lit(None).cast("bigint")
         seen, load = Observation(), self._changes.fresh_child("load=")
-        batches.hint("rebalance", *self.spec.keys).observe(
-            seen,
-            F.collect_set(self.spec.partition).alias("days"),
-            F.count_if(F.isnull(self.spec.partition)).alias("undated"),
-            F.min(bounded).alias("low"),
-            F.max(bounded).alias("high"),
-        ).write.partitionBy(BATCH).parquet(load.path, compression="zstd")
+        spread = batches.hint("rebalance", *self.spec.keys).observe(seen, *self._extent(batches))
+        spread.write.partitionBy(BATCH).parquet(load.path, compression="zstd")
         if not (names := load.names()):
             return []
 
         found = seen.get
         days = sorted(found["days"]) + ([None] if found["undated"] else [])
         bounds = None if found["low"] is None else [found["low"], found["high"]]
-        prefix = load.path.removeprefix(self._changes.path + "/")
-        landed = (ChangeBatch(int(partition_value(n)), f"{prefix}/{n}", days, bounds) for n in names)
-        return sorted(landed, key=lambda batch: batch.number)
+        folders = {int(partition_value(name)): f"{load.name}/{name}" for name in names}
+        return [ChangeBatch(*numbered, days, bounds) for numbered in sorted(folders.items())]
 
     def accept(self, batch: ChangeBatch) -> Snapshot:
         """Make a landed batch visible in one commit, which compacts if it is time to."""
@@ -185,6 +178,18 @@ class Replica:
         used = {batch.folder for snapshot in recent for batch in pending_batches(snapshot)}
         return self.base.superseded_folders(keep) + unused_folders(self._changes, used)
 
+    def _extent(self, batches: DataFrame) -> list[Column]:
+        """Aggregates that say where some rows can lie. A task that runs twice changes none."""
+        key = F.col(self.spec.keys[0])
+        if not isinstance(batches.select(key).schema[0].dataType, IntegralType):
+            key = F.lit(None).cast("bigint")
+        return [
+            F.collect_set(self.spec.partition).alias("days"),
+            F.max(F.isnull(self.spec.partition)).alias("undated"),
+            F.min(key).alias("low"),
+            F.max(key).alias("high"),
+        ]
+
     def _merged(
         self, stored: DataFrame, snapshot: Snapshot, batches: Sequence[ChangeBatch]
     ) -> DataFrame:

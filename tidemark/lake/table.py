@@ -69,7 +69,8 @@ def read_folders(root: Folder, folders: Sequence[str], schema: StructType) -> Da
     """Read these folders under `root`, and no others, with a declared schema."""
     spark = root.spark
     if not folders:
-        return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        nothing = spark.range(1).where(F.lit(False))
+        return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
     reader = spark.read.schema(schema).option("basePath", root.path)
     with scoped_settings(spark, _LOCAL_LISTING if root.is_local else {}):
         rows = reader.parquet(*(f"{root.path}/{folder}" for folder in folders))

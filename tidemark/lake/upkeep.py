@@ -119,9 +119,9 @@ def purge_deleted_keys(archive: LakeTable, source: DataFrame, spec: TableSpec) -
     `archive.superseded_folders(keep=1)` lists them for the storage's retention job.
     """
     snapshot, day = archive.written_snapshot(), archive.partition
-    images = archive.read(snapshot, () if source.isEmpty() else None)
-    surviving = source.where(~spec.is_deleted())
-    doomed = materialize(without_keys(images.groupBy(*spec.keys, day).count(), surviving, spec.keys))
+    examined = archive.read(snapshot, () if source.isEmpty() else None)
+    images = examined.groupBy(*spec.keys, day).count()
+    doomed = materialize(without_keys(images, source.where(~spec.is_deleted()), spec.keys))
     sizes = materialize(archive.read(snapshot).groupBy(day).agg(F.count("*").alias("rows_before")))
     if days := partition_values(doomed, day):
         kept = without_keys(archive.read(snapshot, days), doomed, [*spec.keys, day])

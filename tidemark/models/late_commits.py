@@ -14,7 +14,7 @@ from tidemark.storage import Folder
 
 
 def late_commit_features(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Who wrote a change, when, and whether in a shared transaction: all known before it commits."""
+    """Who wrote a change, when, and whether in a shared transaction: known before it commits."""
     hour, shared = F.hour(spec.watermark_column), F.isnotnull("txn_id")
     features = {
         "actor": F.col("actor"),

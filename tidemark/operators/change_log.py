@@ -204,8 +204,9 @@ def daily_balances(log: DataFrame, spec: TableSpec, group: str, amount: str) ->
         *spec.keys, *COMMIT_ORDER, group, amount, is_live(spec).alias("live")
     ).withColumn("day", day_of("committed_at"))
     closing = latest_per_key(dated, [*spec.keys, "day"], COMMIT_ORDER)
+    next_state = F.lead("day").over(Window.partitionBy(*spec.keys).orderBy("day"))
     bookings = (
-        closing.withColumn("until", F.lead("day").over(Window.partitionBy(*spec.keys).orderBy("day")))
+        closing.withColumn("until", next_state)
         .where("live")
         .selectExpr(group, amount, "stack(2, day, 1, until, -1) AS (booked, sign)")
         .where("booked IS NOT NULL")

@@ -20,4 +20,5 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
         f"CAST(texts[{place}] AS {column.dataType.simpleString()}) AS `{column.name}`"
         for place, column in enumerate(StructType.fromDDL(schema))
     )
-    return spark.range(1, numPartitions=1).select(F.explode(literal).alias("texts")).selectExpr(*typed)
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.explode(literal).alias("texts")).selectExpr(*typed)

@@ -55,7 +55,9 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_on_keys(rows, others.select(*keys), keys, "left_anti")
 
 
-def join_group_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def join_group_facts(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str
+) -> DataFrame:
     """Join rows to `facts`, which has one row per group and the group's number of rows as `size`.
 
     The facts of large groups are broadcast, so that their rows stay where they are. Only rows of

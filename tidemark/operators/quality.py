@@ -34,10 +34,13 @@ def violations(rows: DataFrame, rules: Mapping[str, Column], keep: Sequence[str]
 
 def violation_counts(rows: DataFrame, rules: Mapping[str, Column]) -> dict[str, int]:
     """How many rows break each rule, zeros included."""
-    return rows.agg(*(F.count_if(rule).alias(name) for name, rule in rules.items())).first().asDict()
+    counts = (F.count_if(rule).alias(name) for name, rule in rules.items())
+    return rows.agg(*counts).first().asDict()
 
 
-def orphans(children: DataFrame, lake: DataFrame, source: DataFrame, parent: TableSpec) -> DataFrame:
+def orphans(
+    children: DataFrame, lake: DataFrame, source: DataFrame, parent: TableSpec
+) -> DataFrame:
     """The child rows whose parent is not in the lake, with the `cause` that its source gives."""
     lost = without_keys(children, lake, parent.keys)
     flags = source.select(*parent.keys, parent.is_deleted().alias("_deleted"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import ceil_div, floor_div
@@ -35,11 +35,10 @@ def exact_percentiles(
     )
     through = F.sum("count").over(Window.partitionBy(*groups, "_block").orderBy(value))
     ranked = join_on_keys(values, blocks, [*groups, "_block"]).withColumn("_through", through)
-    return ranked.groupBy(*groups).agg(
-        *(
-            F.max(
-                F.when(F.expr(f"_places[{at}] BETWEEN _through - count + 1 AND _through"), F.col(value))
-            ).alias(name)
-            for at, name in enumerate(percents)
-        )
-    )
+
+    def value_at(place: int) -> Column:
+        holds_it = F.expr(f"_places[{place}] BETWEEN _through - count + 1 AND _through")
+        return F.max(F.when(holds_it, F.col(value)))
+
+    found = (value_at(place).alias(name) for place, name in enumerate(percents))
+    return ranked.groupBy(*groups).agg(*found)

@@ -62,7 +62,9 @@ def compare_counts(
     return _stacked(active_rows(source, spec, upper), lake, []).agg(*_side_counts())
 
 
-def compare_partitions(source: DataFrame, lake: DataFrame, spec: TableSpec, amount: str) -> DataFrame:
+def compare_partitions(
+    source: DataFrame, lake: DataFrame, spec: TableSpec, amount: str
+) -> DataFrame:
     """Per day: both sides' counts and amounts, and a `verdict` that names what differs first."""
     live = with_partition_day(source.where(~spec.is_deleted()), spec)
     in_source = F.col("_in_source")

@@ -33,6 +33,6 @@ def top_members(rows: DataFrame, group: str, member: str, amount: str, count: in
     """
     members = totals_by(rows, [group, member], amount)
     by_total = Window.partitionBy(group).orderBy(F.desc("total_amount"), member)
-    leaders = members.withColumn("rank", F.row_number().over(by_total)).where(F.col("rank") <= count)
+    leaders = members.withColumn("rank", F.row_number().over(by_total)).where(f"rank <= {count}")
     groups = rows.groupBy(group).agg(total(amount).alias("group_amount"))
     return join_on_keys(leaders, groups, [group])

@@ -27,7 +27,8 @@ def _with_watermark(runs: DataFrame) -> DataFrame:
 
 def committed_runs(runs: DataFrame, table: str) -> DataFrame:
     """The successful runs of one table, each with its `watermark` as a time."""
-    return _with_watermark(runs.where(F.col("source_table") == table)).where("watermark IS NOT NULL")
+    own = runs.where(F.col("source_table") == table)
+    return _with_watermark(own).where("watermark IS NOT NULL")
 
 
 def last_watermark(runs: DataFrame, table: str) -> datetime | None:
@@ -77,7 +78,7 @@ def with_adjacent_runs(changes: DataFrame, runs: DataFrame, *facts: Column | str
         "stack(2, run, after.run, NULL, IF(before IS NULL, run, NULL)) AS (last_run, next_run)"
     ).where("last_run IS NOT NULL OR next_run IS NOT NULL")
     opens, closes = F.col("last_run.started_at"), F.col("next_run.started_at")
-    hours = F.sequence(hour_number(F.coalesce(opens, closes)), hour_number(F.coalesce(closes, opens)))
+    hours = F.sequence(hour_number(F.least(opens, closes)), hour_number(F.greatest(opens, closes)))
     hour = F.least(F.greatest(hour_number("committed_at"), F.lit(first_hour)), F.lit(last_hour))
     moment = F.col("committed_at")
     within = (opens.isNull() | (opens < moment)) & (closes.isNull() | (moment <= closes))
@@ -131,8 +132,10 @@ def overlap_costs(
     )
     seen = F.expr("committed_at <= started_at AND stamp <= watermark")
     read = changes.join(tails, (hour_number("stamp") == F.col("hour")) & seen, "left")
+    placed = with_adjacent_runs(changes, runs, "watermark")
+    # How far each stamp lies below the watermark of a run that had read it, or that came too early.
     depths = read.selectExpr("true AS was_read", "watermark - stamp AS depth").union(
-        with_adjacent_runs(changes, runs, "watermark").selectExpr("false", "last_run.watermark - stamp")
+        placed.selectExpr("false", "last_run.watermark - stamp")
     )
     was_read, depth = F.col("was_read"), F.col("depth")
     costs = (

@@ -145,7 +145,8 @@ class Sequences:
         Where keys were cut, a helper column stays in the result, so that a second scan of it needs
         no second shuffle.
         """
-        rows, window = self._with_segment(rows), Window.partitionBy(*self._part).orderBy(*self.order)
+        rows = self._with_segment(rows)
+        window = Window.partitionBy(*self._part).orderBy(*self.order)
         own = rows.withColumns({name: s.over(s.value, window) for name, s in scans.items()})
         if not self._cuts:
             return own

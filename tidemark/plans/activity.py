@@ -66,7 +66,8 @@ def change_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANGE_VOLUME_ANOMALIES_SQL = f"""
 WITH kinds AS (
     SELECT date_trunc('hour', committed_at) AS hour_start, change_id,
-           CASE WHEN NOT {sql.LIVE} THEN 'delete' WHEN op = 'I' THEN 'insert' ELSE 'update' END AS kind
+           CASE WHEN NOT {sql.LIVE} THEN 'delete' WHEN op = 'I' THEN 'insert'
+                ELSE 'update' END AS kind
     FROM {sql.CHANGES}
 ), hours AS (
     SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
@@ -105,7 +106,7 @@ FROM {_AFTER_A_RUN} WHERE op = 'D' OR updated_at <= lower_bound
 def overlap_tuning(
     spark: SparkSession, data_dir: str, candidates: Sequence[int] = OVERLAP_CANDIDATES
 ) -> DataFrame:
-    """For each overlap in minutes, the late commits it would miss and the changes it would reread."""
+    """Per overlap in minutes, the late commits it would miss and the changes it would reread."""
     return schedule.overlap_costs(*_log_and_runs(spark, data_dir), ORDERS, candidates)
 
 
@@ -125,7 +126,7 @@ OVERLAP_TUNING_SQL = " UNION ALL ".join(
 def replication_lag(
     spark: SparkSession, data_dir: str, target: timedelta = timedelta(hours=2)
 ) -> DataFrame:
-    """Per day, how long changes waited for the next successful run, and how many missed a target."""
+    """Per day, how long changes waited for a successful run, and how many missed a target."""
     return schedule.replication_lag(*_log_and_runs(spark, data_dir), target)
 
 

@@ -24,11 +24,12 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     upper = orders.stored_watermark(spark, data_dir)
     counts = reconcile.compare_counts(*_source_and_lake(spark, data_dir), ORDERS, upper)
     agree = F.expr("source_rows = lake_rows")
+    exit_code = F.when(agree, Outcome.OK.exit_code).otherwise(Outcome.MISMATCH.exit_code)
     return counts.select(
         clock_literal(upper).alias("upper_bound"),
         *counts.columns,
         F.when(agree, "OK").otherwise("MISMATCH").alias("validation"),
-        F.when(agree, Outcome.OK.exit_code).otherwise(Outcome.MISMATCH.exit_code).alias("exit_code"),
+        exit_code.alias("exit_code"),
     )
 
 
@@ -84,7 +85,9 @@ SELECT order_date, {_SIDE_COUNTS},
        CASE WHEN source_rows <> lake_rows THEN 'count_differs'
             WHEN source_amount <> lake_amount THEN 'amount_differs'
             WHEN min(twins) = 1 THEN 'content_differs' ELSE 'equal' END AS verdict
-FROM (SELECT *, count(*) OVER (PARTITION BY {sql.ORDER_ROW}, order_date) AS twins FROM {_BOTH_SIDES})
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY {sql.ORDER_ROW}, order_date) AS twins FROM {_BOTH_SIDES}
+)
 GROUP BY order_date
 """
 
@@ -128,7 +131,8 @@ WHERE shift <> 0 AND shift % 900000000 = 0 AND abs(shift) <= 50400000000 GROUP B
 
 def lake_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lake order and the rule of a correct replica that it breaks. The source is not read."""
-    lake, watermark = read_table(spark, data_dir, "lake_orders"), orders.stored_watermark(spark, data_dir)
+    lake = read_table(spark, data_dir, "lake_orders")
+    watermark = orders.stored_watermark(spark, data_dir)
     rules = quality.replica_rules(ORDERS, watermark, orders.SOURCE_UTC_OFFSET)
     log.info("Rows that break each rule: %s", quality.violation_counts(lake, rules))
     broken = quality.violations(lake, rules, keep=["order_id", "order_date"])
@@ -153,7 +157,8 @@ def orphan_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     source, lake = _source_and_lake(spark, data_dir)
     images = read_table(spark, data_dir, "parcel_changes")
     parcels = latest_per_key(images, PARCELS.keys, PARCELS.ordering).where(~PARCELS.is_deleted())
-    return quality.orphans(parcels.select(*PARCELS.keys, "revision_id", "stage"), lake, source, ORDERS)
+    shown = parcels.select(*PARCELS.keys, "revision_id", "stage")
+    return quality.orphans(shown, lake, source, ORDERS)
 
 
 ORPHAN_PARCELS_SQL = f"""
@@ -196,7 +201,9 @@ EXPORT_PROFILE_SQL = " UNION ALL ".join(
            count(DISTINCT value) AS distinct_count,
            min(length(value))::INT AS min_length, max(length(value))::INT AS max_length,
            first(value ORDER BY alike DESC, value) AS top_value, nullif(max(alike), 0) AS top_count
-    FROM (SELECT {name} AS value, count({name}) OVER (PARTITION BY {name}) AS alike FROM order_export)
+    FROM (
+        SELECT {name} AS value, count({name}) OVER (PARTITION BY {name}) AS alike FROM order_export
+    )
     """
     for name in ORDER_COLUMNS
 )

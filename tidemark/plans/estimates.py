@@ -28,7 +28,8 @@ def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_commit_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the commit delay of each writing service: who needs a longer overlap."""
     shares = {"p50_ms": 0.5, "p99_ms": 0.99, "p999_ms": 0.999}
-    return activity.commit_lag_estimates(read_table(spark, data_dir, "order_history"), ORDERS, shares)
+    log = read_table(spark, data_dir, "order_history")
+    return activity.commit_lag_estimates(log, ORDERS, shares)
 
 
 def approx_hot_customers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -70,7 +71,9 @@ def order_change_model(
     """Predict which of the orders live at the cutoff will change again within the horizon."""
     log, stage = read_table(spark, data_dir, "order_history"), canonical_label("status")
     scored = learn_settling(log, ORDERS, stage, cutoff, horizon, work_folder(spark)).scored
-    return scored.selectExpr("order_id", "order_date", "changed", "probability AS change_probability")
+    return scored.selectExpr(
+        "order_id", "order_date", "changed", "probability AS change_probability"
+    )
 
 
 def change_volume_forecast(

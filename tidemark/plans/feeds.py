@@ -20,6 +20,7 @@ def _after(name: str, *json_types: str) -> str:
 def decoded_feed_sql(amount_form: str) -> str:
     """Each message with its outcome and typed values, given the form that amounts must have."""
     amount = _after("amount", "VARCHAR")
+    incomplete = " OR ".join(f"{name} IS NULL" for name in FEED_IMAGE.names)
     return f"""(
         SELECT message_id, change_id, raw_op, order_id,
                TRY_CAST({_after("customer_id", "BIGINT", "UBIGINT")} AS BIGINT) AS customer_id,
@@ -34,7 +35,7 @@ def decoded_feed_sql(amount_form: str) -> str:
                     WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
                     WHEN coalesce(raw_op, '') NOT IN ('c', 'u', 'd') THEN 'bad_op'
                     WHEN raw_op = 'd' THEN 'ok'
-                    WHEN {" OR ".join(f"{name} IS NULL" for name in FEED_IMAGE.names)} THEN 'bad_row'
+                    WHEN {incomplete} THEN 'bad_row'
                     ELSE 'ok' END AS outcome
         FROM {_DOCUMENTS}
     )"""
@@ -49,7 +50,8 @@ def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SOUND_VALUES = ", ".join(
-    f"CASE WHEN outcome = 'ok' AND raw_op <> 'd' THEN {name} END AS {name}" for name in FEED_IMAGE.names
+    f"CASE WHEN outcome = 'ok' AND raw_op <> 'd' THEN {name} END AS {name}"
+    for name in FEED_IMAGE.names
 )
 _TWO_DECIMALS = r"-?\d{1,10}\.\d\d"
 FEED_DECODE_SQL = f"""
@@ -71,19 +73,22 @@ SELECT member.key AS field_name,
             ELSE 'number' END AS json_type,
        count(*) AS messages, min(received_at) AS first_seen, max(received_at) AS last_seen,
        member.key IN {FEED_IMAGE.names} AS expected
-FROM (FROM {_DOCUMENTS} WHERE json_type(doc, '$.after') = 'OBJECT'), json_each(doc, '$.after') member
+FROM (FROM {_DOCUMENTS} WHERE json_type(doc, '$.after') = 'OBJECT'),
+     json_each(doc, '$.after') member
 GROUP BY ALL
 """
 
 
 def feed_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages before which another message of the same order must have been lost."""
-    return feed.chain_breaks(read_table(spark, data_dir, "order_feed"), ORDERS.keys, FEED_IMAGE.names)
+    messages = read_table(spark, data_dir, "order_feed")
+    return feed.chain_breaks(messages, ORDERS.keys, FEED_IMAGE.names)
 
 
 _BROKEN_FIELDS = ", ".join(
     f"""CASE WHEN nullif((doc -> '$.before.{name}')::VARCHAR, 'null')
-             IS DISTINCT FROM nullif((earlier -> '$.after.{name}')::VARCHAR, 'null') THEN '{name}' END"""
+             IS DISTINCT FROM nullif((earlier -> '$.after.{name}')::VARCHAR, 'null')
+        THEN '{name}' END"""
     for name in FEED_IMAGE.names
 )
 FEED_CHAIN_BREAKS_SQL = f"""

@@ -79,7 +79,8 @@ WITH was AS (
 SELECT order_id,
        CASE WHEN was.state IS NULL THEN 'insert' WHEN now.state IS NULL THEN 'delete'
             ELSE 'update' END AS change_type,
-       unnest(coalesce(now.state, was.state)), coalesce(now.updated_at, was.updated_at) AS updated_at,
+       unnest(coalesce(now.state, was.state)),
+       coalesce(now.updated_at, was.updated_at) AS updated_at,
        was.state.amount AS old_amount, was.state.status AS old_status
 FROM was FULL JOIN now USING (order_id) WHERE was.state IS DISTINCT FROM now.state
 """

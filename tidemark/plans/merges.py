@@ -34,7 +34,8 @@ LAST_EVENTS = TableSpec(
 def _with_batches_committed(
     spark: SparkSession, data_dir: str, compact_every: int | None
 ) -> tuple[Replica, RunLedger]:
-    replica, ledger = orders.stored_replica(spark, data_dir, compact_every), orders.new_ledger(spark)
+    replica = orders.stored_replica(spark, data_dir, compact_every)
+    ledger = orders.new_ledger(spark)
     list(commit_batches(replica, ledger, read_table(spark, data_dir, "order_batches"), LOAD_TIME))
     return replica, ledger
 
@@ -42,8 +43,10 @@ def _with_batches_committed(
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the merge of the landed batches: the effect that each order would have."""
     lake, batch = read_table(spark, data_dir, "lake_orders"), orders.landed_changes(spark, data_dir)
-    return merge.classify_changes(lake, batch, ORDERS).selectExpr(
-        "order_id", "effect", "updated_at", "order_date", "stored_version AS stored_updated_at", "moved"
+    return (
+        merge.classify_changes(lake, batch, ORDERS)
+        .select("order_id", "effect", "updated_at", "order_date", "stored_version", "moved")
+        .withColumnRenamed("stored_version", "stored_updated_at")
     )
 
 
@@ -150,7 +153,8 @@ def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMPACT_CHANGES_SQL = f"""
 WITH entries AS (
-    SELECT l.order_date, true AS was, coalesce(n.updated_at >= l.updated_at, false) AS moves, 0 AS amount
+    SELECT l.order_date, true AS was, coalesce(n.updated_at >= l.updated_at, false) AS moves,
+           0 AS amount
     FROM lake_orders l LEFT JOIN {sql.LANDED} n USING (order_id)
     UNION ALL SELECT order_date, false, fresh, amount FROM {sql.merged(sql.LANDED)}
 )

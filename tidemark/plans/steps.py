@@ -16,7 +16,8 @@ from tidemark.sync.run import MissingWatermark
 
 
 def _next_window(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ChangeWindow]:
-    source, watermark = orders.order_source(spark, data_dir), orders.stored_watermark(spark, data_dir)
+    source = orders.order_source(spark, data_dir)
+    watermark = orders.stored_watermark(spark, data_dir)
     if watermark is None:
         raise MissingWatermark(f"{orders.SOURCE_TABLE} needs a full load first")
     return source.rows, ChangeWindow.resuming(watermark, source.high_watermark() or watermark)
@@ -81,7 +82,9 @@ def partition_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.select("order_id", "created_at", "order_date")
 
 
-PARTITION_DAY_SQL = f"SELECT order_id, created_at, {sql.ORDER_DATE} AS order_date FROM source_orders"
+PARTITION_DAY_SQL = f"""
+SELECT order_id, created_at, {sql.ORDER_DATE} AS order_date FROM source_orders
+"""
 
 
 def soft_delete_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +128,7 @@ SELECT order_id, {sql.time_text("updated_at")} AS version_text, updated_at FROM
 
 
 def prepare_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed window as the lake takes it: one row per order, with day, marker and load time."""
+    """Each landed window as a batch: one row per order, with day, marker and load time."""
     landed = read_table(spark, data_dir, "order_batches")
     prepared = shape.prepare_batch(landed, ORDERS, LOAD_TIME, arrival=[ROW_ID], within=[BATCH_NO])
     marker = F.col(DELETED).alias("tombstone")
@@ -213,7 +216,7 @@ def source_active_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the lake should hold at its watermark."""
     upper = orders.stored_watermark(spark, data_dir)
     active = capture.active_rows(read_table(spark, data_dir, "source_orders"), ORDERS, upper)
-    return active.select(clock_literal(upper).alias("upper_bound"), F.count("*").alias("source_rows"))
+    return active.agg(clock_literal(upper).alias("upper_bound"), F.count("*").alias("source_rows"))
 
 
 SOURCE_ACTIVE_COUNT_SQL = f"""

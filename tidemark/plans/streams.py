@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.text import canonical_label
-from tidemark.operators.change_log import is_live
+from tidemark.operators.change_log import COMMIT_ORDER, is_live
 from tidemark.plans import orders, sql
 from tidemark.plans.feeds import decoded_feed_sql
 from tidemark.plans.orders import FEED_IMAGE, ORDERS, ORDERS_IN_FEED_ORDER, read_table
@@ -19,8 +19,10 @@ from tidemark.sync.batches import BATCH_NO, ROW_ID
 CLOSING_STATUSES = ("DISPATCHED", "RECEIVED", "REFUNDED", "WITHDRAWN")
 
 
-def _replay_log(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
-    return replay(job, (read_table(spark, data_dir, "order_history"), "change_id"))
+def _replay_log(spark: SparkSession, data_dir: str, job: StreamJob, *columns: str) -> DataFrame:
+    """Replay the commit log with only the columns that every job needs, and these."""
+    log = read_table(spark, data_dir, "order_history")
+    return replay(job, (log.select(*COMMIT_ORDER, "op", "is_deleted", *columns), "change_id"))
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
@@ -32,7 +34,8 @@ def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = read_table(spark, data_dir, "lake_orders").drop("ingested_at")
     replica = orders.new_replica(spark, ORDERS_IN_FEED_ORDER)
     replica.base.overwrite(snapshot)
-    return _replay_feed(spark, data_dir, FeedUpsert(work_folder(spark), replica, snapshot, FEED_IMAGE))
+    job = FeedUpsert(work_folder(spark), replica, snapshot, FEED_IMAGE)
+    return _replay_feed(spark, data_dir, job)
 
 
 _VALID_MESSAGES = "(FROM " + decoded_feed_sql(r"-?\d+(\.\d\d?)?") + " WHERE outcome = 'ok')"
@@ -56,14 +59,15 @@ def stream_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the at-least-once feed into an append-only table that holds each message once."""
-    return _replay_feed(spark, data_dir, FeedDedupe(work_folder(spark), ["change_id", "order_id"])).select(
-        "change_id", "order_id", "payload", "message_id", "received_at"
-    )
+    job = FeedDedupe(work_folder(spark), ["change_id", "order_id"])
+    messages = _replay_feed(spark, data_dir, job)
+    return messages.select("change_id", "order_id", "payload", "message_id", "received_at")
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes, deletes and late commits per writing service, in sliding hours."""
-    return _replay_log(spark, data_dir, ChangeRates(work_folder(spark), ORDERS))
+    job = ChangeRates(work_folder(spark), ORDERS)
+    return _replay_log(spark, data_dir, job, "actor", "updated_at")
 
 
 STREAM_CHANGE_RATES_SQL = f"""
@@ -79,7 +83,8 @@ GROUP BY ALL
 def stream_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live orders and amount of each city, taking back earlier values as orders change."""
     job = LiveTotals(work_folder(spark), ORDERS, ["city"], "amount")
-    return _replay_log(spark, data_dir, job).withColumnRenamed("row_count", "order_count")
+    cities = _replay_log(spark, data_dir, job, "order_id", "city", "amount")
+    return cities.withColumnRenamed("row_count", "order_count")
 
 
 STREAM_CITY_TOTALS_SQL = f"""
@@ -95,12 +100,15 @@ def stream_overdue_orders(
     status = canonical_label("status")
     closes = status.isin(*CLOSING_STATUSES) | ~is_live(ORDERS)
     job = DeadlineAlerts(work_folder(spark), ORDERS.keys, status == "PAID", closes, deadline)
-    return _replay_log(spark, data_dir, job).withColumnRenamed("opened_at", "paid_at")
+    alerts = _replay_log(spark, data_dir, job, "order_id", "status")
+    return alerts.withColumnRenamed("opened_at", "paid_at")
 
 
 STREAM_OVERDUE_ORDERS_SQL = f"""
 WITH changes AS (SELECT *, {sql.CANONICAL_STATUS} AS label FROM order_history),
-paid AS (SELECT order_id, min(committed_at) AS paid_at FROM changes WHERE label = 'PAID' GROUP BY ALL)
+paid AS (
+    SELECT order_id, min(committed_at) AS paid_at FROM changes WHERE label = 'PAID' GROUP BY ALL
+)
 SELECT order_id, paid_at, paid_at + INTERVAL 48 HOUR AS due_at,
        min(committed_at) FILTER (
            WHERE committed_at >= paid_at AND (label IN {CLOSING_STATUSES} OR NOT {sql.LIVE})

@@ -29,8 +29,8 @@ from tidemark.sync.run import Outcome, Sync
 def full_sync(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Load the whole source into a day-partitioned table, commit the watermark and validate."""
     source, replica = orders.order_source(spark, data_dir), orders.new_replica(spark)
-    report = Sync(source, replica, orders.new_ledger(spark)).full(validate=True, load_time=load_time)
-    if report.outcome is Outcome.EMPTY_SOURCE:
+    sync = Sync(source, replica, orders.new_ledger(spark))
+    if sync.full(validate=True, load_time=load_time).outcome is Outcome.EMPTY_SOURCE:
         return live_rows(shape_rows(source.rows, ORDERS, load_time))
     return replica.read()
 
@@ -41,8 +41,8 @@ FULL_SYNC_SQL = f"SELECT {sql.LAKE_ROW} FROM source_orders WHERE is_deleted <> 1
 def incremental_sync(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Bring the lake up to date from its last watermark, and return it."""
-    sync = orders.stored_sync(spark, data_dir)
+    """Merge the rows changed since the last watermark into the lake's days, and return it."""
+    sync = orders.stored_sync(spark, data_dir, compact_every=1)
     sync.incremental(validate=True, load_time=load_time)
     return sync.sink.read()
 
@@ -65,7 +65,7 @@ FROM ({INCREMENTAL_SYNC_SQL}) GROUP BY city
 def lake_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the lake, and tell the jobs downstream of it which orders came, changed or went.
 
-    A deleted order has its last stored values. Rows that the overlap merely read again are left out.
+    A deleted order has its last stored values. Rows that were merely read again are left out.
     """
     sync = orders.stored_sync(spark, data_dir)
     replica, before = sync.sink, sync.sink.base.snapshot()
@@ -105,9 +105,10 @@ def table_format_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deferred_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the landed batches beside the base, compacting on every third; report after each."""
-    replica, states = orders.stored_replica(spark, data_dir), []
+    replica, ledger = orders.stored_replica(spark, data_dir), orders.new_ledger(spark)
     landed = read_table(spark, data_dir, "order_batches")
-    for batch, commit in batches.commit_batches(replica, orders.new_ledger(spark), landed, LOAD_TIME):
+    states = []
+    for batch, commit in batches.commit_batches(replica, ledger, landed, LOAD_TIME):
         pending = len(pending_batches(commit))
         lake = totals_by(replica.read(commit), [], "amount").first()
         states.append((batch.batch_no, batch.batch_keys, pending == 0, pending, *lake))

@@ -67,11 +67,15 @@ FROM lake_orders ANTI JOIN source_orders USING (order_id) WHERE EXISTS (FROM sou
 
 
 def partition_backfill(
-    spark: SparkSession, data_dir: str, first: date = date(2026, 2, 1), last: date = date(2026, 2, 7)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2026, 2, 1),
+    last: date = date(2026, 2, 7),
 ) -> DataFrame:
     """Reload a range of days from the source, and return the whole lake."""
     replica = orders.stored_replica(spark, data_dir)
-    upkeep.backfill_days(replica, read_table(spark, data_dir, "source_orders"), first, last, LOAD_TIME)
+    source = read_table(spark, data_dir, "source_orders")
+    upkeep.backfill_days(replica, source, first, last, LOAD_TIME)
     return replica.read()
 
 
@@ -102,10 +106,12 @@ UNION ALL FROM lake_orders WHERE NOT EXISTS (FROM source_orders)
 
 def purge_deleted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the commit log by day, erase the deleted orders from it, and account for each day."""
-    log, archive = read_table(spark, data_dir, "order_history"), orders.new_table(spark, "commit_day")
+    log, source = (read_table(spark, data_dir, name) for name in ("order_history", "source_orders"))
+    archive = orders.new_table(spark, "commit_day")
     archive.overwrite(log.withColumn("commit_day", day_text("committed_at")))
-    purged = upkeep.purge_deleted_keys(archive, read_table(spark, data_dir, "source_orders"), ORDERS)
-    return purged.join(archive.read().groupBy("commit_day").count(), "commit_day", "left").selectExpr(
+    purged = upkeep.purge_deleted_keys(archive, source, ORDERS)
+    remaining = archive.read().groupBy("commit_day").count()
+    return purged.join(remaining, "commit_day", "left").selectExpr(
         "CAST(commit_day AS date) AS commit_day",
         "rows_before",
         "rows_purged",

@@ -1,8 +1,8 @@
 """A feed of raw change messages.
 
 A message has a `message_id` per delivery, a `change_id`, the row's key, `received_at` and a JSON
-`payload`: `{"op": "c" | "u" | "d", "before": image, "after": image}`. An image holds the row's other
-columns, with integers as JSON numbers and decimals and times as text. Nothing in it is trusted.
+`payload`: `{"op": "c" | "u" | "d", "before": image, "after": image}`. An image holds the row's
+other columns: integers as JSON numbers, decimals and times as text. Nothing in it is trusted.
 """
 
 from collections.abc import Sequence
@@ -104,9 +104,9 @@ def store_decoded(
     messages: DataFrame, image: StructType, accepted: LakeTable, quarantine: LakeTable
 ) -> None:
     """Decode each message once. Append it to `accepted`, or with its payload to `quarantine`."""
-    decoded = decode(messages, image).withColumn("payload", F.expr("IF(outcome = 'ok', NULL, payload)"))
+    if_unusable = F.expr("IF(outcome = 'ok', NULL, payload)")
     with scratch_folder(messages.sparkSession) as scratch:
-        decoded = materialize(decoded, scratch)
+        decoded = materialize(decode(messages, image).withColumn("payload", if_unusable), scratch)
         quarantine.append(decoded.where("outcome <> 'ok'").select(*messages.columns, "outcome"))
         accepted.append(decoded.where("outcome = 'ok'").drop("payload"))
 
@@ -136,7 +136,8 @@ def chain_breaks(messages: DataFrame, keys: Sequence[str], compared: Sequence[st
     images = []
     for side in ("before", "after"):
         readable = _computed_once(readable, side, _image(side, compared))
-        values = (F.expr(f"nullif(to_json({side}.`{name}`), 'null') AS `{name}`") for name in compared)
+        texts = {name: F.to_json(F.col(side)[name]) for name in compared}
+        values = (F.nullif(text, F.lit("null")).alias(name) for name, text in texts.items())
         images.append(F.struct(*values).alias(side))
     changes = materialize(readable.select(*keys, "change_id", "message_id", *images))
 

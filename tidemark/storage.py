@@ -34,6 +34,11 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     @property
     def qualified_path(self) -> str:
         """The absolute path, with its scheme."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ def landed_files(
     spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder, in batches of bounded size."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(path)
 
 
 def launch(writer: DataStreamWriter, progress: Folder, **trigger) -> StreamingQuery:
@@ -79,7 +81,7 @@ def drop_repeats(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
 
     def thin_out(batches):
         for batch in batches:
-            places = pa.array(range(batch.num_rows), pa.int32())
+            places = pa.array(np.arange(batch.num_rows))
             keys = pa.Table.from_batches([batch.select(identity)]).append_column("place", places)
             firsts = keys.group_by(identity, use_threads=False).aggregate([("place", "min")])
             yield batch.take(firsts["place_min"].combine_chunks())
@@ -97,7 +99,9 @@ def replay(job: StreamJob, *tables: tuple[DataFrame, str], deliveries: int = 3)
     inboxes = [(_land(rows, arrival, deliveries), rows.schema) for rows, arrival in tables]
     for count in range(1, deliveries + 1):
         shown = f"{_DELIVERY}={{{','.join(map(str, range(count)))}}}"
-        streams = (landed_files(box.spark, f"{box.path}/{shown}", schema) for box, schema in inboxes)
+        streams = [
+            landed_files(inbox.spark, f"{inbox.path}/{shown}", schema) for inbox, schema in inboxes
+        ]
         await_all(job.start(*streams))
     return job.read()
 

@@ -84,9 +84,10 @@ class FollowUpMatch:
         """Join on key and period, so that a row only meets the rows of its key near it in time."""
         start, moment = F.col(self.origin.time), F.col(self.follow_up.time)
         end = start + interval(self.within)
+        reached = F.sequence(self._period(start), self._period(end))
         return join_on_keys(
             follow_ups.withColumn("_period", self._period(moment)),
-            origins.withColumn("_period", F.explode(F.sequence(self._period(start), self._period(end)))),
+            origins.withColumn("_period", F.explode(reached)),
             [*self.keys, "_period"],
             how,
             moment.between(start, end),

@@ -51,7 +51,8 @@ class ChangeRates:
                 F.expr("count_if(NOT live) AS deletes"),
                 F.expr("count_if(late) AS late_commits"),
             )
-            .selectExpr("window.start AS window_start", "actor", "changes", "deletes", "late_commits")
+            .selectExpr("window.start AS window_start", "*")
+            .drop("window")
         )
         return [for_each_batch(rates, self._store, self.folder.child("progress"), **trigger)]
 
@@ -70,7 +71,8 @@ class LiveTotals:
 
     def __init__(self, folder: Folder, spec: TableSpec, groups: Sequence[str], amount: str):
         self.folder, self.spec, self.groups, self.amount = folder, spec, list(groups), amount
-        self._totals = TotalsTable(folder.spark, folder.child("totals").path, [*groups, "live"], amount)
+        totals = folder.child("totals")
+        self._totals = TotalsTable(totals.spark, totals.path, [*groups, "live"], amount)
         self._states = StateTable(folder.child("states"), spec.keys, "committed_at", keys_move=True)
 
     def start(self, log: DataFrame, **trigger) -> list[StreamingQuery]:
@@ -104,7 +106,12 @@ class DeadlineAlerts:
     """
 
     def __init__(
-        self, folder: Folder, keys: Sequence[str], opens: Column, closes: Column, deadline: timedelta
+        self,
+        folder: Folder,
+        keys: Sequence[str],
+        opens: Column,
+        closes: Column,
+        deadline: timedelta,
     ):
         self.folder, self.keys, self.deadline = folder, list(keys), deadline
         self.opens, self.closes = opens, closes
@@ -160,8 +167,9 @@ class DeadlineAlerts:
         settled = summaries.where(f"({unsettled}) IS NOT TRUE").selectExpr(
             *self.keys, "opened_at", "IF(closed_at >= opened_at, closed_at, NULL) AS closed_at"
         )
+        reopened = summaries.where(unsettled)
         searched = (
-            join_group_facts(marks.where("closes"), summaries.where(unsettled), self.keys, "closings")
+            join_group_facts(marks.where("closes"), reopened, self.keys, "closings")
             .where("committed_at >= opened_at")
             .groupBy(*self.keys, "opened_at")
             .agg(F.min("committed_at").alias("closed_at"))

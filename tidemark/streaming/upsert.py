@@ -40,14 +40,14 @@ class RowUpsert:
 
     def start(self, rows: DataFrame, **trigger) -> list[StreamingQuery]:
         spec = self.replica.spec
-        winners = newest_so_far(rows, spec.keys, [*spec.ordering, *self.arrival]).drop(*self.arrival)
+        winners = newest_so_far(rows, spec.keys, [*spec.ordering, *self.arrival])
         return [for_each_batch(winners, self._merge, self.folder.child("progress"), **trigger)]
 
     def read(self) -> DataFrame:
         return self.replica.read()
 
     def _merge(self, winners: DataFrame, _batch_id: int) -> None:
-        self.replica.upsert(shape_rows(winners, self.replica.spec))
+        self.replica.upsert(shape_rows(winners.drop(*self.arrival), self.replica.spec))
 
 
 @dataclass(frozen=True)

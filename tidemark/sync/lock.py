@@ -1,15 +1,18 @@
 """One run at a time per table, across machines."""
 
+import threading
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from tidemark.storage import Folder
 
-DEFAULT_LEASE = timedelta(hours=6)
+DEFAULT_LEASE = timedelta(minutes=15)
+
+_RENEWALS_PER_LEASE = 3
 
 
 class TableLocked(RuntimeError):
@@ -21,15 +24,32 @@ def table_lock(spark: SparkSession, path: str, lease: timedelta = DEFAULT_LEASE)
     """Hold the table at `path` for a block, or raise `TableLocked`.
 
     A run leaves its own claim beside the table and only then looks for others, so two runs cannot
-    both find themselves alone. The claim of a killed run lapses after `lease`.
+    both find themselves alone. The claim is renewed for as long as the run lives; that of a killed
+    run lapses after `lease`.
     """
     claims = Folder(spark, path.rstrip("/") + ".locks")
-    claim = claims.fresh_child(f"{int(time.time() + lease.total_seconds())}-")
-    claim.create()
-    try:
-        others = (name for name in claims.names() if not claim.path.endswith(name))
-        if any(int(name.split("-")[0]) > time.time() for name in others):
+    claim, released = claims.fresh_child("run-"), threading.Event()
+
+    def keep_renewing() -> None:
+        while not released.wait(lease.total_seconds() / _RENEWALS_PER_LEASE):
+            _extend(claim, lease)
+
+    with ExitStack() as on_exit:
+        on_exit.callback(claim.discard)
+        _extend(claim, lease)
+        others = (other for other in map(claims.child, claims.names()) if other.path != claim.path)
+        if any(map(_is_valid, others)):
             raise TableLocked(f"another run holds {path}")
+        renewal = threading.Thread(target=keep_renewing, daemon=True)
+        renewal.start()
+        on_exit.callback(renewal.join)
+        on_exit.callback(released.set)
         yield
-    finally:
-        claim.discard()
+
+
+def _extend(claim: Folder, lease: timedelta) -> None:
+    claim.child(str(time.time() + lease.total_seconds())).create()
+
+
+def _is_valid(claim: Folder) -> bool:
+    return any(float(expiry) > time.time() for expiry in claim.names())

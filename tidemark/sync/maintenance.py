@@ -39,7 +39,7 @@ class Maintenance:
             return self.replica.read().count()
 
     def audit(self) -> dict[str, int]:
-        """Compare every value with the source. Counts, by issue, the keys that no sync will heal."""
+        """Compare every value with the source, and count by issue what no sync will heal."""
         rows = with_declared_types(self._source_rows(), self.spec)
         with self.settings.lock(self.spark):
             issues = compare_rows(

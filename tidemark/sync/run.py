@@ -22,6 +22,9 @@ class Sink(Protocol):
 
     spec: TableSpec
 
+    def check(self, batch: DataFrame) -> None:
+        """Raise if a batch with these columns cannot be merged. No row is read."""
+
     def load(self, batch: DataFrame) -> int | None:
         """Replace the table with a prepared batch."""
 
@@ -85,7 +88,9 @@ class Sync:
             return self._reported(RunReport(Outcome.EMPTY_SOURCE))
         return self.transfer(ChangeWindow(None, upper), validate=validate, load_time=load_time)
 
-    def incremental(self, *, validate: bool = False, load_time: datetime | None = None) -> RunReport:
+    def incremental(
+        self, *, validate: bool = False, load_time: datetime | None = None
+    ) -> RunReport:
         """Merge the rows changed since the last watermark, or raise `MissingWatermark`."""
         window = self.next_window()
         if window is None:
@@ -116,10 +121,14 @@ class Sync:
         """
         started_at, is_full = self.ledger.now(), window.lower is None
         extract, table_commit = self.source.extract(window), None
-        if extract.row_count or is_full:
-            prepare = shape_rows if self.source.unique_keys else prepare_batch
-            write = self.sink.load if is_full else self.sink.upsert
-            table_commit = write(prepare(extract.rows, self.sink.spec, load_time))
+        prepare = shape_rows if self.source.unique_keys else prepare_batch
+        batch = prepare(extract.rows, self.sink.spec, load_time)
+        if is_full:
+            table_commit = self.sink.load(batch)
+        elif extract.row_count:
+            table_commit = self.sink.upsert(batch)
+        else:
+            self.sink.check(batch)
         self.ledger.commit(
             "full" if is_full else "incremental",
             window.upper,

@@ -14,13 +14,14 @@ from pyspark.sql import SparkSession
 
 from tidemark.lake.hudi import HudiTable
 from tidemark.lake.replica import COMPACT_EVERY, Replica
+from tidemark.operators.capture import DEFAULT_OVERLAP
 from tidemark.operators.key_ranges import MAX_SPLITS
 from tidemark.sources.base import Source
 from tidemark.sources.frame import FrameSource
 from tidemark.sources.jdbc import Database, JdbcSource
 from tidemark.spec import TableSpec
 from tidemark.sync.ledger import RunLedger
-from tidemark.sync.lock import TableLocked, table_lock
+from tidemark.sync.lock import DEFAULT_LEASE, TableLocked, table_lock
 from tidemark.sync.run import MissingWatermark, Outcome, RunReport, Sink, Sync
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,8 @@ MODES = ("incremental", "full")
 SINKS = ("parquet", "hudi")
 TABLE_TYPES = ("MERGE_ON_READ", "COPY_ON_WRITE")
 
+_MINUTE = timedelta(minutes=1)
+
 
 @dataclass(frozen=True)
 class SourceSettings:
@@ -47,6 +50,7 @@ class SourceSettings:
     fetch_size: int | None = None
     num_partitions: int = MAX_SPLITS
     split_col: str | None = None
+    balance_splits: bool = True
     path: str | None = None
     format: str = "parquet"
     unique_keys: bool = False
@@ -68,7 +72,15 @@ class SourceSettings:
             return FrameSource(rows, spec, self.unique_keys)
         connection = {setting.name: getattr(self, setting.name) for setting in fields(Database)}
         database = Database(**{k: value for k, value in connection.items() if value is not None})
-        return JdbcSource(spark, database, self.table, spec, self.num_partitions, self.split_col)
+        return JdbcSource(
+            spark,
+            database,
+            self.table,
+            spec,
+            max_splits=self.num_partitions,
+            split_column=self.split_col,
+            balanced=self.balance_splits,
+        )
 
 
 @dataclass(frozen=True)
@@ -100,14 +112,18 @@ class Settings:
     source: SourceSettings
     target: TargetSettings
     state_path: str
-    overlap_minutes: float = 10
-    lock_hours: float = 6
+    overlap_minutes: float = DEFAULT_OVERLAP / _MINUTE
+    lock_minutes: float = DEFAULT_LEASE / _MINUTE
     time_zone: str = "UTC"
 
     @classmethod
     def from_file(cls, path: str | Path) -> Settings:
-        """Read a settings file. A missing or misspelt setting is an error."""
-        document = json.loads(Path(path).read_text(encoding="utf-8"))
+        """Read a settings file."""
+        return cls.from_document(json.loads(Path(path).read_text(encoding="utf-8")))
+
+    @classmethod
+    def from_document(cls, document: dict) -> Settings:
+        """Take parsed settings. A missing or misspelt one is an error."""
         try:
             sections = {
                 "source": SourceSettings(**document.get("source", {})),
@@ -115,7 +131,7 @@ class Settings:
             }
             return cls(**document | sections)
         except TypeError as error:
-            raise ValueError(f"{path}: {error}") from error
+            raise ValueError(f"invalid settings: {error}") from error
 
     @property
     def spec(self) -> TableSpec:
@@ -138,7 +154,7 @@ class Settings:
     @property
     def overlap(self) -> timedelta:
         """How far before the last watermark a run starts."""
-        return timedelta(minutes=self.overlap_minutes)
+        return self.overlap_minutes * _MINUTE
 
     def open_source(self, spark: SparkSession, spec: TableSpec | None = None) -> Source:
         """The source. Its rows need not be unique by a target key other than its own."""
@@ -179,7 +195,7 @@ class Settings:
 
     def lock(self, spark: SparkSession) -> AbstractContextManager:
         """Keep other runs off the table for the length of a block."""
-        return table_lock(spark, self.target.path, timedelta(hours=self.lock_hours))
+        return table_lock(spark, self.target.path, self.lock_minutes * _MINUTE)
 
 
 def run_sync(
