@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import ceil_div, floor_div
 from tidemark.operators.keyed import join_on_keys
 
-_BLOCK_WIDTH = 2**20
+_BLOCK_WIDTH = 2**16
 
 
 def exact_percentiles(

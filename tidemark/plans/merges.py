@@ -218,21 +218,6 @@ FROM undone u FULL JOIN restored r USING (order_id) WHERE u IS DISTINCT FROM r
 """
 
 
-def lake_time_travel(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Commit and compact all batches, then read the lake as it was after the first few."""
-    replica, _ = _with_batches_committed(spark, data_dir, compact_every=None)
-    newest = replica.compact().number
-    # The first commit wrote the base, and each batch added one.
-    return replica.read(replica.base.snapshot(min(1 + batches, newest)))
-
-
-_FIRST_BATCHES = "(FROM order_batches QUALIFY dense_rank() OVER (ORDER BY batch_no) <= 2)"
-LAKE_TIME_TRAVEL_SQL = f"""
-SELECT * EXCLUDE (fresh)
-FROM {sql.merged(sql.newest(_FIRST_BATCHES, "updated_at", "batch_no", "row_id"))}
-"""
-
-
 def city_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the totals per day and city, then bring them up to date from the batches alone."""
     lake = read_table(spark, data_dir, "lake_orders")
