@@ -4,6 +4,7 @@ import re
 
 from tests.support import ITEMS, at, batch, item, items, plan_of, replica_of
 from tidemark import ChangeWindow, FrameSource
+from tidemark.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_few, with_keys
 from tidemark.operators.shape import prepare_batch, shape_rows
 from tidemark.plans import history, reports
 from tidemark.storage import materialize
@@ -48,6 +49,13 @@ def test_large_batch_is_not_broadcast(session_with, tmp_path):
     assert steps(replica.read(), "BroadcastExchange") == 0
 
 
+def test_known_row_count_overrules_the_estimate(spark):
+    rows = spark.range(10)
+    for count, broadcasts in [(MAX_BROADCAST_ROWS, 1), (MAX_BROADCAST_ROWS + 1, 0)]:
+        joined = with_keys(rows, broadcast_if_few(rows, count), ["id"])
+        assert steps(joined, "BroadcastExchange") == broadcasts
+
+
 def test_report_reads_only_its_columns(spark, data_dirs):
     assert columns_read(reports.amount_by_city(spark, data_dirs["small"])) == [["city", "amount"]]
 

@@ -77,6 +77,25 @@ def test_rows_changed_during_a_run_wait_for_the_next(sync_of):
     assert values(sync.sink.read()) == {1: "b", 2: "c", 3: "c"}
 
 
+def test_a_day_of_churn_on_a_larger_table(spark, sync_of):
+    def run_on(row_count: int, value: str, gone: str) -> Sync:
+        rows = spark.range(row_count).selectExpr(
+            "id",
+            f"{value} AS value",
+            f"CAST({gone} AS int) AS gone",
+            "TIMESTAMP_NTZ '2026-01-01' + make_dt_interval(id % 9) AS created",
+            f"to_timestamp_ntz(IF(value = 'a' AND gone = 0, '{at(0)}', '{at(5)}')) AS changed",
+        )
+        return replace(sync_of(), source=FrameSource(rows, ITEMS))
+
+    seeded = run_on(100_000, "'a'", "false").full(validate=True)
+    assert seeded == RunReport(Outcome.OK, None, at(0), 100_000, 0, 100_000, 100_000)
+    sync = run_on(102_000, "IF(id < 95000, 'a', 'b')", "id < 500")
+    churned = sync.incremental(validate=True)
+    assert churned == RunReport(Outcome.OK, at(-10), at(5), 102_000, 500, 101_500, 101_500)
+    assert tuples(sync.sink.read().groupBy("value").count()) == [("a", 94_500), ("b", 7000)]
+
+
 def test_incremental_run_needs_a_watermark(sync_of):
     with pytest.raises(MissingWatermark):
         sync_of(item(1, "a", 1)).incremental()

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import clock_literal
 from tidemark.lake.replica import Replica
 from tidemark.lake.table import LakeTable, partition_values
-from tidemark.operators.keyed import join_on_keys, side_by_side, with_keys, without_keys
+from tidemark.operators.keyed import (
+    broadcast_if_few,
+    join_on_keys,
+    side_by_side,
+    with_keys,
+    without_keys,
+)
 from tidemark.operators.shape import live_rows, shape_rows, with_load_time
 from tidemark.spec import TableSpec
 from tidemark.storage import materialize, scratch_folder
@@ -122,12 +128,14 @@ def purge_deleted_keys(archive: LakeTable, source: DataFrame, spec: TableSpec) -
     examined = archive.read(snapshot, () if source.isEmpty() else None)
     images = examined.groupBy(*spec.keys, day).count()
     doomed = materialize(without_keys(images, source.where(~spec.is_deleted()), spec.keys))
-    sizes = materialize(archive.read(snapshot).groupBy(day).agg(F.count("*").alias("rows_before")))
-    if days := partition_values(doomed, day):
+    sizes = archive.read(snapshot).groupBy(day).agg(F.count("*").alias("rows_before"))
+    losses = doomed.groupBy(day).agg(
+        F.sum("count").alias("rows_purged"), F.count("*").alias("keys_purged")
+    )
+    report = materialize(join_on_keys(sizes, losses, [day], "left").fillna(0))
+    if days := dict(report.where("keys_purged > 0").select(day, "keys_purged").collect()):
+        doomed = broadcast_if_few(doomed, sum(days.values()))
         kept = without_keys(archive.read(snapshot, days), doomed, [*spec.keys, day])
         archive.replace(snapshot, days, kept)
         archive.erase_own_superseded()
-    purged = doomed.groupBy(day).agg(
-        F.sum("count").alias("rows_purged"), F.count("*").alias("keys_purged")
-    )
-    return join_on_keys(sizes, purged, [day], "left").fillna(0)
+    return report

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tidemark.storage import materialize
 
-EDGES_PER_TASK = 250_000
+EDGES_PER_TASK = 500_000
+
+# Fewer edges are not worth the further pass that a second slice costs.
+_MIN_EDGES_PER_TASK = 25_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -27,7 +30,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges = materialize(
             edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
-        slices = max(math.ceil(edges.count() / edges_per_task), 1)
+        slices = _slice_count(edges, edges_per_task)
         votes = materialize(_elect_leaders(edges, slices, seed=len(passes)))
         labels = votes.where("is_first").select("node", "component")
         if slices == 1:
@@ -43,6 +46,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def _slice_count(edges: DataFrame, edges_per_task: int) -> int:
+    count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / edges_per_task), min(count // _MIN_EDGES_PER_TASK, cores), 1)
+
+
 def _elect_leaders(edges: DataFrame, slices: int, seed: int) -> DataFrame:
     """Per node and slice that holds it: its `leader` there, and its best one as `component`."""
     hashed = edges.repartitionByRange(slices, "a", "b").select(

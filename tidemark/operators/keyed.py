@@ -1,7 +1,7 @@
 """Joins and reductions by key. A null key is a key like any other.
 
-Only `join_group_facts` asks for a broadcast, of a fixed number of rows. Everywhere else Spark
-broadcasts a side whose size allows it, and shuffles otherwise.
+A broadcast is only asked for where the number of rows is known. Everywhere else Spark broadcasts a
+side whose size allows it, and otherwise shuffles and splits the partitions that come out too large.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.rows import all_of
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 _MAX_LARGE_GROUPS = 10_000
 
 
@@ -55,10 +57,18 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_on_keys(rows, others.select(*keys), keys, "left_anti")
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Choose the join strategy for narrow rows by their true number.
+
+    Spark's own estimate knows nothing of what a filter drops or an explode adds.
+    """
+    return rows.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
+
+
 def join_group_facts(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str
 ) -> DataFrame:
-    """Join rows to `facts`, which has one row per group and the group's number of rows as `size`.
+    """Join rows to `facts`, which has one row for every group, with its row count as `size`.
 
     The facts of large groups are broadcast, so that their rows stay where they are. Only rows of
     groups that fit a task are shuffled. Both inputs are read more than once.

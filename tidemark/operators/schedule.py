@@ -15,6 +15,7 @@ from tidemark.functions.numbers import sum_or_zero
 from tidemark.functions.text import parse_time
 from tidemark.operators.capture import DEFAULT_OVERLAP
 from tidemark.operators.change_log import COMMIT_ORDER, each_once, is_hard_delete
+from tidemark.operators.keyed import broadcast_if_few
 from tidemark.operators.quantiles import exact_percentiles
 from tidemark.operators.sequences import Sequences, following, previous
 from tidemark.spec import TableSpec
@@ -69,7 +70,7 @@ def with_adjacent_runs(changes: DataFrame, runs: DataFrame, *facts: Column | str
     turns the lookup into an equi-join with a table that does not grow with the changes.
     """
     start = hour_number("started_at")
-    first_hour, last_hour = runs.agg(F.min(start), F.max(start)).first()
+    first_hour, last_hour, run_count = runs.agg(F.min(start), F.max(start), F.count("*")).first()
     starts = runs.select("started_at", "run_id", F.struct("started_at", *facts).alias("run"))
     linked = Sequences(starts, [], ["started_at", "run_id"]).scan(
         starts, before=previous("run_id"), after=following("run")
@@ -82,9 +83,11 @@ def with_adjacent_runs(changes: DataFrame, runs: DataFrame, *facts: Column | str
     hour = F.least(F.greatest(hour_number("committed_at"), F.lit(first_hour)), F.lit(last_hour))
     moment = F.col("committed_at")
     within = (opens.isNull() | (opens < moment)) & (closes.isNull() | (moment <= closes))
-    return changes.join(
-        periods.withColumn("_hour", F.explode(hours)), (hour == F.col("_hour")) & within, "left"
-    ).drop("_hour")
+    listed = broadcast_if_few(
+        periods.withColumn("_hour", F.explode(hours)),
+        run_count and run_count + 1 + last_hour - first_hour,
+    )
+    return changes.join(listed, (hour == F.col("_hour")) & within, "left").drop("_hour")
 
 
 def missed_changes(

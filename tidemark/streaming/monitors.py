@@ -12,7 +12,7 @@ from tidemark.functions.clock import clock_literal, format_time, interval, read_
 from tidemark.lake.totals import TotalsTable
 from tidemark.operators.capture import DEFAULT_OVERLAP
 from tidemark.operators.change_log import COMMIT_ORDER, is_late, is_live
-from tidemark.operators.keyed import join_group_facts, latest_per_key, with_keys
+from tidemark.operators.keyed import broadcast_if_few, join_on_keys, latest_per_key, with_keys
 from tidemark.operators.merge import winning_changes
 from tidemark.operators.shape import DELETED, as_batch
 from tidemark.spec import TableSpec
@@ -151,28 +151,27 @@ class DeadlineAlerts:
         One aggregation settles nearly all keys. Only those that were also closed before they were
         opened need a second look at their rows.
         """
-        summaries = materialize(
-            with_keys(marks, affected, self.keys)
-            .groupBy(*self.keys)
-            .agg(
-                F.expr("min(committed_at) FILTER (WHERE opens) AS opened_at"),
-                F.expr("min(committed_at) FILTER (WHERE closes) AS closed_at"),
-                F.expr("max(committed_at) FILTER (WHERE closes) AS last_closing"),
-                F.expr("count_if(closes) AS closings"),
-            )
-            .where("opened_at IS NOT NULL"),
-            scratch,
+        every_key = marks.groupBy(*self.keys).agg(
+            F.expr("min(committed_at) FILTER (WHERE opens) AS opened_at"),
+            F.expr("min(committed_at) FILTER (WHERE closes) AS first_closing"),
+            F.expr("max(committed_at) FILTER (WHERE closes) AS last_closing"),
         )
-        unsettled = "closed_at < opened_at AND opened_at <= last_closing"
-        settled = summaries.where(f"({unsettled}) IS NOT TRUE").selectExpr(
-            *self.keys, "opened_at", "IF(closed_at >= opened_at, closed_at, NULL) AS closed_at"
-        )
-        reopened = summaries.where(unsettled)
-        searched = (
-            join_group_facts(marks.where("closes"), reopened, self.keys, "closings")
-            .where("committed_at >= opened_at")
-            .groupBy(*self.keys, "opened_at")
-            .agg(F.min("committed_at").alias("closed_at"))
+        # Spark filters before it aggregates while the affected keys are few enough to broadcast.
+        opened = with_keys(every_key, affected, self.keys).where("opened_at IS NOT NULL")
+        opened = materialize(opened, scratch)
+        unsettled = "first_closing < opened_at AND opened_at <= last_closing"
+        periods = opened.where(f"({unsettled}) IS NOT TRUE").selectExpr(
+            *self.keys,
+            "opened_at",
+            "IF(first_closing >= opened_at, first_closing, NULL) AS closed_at",
         )
+        reopened = opened.where(unsettled)
+        if count := reopened.count():
+            periods = periods.union(
+                join_on_keys(marks.where("closes"), broadcast_if_few(reopened, count), self.keys)
+                .where("committed_at >= opened_at")
+                .groupBy(*self.keys, "opened_at")
+                .agg(F.min("committed_at"))
+            )
         due = (F.col("opened_at") + interval(self.deadline)).alias("due_at")
-        return settled.union(searched).select(*self.keys, "opened_at", due, "closed_at")
+        return periods.select(*self.keys, "opened_at", due, "closed_at")
