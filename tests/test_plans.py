@@ -40,6 +40,7 @@ def test_merge_on_read_streams_the_base_past_a_small_batch(spark, tmp_path):
     replica.upsert(batch(spark, item(1, "b", 2)))
     assert steps(replica.read(), "Exchange") == 0
     assert sum("value" in scan for scan in columns_read(replica.read())) == 2
+    assert "GreaterThanOrEqual(changed,2026-03-08T02:02)" in plan_of(replica.read())
 
 
 def test_large_batch_is_not_broadcast(session_with, tmp_path):

@@ -39,6 +39,13 @@ def test_incoming_row_wins_unless_it_is_older(spark, tmp_path, compact_every):
         assert values(replica.read()) == expected
 
 
+@pytest.mark.parametrize("stale", [None, 4])
+def test_stale_row_loses_whatever_else_is_in_its_batch(spark, tmp_path, stale):
+    replica = replica_of(spark, tmp_path, item(1, "stored", 5), compact_every=None)
+    replica.upsert(batch(spark, item(1, "stale", stale), item(2, "new", 9)))
+    assert values(replica.read()) == {1: "stored", 2: "new"}
+
+
 def test_preview_names_each_effect(spark):
     effects = classify_changes(live_rows(batch(spark, *STORED)), batch(spark, *INCOMING), ITEMS)
     expected = {(row[1], effect, row[1] == "moved") for row, effect in INCOMING.items()}

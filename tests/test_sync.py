@@ -202,6 +202,16 @@ def test_ledger_resumes_from_a_watermark_file(spark, tmp_path):
     assert "00.600000" in inherited.read_text()
 
 
+def test_ledger_never_rewinds_to_a_withdrawn_run(spark, tmp_path):
+    inherited = tmp_path / "items.json"
+    inherited.write_text(json.dumps({"last_watermark": str(at(0))}))
+    ledger = RunLedger(spark, str(inherited), "items")
+    for table_commit in (2, 4):
+        ledger.commit("incremental", at(table_commit), table_commit=table_commit)
+        ledger.rewind(table_commit)
+        assert ledger.watermark() == at(0)
+
+
 def test_lock_is_held_for_as_long_as_its_run_lives(spark, tmp_path):
     table = str(tmp_path / "table")
     with table_lock(spark, table, lease=timedelta(seconds=2)):

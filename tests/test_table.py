@@ -11,7 +11,14 @@ from tests.support import tuples
 from tidemark import LakeTable, MissingTable, SchemaDrift
 from tidemark.lake.file_sizes import data_files, resize_files
 from tidemark.operators.constants import constant_rows
-from tidemark.storage import ConcurrentWrite, Folder, Journal, scratch_folder, work_folder
+from tidemark.storage import (
+    ConcurrentWrite,
+    Folder,
+    Journal,
+    materialize,
+    scratch_folder,
+    work_folder,
+)
 
 
 @pytest.fixture
@@ -31,6 +38,15 @@ def test_each_day_is_one_folder_of_zstd_parquet(spark, table, tmp_path):
     assert pq.ParquetFile(files[0]).read()["id"].to_pylist() == [1, 2]
 
 
+def test_large_day_is_written_by_several_tasks(spark, table, folder):
+    ids = spark.range(0, 1_500_000, 1, 12)
+    rows = ids.selectExpr("IF(id % 1000 = 0, 'quiet', 'busy') AS day", "xxhash64(id) AS id")
+    table.overwrite(materialize(rows, folder))
+    quiet, busy = (table.read(partitions=[day]).inputFiles() for day in ("quiet", "busy"))
+    assert len(quiet) == 1
+    assert len(busy) >= min(spark.sparkContext.defaultParallelism // 4, 3)
+
+
 def test_partition_values_come_back_as_they_were(spark, table):
     rows = [(None, 1), ("", 2), ("007", 3), ("2026-01-01", 4), ("a=b/c %41 {x,y}*", 5)]
     assert table.overwrite(days(spark, *rows)).partitions == {day for day, _ in rows}

@@ -8,6 +8,7 @@ found the table locked.
 import argparse
 import logging
 import sys
+import time
 from collections.abc import Sequence
 from datetime import date
 
@@ -66,7 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     needed = hudi.SESSION_SETTINGS if options.get("sink") == "hudi" else {}
     spark = build_session(f"tidemark {command} {settings.source.table}", needed)
     if command == "sync":
-        return run_sync(spark, settings, **options).outcome.exit_code
+        start = time.monotonic()
+        outcome = run_sync(spark, settings, **options).outcome
+        log.info("Ended as %s after %.1f s", outcome, time.monotonic() - start)
+        return outcome.exit_code
 
     try:
         result = getattr(Maintenance(spark, settings), command)(**options)

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import ceil_div
-from tidemark.lake.table import LakeTable, Snapshot
+from tidemark.lake.table import TARGET_FILE_BYTES, LakeTable, Snapshot
 from tidemark.operators.constants import constant_rows
 from tidemark.operators.keyed import join_on_keys
 
 SMALL_FILE_BYTES = 100 * 2**20
-TARGET_FILE_BYTES = 128 * 2**20
 
 
 def rewrite_plan(

@@ -6,9 +6,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.lake.file_sizes import SMALL_FILE_BYTES, TARGET_FILE_BYTES
+from tidemark.lake.file_sizes import SMALL_FILE_BYTES
 from tidemark.lake.replica import COMPACT_EVERY
-from tidemark.lake.table import RETAINED_COMMITS
+from tidemark.lake.table import RETAINED_COMMITS, TARGET_FILE_BYTES
 from tidemark.operators.shape import DELETED
 from tidemark.spec import TableSpec
 

@@ -5,10 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    IntegralType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
+from tidemark.functions.clock import clock_literal, read_time
 from tidemark.lake.table import (
     RETAINED_COMMITS,
     LakeTable,
@@ -19,7 +27,7 @@ from tidemark.lake.table import (
     unused_folders,
 )
 from tidemark.operators.keyed import with_keys
-from tidemark.operators.merge import BATCH, apply_batch, apply_batches, changed_rows
+from tidemark.operators.merge import BATCH, apply_changes, changed_rows
 from tidemark.operators.shape import DELETED, as_batch, live_rows, newest_images
 from tidemark.spec import TableSpec
 
@@ -35,6 +43,7 @@ class ChangeBatch:
         folder: Where its rows lie, under the replica's `changes` folder.
         days: Contains the partition value of each of its rows.
         key_bounds: Enclose its first key column, if that holds integers.
+        oldest_version: Is not above any of its versions, if these are all times.
         commit: The table commit that made it visible.
     """
 
@@ -42,6 +51,7 @@ class ChangeBatch:
     folder: str
     days: list[str | None]
     key_bounds: list[int] | None
+    oldest_version: str | None
     commit: int | None = None
 
 
@@ -129,17 +139,17 @@ class Replica:
         landed = self.land(batch)
         return (self.accept(landed[0]) if landed else self.base.snapshot()).number
 
-    def land(self, batches: DataFrame, number: str | None = None) -> list[ChangeBatch]:
+    def land(self, batches: DataFrame, numbered_by: str | None = None) -> list[ChangeBatch]:
         """Write prepared rows beside the base, where no reader sees them until they are accepted.
 
-        The rows are one batch, or one batch per value of the column `number`. Raises `SchemaDrift`
-        before anything is written.
+        The rows are one batch, or one batch per value of the column `numbered_by`. Raises
+        `SchemaDrift` before anything is written.
         """
-        if number is None:
+        if numbered_by is None:
             taken = (batch.number for batch in pending_batches(self.base.written_snapshot()))
             batches = batches.withColumn(BATCH, F.lit(max(taken, default=0) + 1))
         else:
-            batches = batches.withColumnRenamed(number, BATCH)
+            batches = batches.withColumnRenamed(numbered_by, BATCH)
         self.check(batches)
 
         seen, load = Observation(), self._changes.fresh_child("load=")
@@ -152,7 +162,10 @@ class Replica:
         days = sorted(found["days"]) + ([None] if found["undated"] else [])
         bounds = None if found["low"] is None else [found["low"], found["high"]]
         folders = {int(partition_value(name)): f"{load.name}/{name}" for name in names}
-        return [ChangeBatch(*numbered, days, bounds) for numbered in sorted(folders.items())]
+        return [
+            ChangeBatch(number, folder, days, bounds, found["oldest"])
+            for number, folder in sorted(folders.items())
+        ]
 
     def accept(self, batch: ChangeBatch) -> Snapshot:
         """Make a landed batch visible in one commit, which compacts if it is time to."""
@@ -180,21 +193,27 @@ class Replica:
 
     def _extent(self, batches: DataFrame) -> list[Column]:
         """Aggregates that say where some rows can lie. A task that runs twice changes none."""
-        key = F.col(self.spec.keys[0])
-        if not isinstance(batches.select(key).schema[0].dataType, IntegralType):
-            key = F.lit(None).cast("bigint")
+        key = _if_typed(batches, self.spec.keys[0], IntegralType)
+        version = _if_typed(batches, self.spec.version, TimestampNTZType)
         return [
             F.collect_set(self.spec.partition).alias("days"),
             F.max(F.isnull(self.spec.partition)).alias("undated"),
             F.min(key).alias("low"),
             F.max(key).alias("high"),
+            F.when(F.min(version.isNotNull()), F.min(version)).cast("string").alias("oldest"),
         ]
 
     def _merged(
         self, stored: DataFrame, snapshot: Snapshot, batches: Sequence[ChangeBatch]
     ) -> DataFrame:
-        apply = apply_batch if len(batches) == 1 else apply_batches
-        return apply(stored, self.batch_rows(snapshot, batches), self.spec)
+        versions = [read_time(batch.oldest_version) for batch in batches]
+        return apply_changes(
+            stored,
+            self.batch_rows(snapshot, batches),
+            self.spec,
+            several_batches=len(batches) > 1,
+            oldest=None if None in versions else clock_literal(min(versions)),
+        )
 
     def _fold(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> Snapshot:
         days = self._touched_days(snapshot, batches)
@@ -216,5 +235,12 @@ class Replica:
         return partition_values(changes.select(day).union(held.select(day)), day)
 
 
+def _if_typed(rows: DataFrame, name: str | None, kind: type) -> Column:
+    """The column of that name if there is one of that kind of type, and nulls otherwise."""
+    if name is not None and isinstance(rows.select(name).schema[0].dataType, kind):
+        return F.col(name)
+    return F.lit(None).cast("bigint")
+
+
 def _days_of(batches: Sequence[ChangeBatch]) -> set[str | None]:
     return {day for batch in batches for day in batch.days}

@@ -24,6 +24,7 @@ from tidemark.session import scoped_settings
 from tidemark.storage import Folder, Journal
 
 RETAINED_COMMITS = 10
+TARGET_FILE_BYTES = 128 * 2**20
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark would file empty text with the nulls, and read it back as null.
 EMPTY_PARTITION = "__EMPTY_TEXT__"
@@ -35,8 +36,10 @@ _LOCAL_WRITING = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-# A day costs a file however few rows it has, so even a small write is worth several tasks.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+# Rows take about this many times more room in a shuffle than in ZSTD Parquet.
+_SHUFFLE_INFLATION = 3
+_MIN_SPLIT_BYTES = 2**20
+_TASKS_PER_CORE = 3
 
 
 class MissingTable(RuntimeError):
@@ -240,7 +243,7 @@ class LakeTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
         writer = rows.write.options(**_LOCAL_WRITING if load.is_local else {})
-        with scoped_settings(rows.sparkSession, _SMALL_TASKS if self.partition else {}):
+        with scoped_settings(rows.sparkSession, _task_sizes(rows) if self.partition else {}):
             writer.partitionBy(*partition_by).parquet(load.path, compression="zstd")
         folders = [load.child(name) for name in load.names()] if self.partition else [load]
         written = {folder.path.removeprefix(self.data.path + "/"): folder for folder in folders}
@@ -258,6 +261,21 @@ class LakeTable:
         return snapshot
 
 
+def _task_sizes(rows: DataFrame) -> dict[str, str]:
+    """How Spark is to split and combine partitions in a write.
+
+    A large write aims at files of the target size. A smaller one is spread over all cores, even if
+    one partition holds most of it, and even if its cost is mostly that of opening a file per day.
+    """
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    file_bytes = min(max(estimate // tasks, _MIN_SPLIT_BYTES), TARGET_FILE_BYTES)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes * _SHUFFLE_INFLATION),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+
+
 def unused_folders(root: Folder, used: Collection[str]) -> list[str]:
     """The paths of the loads under `root`, or of their partitions, that are not among `used`."""
     partly_used = {folder.split("/")[0] for folder in used if "/" in folder}

@@ -25,40 +25,40 @@ SIGN = "_sign"
 _STORED = "_stored"
 
 
-def apply_batch(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table after a batch with one row per key.
+def apply_changes(
+    stored: DataFrame,
+    changes: DataFrame,
+    spec: TableSpec,
+    *,
+    several_batches: bool = False,
+    oldest: Column | None = None,
+) -> DataFrame:
+    """The table after a prepared batch. Columns that only the batch has are null in stored rows.
 
     Whole stored rows are read once and never ranked. They stream past the batch's keys and
     versions, and are not shuffled at all while those are small enough to broadcast.
-    """
-    kept, winners = _contest(stored, batch, spec)
-    return kept.unionByName(live_rows(winners), allowMissingColumns=True)
-
-
-def apply_batches(stored: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFrame:
-    """`apply_batch` for numbered batches: equal versions go to the highest `BATCH`.
 
-    Each row of the result has the number of the batch that it comes from, or null.
+    Args:
+        several_batches: The changes are numbered by `BATCH`; the highest wins on equal versions.
+        oldest: The least version among the changes, if it is known and not null. The search for
+            stored rows that outdate a change then skips nearly all of the table.
     """
-    kept, unbeaten = _contest(stored, batches, spec)
-    winners = latest_per_key(unbeaten, spec.keys, [*spec.ordering, BATCH])
+    if spec.ordering:
+        version, offered, held = F.struct(*spec.ordering), F.col("_offered"), F.col("_held")
+        offers = changes.select(*spec.keys, version.alias("_offered"))
+        kept = join_on_keys(stored, offers, spec.keys, "left_anti", offered >= version)
+
+        recent = stored if oldest is None else stored.where(F.col(spec.version) >= oldest)
+        holdings = recent.select(*spec.keys, version.alias("_held"))
+        ahead = join_on_keys(holdings, offers, spec.keys, "left_semi", held > offered)
+        winners = join_on_keys(changes, ahead, spec.keys, "left_anti", held > version)
+    else:
+        kept, winners = without_keys(stored, changes, spec.keys), changes
+    if several_batches:
+        winners = latest_per_key(winners, spec.keys, [*spec.ordering, BATCH])
     return kept.unionByName(live_rows(winners), allowMissingColumns=True)
 
 
-def _contest(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that no change displaces, and the changes that no stored row outdates."""
-    if not spec.ordering:
-        return without_keys(stored, changes, spec.keys), changes
-    version, offered, held = F.struct(*spec.ordering), F.col("_offered"), F.col("_held")
-    offers = changes.select(*spec.keys, version.alias("_offered"))
-    holdings = stored.select(*spec.keys, version.alias("_held"))
-    ahead = join_on_keys(holdings, offers, spec.keys, "left_semi", held > offered)
-    return (
-        join_on_keys(stored, offers, spec.keys, "left_anti", offered >= version),
-        join_on_keys(changes, ahead, spec.keys, "left_anti", held > version),
-    )
-
-
 def _with_stored_row(batch: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """Attach each key's stored row as a struct.
 

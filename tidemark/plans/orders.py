@@ -156,7 +156,7 @@ def stored_ledger(spark: SparkSession, data_dir: str) -> RunLedger:
     """A ledger that resumes where `sync_runs` ends."""
     ledger = new_ledger(spark)
     if watermark := stored_watermark(spark, data_dir):
-        ledger.commit("adopted", watermark)
+        ledger.adopt(watermark)
     return ledger
 
 

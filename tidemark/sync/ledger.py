@@ -76,13 +76,17 @@ class RunLedger:
         }
         self._journal.write(run_id, record | details)
 
+    def adopt(self, watermark: datetime) -> None:
+        """Record the watermark of a table that was filled by other means."""
+        self.commit("adopted", watermark, table_commit=0)
+
     def rewind(self, table_commit: int) -> None:
         """Record that the next run resumes from where the table stood before `table_commit`."""
         newest_first = map(self._journal.read, range(self._journal.last_number(), 0, -1))
-        writing = (run for run in newest_first if run["table_commit"])
+        writing = (run for run in newest_first if run["table_commit"] is not None)
         kept = next((run for run in writing if run["table_commit"] < table_commit), self._inherited)
         watermark = read_time(kept.get("last_watermark"))
-        self.commit("rollback", watermark, table_commit=kept.get("table_commit"))
+        self.commit("rollback", watermark, table_commit=kept.get("table_commit", 0))
 
     def runs(self) -> DataFrame:
         """All records as a table, in the form that `tidemark.operators.schedule` analyses."""
