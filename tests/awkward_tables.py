@@ -19,6 +19,8 @@ from tidemark.functions.clock import format_time
 from tidemark.plans.orders import ORDER_COLUMNS, SCHEMAS
 
 BUSY_ORDER = 7
+# The last batch delivers this order unchanged, which only moves it to its right day.
+MISFILED_ORDER = 50
 ORDER_IDS = [-17, -16, 0, *range(3, 40), 255, 256, 1_048_576, 2**53 + 1, 2**53 + 2, 2**62]
 WATERMARK = datetime(2026, 3, 8, 2, 30)
 LANDMARKS = [
@@ -97,7 +99,8 @@ class _Maker(random.Random):
             day = str(row["created_at"].date())
             day = self.choice([day] * 12 + ["2026-02-03", "2026-03-14", "007", "a=b/c %41", ""])
             rows.append(row | {"order_date": day, "ingested_at": self.time().replace(tzinfo=UTC)})
-        return rows
+        misfiled = {"order_id": MISFILED_ORDER, "is_deleted": 0, "order_date": "2026-02-03"}
+        return [*rows, rows[0] | misfiled]
 
     def sync_runs(self) -> list[dict]:
         marks = [self.choice([format_time(self.time())] * 20 + BAD_TIMES) for _ in range(30)]
@@ -124,6 +127,7 @@ class _Maker(random.Random):
             order_id = self.order_id()
             image = self.altered(self.altered(stored.get(order_id) or self.order(order_id)))
             rows.append(image | {"row_id": row_id, "batch_no": self.choice([-1, 0, 2, 9, 10])})
+        rows.append(stored[MISFILED_ORDER] | {"row_id": len(rows), "batch_no": 10})
         return self.with_copies(rows)
 
     def order_history(self) -> list[dict]:

@@ -103,18 +103,20 @@ class Replica:
         images = as_batch(stored).unionByName(pending, allowMissingColumns=True)
         return live_rows(newest_images(images, self.spec, arrival=[BATCH])).drop(BATCH)
 
-    def changes_between(self, old: Snapshot, new: Snapshot) -> DataFrame:
+    def changes_between(
+        self, old: Snapshot, new: Snapshot, columns: Sequence[str] | None = None
+    ) -> DataFrame:
         """The keys that readers of two commits see differently, as structs `before` and `after`.
 
-        A row that was merely loaded again is no change. Only the keys in the folders and batches
-        that the commits do not share are compared.
+        The `columns` are compared, by default all but the load time. Only the keys in the folders
+        and batches that the commits do not share are looked at.
         """
         unshared = replace(new, folders=tuple(set(old.folders) ^ set(new.folders)))
         was, now = pending_batches(old), pending_batches(new)
         batches = [batch for batch in was + now if (batch in was) != (batch in now)]
         parts = self.base.read(unshared), self.batch_rows(new, batches)
         rewritten, pending = (part.select(*self.spec.keys) for part in parts)
-        compared = [name for name in new.schema.names if name != self.spec.load_time]
+        compared = columns or [name for name in new.schema.names if name != self.spec.load_time]
         before, after = (
             self.lookup(rewritten.union(pending), commit).select(*compared) for commit in (old, new)
         )

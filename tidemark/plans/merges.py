@@ -193,7 +193,7 @@ def rollback_batches(spark: SparkSession, data_dir: str, count: int = 2) -> Data
     committed = replica.base.snapshot()
     roll_back(replica, ledger, min(count, len(pending_batches(committed))))
     shown = ("amount", "status", "updated_at")
-    return replica.changes_between(committed, replica.base.snapshot()).selectExpr(
+    return replica.changes_between(committed, replica.base.snapshot(), ORDER_COLUMNS).selectExpr(
         "order_id",
         """CASE WHEN before IS NULL THEN 'reappears' WHEN after IS NULL THEN 'disappears'
            ELSE 'reverts' END AS effect""",
