@@ -130,7 +130,7 @@ class LakeTable:
         self.data = self.root.child("data")
         self._commits = Journal(self.root.child("commits"))
         self._last_committed = Snapshot()
-        self._own_loads: dict[str, Folder] = {}
+        self._own_loads: list[Folder] = []
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The newest commit, or the one of that number."""
@@ -227,9 +227,10 @@ class LakeTable:
     def erase_own_superseded(self) -> None:
         """Delete the folders that this very object wrote and the newest commit no longer uses."""
         used = set(self.snapshot().folders)
-        for name, folder in self._own_loads.items():
-            if name not in used:
-                folder.discard()
+        for load in self._own_loads:
+            for name, folder in self._folders_of(load).items():
+                if name not in used:
+                    folder.discard()
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each small partition in one task, and let Spark split the large ones."""
@@ -245,10 +246,14 @@ class LakeTable:
         writer = rows.write.options(**_LOCAL_WRITING if load.is_local else {})
         with scoped_settings(rows.sparkSession, _task_sizes(rows) if self.partition else {}):
             writer.partitionBy(*partition_by).parquet(load.path, compression="zstd")
-        folders = [load.child(name) for name in load.names()] if self.partition else [load]
-        written = {folder.path.removeprefix(self.data.path + "/"): folder for folder in folders}
-        self._own_loads |= written
-        return tuple(written)
+        self._own_loads.append(load)
+        return tuple(self._folders_of(load))
+
+    def _folders_of(self, load: Folder) -> dict[str, Folder]:
+        """The folders that a write made, by the names that commits know them by."""
+        if self.partition is None:
+            return {load.name: load}
+        return {f"{load.name}/{name}": load.child(name) for name in load.names()}
 
     def _commit(self, snapshot: Snapshot) -> Snapshot:
         record = {

@@ -1,6 +1,6 @@
 """Corrections that no change window brings: hard deletes, backfills, repairs and erasure.
 
-Each job rewrites only the days that it changes, and none moves the watermark. The jobs that judge
+Each job rewrites only the days that it changes, and none moves the watermark. The jobs that check
 the whole table take an empty source for an outage, not for a table whose rows were all deleted.
 """
 

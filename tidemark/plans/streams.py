@@ -3,13 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.text import canonical_label
 from tidemark.operators.change_log import COMMIT_ORDER, is_live
 from tidemark.plans import orders, sql
 from tidemark.plans.feeds import decoded_feed_sql
 from tidemark.plans.orders import FEED_IMAGE, ORDERS, ORDERS_IN_FEED_ORDER, read_table
-from tidemark.storage import work_folder
+from tidemark.storage import Folder, work_folder
 from tidemark.streaming.job import StreamJob, replay
 from tidemark.streaming.matching import FollowUpMatch, Side
 from tidemark.streaming.monitors import ChangeRates, DeadlineAlerts, LiveTotals
@@ -118,24 +119,31 @@ HAVING coalesce(closed_at, (SELECT max(committed_at) FROM order_history)) > due_
 """
 
 
+class BookingMatch(FollowUpMatch):
+    """Matches the bookings in a stream of parcel changes with the inserts in the commit log."""
+
+    def __init__(self, folder: Folder, within: timedelta):
+        booking, insert = Side("revision_id", "revised_at"), Side("change_id", "committed_at")
+        super().__init__(folder, ORDERS.keys, booking, insert, within)
+
+    def start(self, parcels: DataFrame, log: DataFrame, **trigger) -> list[StreamingQuery]:
+        bookings = parcels.where("stage = 'booked' AND revised_at IS NOT NULL").drop("stage")
+        return super().start(bookings, log.where("op = 'I'").drop("op"), **trigger)
+
+
 def stream_parcel_match(
     spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """Each parcel booking with the insert of its order, if that came shortly before it."""
-    bookings = (
-        read_table(spark, data_dir, "parcel_changes")
-        .where("stage = 'booked' AND revised_at IS NOT NULL")
-        .select("revision_id", "order_id", "parcel_no", "revised_at")
-    )
-    inserts = (
-        read_table(spark, data_dir, "order_history")
-        .where("op = 'I'")
-        .select("change_id", "order_id", "customer_id", "city", "committed_at")
+    of_booking, of_insert = ("parcel_no", "revised_at"), ("customer_id", "city", "committed_at")
+    parcels = read_table(spark, data_dir, "parcel_changes")
+    log = read_table(spark, data_dir, "order_history")
+    joined = replay(
+        BookingMatch(work_folder(spark), within),
+        (parcels.select("revision_id", "order_id", "stage", *of_booking), "revision_id"),
+        (log.select("change_id", "order_id", "op", *of_insert), "change_id"),
     )
-    sides = Side("revision_id", "revised_at"), Side("change_id", "committed_at")
-    job = FollowUpMatch(work_folder(spark), ORDERS.keys, *sides, within)
-    joined = replay(job, (bookings, "revision_id"), (inserts, "change_id"))
-    return joined.select("revision_id", "change_id", *bookings.columns[1:], *inserts.columns[2:])
+    return joined.select("revision_id", "change_id", "order_id", *of_booking, *of_insert)
 
 
 STREAM_PARCEL_MATCH_SQL = """

@@ -101,7 +101,7 @@ class DeadlineAlerts:
     """Alerts on keys for which no change `closes` within `deadline` of the first that `opens`.
 
     An alert has `opened_at`, `due_at` and `closed_at`. Time is the greatest `committed_at` seen. A
-    key is judged again whenever it changes or time passes its deadline, so a late row can withdraw
+    key is checked again whenever it changes or time passes its deadline, so a late row can withdraw
     an alert.
     """
 
@@ -127,7 +127,7 @@ class DeadlineAlerts:
         return self._alerts.read()
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Each step can be repeated. The clock moves last, so a repeat judges the same keys."""
+        """Each step can be repeated. The clock moves last, so a repeat checks the same keys."""
         tick = self._clock.last_number()
         then = read_time(self._clock.read(tick)["now"]) if tick else datetime.min
         seen = Observation()
