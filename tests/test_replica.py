@@ -76,6 +76,18 @@ def test_settled_keys_are_only_sought_on_their_own_day(spark, tmp_path, compact_
     assert values(replica.read()) == {1: "a", 2: "c", 3: "d"}
 
 
+def test_readers_merge_a_large_batch_only_into_the_days_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.lake.replica.MAX_BROADCAST_ROWS", 1)
+    stored = [item(day, "a", 1, day=day) for day in (1, 2, 3)]
+    replica = replica_of(spark, tmp_path, *stored, compact_every=None)
+    replica.upsert(batch(spark, item(2, "moved", 2, day=None)))
+    assert replica.base.snapshot().notes["touched_days"] is None
+    replica.upsert(batch(spark, item(3, "a", 2, day=3, gone=1)))
+    reader = Replica(spark, str(tmp_path), ITEMS)
+    assert set(reader.base.snapshot().notes["touched_days"]) == {None, "2026-01-02", "2026-01-03"}
+    assert values(reader.read()) == {1: "a", 2: "moved"}
+
+
 def test_every_third_commit_compacts(spark, tmp_path):
     base = files_by_day(replica_of(spark, tmp_path, item(1, "0", 0)))
     for minute, pending in [(1, 1), (2, 2), (3, 0)]:

@@ -26,7 +26,7 @@ from tidemark.lake.table import (
     read_folders,
     unused_folders,
 )
-from tidemark.operators.keyed import with_keys
+from tidemark.operators.keyed import MAX_BROADCAST_ROWS, with_keys
 from tidemark.operators.merge import BATCH, apply_changes, changed_rows
 from tidemark.operators.shape import DELETED, as_batch, live_rows, newest_images
 from tidemark.spec import TableSpec
@@ -41,7 +41,7 @@ class ChangeBatch:
     Attributes:
         number: Of two rows with equal versions, the one in the higher batch wins.
         folder: Where its rows lie, under the replica's `changes` folder.
-        days: Contains the partition value of each of its rows.
+        row_estimate: About how many rows it has.
         key_bounds: Enclose its first key column, if that holds integers.
         oldest_version: Is not above any of its versions, if these are all times.
         commit: The table commit that made it visible.
@@ -49,7 +49,7 @@ class ChangeBatch:
 
     number: int
     folder: str
-    days: list[str | None]
+    row_estimate: int
     key_bounds: list[int] | None
     oldest_version: str | None
     commit: int | None = None
@@ -89,7 +89,7 @@ class Replica:
         if not (batches := pending_batches(snapshot)):
             rows = self.base.read(snapshot)
             return rows.withColumn(BATCH, F.lit(None).cast("bigint")) if with_batch else rows
-        reached = snapshot.partitions if self.spec.keys_move else _days_of(batches)
+        reached = set(snapshot.notes["touched_days"] or snapshot.partitions)
         rows = self._merged(self.base.read(snapshot, reached), snapshot, batches)
         if settled := snapshot.partitions - reached:
             rows = rows.unionByName(self.base.read(snapshot, settled), allowMissingColumns=True)
@@ -161,11 +161,10 @@ class Replica:
             return []
 
         found = seen.get
-        days = sorted(found["days"]) + ([None] if found["undated"] else [])
         bounds = None if found["low"] is None else [found["low"], found["high"]]
         folders = {int(partition_value(name)): f"{load.name}/{name}" for name in names}
         return [
-            ChangeBatch(number, folder, days, bounds, found["oldest"])
+            ChangeBatch(number, folder, found["rows"] // len(names), bounds, found["oldest"])
             for number, folder in sorted(folders.items())
         ]
 
@@ -178,8 +177,16 @@ class Replica:
         return self.set_pending(snapshot, batches)
 
     def set_pending(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> Snapshot:
-        """Commit the same base with these batches pending. No data file is written."""
-        return self.base.annotate(snapshot, pending=[asdict(batch) for batch in batches])
+        """Commit the same base with these batches pending. No data file is written.
+
+        Batches too large to broadcast would make every reader shuffle the base. The days that they
+        touch are therefore found once, here, and readers pass all other days through.
+        """
+        touched = None
+        if sum(batch.row_estimate for batch in batches) > MAX_BROADCAST_ROWS:
+            touched = list(self._touched_days(snapshot, batches))
+        pending = [asdict(batch) for batch in batches]
+        return self.base.annotate(snapshot, pending=pending, touched_days=touched)
 
     def compact(self) -> Snapshot:
         """Fold all pending batches into the base. Readers see the same rows before and after."""
@@ -194,12 +201,11 @@ class Replica:
         return self.base.superseded_folders(keep) + unused_folders(self._changes, used)
 
     def _extent(self, batches: DataFrame) -> list[Column]:
-        """Aggregates that say where some rows can lie. A task that runs twice changes none."""
+        """What to observe of a write. A task that runs twice can only raise the count."""
         key = _if_typed(batches, self.spec.keys[0], IntegralType)
         version = _if_typed(batches, self.spec.version, TimestampNTZType)
         return [
-            F.collect_set(self.spec.partition).alias("days"),
-            F.max(F.isnull(self.spec.partition)).alias("undated"),
+            F.count("*").alias("rows"),
             F.min(key).alias("low"),
             F.max(key).alias("high"),
             F.when(F.min(version.isNotNull()), F.min(version)).cast("string").alias("oldest"),
@@ -242,7 +248,3 @@ def _if_typed(rows: DataFrame, name: str | None, kind: type) -> Column:
     if name is not None and isinstance(rows.select(name).schema[0].dataType, kind):
         return F.col(name)
     return F.lit(None).cast("bigint")
-
-
-def _days_of(batches: Sequence[ChangeBatch]) -> set[str | None]:
-    return {day for batch in batches for day in batch.days}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import MICROS_PER_HOUR, clock_literal, day_text, micros_between
+from tidemark.functions.text import canonical_label
 from tidemark.models.classifier import Evaluation, train_and_evaluate, with_features
 from tidemark.operators.change_log import COMMIT_ORDER, is_live
 from tidemark.spec import TableSpec
@@ -13,13 +14,11 @@ from tidemark.storage import Folder
 
 
 def settling_examples(
-    log: DataFrame, spec: TableSpec, stage: Column, cutoff: datetime, horizon: timedelta
+    log: DataFrame, spec: TableSpec, stage: str, cutoff: datetime, horizon: timedelta
 ) -> DataFrame:
     """The rows live at `cutoff`, with features from before it and whether they `changed` after."""
     moment, committed = clock_literal(cutoff), F.col("committed_at")
-    state = F.struct(
-        is_live(spec).alias("live"), stage.alias("stage"), "committed_at", spec.partition_from
-    )
+    state = F.struct(is_live(spec).alias("live"), stage, "committed_at", spec.partition_from)
     rows = (
         log.where(committed < clock_literal(cutoff + horizon))
         .groupBy(*spec.keys)
@@ -35,12 +34,12 @@ def settling_examples(
         days = micros_between(time, moment) / (24 * MICROS_PER_HOUR)
         return F.floor(F.log2(F.greatest(days, F.lit(0.0)) + 1))
 
-    quiet = doublings_since("last.committed_at")
+    label, quiet = canonical_label(f"last.{stage}"), doublings_since("last.committed_at")
     features = {
-        "stage": F.col("last.stage"),
+        "stage": label,
         "quiet": quiet,
         "age": doublings_since(f"last.{spec.partition_from}"),
-        "quiet_by_stage": F.concat_ws("/", "last.stage", quiet),
+        "quiet_by_stage": F.concat_ws("/", label, quiet),
     }
     return with_features(rows, features).drop("last")
 
@@ -48,12 +47,12 @@ def settling_examples(
 def learn_settling(
     log: DataFrame,
     spec: TableSpec,
-    stage: Column,
+    stage: str,
     cutoff: datetime,
     horizon: timedelta,
     folder: Folder,
 ) -> Evaluation:
-    """Predict which rows change within `horizon` of `cutoff`, given their `stage` of life.
+    """Predict which rows change within `horizon` of `cutoff`, given their `stage` column.
 
     The model learns from the same question asked one horizon earlier, whose answer is complete by
     the cutoff.

@@ -4,7 +4,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.text import canonical_label
 from tidemark.lake.key_summary import KeySummary
 from tidemark.models.late_commits import learn_late_commits
 from tidemark.models.settling import learn_settling
@@ -69,8 +68,8 @@ def order_change_model(
     horizon: timedelta = timedelta(days=7),
 ) -> DataFrame:
     """Predict which of the orders live at the cutoff will change again within the horizon."""
-    log, stage = read_table(spark, data_dir, "order_history"), canonical_label("status")
-    scored = learn_settling(log, ORDERS, stage, cutoff, horizon, work_folder(spark)).scored
+    log = read_table(spark, data_dir, "order_history")
+    scored = learn_settling(log, ORDERS, "status", cutoff, horizon, work_folder(spark)).scored
     return scored.selectExpr(
         "order_id", "order_date", "changed", "probability AS change_probability"
     )
