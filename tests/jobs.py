@@ -1,17 +1,15 @@
 """Running ready-made jobs. On small tables a job mostly waits, so several run side by side."""
 
-from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from types import ModuleType
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tests.support import plan_of
-
-Job = Callable[[SparkSession, str], DataFrame]
+from tidemark.plans.runner import Job
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from tests.support import at, batch, item, items, values
 from tidemark import Settings
 from tidemark.cli import main, parse_arguments
 from tidemark.operators.shape import live_rows
+from tidemark.plans import runner
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -118,3 +119,12 @@ def test_mistakes_in_settings_are_refused(spark, tmp_path, section, change, comp
 @pytest.mark.parametrize("example", sorted(EXAMPLES.glob("*.json")), ids=lambda path: path.name)
 def test_examples_are_valid(example):
     assert Settings.from_file(example).spec.keys[0] == "order_id"
+
+
+def test_ready_made_jobs_are_listed_described_and_run(spark, data_dirs, tmp_path, capsys):
+    runner.main([])
+    assert len(capsys.readouterr().out.splitlines()) == len(runner.all_jobs())
+    runner.main(["reconcile_counts"])
+    assert "blind to wrong values" in capsys.readouterr().out
+    runner.main(["reconcile_counts", data_dirs["empty"], "--output", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").first().validation == "OK"

@@ -4,20 +4,8 @@ import pytest
 
 from tests.jobs import jobs_with_sql
 from tests.oracle import assert_same, run_sql
-from tidemark.plans import (
-    activity,
-    audits,
-    feeds,
-    history,
-    merges,
-    reports,
-    steps,
-    streams,
-    syncs,
-    upkeep,
-)
+from tidemark.plans.runner import MODULES
 
-MODULES = streams, syncs, merges, upkeep, history, activity, audits, feeds, reports, steps
 UNSCALABLE_STEPS = "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"
 
 

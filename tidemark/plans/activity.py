@@ -18,7 +18,10 @@ def _log_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def daily_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes that the replica has to absorb each day."""
+    """The inserts, updates and deletes that the replica has to absorb each day.
+
+    `touches` moved only the version: they cost a merge and bring nothing new.
+    """
     days = activity.daily_churn(read_table(spark, data_dir, "order_history"), ORDERS, VALUE_COLUMNS)
     return days.withColumnRenamed("changed_keys", "changed_orders")
 
@@ -43,7 +46,11 @@ FROM classed GROUP BY commit_day
 
 
 def partition_heat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long day partitions keep changing, and how often orders leave them."""
+    """How long day partitions keep changing, and how often orders leave them.
+
+    The age at which `cumulative_share` nears 1 is when a day can be compacted for good. Any
+    `day_moves` mean that merges must look for a key on all days.
+    """
     ages = activity.partition_heat(read_table(spark, data_dir, "order_history"), ORDERS)
     return ages.withColumnRenamed("changed_keys", "changed_orders")
 
@@ -59,7 +66,10 @@ WHERE op <> 'I' GROUP BY age_days
 
 
 def change_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours with unusually many or few changes, such as a mass delete or an outage."""
+    """The hours with unusually many or few changes, such as a mass delete or an outage.
+
+    Inserts, updates and deletes are each compared with their median at that hour of the day.
+    """
     return activity.volume_anomalies(read_table(spark, data_dir, "order_history"), ORDERS)
 
 
@@ -87,7 +97,10 @@ FROM centred QUALIFY abs(changes - usual) > 6 * greatest(deviation, 1)
 
 
 def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that the following run could not see: very late commits, and hard deletes."""
+    """The changes that the following run could not see: very late commits, and hard deletes.
+
+    Those that are not `superseded` by a later change have left the lake wrong.
+    """
     return schedule.missed_changes(*_log_and_runs(spark, data_dir), ORDERS)
 
 
@@ -106,7 +119,10 @@ FROM {_AFTER_A_RUN} WHERE op = 'D' OR updated_at <= lower_bound
 def overlap_tuning(
     spark: SparkSession, data_dir: str, candidates: Sequence[int] = OVERLAP_CANDIDATES
 ) -> DataFrame:
-    """Per overlap in minutes, the late commits it would miss and the changes it would reread."""
+    """Per overlap in minutes, the late commits it would miss and the changes it would reread.
+
+    A longer overlap misses less and reads more. Both are measured on the runs that really happened.
+    """
     return schedule.overlap_costs(*_log_and_runs(spark, data_dir), ORDERS, candidates)
 
 
@@ -126,7 +142,10 @@ OVERLAP_TUNING_SQL = " UNION ALL ".join(
 def replication_lag(
     spark: SparkSession, data_dir: str, target: timedelta = timedelta(hours=2)
 ) -> DataFrame:
-    """Per day, how long changes waited for a successful run, and how many missed a target."""
+    """Per day, how long changes waited for a successful run, and how many missed a target.
+
+    A change waits from its commit until that run's. The percentiles are exact.
+    """
     return schedule.replication_lag(*_log_and_runs(spark, data_dir), target)
 
 

@@ -20,7 +20,10 @@ def _source_and_lake(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check that follows a run: the lake's row count against the source's at the watermark."""
+    """The check that follows a run: the lake's row count against the source's at the watermark.
+
+    It is cheap, but blind to wrong values. A mismatch is a result here, not an error.
+    """
     upper = orders.stored_watermark(spark, data_dir)
     counts = reconcile.compare_counts(*_source_and_lake(spark, data_dir), ORDERS, upper)
     agree = F.expr("source_rows = lake_rows")
@@ -45,7 +48,11 @@ FROM (
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order on which source and lake disagree, and whether the next run will read it."""
+    """Every order on which source and lake disagree, and whether the next run will read it.
+
+    The `issue` is `missing`, `behind`, `ahead`, `different`, `soft_deleted` or `hard_deleted`. What
+    is not in the next window stays wrong until it is repaired.
+    """
     watermark = orders.stored_watermark(spark, data_dir)
     return reconcile.compare_rows(*_source_and_lake(spark, data_dir), ORDERS, watermark)
 
@@ -66,7 +73,10 @@ FROM source_orders s FULL JOIN lake_orders l USING (order_id) WHERE issue IS NOT
 
 
 def reconcile_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source against lake day by day, by count, amount and content: the days to reload."""
+    """Source against lake day by day, by count, amount and content: the days to reload.
+
+    Only a summary per day is shuffled, so this is far cheaper than comparing rows.
+    """
     return reconcile.compare_partitions(*_source_and_lake(spark, data_dir), ORDERS, "amount")
 
 
@@ -93,7 +103,10 @@ GROUP BY order_date
 
 
 def reconcile_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key ranges that differ, from wide ones down to ranges small enough to pull again."""
+    """The key ranges that differ, from wide ones down to ranges small enough to pull again.
+
+    Each level is sixteen times narrower than the last. A source can serve such ranges from its key.
+    """
     return reconcile.compare_key_ranges(*_source_and_lake(spark, data_dir), ORDERS)
 
 
@@ -108,7 +121,11 @@ GROUP BY range_width, range_start HAVING min(twins) = 1
 
 
 def time_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loads that shifted wall-clock times by a time zone offset."""
+    """The loads that shifted wall-clock times by a time zone offset.
+
+    A creation time that is off by whole quarter hours, up to fourteen hours, points to a wrongly
+    set zone rather than to an edit.
+    """
     shifts = reconcile.time_shifts(*_source_and_lake(spark, data_dir), ORDERS)
     return shifts.withColumnRenamed("shifted_rows", "shifted_orders")
 
@@ -130,7 +147,11 @@ WHERE shift <> 0 AND shift % 900000000 = 0 AND abs(shift) <= 50400000000 GROUP B
 
 
 def lake_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lake order and the rule of a correct replica that it breaks. The source is not read."""
+    """Each lake order and the rule of a correct replica that it breaks. The source is not read.
+
+    No row may be flagged as deleted, lie on the wrong day, be changed before it was created or
+    after the watermark, or be loaded before it was changed. The count for every rule is logged.
+    """
     lake = read_table(spark, data_dir, "lake_orders")
     watermark = orders.stored_watermark(spark, data_dir)
     rules = quality.replica_rules(ORDERS, watermark, orders.SOURCE_UTC_OFFSET)
@@ -153,7 +174,11 @@ LAKE_QUALITY_CHECKS_SQL = " UNION ALL ".join(
 
 
 def orphan_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live parcels whose order is not in the lake, and why it is not."""
+    """The live parcels whose order is not in the lake, and why it is not.
+
+    Tables are synced one by one, so references between them can break. Only the cause `not_loaded`
+    is the replica's fault.
+    """
     source, lake = _source_and_lake(spark, data_dir)
     images = read_table(spark, data_dir, "parcel_changes")
     parcels = latest_per_key(images, PARCELS.keys, PARCELS.ordering).where(~PARCELS.is_deleted())
@@ -172,7 +197,10 @@ WHERE voided IS NOT TRUE
 
 
 def key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in the lake's order ids, with the deleted and the live source orders in each."""
+    """The holes in the lake's order ids, with the deleted and the live source orders in each.
+
+    Most holes are deleted or unused ids. One that has live source orders means rows not loaded.
+    """
     source, lake = _source_and_lake(spark, data_dir)
     return key_ranges.key_gaps(lake, source, ORDERS)
 
@@ -190,7 +218,10 @@ LEFT JOIN source_orders ON order_id BETWEEN gap_start AND gap_end GROUP BY ALL
 
 
 def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each column of the text dump holds, before anything is parsed."""
+    """What each column of the text dump holds, before anything is parsed.
+
+    Nulls, blanks, lengths and the commonest value show which rules a migration will need.
+    """
     return quality.profile_text(read_table(spark, data_dir, "order_export"), ORDER_COLUMNS)
 
 

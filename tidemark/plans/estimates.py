@@ -14,7 +14,10 @@ from tidemark.storage import work_folder
 
 
 def balanced_key_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key ranges with nearly equal row counts, for a parallel read of sparse keys."""
+    """Key ranges with nearly equal row counts, for a parallel read of sparse keys.
+
+    The cuts are estimated; the row counts are exact.
+    """
     return key_ranges.balanced_ranges(read_table(spark, data_dir, "source_orders"), "order_id")
 
 
@@ -38,7 +41,10 @@ def approx_hot_customers(spark: SparkSession, data_dir: str, share: float = 0.01
 
 
 def approx_stored_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary of the lake's keys, and tell from it which landed orders are surely new."""
+    """Store a summary of the lake's keys, and tell from it which landed orders are surely new.
+
+    Those can skip the lookup of a merge. `maybe_stored` is never false for a stored order.
+    """
     summary = KeySummary(spark, work_folder(spark).path, ORDERS.keys)
     summary.rebuild(read_table(spark, data_dir, "lake_orders"))
     return summary.probe(read_table(spark, data_dir, "order_batches").select("order_id").distinct())
@@ -47,7 +53,10 @@ def approx_stored_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_reconcile(
     spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """From a repeatable sample of orders, the share that the lake lacks or has wrong."""
+    """From a repeatable sample of orders, the share that the lake lacks or has wrong.
+
+    It says cheaply whether a full comparison is worth running.
+    """
     source, lake = (read_table(spark, data_dir, name) for name in ("source_orders", "lake_orders"))
     return reconcile.compare_sample(source, lake, ORDERS, share, seed)
 
@@ -55,7 +64,11 @@ def sampled_reconcile(
 def late_commit_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 1)
 ) -> DataFrame:
-    """Learn which changes commit later than the overlap, and score those after the cutoff."""
+    """Learn which changes commit later than the overlap, and score those after the cutoff.
+
+    The model uses only what is known before a commit. It is saved with its area under the ROC
+    curve.
+    """
     log = read_table(spark, data_dir, "order_history")
     scored = learn_late_commits(log, ORDERS, cutoff, work_folder(spark)).scored
     return scored.selectExpr("change_id", "late", "probability AS late_probability")
@@ -67,7 +80,11 @@ def order_change_model(
     cutoff: datetime = datetime(2026, 3, 24),
     horizon: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """Predict which of the orders live at the cutoff will change again within the horizon."""
+    """Predict which of the orders live at the cutoff will change again within the horizon.
+
+    Days whose orders have settled are worth compacting. Only changes from before the cutoff are
+    used.
+    """
     log = read_table(spark, data_dir, "order_history")
     scored = learn_settling(log, ORDERS, "status", cutoff, horizon, work_folder(spark)).scored
     return scored.selectExpr(
@@ -78,5 +95,8 @@ def order_change_model(
 def change_volume_forecast(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2026, 3, 25), hours: int = 168
 ) -> DataFrame:
-    """Forecast the source's changes for each hour of the coming week, beside what really came."""
+    """Forecast the source's changes for each hour of the coming week, beside what really came.
+
+    This sizes the coming runs. Its error is logged beside that of always predicting the mean.
+    """
     return forecast_volume(read_table(spark, data_dir, "order_history"), start, hours).hours

@@ -42,7 +42,10 @@ def decoded_feed_sql(amount_form: str) -> str:
 
 
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the messages into a table of typed rows and a quarantine; return both as one."""
+    """Decode the messages into a table of typed rows and a quarantine; return both as one.
+
+    The `outcome` says why a message cannot be used. Only `ok` messages have values.
+    """
     accepted, quarantine = orders.new_table(spark), orders.new_table(spark)
     feed.store_decoded(read_table(spark, data_dir, "order_feed"), FEED_IMAGE, accepted, quarantine)
     both = accepted.read().unionByName(quarantine.read(), allowMissingColumns=True)
@@ -62,7 +65,10 @@ FROM {decoded_feed_sql(_TWO_DECIMALS)}
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and types the feed really carries, and when each first appeared."""
+    """Which fields and types the feed really carries, and when each first appeared.
+
+    Decoding ignores unknown fields, so this is where a change of the source's schema shows first.
+    """
     return feed.field_census(read_table(spark, data_dir, "order_feed"), FEED_IMAGE.names)
 
 
@@ -80,7 +86,10 @@ GROUP BY ALL
 
 
 def feed_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages before which another message of the same order must have been lost."""
+    """The messages before which another message of the same order must have been lost.
+
+    Their before image is not the after image of the message that precedes them.
+    """
     messages = read_table(spark, data_dir, "order_feed")
     return feed.chain_breaks(messages, ORDERS.keys, FEED_IMAGE.names)
 

@@ -17,7 +17,10 @@ _VALUES = ", ".join(VALUE_COLUMNS)
 def snapshot_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 3, 15)
 ) -> DataFrame:
-    """Write the live orders as they stood at a past moment into a day-partitioned table."""
+    """Write the live orders as they stood at a past moment into a day-partitioned table.
+
+    Commit times decide, not versions, so this is what a reader of the source would have seen.
+    """
     rows = change_log.rows_as_of(read_table(spark, data_dir, "order_history"), ORDERS, moment)
     live = with_partition_day(rows.where(~ORDERS.is_deleted()), ORDERS)
     snapshot = orders.new_table(spark, ORDERS.partition)
@@ -32,7 +35,11 @@ FROM {sql.states_at("committed_at <= '2026-03-15'")} WHERE {sql.LIVE}
 
 
 def order_validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a history table with one validity interval per state of each order."""
+    """Write a history table with one validity interval per state of each order.
+
+    Changes that alter no business column do not start a new interval, and the time for which an
+    order was deleted is a gap. `valid_to` is exclusive, and null for the current state.
+    """
     log, history = read_table(spark, data_dir, "order_history"), orders.new_table(spark)
     history.overwrite(change_log.validity_history(log, ORDERS, BUSINESS_COLUMNS))
     return history.read()
@@ -57,7 +64,10 @@ def net_changes(
     old: datetime = datetime(2026, 3, 1),
     new: datetime = datetime(2026, 3, 8),
 ) -> DataFrame:
-    """The net inserts, updates and deletes between two moments, for downstream consumers."""
+    """The net inserts, updates and deletes between two moments, for downstream consumers.
+
+    Changes that cancel out give no row. A soft delete counts as a delete.
+    """
     log = read_table(spark, data_dir, "order_history")
     return change_log.net_changes(log, ORDERS, BUSINESS_COLUMNS, old, new).selectExpr(
         "order_id",
@@ -87,7 +97,11 @@ FROM was FULL JOIN now USING (order_id) WHERE was.state IS DISTINCT FROM now.sta
 
 
 def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which column of which order changed from what to what, when and by whom."""
+    """Which column of which order changed from what to what, when and by whom.
+
+    This is the audit trail. Each change is compared with its order's previous one, and values are
+    given as text so that all columns fit one table.
+    """
     log = read_table(spark, data_dir, "order_history")
     return change_log.column_changes(log, ORDERS, VALUE_COLUMNS).select(
         "change_id", "column_name", "order_id", "old_value", "new_value", "committed_at", "actor"
@@ -106,7 +120,11 @@ COLUMN_CHANGE_LOG_SQL = " UNION ALL ".join(
 
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes whose version tied or went back, so that a merge may keep the wrong row."""
+    """The changes whose version tied or went back, so that a merge may keep the wrong row.
+
+    Each is shown with its rival: the earlier, different change with the greatest version. Many of
+    them mean that the source's version column is too coarse or its clocks disagree.
+    """
     log = read_table(spark, data_dir, "order_history")
     return change_log.version_conflicts(log, ORDERS, VALUE_COLUMNS)
 
@@ -124,7 +142,10 @@ QUALIFY c.image <> r.image AND 1 = row_number() OVER (
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders move between statuses, and how long they stay before each move."""
+    """How orders move between statuses, and how long they stay before each move.
+
+    Spellings of a status that differ in case or padding are one. The median is exact.
+    """
     log = read_table(spark, data_dir, "order_history")
     moves = change_log.transitions(log, ORDERS, canonical_label("status"))
     return moves.withColumnsRenamed({"from_label": "from_status", "to_label": "to_status"})
@@ -147,7 +168,10 @@ FROM moves GROUP BY from_status, to_status
 
 
 def daily_status_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many live orders stood in each status at the end of every day, and their amount."""
+    """How many live orders stood in each status at the end of every day, and their amount.
+
+    The lake only knows today's status. This gives the backlog over time, quiet days included.
+    """
     log = read_table(spark, data_dir, "order_history")
     balances = change_log.daily_balances(log, ORDERS, "status", "amount")
     return balances.withColumnRenamed("row_count", "order_count")
@@ -169,7 +193,11 @@ WHERE {sql.LIVE} GROUP BY ALL
 
 
 def customer_running_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's live order count and amount after every one of their changes."""
+    """Each customer's live order count and amount after every one of their changes.
+
+    A statement for any moment is then one lookup. An order that passes to another customer stops
+    counting for the first.
+    """
     log = read_table(spark, data_dir, "order_history")
     balances = change_log.running_balances(log, ORDERS, "customer_id", "amount")
     return balances.withColumnRenamed("live_rows", "live_orders")
@@ -192,7 +220,11 @@ QUALIFY is_own
 
 
 def parcel_order_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each parcel revision with the state that its order had at that very moment."""
+    """Each parcel revision with the state that its order had at that very moment.
+
+    Joining with today's order would credit the parcel with later changes. A revision from before
+    its order, or without a time, has the state `unknown`.
+    """
     shown = ["status", "city", "amount"]
     revisions = read_table(spark, data_dir, "parcel_changes").select(
         "revision_id", "order_id", "parcel_no", "revised_at"
@@ -219,7 +251,11 @@ QUALIFY row_number() OVER (PARTITION BY revision_id ORDER BY committed_at DESC,
 
 
 def replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of orders that can be replayed or undone without cutting through a transaction."""
+    """Groups of orders that can be replayed or undone without cutting through a transaction.
+
+    Orders that ever shared a transaction are in one group, and so on through any chain. A group is
+    named after its least order id.
+    """
     groups = change_log.replay_groups(read_table(spark, data_dir, "order_history"), "order_id")
     return groups.withColumnRenamed("group_keys", "group_orders")
 

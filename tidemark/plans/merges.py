@@ -41,7 +41,11 @@ def _with_batches_committed(
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the merge of the landed batches: the effect that each order would have."""
+    """Preview the merge of the landed batches: the effect that each order would have.
+
+    The effect is `insert`, `update` or `delete`; `replay` for an equal version, `stale` for an
+    older one, and `noop` for the delete of an unknown order. Nothing is written.
+    """
     lake, batch = read_table(spark, data_dir, "lake_orders"), orders.landed_changes(spark, data_dir)
     return (
         merge.classify_changes(lake, batch, ORDERS)
@@ -63,7 +67,11 @@ FROM (SELECT {sql.LAKE_ROW} FROM {sql.LANDED}) n LEFT JOIN lake_orders l USING (
 
 
 def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the batches one after another, each rewriting only the days that it touches."""
+    """Merge the batches one after another, each rewriting only the days that it touches.
+
+    Readers then never have to merge. A delete leaves no trace, so any live row of a later batch
+    brings the order back. Returns the final table.
+    """
     replica, _ = _with_batches_committed(spark, data_dir, compact_every=1)
     return replica.read().drop("ingested_at")
 
@@ -90,7 +98,11 @@ SELECT unnest(image) FROM {sql.newest("state", "step")} WHERE image IS NOT NULL
 
 
 def delete_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the batches' soft deletes into the lake, and report what became of each order."""
+    """Carry the batches' soft deletes into the lake, and report what became of each order.
+
+    A delete only counts if nothing newer is known of its order. `in_lake` is read back from the
+    written table, as proof for whoever asked for the removal.
+    """
     replica = orders.stored_replica(spark, data_dir, compact_every=1)
     landed, before = read_table(spark, data_dir, "order_batches"), replica.read()
     deleted = merge.delete_history(landed, ORDERS, ROW_ID)
@@ -116,7 +128,10 @@ JOIN {sql.LANDED} n USING (order_id) LEFT JOIN lake_orders l USING (order_id)
 
 
 def merge_on_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake as readers see it while all batches lie beside an unchanged base."""
+    """The lake as readers see it while all batches lie beside an unchanged base.
+
+    The greatest version of an order wins, then the latest batch. `batch_no` is null for a base row.
+    """
     replica, _ = _with_batches_committed(spark, data_dir, compact_every=None)
     number = F.col(merge.BATCH).cast("int").alias(BATCH_NO)
     return replica.read(with_batch=True).select(*ORDER_COLUMNS, "order_date", number)
@@ -129,7 +144,11 @@ FROM {sql.merged(sql.LANDED)} m LEFT JOIN {sql.LANDED} n ON m.fresh AND m.order_
 
 
 def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold all pending batches into the base, and account for each day's rows."""
+    """Fold all pending batches into the base, and account for each day's rows.
+
+    Readers see the same rows afterwards and stop paying for the merge. On every day, the rows
+    before, less those displaced, plus those entered, are the rows after.
+    """
     replica, _ = _with_batches_committed(spark, data_dir, compact_every=None)
     pending = replica.base.snapshot()
     before, after = replica.base.read(pending), replica.base.read(replica.compact())
@@ -169,7 +188,11 @@ FROM entries GROUP BY order_date
 def moving_key_upsert(
     spark: SparkSession, data_dir: str, first_bound: datetime = datetime(2024, 1, 16)
 ) -> DataFrame:
-    """Keep each user's last event under the day of that event, so that keys keep changing day."""
+    """Keep each user's last event under the day of that event, so that keys keep changing day.
+
+    The events before `first_bound` are loaded and the rest upserted. No copy of a user may stay
+    behind on an earlier day. An `error` event deletes its user.
+    """
     events = read_table(spark, data_dir, "events")
     replica = orders.new_replica(spark, LAST_EVENTS, compact_every=1)
     later = F.col("ts") >= clock_literal(first_bound)
@@ -188,7 +211,11 @@ WHERE event_type IS DISTINCT FROM 'error'
 
 
 def rollback_batches(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:
-    """Undo the last committed batches, and list the orders that readers now see differently."""
+    """Undo the last committed batches, and list the orders that readers now see differently.
+
+    This is the way out after a bad pull, as long as it has not been compacted. The base is not
+    rewritten, and the next run resumes from the last batch that is kept.
+    """
     replica, ledger = _with_batches_committed(spark, data_dir, compact_every=None)
     committed = replica.base.snapshot()
     roll_back(replica, ledger, min(count, len(pending_batches(committed))))
@@ -219,7 +246,11 @@ FROM undone u FULL JOIN restored r USING (order_id) WHERE u IS DISTINCT FROM r
 
 
 def city_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the totals per day and city, then bring them up to date from the batches alone."""
+    """Store the totals per day and city, then bring them up to date from the batches alone.
+
+    A changed order leaves its old group and joins its new one, so the lake is not summed again.
+    Each group comes with its new totals and by how much they moved.
+    """
     lake = read_table(spark, data_dir, "lake_orders")
     totals = TotalsTable(spark, work_folder(spark).path, ["order_date", "city"], "amount")
     start = totals.rebuild(lake)
@@ -241,7 +272,10 @@ GROUP BY order_date, city
 
 
 def write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, the rows that appending it writes against those that rewriting its days would."""
+    """Per batch, the rows that appending it writes against those that rewriting its days would.
+
+    A high ratio says that the table should be merged on read and compacted rarely.
+    """
     landed, lake = (read_table(spark, data_dir, name) for name in ("order_batches", "lake_orders"))
     prepared = prepare_batch(landed, ORDERS, arrival=[ROW_ID], within=[BATCH_NO])
     costs = merge.write_amplification(lake, prepared, ORDERS, BATCH_NO)

@@ -19,7 +19,10 @@ AMOUNT_BY_CITY_SQL = f"SELECT city, {sql.total()} AS total_amount FROM lake_orde
 
 
 def amount_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, customers and amount by city, category and month, with every subtotal."""
+    """Orders, customers and amount by city, category and month, with every subtotal.
+
+    A column that a subtotal leaves out is null. Customers are counted exactly.
+    """
     month = F.substring_index(day_text("created_at"), "-", 2)
     lake = read_table(spark, data_dir, "lake_orders").withColumn("order_month", month)
     cube = reports.totals_cube(lake, ["city", "category", "order_month"], "amount", "customer_id")
@@ -34,7 +37,10 @@ FROM lake_orders GROUP BY CUBE (city, category, order_month) HAVING count(*) > 0
 
 
 def top_customers_by_city(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The customers with the greatest order amount in each city."""
+    """The customers with the greatest order amount in each city.
+
+    Ties go to the smaller id. `city_amount` covers all of the city's customers.
+    """
     lake = read_table(spark, data_dir, "lake_orders")
     return reports.top_members(lake, "city", "customer_id", "amount", count).selectExpr(
         "city",

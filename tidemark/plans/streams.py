@@ -31,7 +31,11 @@ def _replay_feed(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFram
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the lake current from the raw change feed, hard deletes included."""
+    """Keep the lake current from the raw change feed, hard deletes included.
+
+    An order's last valid message decides, whenever it arrives; the others go to a quarantine or are
+    ignored. Returns the final table.
+    """
     snapshot = read_table(spark, data_dir, "lake_orders").drop("ingested_at")
     replica = orders.new_replica(spark, ORDERS_IN_FEED_ORDER)
     replica.base.overwrite(snapshot)
@@ -53,20 +57,30 @@ SELECT {sql.ORDER_ROW}, {sql.ORDER_DATE} FROM deciding WHERE raw_op <> 'd' AND i
 
 
 def stream_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge change files into the lake as they land, in whatever order."""
+    """Merge change files into the lake as they land, in whatever order.
+
+    Deletes are remembered, so a late, older row cannot bring an order back. Returns the final
+    table.
+    """
     job = RowUpsert(work_folder(spark), orders.stored_replica(spark, data_dir), [BATCH_NO, ROW_ID])
     return replay(job, (read_table(spark, data_dir, "order_batches"), ROW_ID))
 
 
 def stream_feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the at-least-once feed into an append-only table that holds each message once."""
+    """Turn the at-least-once feed into an append-only table that holds each message once.
+
+    The payload is part of a message's identity, so a damaged delivery never hides a whole one.
+    """
     job = FeedDedupe(work_folder(spark), ["change_id", "order_id"])
     messages = _replay_feed(spark, data_dir, job)
     return messages.select("change_id", "order_id", "payload", "message_id", "received_at")
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes, deletes and late commits per writing service, in sliding hours."""
+    """Changes, deletes and late commits per writing service, in sliding hours.
+
+    A window starts every half hour, and is corrected however late one of its changes arrives.
+    """
     job = ChangeRates(work_folder(spark), ORDERS)
     return _replay_log(spark, data_dir, job, "actor", "updated_at")
 
@@ -82,7 +96,10 @@ GROUP BY ALL
 
 
 def stream_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live orders and amount of each city, taking back earlier values as orders change."""
+    """The live orders and amount of each city, taking back earlier values as orders change.
+
+    An order counts once, under the city of its last committed change, unless that deleted it.
+    """
     job = LiveTotals(work_folder(spark), ORDERS, ["city"], "amount")
     cities = _replay_log(spark, data_dir, job, "order_id", "city", "amount")
     return cities.withColumnRenamed("row_count", "order_count")
@@ -97,7 +114,10 @@ FROM {sql.states_at("true")} WHERE {sql.LIVE} GROUP BY city
 def stream_overdue_orders(
     spark: SparkSession, data_dir: str, deadline: timedelta = timedelta(hours=48)
 ) -> DataFrame:
-    """Alerts on the paid orders that were not dispatched or closed in time."""
+    """Alerts on the paid orders that were not dispatched or closed in time.
+
+    Time is the log's own. An alert is withdrawn if a late change shows that the order was on time.
+    """
     status = canonical_label("status")
     closes = status.isin(*CLOSING_STATUSES) | ~is_live(ORDERS)
     job = DeadlineAlerts(work_folder(spark), ORDERS.keys, status == "PAID", closes, deadline)
@@ -134,7 +154,10 @@ class BookingMatch(FollowUpMatch):
 def stream_parcel_match(
     spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """Each parcel booking with the insert of its order, if that came shortly before it."""
+    """Each parcel booking with the insert of its order, if that came shortly before it.
+
+    A booking without a match is kept with nulls, and replaced if its match arrives after all.
+    """
     of_booking, of_insert = ("parcel_no", "revised_at"), ("customer_id", "city", "committed_at")
     parcels = read_table(spark, data_dir, "parcel_changes")
     log = read_table(spark, data_dir, "order_history")

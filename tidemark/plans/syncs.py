@@ -27,7 +27,11 @@ from tidemark.sync.run import Outcome, Sync
 
 
 def full_sync(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Load the whole source into a day-partitioned table, commit the watermark and validate."""
+    """Load the whole source into a day-partitioned table, commit the watermark and validate.
+
+    This is how a replica starts, and how it is put right from scratch. Soft-deleted orders are left
+    out, but their versions count towards the watermark. Returns the table.
+    """
     source, replica = orders.order_source(spark, data_dir), orders.new_replica(spark)
     sync = Sync(source, replica, orders.new_ledger(spark))
     if sync.full(validate=True, load_time=load_time).outcome is Outcome.EMPTY_SOURCE:
@@ -41,7 +45,12 @@ FULL_SYNC_SQL = f"SELECT {sql.LAKE_ROW} FROM source_orders WHERE is_deleted <> 1
 def incremental_sync(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Merge the rows changed since the last watermark into the lake's days, and return it."""
+    """Merge the rows changed since the last watermark into the lake's days, and return it.
+
+    The run starts ten minutes early to catch late commits. A source row replaces or deletes the
+    stored one unless that is newer. Without a watermark it raises `MissingWatermark`; a failed
+    count check is logged and undoes nothing.
+    """
     sync = orders.stored_sync(spark, data_dir, compact_every=1)
     sync.incremental(validate=True, load_time=load_time)
     return sync.sink.read()
@@ -104,7 +113,11 @@ def table_format_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deferred_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit the landed batches beside the base, compacting on every third; report after each."""
+    """Commit the landed batches beside the base, compacting on every third; report after each.
+
+    Appending keeps frequent runs cheap. Each row shows how many batches still wait, and the count
+    and amount that readers saw at that commit.
+    """
     replica, ledger = orders.stored_replica(spark, data_dir), orders.new_ledger(spark)
     landed = read_table(spark, data_dir, "order_batches")
     states = []
@@ -147,7 +160,11 @@ FROM batches JOIN state USING (step) GROUP BY ALL
 
 
 def chunked_catch_up(spark: SparkSession, data_dir: str, chunks: int = 6) -> DataFrame:
-    """Work off the lake's backlog in chunks with a watermark each; report after each."""
+    """Work off the lake's backlog in chunks with a watermark each; report after each.
+
+    After an outage, one huge run could fail again and again. Chunks hold about equally many rows
+    and never part rows of equal version, so each one's last version is a safe place to resume.
+    """
     sync, states = orders.stored_sync(spark, data_dir), []
     for number, run in enumerate(catch_up(sync, chunks, LOAD_TIME), start=1):
         lake = totals_by(sync.sink.read(), [], "amount").first()
@@ -192,7 +209,11 @@ FROM chunks JOIN effects ON through <= taken GROUP BY chunk_no, before, taken
 def configured_table_sync(
     spark: SparkSession, data_dir: str, first_bound: datetime = datetime(2026, 3, 28)
 ) -> DataFrame:
-    """Replicate the parcel table by its spec alone: a full load up to a bound, then the rest."""
+    """Replicate the parcel table by its spec alone: a full load up to a bound, then the rest.
+
+    Parcels have a composite key, a boolean flag, nested values and nulls, and need no code of their
+    own. A row without a version lies in no window.
+    """
     source = FrameSource(read_table(spark, data_dir, "parcel_changes"), PARCELS)
     sync = Sync(source, orders.new_replica(spark, PARCELS), orders.new_ledger(spark, "parcels"))
     sync.transfer(ChangeWindow(None, first_bound))
@@ -210,7 +231,11 @@ WHERE revised_at IS NOT NULL AND voided IS NOT TRUE
 
 
 def change_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw rows changed since the last watermark, without committing a new one."""
+    """Land the raw rows changed since the last watermark, without committing a new one.
+
+    This takes the load off the source now and leaves the merge for later. Soft deletes are
+    included, and `in_overlap` marks the rows that an earlier run may have read.
+    """
     landing, source = orders.new_table(spark), orders.order_source(spark, data_dir)
     batches.land_window(source, ORDERS, orders.stored_watermark(spark, data_dir), landing)
     return landing.read()
@@ -224,7 +249,10 @@ FROM source_orders WHERE coalesce(updated_at > {sql.WATERMARK} - INTERVAL 10 MIN
 
 
 def key_range_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The equal-width key ranges in which a full load would be read, with their row counts."""
+    """The equal-width key ranges in which a full load would be read, with their row counts.
+
+    Very unequal counts mean that one connection would do most of the work.
+    """
     return key_ranges.equal_width_ranges(read_table(spark, data_dir, "source_orders"), "order_id")
 
 
@@ -244,7 +272,11 @@ FROM ranges LEFT JOIN source_orders ON order_id >= from_id AND order_id < to_id
 
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the next run of each replicated table starts, according to the run ledger."""
+    """Where the next run of each replicated table starts, according to the run ledger.
+
+    The newest successful run decides, even if its watermark moved back. A table without one needs a
+    full load.
+    """
     return schedule.resume_points(read_table(spark, data_dir, "sync_runs"))
 
 
@@ -268,7 +300,10 @@ FROM counts c LEFT JOIN runs ON run_id = last_run_id
 
 
 def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record each landed batch once, with its rows, deletes, key bounds and watermark."""
+    """Record each landed batch once, with its rows, deletes, key bounds and watermark.
+
+    The ledger lets an operator see what is waiting to be merged without reading the batches.
+    """
     register = orders.new_table(spark)
     batches.record_batches(register, read_table(spark, data_dir, "order_batches"), ORDERS)
     return register.read().select(
@@ -311,7 +346,11 @@ EXPORT_PARSERS = {
 
 
 def export_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the text dump: type its lines, quarantine the bad ones and bulk-load the rest."""
+    """Migrate the text dump: type its lines, quarantine the bad ones and bulk-load the rest.
+
+    Nothing is guessed: one unreadable or oversized value sets its whole line aside. Of an order's
+    sound lines the newest wins, then the last. Returns the loaded table.
+    """
     replica = orders.new_replica(spark, replace(ORDERS, tiebreak=("line_id",), load_time=None))
     lines = read_table(spark, data_dir, "order_export")
     load_dump(lines, EXPORT_PARSERS, replica, quarantine=orders.new_table(spark))

@@ -15,7 +15,11 @@ from tidemark.plans.orders import LOAD_TIME, ORDERS, read_table
 
 
 def small_file_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the storage listing, the day folders whose files need resizing and the work it takes."""
+    """From the storage listing, the day folders whose files need resizing and the work it takes.
+
+    Files under 100 MiB are merged if a folder has several, and those over 128 MiB are split. No
+    data file is opened.
+    """
     listing = read_table(spark, data_dir, "lake_files")
     files = listing.where(F.isnotnull("folder_day") & F.col("file_path").endswith(".parquet"))
     return rewrite_plan(files, ["lake_table", "folder_day"])
@@ -39,7 +43,11 @@ FROM chosen GROUP BY lake_table, folder_day
 
 
 def catalog_sync(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """Register the lake under a name, merge the batches, and read each listed day by that name."""
+    """Register the lake under a name, merge the batches, and read each listed day by that name.
+
+    A catalog that still listed an emptied day, or missed a new one, would give other users wrong
+    answers. Returns each day's row count and newest version.
+    """
     name = name or f"orders_{uuid.uuid4().hex}"
     replica = orders.stored_replica(spark, data_dir)
     catalog.register(replica, name)
@@ -56,7 +64,11 @@ FROM {sql.merged(sql.LANDED)} GROUP BY order_date
 
 
 def hard_delete_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the orders that are gone from the source, and return them."""
+    """Remove the orders that are gone from the source, and return them.
+
+    A physical delete leaves no row for a change window to find, so this runs now and then beside
+    the syncs. A soft-deleted order is not gone.
+    """
     source = read_table(spark, data_dir, "source_orders")
     return upkeep.sweep_hard_deletes(orders.stored_replica(spark, data_dir), source)
 
@@ -72,7 +84,11 @@ def partition_backfill(
     first: date = date(2026, 2, 1),
     last: date = date(2026, 2, 7),
 ) -> DataFrame:
-    """Reload a range of days from the source, and return the whole lake."""
+    """Reload a range of days from the source, and return the whole lake.
+
+    The source wins whatever the versions, which undoes a bad load or a manual patch. Other days and
+    the watermark stay as they are.
+    """
     replica = orders.stored_replica(spark, data_dir)
     source = read_table(spark, data_dir, "source_orders")
     upkeep.backfill_days(replica, source, first, last, LOAD_TIME)
@@ -90,7 +106,10 @@ UNION ALL FROM reloaded WHERE is_deleted <> 1
 
 
 def lake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the lake equal to the source by writing only the differences, and return it."""
+    """Make the lake equal to the source by writing only the differences, and return it.
+
+    Unlike a full load, this leaves correct rows their load time and correct days their files.
+    """
     replica = orders.stored_replica(spark, data_dir)
     upkeep.repair(replica, read_table(spark, data_dir, "source_orders"), LOAD_TIME)
     return replica.read()
@@ -105,7 +124,11 @@ UNION ALL FROM lake_orders WHERE NOT EXISTS (FROM source_orders)
 
 
 def purge_deleted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the commit log by day, erase the deleted orders from it, and account for each day."""
+    """Archive the commit log by day, erase the deleted orders from it, and account for each day.
+
+    Deleting an order from the lake does not honour a request for erasure while its old images
+    remain.
+    """
     log, source = (read_table(spark, data_dir, name) for name in ("order_history", "source_orders"))
     archive = orders.new_table(spark, "commit_day")
     archive.overwrite(log.withColumn("commit_day", day_text("committed_at")))
