@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import ITEMS, batch, item, tuples
-from tidemark import HudiTable
+from tidemark import HudiTable, Settings
 
 
 @pytest.fixture
@@ -50,6 +50,20 @@ def test_options_follow_the_spec(spark):
     assert "hoodie.compact.inline" not in settled.writer_options("upsert")
 
 
+def test_settings_reach_the_table(spark):
+    tuning = {"table_name": "lake_items", "compact_every_commits": 5, "parallelism": 64}
+    settings = Settings.from_document(
+        {
+            "source": {"path": "/landing", "table": "items", "key": "id", "watermark_col": "at"},
+            "target": {"path": "/lake/items", "partition": "day", **tuning},
+            "state_path": "/lake/runs",
+        }
+    )
+    assert settings.open_sink(spark, "hudi") == HudiTable(
+        spark, "/lake/items", settings.spec, "lake_items", "MERGE_ON_READ", 5, 64
+    )
+
+
 def test_tiebreak_columns_are_refused(spark):
     with pytest.raises(ValueError, match="exactly one column"):
         HudiTable(spark, "/lake/items", replace(ITEMS, tiebreak=("value",)), "items")

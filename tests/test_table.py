@@ -1,6 +1,7 @@
 """Partitioned Parquet tables: layout, commits, and what a failure leaves behind."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -152,3 +153,9 @@ def test_work_goes_to_the_shared_folder_of_the_cluster(spark):
     with scratch_folder(spark) as scratch:
         scratch.create()
     assert not scratch.has("")
+
+
+def test_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(conf={}, sparkContext=context))
