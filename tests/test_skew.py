@@ -3,15 +3,17 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import ITEMS, tuples
 from tidemark.operators import sequences
 from tidemark.operators.components import connected_components
 from tidemark.operators.constants import constant_rows
+from tidemark.operators.key_ranges import key_gaps
 from tidemark.operators.keyed import join_group_facts
 from tidemark.operators.quantiles import exact_percentiles
 from tidemark.operators.sequences import MIN_SEGMENT_ROWS, Sequences
@@ -106,9 +108,23 @@ def test_percentiles_are_exact_across_blocks(spark):
     ]
 
 
+def test_gaps_across_words_and_segments(cluster):
+    chance = random.Random(0)
+    held = sorted({*chance.sample(range(-200, 200), 300), *range(255, 449), 2**63 - 1})
+    gone = {key: chance.randrange(2) for key in chance.sample(range(-220, 500), 400)}
+    stored = constant_rows(cluster, zip(held), "id bigint")
+    source = constant_rows(cluster, gone.items(), "id bigint, gone int")
+    expected = []
+    for low, high in pairwise(held):
+        flags = [flag for key, flag in gone.items() if low < key < high]
+        if high - low > 1:
+            expected.append((low + 1, high - 1, high - low - 1, flags.count(1), flags.count(0)))
+    assert tuples(key_gaps(stored, source, ITEMS)) == expected
+
+
 def test_components_of_a_graph_that_fills_many_tasks(spark):
     chain = random.Random(0).sample(range(-300, 300), 600)
-    edges = [*zip(chain, chain[1:]), *((1000, spoke) for spoke in range(700, 1300))]
+    edges = [*pairwise(chain), *((1000, spoke) for spoke in range(700, 1300))]
     edges += [(2000, 2001), (2001, 2000), (2001, 2002), (2002, 2000)]
     labels = connected_components(constant_rows(spark, edges, "a bigint, b bigint"), 150)
     groups = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
