@@ -154,9 +154,12 @@ class Replica:
             batches = batches.withColumnRenamed(numbered_by, BATCH)
         self.check(batches)
 
+        # A stateful stream runs without adaptive execution, and has spread its rows by key already.
+        if batches.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            batches = batches.hint("rebalance", *self.spec.keys)
         seen, load = Observation(), self._changes.fresh_child("load=")
-        spread = batches.hint("rebalance", *self.spec.keys).observe(seen, *self._extent(batches))
-        spread.write.partitionBy(BATCH).parquet(load.path, compression="zstd")
+        observed = batches.observe(seen, *self._extent(batches))
+        observed.write.partitionBy(BATCH).parquet(load.path, compression="zstd")
         if not (names := load.names()):
             return []
 
