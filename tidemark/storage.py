@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,11 +137,15 @@ def work_folder(spark: SparkSession) -> Folder:
     if not shared:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tidemark-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _own_temporary_folder()
     return Folder(spark, shared).fresh_child("tidemark-")
 
 
+@cache
+def _own_temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="tidemark-")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
     """A `work_folder` that is removed when the block ends."""
