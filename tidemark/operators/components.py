@@ -53,7 +53,8 @@ def _slice_count(edges: DataFrame, edges_per_task: int) -> int:
 
 def _elect_leaders(edges: DataFrame, slices: int, seed: int) -> DataFrame:
     """Per node and slice that holds it: its `leader` there, and its best one as `component`."""
-    hashed = edges.repartitionByRange(slices, "a", "b").select(
+    sliced = edges.repartitionByRange(slices, "a", "b") if slices > 1 else edges.coalesce(1)
+    hashed = sliced.select(
         "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab")
     )
     best_first = Window.partitionBy("node").orderBy("hash")
