@@ -17,11 +17,15 @@ def totals_by(rows: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
 
 
 def totals_cube(rows: DataFrame, groups: Sequence[str], amount: str, member: str) -> DataFrame:
-    """`totals_by` for every subset of `groups`, with the exact number of distinct `members`."""
-    return rows.cube(*groups).agg(
-        F.count("*").alias("row_count"),
+    """`totals_by` for every subset of `groups`, with the exact number of distinct `members`.
+
+    A cube repeats its input for each subset, so the rows are summed by member first.
+    """
+    finest = totals_by(rows, [*groups, member], amount)
+    return finest.cube(*groups).agg(
+        F.sum("row_count").alias("row_count"),
         F.count_distinct(member).alias("members"),
-        total(amount).alias("total_amount"),
+        total("total_amount").alias("total_amount"),
     )
 
 
