@@ -67,7 +67,7 @@ def _typed(value: Column, to: DataType, exact_scale: bool) -> Column:
         return parse_time(text)
     if isinstance(to, DecimalType) and to.scale:
         strict = rf"-?\d{{1,{to.precision - to.scale}}}\.\d{{{to.scale}}}"
-        fitting = rf"-?\d+(\.\d{{1,{to.scale}}})?"
+        fitting = rf"-?\d+(\.\d{{1,{to.scale}}}0*)?"
         return parse_as(text, strict if exact_scale else fitting, to.simpleString())
     raise TypeError(f"a change feed cannot carry {to.simpleString()}")
 
@@ -76,7 +76,7 @@ def decode(messages: DataFrame, image: StructType, exact_scale: bool = True) ->
     """Add each message's `outcome`, its `op` and the typed columns of its after `image`.
 
     The outcome is `empty`, `malformed`, `bad_op`, `bad_row` or `ok`; only an `ok` message has the
-    other columns. Unless `exact_scale`, a decimal may leave out trailing zeros.
+    other columns. Unless `exact_scale`, a decimal may have any number of trailing zeros.
     """
     opened = _computed_once(_opened(messages), "raw", _image("after", image.names))
     values = (_typed(F.col(f"raw.{f.name}"), f.dataType, exact_scale).alias(f.name) for f in image)
