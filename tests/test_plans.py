@@ -2,9 +2,11 @@
 
 import re
 
+import pytest
+
 from tests.support import ITEMS, at, batch, item, items, plan_of, replica_of
 from tidemark import ChangeWindow, FrameSource
-from tidemark.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_few, with_keys
+from tidemark.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_few, near_keys, with_keys
 from tidemark.operators.shape import prepare_batch, shape_rows
 from tidemark.plans import history, reports
 from tidemark.storage import materialize
@@ -50,6 +52,30 @@ def test_large_batch_is_not_broadcast(session_with, tmp_path):
     assert steps(replica.read(), "BroadcastExchange") == 0
 
 
+def test_large_batches_are_merged_in_one_shuffle(session_with, tmp_path):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": -1})
+    replica = replica_of(spark, tmp_path, item(1, "a", 1), compact_every=None)
+    for minute in (2, 3):
+        replica.upsert(batch(spark, item(1, "b", minute)))
+    assert (steps(replica.read(), "Exchange"), steps(replica.read(), "Scan")) == (1, 2)
+
+
+@pytest.mark.parametrize("kind", ["bigint", "decimal(20,0)"])
+def test_one_old_key_adds_only_a_narrow_range_to_the_scan(spark, folder, kind):
+    stored = materialize(spark.range(100_000).selectExpr(f"CAST(id AS {kind}) AS id"), folder)
+    near = near_keys(stored, stored.where("id = 7 OR id >= 99000"), ["id"])
+    assert "GreaterThanOrEqual(id,7),LessThanOrEqual(id,7)" in plan_of(near)
+    assert near.count() == 1001
+
+
+@pytest.mark.parametrize(
+    "key", ["-id * id", "string(id)", "date_from_unix_date(int(id))", "id / 3"]
+)
+def test_key_ranges_cover_every_wanted_key(spark, key):
+    wanted = spark.range(500).selectExpr(f"IF(id = 0, NULL, {key}) AS key")
+    assert near_keys(wanted, wanted, ["key"]).count() == 500
+
+
 def test_known_row_count_overrules_the_estimate(spark):
     rows = spark.range(10)
     for count, broadcasts in [(MAX_BROADCAST_ROWS, 1), (MAX_BROADCAST_ROWS + 1, 0)]:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.support import ITEMS, batch, files_by_day, item, replica_of, tuples, values
 from tidemark import Replica, SchemaDrift
 from tidemark.lake import catalog
+from tidemark.lake.nested import NestedReplica
 from tidemark.lake.replica import pending_batches
 from tidemark.lake.totals import TotalsTable
 from tidemark.operators.merge import classify_changes, winning_changes
@@ -76,18 +77,34 @@ def test_settled_keys_are_only_sought_on_their_own_day(spark, tmp_path, compact_
     assert values(replica.read()) == {1: "a", 2: "c", 3: "d"}
 
 
-def test_readers_merge_a_large_batch_only_into_the_days_it_touches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tidemark.lake.replica.MAX_BROADCAST_ROWS", 1)
+def test_readers_merge_a_large_batch_only_into_the_days_it_touches(spark, session_with, tmp_path):
     stored = [item(day, "a", 1, day=day) for day in (1, 2, 3)]
     replica = replica_of(spark, tmp_path, *stored, compact_every=None)
     replica.upsert(batch(spark, item(2, "moved", 2, day=None)))
     assert replica.base.snapshot().notes["touched_days"] is None
-    replica.upsert(batch(spark, item(3, "a", 2, day=3, gone=1)))
+    strict = session_with({"spark.sql.autoBroadcastJoinThreshold": 10})
+    Replica(strict, str(tmp_path), ITEMS).upsert(batch(strict, item(3, "a", 2, day=3, gone=1)))
     reader = Replica(spark, str(tmp_path), ITEMS)
     assert set(reader.base.snapshot().notes["touched_days"]) == {None, "2026-01-02", "2026-01-03"}
     assert values(reader.read()) == {1: "a", 2: "moved"}
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", -1])
+@pytest.mark.parametrize("keys_move", [True, False])
+def test_size_and_compaction_change_no_row(session_with, tmp_path, keys_move, broadcast_bytes):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    spec, stored = replace(ITEMS, keys_move=keys_move), [*STORED, item(20, "stays", 1, day=2)]
+    replica = replica_of(spark, tmp_path, *stored, spec=spec, compact_every=None)
+    replica.upsert(batch(spark, item(1, "displaced", 6), item(20, "moves", 2, day=3)))
+    replica.upsert(batch(spark, *INCOMING))
+    expected = {(key, "stored") for key in (3, 5, 7)} | {(None, "keyless")}
+    expected |= {(1, "newer"), (2, "tied"), (6, "moved"), (8, "new"), (20, "moves")}
+    expected |= set() if keys_move else {(6, "stored"), (20, "stays")}
+    for snapshot in (replica.base.snapshot(), replica.compact()):
+        rows = tuples(replica.read(snapshot).select("id", "value"))
+        assert set(rows) == expected and len(rows) == len(expected)
+
+
 def test_every_third_commit_compacts(spark, tmp_path):
     base = files_by_day(replica_of(spark, tmp_path, item(1, "0", 0)))
     for minute, pending in [(1, 1), (2, 2), (3, 0)]:
@@ -167,3 +184,24 @@ def test_totals_take_a_change_set_only_once(spark, tmp_path):
     for _ in range(2):
         totals.refresh(winners, change_set=0)
     assert tuples(totals.table.read()) == [("a", 2, 3)]
+
+
+def test_nested_lists_follow_both_tables_and_only_touched_parents_are_written(spark, tmp_path):
+    parents = Replica(spark, f"{tmp_path}/parents", ITEMS)
+    children = Replica(spark, f"{tmp_path}/children", replace(ITEMS, keys=("id", "value")))
+    nested = NestedReplica(parents, children, "parts", ["value"])
+    parts = item(1, "x", 1), item(2, "y", 1), item(2, "z", 1), item(4, "early", 1)
+    nested.load(batch(spark, *(item(key, "old", 5) for key in (1, 2, 3))), batch(spark, *parts))
+    for _ in range(2):
+        nested.refresh(
+            batch(spark, item(2, "stale", 4), item(3, "old", 6, gone=1), item(4, "new", 6)),
+            batch(spark, item(2, "y", 2, gone=1), item(2, "w", 2), item(9, "orphan", 2)),
+        )
+        assert tuples(parents.read().selectExpr("id", "value", "parts.value AS names")) == [
+            (1, "old", ["x"]),
+            (2, "old", ["w", "z"]),
+            (4, "new", ["early"]),
+        ]
+    snapshot = parents.base.snapshot()
+    written = parents.batch_rows(snapshot, pending_batches(snapshot))
+    assert {row.id for row in written.collect()} == {2, 3, 4}

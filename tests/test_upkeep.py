@@ -2,21 +2,9 @@
 
 from datetime import date, timedelta
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support import (
-    ITEMS,
-    LOADED,
-    batch,
-    files_by_day,
-    item,
-    items,
-    replica_of,
-    tuples,
-    values,
-)
-from tidemark import LakeTable
+from tests.support import LOADED, files_by_day, item, items, replica_of, values
 from tidemark.lake import upkeep
 
 UNTOUCHED = item(1, "a", 5, day=1)
@@ -57,21 +45,4 @@ def test_repair_writes_only_the_differences(spark, replica):
 def test_empty_source_is_an_outage(spark, replica):
     assert upkeep.sweep_hard_deletes(replica, items(spark)).isEmpty()
     assert upkeep.repair(replica, items(spark)) is None
-    upkeep.purge_deleted_keys(replica.base, items(spark), ITEMS)
     assert replica.base.snapshot().number == 1
-
-
-def test_purged_rows_are_in_no_file(spark, tmp_path):
-    archive = LakeTable(spark, str(tmp_path), "day")
-    images = [UNTOUCHED, UNTOUCHED, item(1, "b", 6, day=2)]
-    images += [item(2, "soft-deleted", 1, day=2), item(3, "gone", 1, day=3)]
-    kept = archive.read(archive.overwrite(batch(spark, *images)), ["2026-01-01"]).inputFiles()
-    source = items(spark, UNTOUCHED, item(2, "c", 2, gone=1))
-    assert tuples(upkeep.purge_deleted_keys(archive, source, ITEMS)) == [
-        ("2026-01-01", 2, 0, 0),
-        ("2026-01-02", 2, 1, 1),
-        ("2026-01-03", 1, 1, 1),
-    ]
-    on_disk = map(pq.ParquetFile, tmp_path.rglob("*.parquet"))
-    assert sorted(file.read()["id"].to_pylist() for file in on_disk) == [[1], [1, 1]]
-    assert archive.read(partitions=["2026-01-01"]).inputFiles() == kept

@@ -1,6 +1,7 @@
 """Keeps lake tables in step with changing operational tables, on Spark."""
 
 from tidemark.lake.hudi import HudiTable
+from tidemark.lake.plain import DayFolders, PlainReplica
 from tidemark.lake.replica import Replica
 from tidemark.lake.table import LakeTable, MissingTable, SchemaDrift
 from tidemark.operators.capture import ChangeWindow
@@ -16,6 +17,7 @@ from tidemark.sync.settings import Settings, run_sync
 __all__ = [
     "ChangeWindow",
     "Database",
+    "DayFolders",
     "FrameSource",
     "HudiTable",
     "JdbcSource",
@@ -24,6 +26,7 @@ __all__ = [
     "MissingTable",
     "MissingWatermark",
     "Outcome",
+    "PlainReplica",
     "Replica",
     "RunLedger",
     "RunReport",

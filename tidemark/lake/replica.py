@@ -3,18 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    IntegralType,
-    LongType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
 from tidemark.functions.clock import clock_literal, read_time
 from tidemark.lake.table import (
@@ -22,13 +15,13 @@ from tidemark.lake.table import (
     LakeTable,
     Snapshot,
     partition_value,
-    partition_values,
     read_folders,
+    touched_days,
     unused_folders,
 )
-from tidemark.operators.keyed import MAX_BROADCAST_ROWS, with_keys
-from tidemark.operators.merge import BATCH, apply_changes, changed_rows
-from tidemark.operators.shape import DELETED, as_batch, live_rows, newest_images
+from tidemark.operators.keyed import latest_per_key, near_keys, with_keys
+from tidemark.operators.merge import BATCH, apply_changes, changed_rows, is_small
+from tidemark.operators.shape import DELETED, as_batch, live_rows
 from tidemark.spec import TableSpec
 
 COMPACT_EVERY = 3
@@ -41,23 +34,20 @@ class ChangeBatch:
     Attributes:
         number: Of two rows with equal versions, the one in the higher batch wins.
         folder: Where its rows lie, under the replica's `changes` folder.
-        row_estimate: About how many rows it has.
-        key_bounds: Enclose its first key column, if that holds integers.
         oldest_version: Is not above any of its versions, if these are all times.
         commit: The table commit that made it visible.
     """
 
     number: int
     folder: str
-    row_estimate: int
-    key_bounds: list[int] | None
     oldest_version: str | None
     commit: int | None = None
 
 
 def pending_batches(snapshot: Snapshot) -> list[ChangeBatch]:
     """The batches that readers of this commit merge into the base, lowest number first."""
-    batches = (ChangeBatch(**fields) for fields in snapshot.notes.get("pending", []))
+    records = snapshot.notes.get("pending", [])
+    batches = (ChangeBatch(*(record[f.name] for f in fields(ChangeBatch))) for record in records)
     return sorted(batches, key=lambda batch: batch.number)
 
 
@@ -80,6 +70,10 @@ class Replica:
         self.base = LakeTable(spark, path, spec.partition, sort_by=spec.keys)
         self._changes = self.base.root.child("changes")
 
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self.base.snapshot().number > 0
+
     def read(self, snapshot: Snapshot | None = None, *, with_batch: bool = False) -> DataFrame:
         """The visible rows. The result stays pinned to this commit, whatever is written later.
 
@@ -98,10 +92,10 @@ class Replica:
     def lookup(self, wanted: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
         """The visible rows whose key occurs in `wanted`. Only these rows are merged."""
         snapshot = snapshot or self.base.written_snapshot()
-        parts = self.base.read(snapshot), self.batch_rows(snapshot, pending_batches(snapshot))
-        stored, pending = (with_keys(part, wanted, self.spec.keys) for part in parts)
-        images = as_batch(stored).unionByName(pending, allowMissingColumns=True)
-        return live_rows(newest_images(images, self.spec, arrival=[BATCH])).drop(BATCH)
+        spec, pending = self.spec, self.batch_rows(snapshot, pending_batches(snapshot))
+        images = as_batch(self.base.read(snapshot)).unionByName(pending, allowMissingColumns=True)
+        images = with_keys(near_keys(images, wanted, spec.keys), wanted, spec.keys)
+        return live_rows(latest_per_key(images, spec.identity, [*spec.ordering, BATCH])).drop(BATCH)
 
     def changes_between(
         self, old: Snapshot, new: Snapshot, columns: Sequence[str] | None = None
@@ -158,18 +152,13 @@ class Replica:
         if batches.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             batches = batches.hint("rebalance", *self.spec.keys)
         seen, load = Observation(), self._changes.fresh_child("load=")
-        observed = batches.observe(seen, *self._extent(batches))
+        observed = batches.observe(seen, self._oldest_version(batches))
         observed.write.partitionBy(BATCH).parquet(load.path, compression="zstd")
         if not (names := load.names()):
             return []
 
-        found = seen.get
-        bounds = None if found["low"] is None else [found["low"], found["high"]]
         folders = {int(partition_value(name)): f"{load.name}/{name}" for name in names}
-        return [
-            ChangeBatch(number, folder, found["rows"] // len(names), bounds, found["oldest"])
-            for number, folder in sorted(folders.items())
-        ]
+        return [ChangeBatch(*place, seen.get["oldest"]) for place in sorted(folders.items())]
 
     def accept(self, batch: ChangeBatch) -> Snapshot:
         """Make a landed batch visible in one commit, which compacts if it is time to."""
@@ -183,11 +172,12 @@ class Replica:
         """Commit the same base with these batches pending. No data file is written.
 
         Batches too large to broadcast would make every reader shuffle the base. The days that they
-        touch are therefore found once, here, and readers pass all other days through.
+        touch are therefore found once, here, and readers pass all other days through. No change
+        can match a row of those, so this alters the plan and never the rows.
         """
-        touched = None
-        if sum(batch.row_estimate for batch in batches) > MAX_BROADCAST_ROWS:
-            touched = list(self._touched_days(snapshot, batches))
+        touched, changes = None, self.batch_rows(snapshot, batches)
+        if batches and not is_small(changes, self.spec):
+            touched = list(touched_days(self.base.read(snapshot), changes, self.spec))
         pending = [asdict(batch) for batch in batches]
         return self.base.annotate(snapshot, pending=pending, touched_days=touched)
 
@@ -203,16 +193,12 @@ class Replica:
         used = {batch.folder for snapshot in recent for batch in pending_batches(snapshot)}
         return self.base.superseded_folders(keep) + unused_folders(self._changes, used)
 
-    def _extent(self, batches: DataFrame) -> list[Column]:
-        """What to observe of a write. A task that runs twice can only raise the count."""
-        key = _if_typed(batches, self.spec.keys[0], IntegralType)
-        version = _if_typed(batches, self.spec.version, TimestampNTZType)
-        return [
-            F.count("*").alias("rows"),
-            F.min(key).alias("low"),
-            F.max(key).alias("high"),
-            F.when(F.min(version.isNotNull()), F.min(version)).cast("string").alias("oldest"),
-        ]
+    def _oldest_version(self, batches: DataFrame) -> Column:
+        """The least version as text, if all versions are times. A repeated task cannot alter it."""
+        name, version = self.spec.version, F.lit(None).cast("timestamp_ntz")
+        if name and isinstance(batches.select(name).schema[0].dataType, TimestampNTZType):
+            version = F.col(name)
+        return F.when(F.min(version.isNotNull()), F.min(version)).cast("string").alias("oldest")
 
     def _merged(
         self, stored: DataFrame, snapshot: Snapshot, batches: Sequence[ChangeBatch]
@@ -227,27 +213,6 @@ class Replica:
         )
 
     def _fold(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> Snapshot:
-        days = self._touched_days(snapshot, batches)
+        days = touched_days(self.base.read(snapshot), self.batch_rows(snapshot, batches), self.spec)
         merged = self._merged(self.base.read(snapshot, days), snapshot, batches)
         return self.base.replace(snapshot, days, merged.drop(BATCH), pending=[])
-
-    def _touched_days(self, snapshot: Snapshot, batches: Sequence[ChangeBatch]) -> set[str | None]:
-        """The days that the batches' rows belong to, and those that hold their keys now."""
-        changes, day = self.batch_rows(snapshot, batches), self.spec.partition
-        if not self.spec.keys_move:
-            return partition_values(changes, day)
-        # Only the key columns are scanned, and only in row groups that the key bounds reach.
-        candidates = self.base.read(snapshot)
-        if all(batch.key_bounds for batch in batches):
-            bounds = [bound for batch in batches for bound in batch.key_bounds]
-            key = F.col(self.spec.keys[0])
-            candidates = candidates.where(key.isNull() | key.between(min(bounds), max(bounds)))
-        held = with_keys(candidates, changes, self.spec.keys)
-        return partition_values(changes.select(day).union(held.select(day)), day)
-
-
-def _if_typed(rows: DataFrame, name: str | None, kind: type) -> Column:
-    """The column of that name if there is one of that kind of type, and nulls otherwise."""
-    if name is not None and isinstance(rows.select(name).schema[0].dataType, kind):
-        return F.col(name)
-    return F.lit(None).cast("bigint")

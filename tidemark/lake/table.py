@@ -10,6 +10,7 @@ behind is never read.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.rows import quoted
+from tidemark.operators.keyed import estimated_bytes, near_keys, with_keys
 from tidemark.session import scoped_settings
+from tidemark.spec import TableSpec
 from tidemark.storage import Folder, Journal
 
 RETAINED_COMMITS = 10
@@ -63,8 +66,8 @@ class SchemaDrift(ValueError):
 
 
 def partition_value(folder: str) -> str | None:
-    """The value that a `<partition>=<value>` folder holds."""
-    value = folder.rsplit("=", 1)[1]
+    """The value that a `<partition>=<value>` folder holds, or a file in it."""
+    value = folder.rsplit("=", 1)[1].partition("/")[0]
     return {NULL_PARTITION: None, EMPTY_PARTITION: ""}.get(value, unquote(value))
 
 
@@ -130,7 +133,6 @@ class LakeTable:
         self.data = self.root.child("data")
         self._commits = Journal(self.root.child("commits"))
         self._last_committed = Snapshot()
-        self._own_loads: list[Folder] = []
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The newest commit, or the one of that number."""
@@ -224,36 +226,16 @@ class LakeTable:
         used = {folder for snapshot in self.recent_snapshots(keep) for folder in snapshot.folders}
         return unused_folders(self.data, used)
 
-    def erase_own_superseded(self) -> None:
-        """Delete the folders that this very object wrote and the newest commit no longer uses."""
-        used = set(self.snapshot().folders)
-        for load in self._own_loads:
-            for name, folder in self._folders_of(load).items():
-                if name not in used:
-                    folder.discard()
-
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each small partition in one task, and let Spark split the large ones."""
         return rows if self.partition is None else rows.hint("rebalance", self.partition)
 
     def _write(self, rows: DataFrame) -> tuple[str, ...]:
         load = self.data.fresh_child("load=")
-        partition_by = [self.partition] if self.partition else []
-        if self.partition:
-            rows = rows.replace("", EMPTY_PARTITION, self.partition)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
-        writer = rows.write.options(**_LOCAL_WRITING if load.is_local else {})
-        with scoped_settings(rows.sparkSession, _task_sizes(rows) if self.partition else {}):
-            writer.partitionBy(*partition_by).parquet(load.path, compression="zstd")
-        self._own_loads.append(load)
-        return tuple(self._folders_of(load))
-
-    def _folders_of(self, load: Folder) -> dict[str, Folder]:
-        """The folders that a write made, by the names that commits know them by."""
+        write_partitions(rows, load, self.partition, self.sort_by)
         if self.partition is None:
-            return {load.name: load}
-        return {f"{load.name}/{name}": load.child(name) for name in load.names()}
+            return (load.name,)
+        return tuple(f"{load.name}/{name}" for name in load.names())
 
     def _commit(self, snapshot: Snapshot) -> Snapshot:
         record = {
@@ -266,15 +248,35 @@ class LakeTable:
         return snapshot
 
 
+def write_partitions(
+    rows: DataFrame,
+    folder: Folder,
+    partition: str | None,
+    sort_by: Sequence[str],
+    *,
+    replace: bool = False,
+) -> None:
+    """Write sorted ZSTD Parquet to a new folder, or `replace` partitions in an old one."""
+    partition_by = [partition] if partition else []
+    if partition:
+        rows = rows.replace("", EMPTY_PARTITION, partition)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    writer = rows.write.options(**_LOCAL_WRITING if folder.is_local else {})
+    if replace and partition:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with scoped_settings(rows.sparkSession, _task_sizes(rows) if partition else {}):
+        writer.partitionBy(*partition_by).parquet(folder.path, compression="zstd")
+
+
 def _task_sizes(rows: DataFrame) -> dict[str, str]:
     """How Spark is to split and combine partitions in a write.
 
     A large write aims at files of the target size. A smaller one is spread over all cores, even if
     one partition holds most of it, and even if its cost is mostly that of opening a file per day.
     """
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = rows.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE
-    file_bytes = min(max(estimate // tasks, _MIN_SPLIT_BYTES), TARGET_FILE_BYTES)
+    file_bytes = min(max(estimated_bytes(rows) // tasks, _MIN_SPLIT_BYTES), TARGET_FILE_BYTES)
     return {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes * _SHUFFLE_INFLATION),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
@@ -282,17 +284,31 @@ def _task_sizes(rows: DataFrame) -> dict[str, str]:
 
 
 def unused_folders(root: Folder, used: Collection[str]) -> list[str]:
-    """The paths of the loads under `root`, or of their partitions, that are not among `used`."""
-    partly_used = {folder.split("/")[0] for folder in used if "/" in folder}
-    candidates = []
-    for load in root.names():
-        if load in partly_used:
-            candidates += (f"{load}/{name}" for name in root.child(load).names())
-        else:
-            candidates.append(load)
-    return [f"{root.path}/{folder}" for folder in candidates if folder not in used]
+    """The paths of the loads, partitions or files under `root` of which nothing is `used`."""
+    within = defaultdict(set)
+    for first, _, rest in (path.partition("/") for path in used):
+        within[first].add(rest)
+    unused = []
+    for name in root.names():
+        if name not in within:
+            unused.append(f"{root.path}/{name}")
+        elif "" not in within[name]:
+            unused += unused_folders(root.child(name), within[name])
+    return unused
 
 
 def partition_values(rows: DataFrame, partition: str) -> set[str | None]:
     """The distinct partition values of some rows. There is one per folder, not one per row."""
     return {row[0] for row in rows.select(partition).distinct().collect()}
+
+
+def touched_days(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> set[str | None]:
+    """The days that some changes belong to, and those that hold their keys now.
+
+    Only the key columns are scanned, and only in the row groups that the changes' keys reach.
+    """
+    days = changes.select(spec.partition)
+    if spec.keys_move:
+        held = with_keys(near_keys(stored, changes, spec.keys), changes, spec.keys)
+        days = days.union(held.select(spec.partition))
+    return partition_values(days, spec.partition)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import sum_or_zero, total
 from tidemark.lake.table import LakeTable, Snapshot
-from tidemark.operators.merge import total_changes
+from tidemark.operators.merge import signed_rows, total_changes
 from tidemark.operators.reports import totals_by
 
 
@@ -28,7 +28,11 @@ class TotalsTable:
         return self.table.overwrite(totals_by(rows, self.groups, self.amount))
 
     def refresh(self, winners: DataFrame, change_set: int) -> Snapshot:
-        """Apply the effect of `winning_changes`.
+        """Apply the effect of `winning_changes`."""
+        return self.add(signed_rows(winners, self.inputs), change_set)
+
+    def add(self, signed: DataFrame, change_set: int) -> Snapshot:
+        """Count rows in or out, according to their sign.
 
         Adding is not idempotent, so the number of the change set is committed with the totals, and
         a set that is offered again is skipped.
@@ -38,7 +42,7 @@ class TotalsTable:
             return stored
         totals = (
             self.table.read(stored)
-            .unionByName(total_changes(winners, self.groups, self.amount))
+            .unionByName(total_changes(signed, self.groups, self.amount))
             .groupBy(*self.groups)
             .agg(F.sum("row_count").alias("row_count"), total("total_amount").alias("total_amount"))
             .where("row_count > 0")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import clock_literal
+from tidemark.lake.plain import DayFolders
 from tidemark.lake.replica import Replica
-from tidemark.lake.table import LakeTable, partition_values
+from tidemark.lake.table import partition_values
 from tidemark.operators.keyed import (
     broadcast_if_few,
     join_on_keys,
@@ -117,25 +118,30 @@ def repair(
     return report
 
 
-def purge_deleted_keys(archive: LakeTable, source: DataFrame, spec: TableSpec) -> DataFrame:
+class PurgeIncomplete(RuntimeError):
+    """Folders that the library may not delete can still hold purged rows."""
+
+
+def purge_deleted_keys(archive: DayFolders, source: DataFrame, spec: TableSpec) -> DataFrame:
     """Take all rows of the keys that the source has deleted, softly or for good, out of an archive.
 
-    Returns `rows_before`, `rows_purged` and `keys_purged` per partition. Replaced folders are
-    erased at once if this run wrote them. Those of earlier runs are no longer read, and
-    `archive.superseded_folders(keep=1)` lists them for the storage's retention job.
+    Their days are overwritten, so no file keeps them. Returns `rows_before`, `rows_purged` and
+    `keys_purged` per day. If stopped runs have left staged copies of rows behind, the days are
+    purged all the same, and `PurgeIncomplete` then names the folders that remain to be deleted.
     """
-    snapshot, day = archive.written_snapshot(), archive.partition
-    examined = archive.read(snapshot, () if source.isEmpty() else None)
-    images = examined.groupBy(*spec.keys, day).count()
-    doomed = materialize(without_keys(images, source.where(~spec.is_deleted()), spec.keys))
-    sizes = archive.read(snapshot).groupBy(day).agg(F.count("*").alias("rows_before"))
-    losses = doomed.groupBy(day).agg(
-        F.sum("count").alias("rows_purged"), F.count("*").alias("keys_purged")
-    )
-    report = materialize(join_on_keys(sizes, losses, [day], "left").fillna(0))
-    if days := dict(report.where("keys_purged > 0").select(day, "keys_purged").collect()):
-        doomed = broadcast_if_few(doomed, sum(days.values()))
-        kept = without_keys(archive.read(snapshot, days), doomed, [*spec.keys, day])
-        archive.replace(snapshot, days, kept)
-        archive.erase_own_superseded()
+    left_behind, day = archive.finish(), archive.partition
+    images = archive.read(() if source.isEmpty() else None).groupBy(*spec.keys, day).count()
+    sizes = archive.read().groupBy(day).agg(F.count("*").alias("rows_before"))
+    with scratch_folder(archive.spark) as scratch:
+        live = source.where(~spec.is_deleted())
+        doomed = materialize(without_keys(images, live, spec.keys), scratch)
+        losses = doomed.groupBy(day).agg(
+            F.sum("count").alias("rows_purged"), F.count("*").alias("keys_purged")
+        )
+        report = materialize(join_on_keys(sizes, losses, [day], "left").fillna(0))
+        if days := dict(report.where("keys_purged > 0").select(day, "keys_purged").collect()):
+            doomed = broadcast_if_few(doomed, sum(days.values()))
+            archive.replace(days, without_keys(archive.read(days), doomed, [*spec.keys, day]))
+    if left_behind:
+        raise PurgeIncomplete(f"delete what stopped runs have left: {', '.join(left_behind)}")
     return report

@@ -5,15 +5,22 @@ side whose size allows it, and otherwise shuffles and splits the partitions that
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, DecimalType, IntegralType, StringType
 
 from tidemark.functions.rows import all_of
 
 MAX_BROADCAST_ROWS = 1_000_000
 
 _MAX_LARGE_GROUPS = 10_000
+_MAX_KEY_RANGES = 16
+# Numeric keys are grouped to a thousandth of their size: 180,000 groups at most, even of 38 digits.
+_GROUPS_PER_LOG_UNIT = 1024
 
 
 def latest_per_key(
@@ -57,6 +64,42 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_on_keys(rows, others.select(*keys), keys, "left_anti")
 
 
+def near_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Narrow `rows` to a few ranges of the first key that cover all of `wanted`, which is read now.
+
+    The ranges reach the scan, which then skips most of a table sorted by key. Numeric keys are cut
+    at their widest gaps, so one old key among recent ones adds only a narrow range. Keys other than
+    exact numbers, text, bytes and dates are not narrowed.
+    """
+    key, kind = F.col(keys[0]), wanted.select(keys[0]).schema[0].dataType
+    is_number = isinstance(kind, (IntegralType, DecimalType))
+    if is_number:
+        group = F.floor(F.asinh(key) * _GROUPS_PER_LOG_UNIT)
+    elif isinstance(kind, (StringType, BinaryType, DateType)):
+        group = F.pmod(F.hash(key), F.lit(_MAX_KEY_RANGES))
+    else:
+        return rows
+    groups = wanted.where(key.isNotNull()).groupBy(group).agg(F.min(key), F.max(key))
+    spans = sorted(row[1:] for row in groups.collect())
+    if is_number and spans:
+        widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+        cuts = [0, *sorted(widest[: _MAX_KEY_RANGES - 1]), len(spans)]
+        spans = [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts)]
+    within = (key.between(*(F.lit(bound).cast(kind) for bound in span)) for span in spans)
+    return rows.where(reduce(or_, within, key.isNull()))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for these rows."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows of its own accord."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Choose the join strategy for narrow rows by their true number.
 

@@ -6,11 +6,12 @@ winning tombstone removes the key, and any other winner replaces the stored row
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import sum_or_zero, total
 from tidemark.operators.keyed import (
+    fits_broadcast,
     join_on_keys,
     latest_per_key,
     side_by_side,
@@ -35,37 +36,61 @@ def apply_changes(
 ) -> DataFrame:
     """The table after a prepared batch. Columns that only the batch has are null in stored rows.
 
-    Whole stored rows are read once and never ranked. They stream past the batch's keys and
-    versions, and are not shuffled at all while those are small enough to broadcast.
+    If the batch `is_small`, stored rows stream past its keys and versions and are not shuffled at
+    all. Otherwise both sides are read and shuffled once. The rows are the same either way.
 
     Args:
         several_batches: The changes are numbered by `BATCH`; the highest wins on equal versions.
         oldest: The least version among the changes, if it is known and not null. The search for
             stored rows that outdate a change then skips nearly all of the table.
     """
+    if not is_small(changes, spec):
+        return _merge_in_one_shuffle(stored, changes, spec, [BATCH] if several_batches else [])
+    keys = spec.identity
     if spec.ordering:
         version, offered, held = F.struct(*spec.ordering), F.col("_offered"), F.col("_held")
-        offers = changes.select(*spec.keys, version.alias("_offered"))
-        kept = join_on_keys(stored, offers, spec.keys, "left_anti", offered >= version)
+        offers = changes.select(*keys, version.alias("_offered"))
+        kept = join_on_keys(stored, offers, keys, "left_anti", offered >= version)
 
         recent = stored if oldest is None else stored.where(F.col(spec.version) >= oldest)
-        holdings = recent.select(*spec.keys, version.alias("_held"))
-        ahead = join_on_keys(holdings, offers, spec.keys, "left_semi", held > offered)
-        winners = join_on_keys(changes, ahead, spec.keys, "left_anti", held > version)
+        holdings = recent.select(*keys, version.alias("_held"))
+        ahead = join_on_keys(holdings, offers, keys, "left_semi", held > offered)
+        winners = join_on_keys(changes, ahead, keys, "left_anti", held > version)
     else:
-        kept, winners = without_keys(stored, changes, spec.keys), changes
+        kept, winners = without_keys(stored, changes, keys), changes
     if several_batches:
-        winners = latest_per_key(winners, spec.keys, [*spec.ordering, BATCH])
+        winners = latest_per_key(winners, keys, [*spec.ordering, BATCH])
     return kept.unionByName(live_rows(winners), allowMissingColumns=True)
 
 
+def is_small(batch: DataFrame, spec: TableSpec) -> bool:
+    """Whether Spark will broadcast a batch's keys and versions."""
+    return fits_broadcast(batch.select(*spec.identity, *spec.ordering))
+
+
+def _merge_in_one_shuffle(
+    stored: DataFrame, changes: DataFrame, spec: TableSpec, ties: Sequence[str]
+) -> DataFrame:
+    """Compare the few rows of each key in one window. Stored rows have no delete marker."""
+    of_key, is_incoming = Window.partitionBy(*spec.identity), F.isnotnull(DELETED)
+    rank = F.struct(*spec.ordering, is_incoming, *ties)
+    best, best_offer = (F.max(ranks).over(of_key) for ranks in (rank, F.when(is_incoming, rank)))
+    stands = F.when(is_incoming, (rank == best) & ~F.col(DELETED)).otherwise(
+        F.coalesce(rank > best_offer, F.lit(True))
+    )
+    images = stored.unionByName(changes, allowMissingColumns=True)
+    return images.withColumn("_stands", stands).where("_stands").drop("_stands", DELETED)
+
+
 def _with_stored_row(batch: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """Attach each key's stored row as a struct.
 
-    An outer join cannot broadcast its outer side, so the table is first cut down to the matches.
+    An outer join cannot broadcast its outer side, so a small batch first cuts the table down to
+    its matches. A large one is computed only once.
     """
-    matches = with_keys(stored, batch, spec.keys)
-    found = matches.select(*spec.keys, F.struct(*stored.columns).alias(_STORED))
+    if fits_broadcast(batch.select(*spec.keys)):
+        stored = with_keys(stored, batch, spec.keys)
+    found = stored.select(*spec.keys, F.struct(*stored.columns).alias(_STORED))
     return join_on_keys(batch, found, spec.keys, "left")
 
 
@@ -112,15 +137,10 @@ def signed_rows(winners: DataFrame, columns: Sequence[str]) -> DataFrame:
     return winners.select(F.inline(moves)).where(F.isnotnull(SIGN))
 
 
-def total_changes(winners: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
-    """By how much `winning_changes` move each group's `row_count` and `total_amount`."""
-    return (
-        signed_rows(winners, [*groups, amount])
-        .groupBy(*groups)
-        .agg(
-            F.sum(SIGN).alias("row_count"),
-            total(F.col(amount) * F.col(SIGN)).alias("total_amount"),
-        )
+def total_changes(signed: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
+    """By how much rows that leave and enter move each group's `row_count` and `total_amount`."""
+    return signed.groupBy(*groups).agg(
+        F.sum(SIGN).alias("row_count"), total(F.col(amount) * F.col(SIGN)).alias("total_amount")
     )
 
 

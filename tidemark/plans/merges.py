@@ -1,5 +1,6 @@
 """Merging landed change batches into the lake, at once or on read."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import clock_literal
 from tidemark.functions.numbers import total
+from tidemark.lake.nested import NestedReplica
 from tidemark.lake.replica import Replica, pending_batches
 from tidemark.lake.totals import TotalsTable
 from tidemark.operators import merge
 from tidemark.operators.keyed import with_keys
-from tidemark.operators.shape import newest_images, prepare_batch
+from tidemark.operators.shape import as_batch, newest_images, prepare_batch
 from tidemark.plans import orders, sql
-from tidemark.plans.orders import LOAD_TIME, ORDER_COLUMNS, ORDERS, read_table
+from tidemark.plans.orders import LOAD_TIME, ORDER_COLUMNS, ORDERS, PARCELS, read_table
 from tidemark.spec import TableSpec
 from tidemark.storage import materialize, work_folder
 from tidemark.sync.batches import BATCH_NO, ROW_ID, commit_batches, roll_back
@@ -294,3 +296,35 @@ FROM touched LEFT JOIN lake_orders USING (order_date)
 JOIN (SELECT batch_no, count(*) AS batch_orders FROM batch_rows GROUP BY ALL) USING (batch_no)
 GROUP BY batch_no, batch_orders
 """
+
+
+def order_parcels_refresh(
+    spark: SparkSession, data_dir: str, built_at: datetime = datetime(2026, 4, 3)
+) -> DataFrame:
+    """Store each lake order with its live parcels, then follow the later changes of both tables.
+
+    Readers get an order and its parcels without a join. Only the orders that a change on either
+    side touches are written again, and the table ends as if it had been built afresh.
+    """
+    spec, fields = replace(ORDERS, load_time=None), ("parcel_no", "revision_id", "stage", "carrier")
+    tables = orders.new_replica(spark, spec), orders.new_replica(spark, PARCELS)
+    nested = NestedReplica(*tables, "parcels", fields)
+    images = read_table(spark, data_dir, "parcel_changes").select(
+        "order_id", *fields, "voided", "booked_at", "revised_at"
+    )
+    is_early = F.col("revised_at") <= clock_literal(built_at)
+    early, later = (prepare_batch(images.where(part), PARCELS) for part in (is_early, ~is_early))
+    nested.load(as_batch(read_table(spark, data_dir, "lake_orders").drop("ingested_at")), early)
+    nested.refresh(orders.landed_changes(spark, data_dir).drop("ingested_at"), later)
+    return nested.parents.read().select(*ORDER_COLUMNS, "parcels")
+
+
+ORDER_PARCELS_REFRESH_SQL = f"""
+SELECT {sql.ORDER_ROW}, coalesce(parcels, []) AS parcels
+FROM {sql.merged(sql.LANDED)} LEFT JOIN (
+    SELECT order_id,
+           list(struct_pack(parcel_no, revision_id, stage, carrier) ORDER BY parcel_no) AS parcels
+    FROM {sql.newest("parcel_changes", "revised_at", "revision_id", keys="order_id, parcel_no")}
+    WHERE revised_at IS NOT NULL AND voided IS NOT TRUE GROUP BY order_id
+) USING (order_id)
+"""

@@ -18,6 +18,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.lake.plain import PlainReplica
 from tidemark.lake.replica import COMPACT_EVERY, Replica
 from tidemark.lake.table import LakeTable
 from tidemark.operators.schedule import last_watermark
@@ -51,6 +52,7 @@ PARCELS = TableSpec(
 BUSINESS_COLUMNS = ("customer_id", "city", "category", "amount", "status", "created_at")
 VALUE_COLUMNS = ("customer_id", "city", "category", "amount", "status", "is_deleted", "created_at")
 ORDER_COLUMNS = ("order_id", *VALUE_COLUMNS, "updated_at")
+LAKE_COLUMNS = (*ORDER_COLUMNS, "order_date", "ingested_at")
 FEED_IMAGE = (
     StructType()
     .add("customer_id", "long")
@@ -138,6 +140,11 @@ def new_replica(
     return Replica(spark, work_folder(spark).path, spec, compact_every)
 
 
+def new_plain_replica(spark: SparkSession) -> PlainReplica:
+    """A table of plain day folders that has not been loaded yet."""
+    return PlainReplica(spark, work_folder(spark).path, ORDERS)
+
+
 def new_ledger(spark: SparkSession, table: str = SOURCE_TABLE) -> RunLedger:
     """A ledger without runs."""
     return RunLedger(spark, work_folder(spark).path, table)

@@ -185,8 +185,9 @@ UNION ALL SELECT {sql.LAKE_ROW}, is_deleted = 1, 'incoming' FROM {sql.LANDED}
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lake's rows into one folder per day, and count each folder's rows."""
-    rows = orders.stored_replica(spark, data_dir).read()
-    return rows.groupBy("order_date").agg(F.count("*").alias("row_count"))
+    table = orders.new_plain_replica(spark).table
+    table.overwrite(read_table(spark, data_dir, "lake_orders"))
+    return table.read().groupBy("order_date").agg(F.count("*").alias("row_count"))
 
 
 PARTITIONED_WRITE_SQL = "SELECT order_date, count(*) AS row_count FROM lake_orders GROUP BY ALL"
@@ -194,9 +195,10 @@ PARTITIONED_WRITE_SQL = "SELECT order_date, count(*) AS row_count FROM lake_orde
 
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a table that holds the lake's rows with the source's live rows."""
-    replica = orders.stored_replica(spark, data_dir)
+    replica = orders.new_plain_replica(spark)
+    replica.table.overwrite(read_table(spark, data_dir, "lake_orders"))
     replica.load(shape.shape_rows(read_table(spark, data_dir, "source_orders"), ORDERS, LOAD_TIME))
-    return replica.read()
+    return replica.read().select(*orders.LAKE_COLUMNS)
 
 
 BULK_LOAD_SQL = f"SELECT {sql.LAKE_ROW} FROM source_orders WHERE is_deleted <> 1"

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import day_text
 from tidemark.lake import catalog, upkeep
 from tidemark.lake.file_sizes import rewrite_plan
+from tidemark.lake.plain import DayFolders
 from tidemark.lake.table import EMPTY_PARTITION
 from tidemark.plans import orders, sql
 from tidemark.plans.orders import LOAD_TIME, ORDERS, read_table
+from tidemark.storage import work_folder
 
 
 def small_file_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +133,10 @@ def purge_deleted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     remain.
     """
     log, source = (read_table(spark, data_dir, name) for name in ("order_history", "source_orders"))
-    archive = orders.new_table(spark, "commit_day")
-    archive.overwrite(log.withColumn("commit_day", day_text("committed_at")))
-    purged = upkeep.purge_deleted_keys(archive, source, ORDERS)
-    remaining = archive.read().groupBy("commit_day").count()
+    open_archive = partial(DayFolders, spark, work_folder(spark).path, "commit_day")
+    open_archive().overwrite(log.withColumn("commit_day", day_text("committed_at")))
+    purged = upkeep.purge_deleted_keys(open_archive(), source, ORDERS)
+    remaining = open_archive().read().groupBy("commit_day").count()
     return purged.join(remaining, "commit_day", "left").selectExpr(
         "CAST(commit_day AS date) AS commit_day",
         "rows_before",

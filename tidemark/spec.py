@@ -24,7 +24,7 @@ class TableSpec:
         load_time: The name of the column that records when a row was loaded, or `None`.
         casts: Columns to convert on the way in, with their SQL types.
         keys_move: Whether a key can change partition. If it cannot, a merge only has to look at
-            the days named in its batch.
+            the days named in its batch; a key that moves all the same is then a row on each day.
     """
 
     keys: tuple[str, ...]
@@ -48,6 +48,11 @@ class TableSpec:
         """The columns that rank the images of a key."""
         return self.tiebreak if self.version is None else (self.version, *self.tiebreak)
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns by which an incoming row finds the stored row that it replaces."""
+        return self.keys if self.keys_move else (*self.keys, self.partition)
+
     @property
     def watermark_column(self) -> str:
         """The column that change windows are cut on."""
