@@ -130,6 +130,34 @@ def test_resize_splits_a_large_day_near_the_target(spark, table):
     assert table.read().distinct().count() == 120_000
 
 
+def test_resize_rewrites_only_the_files_of_its_plan(spark, table):
+    for day, count in [("a b", 1), ("a b", 2), ("a b", 35_000), ("a b", 60_000), ("c", 60_001)]:
+        ids = spark.range(count, numPartitions=1)
+        before = table.append(ids.selectExpr(f"'{day}' AS day", "xxhash64(id) AS id"))
+    sizes = dict(data_files(table, before).select("file_path", "size_bytes").collect())
+    (healthy,) = (path for path, size in sizes.items() if 250_000 < size < 350_000)
+    after = resize_files(table, small_bytes=250_000, target_bytes=350_000)
+    resized = dict(data_files(table, after).select("file_path", "size_bytes").collect())
+    assert resized.keys() & sizes.keys() == {healthy}
+    assert len(resized) == 5 and max(resized.values()) <= 350_000
+    assert table.read(after).exceptAll(table.read(before)).isEmpty()
+    assert table.read(after).count() == 155_004
+    assert resize_files(table, small_bytes=250_000, target_bytes=350_000) == after
+
+
+def test_a_healthy_file_stays_in_the_folder_that_it_shares_with_small_ones(spark, table):
+    rows = spark.range(35_000).repartitionById(3, F.least("id", F.lit(2)).cast("int"))
+    rows = rows.selectExpr("'a' AS day", "xxhash64(id) AS id")
+    table.replace(table.create(rows.schema), (), rows, balance=False)
+    before = set(table.read().inputFiles())
+    resize_files(table, small_bytes=250_000, target_bytes=350_000)
+    after = set(table.read().inputFiles())
+    assert (len(before & after), len(after), table.read().count()) == (1, 2, 35_000)
+    assert {Path(path).as_uri() for path in table.superseded_folders(keep=1)} == {
+        Path(path.removeprefix("file://")).as_uri() for path in before - after
+    }
+
+
 def test_journal_finds_its_last_record_and_never_replaces_one(folder):
     for number in range(1, 12):
         assert Journal(folder).last_number() == number - 1

@@ -47,7 +47,7 @@ def parse_arguments(arguments: Sequence[str]) -> argparse.Namespace:
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
     command("compact", "fold the pending changes into the base")
-    command("resize", "merge small files")
+    command("resize", "merge small files and split oversized ones")
     command("rollback", "undo the last uncompacted runs").add_argument("batches", type=int)
     command("register", "publish the table in the catalog").add_argument("name")
     superseded = command("superseded", "list the folders that recent commits no longer use")

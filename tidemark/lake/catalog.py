@@ -1,10 +1,18 @@
 """Publishing a replica under a name, so that any user of the catalog can query it."""
 
+from collections import Counter
+
 from pyspark.sql import SparkSession
 
 from tidemark.functions.rows import quoted
 from tidemark.lake.replica import Replica
-from tidemark.lake.table import EMPTY_PARTITION, NULL_PARTITION, Snapshot, partition_value
+from tidemark.lake.table import (
+    EMPTY_PARTITION,
+    NULL_PARTITION,
+    LakeTable,
+    Snapshot,
+    partition_value,
+)
 
 _COMMIT_PROPERTY = "tidemark.commit"
 _PATH_PROPERTY = "tidemark.path"
@@ -13,12 +21,12 @@ _PATH_PROPERTY = "tidemark.path"
 def register(replica: Replica, name: str) -> None:
     """Create or refresh an external table that points at the replica's current day folders.
 
-    Pending changes are compacted first, because a plain Parquet table cannot merge them. Only the
-    days that changed since the last call are altered, and no data file is moved or deleted. A
-    catalog has no place for an empty partition value, so it shows `EMPTY_PARTITION` instead.
+    A catalog takes one whole folder per day, so pending changes are compacted and scattered days
+    rewritten first. Only the days that changed since the last call are altered, and no data file is
+    moved or deleted. An empty partition value is shown as `EMPTY_PARTITION`.
     """
     spark, base = replica.spark, replica.base
-    snapshot = replica.compact()
+    snapshot = _one_folder_per_day(base, replica.compact())
     wanted, data = _locations(snapshot), base.data.qualified_path
     table = ".".join(map(quoted, name.split(".")))
     properties = _properties(spark, table) if spark.catalog.tableExists(table) else None
@@ -64,11 +72,16 @@ def listed_partitions(spark: SparkSession, name: str) -> set[str | None]:
     return {partition_value(row[0]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 
 
+def _one_folder_per_day(table: LakeTable, snapshot: Snapshot) -> Snapshot:
+    parts = Counter(map(partition_value, snapshot.folders))
+    scattered = {day for day, count in parts.items() if count > 1}
+    if not scattered:
+        return snapshot
+    return table.replace(snapshot, scattered, table.read(snapshot, scattered))
+
+
 def _locations(snapshot: Snapshot) -> dict[str | None, str]:
-    locations = {partition_value(folder): folder for folder in snapshot.folders}
-    if len(locations) < len(snapshot.folders):
-        raise ValueError("a catalog takes one folder per day; resize the table's files first")
-    return locations
+    return {partition_value(folder): folder for folder in snapshot.folders}
 
 
 def _properties(spark: SparkSession, table: str) -> dict[str, str]:

@@ -2,17 +2,22 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import ceil_div
-from tidemark.lake.table import TARGET_FILE_BYTES, LakeTable, Snapshot
+from tidemark.lake.table import TARGET_FILE_BYTES, LakeTable, Snapshot, partition_value
 from tidemark.operators.constants import constant_rows
 from tidemark.operators.keyed import join_on_keys
 
 SMALL_FILE_BYTES = 100 * 2**20
 
+# The share of the target size that a new file aims at, so that it does not come out oversized.
+_FILL = 0.95
+
 
 def rewrite_plan(
     files: DataFrame,
@@ -54,27 +59,33 @@ def data_files(table: LakeTable, snapshot: Snapshot) -> DataFrame:
 def resize_files(
     table: LakeTable, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES
 ) -> Snapshot:
-    """Rewrite the partitions that have two or more small files. Others keep their files.
+    """Rewrite exactly the files that `rewrite_plan` counts. All others keep their paths.
 
-    Each new file gets one task and about `target_bytes` of the old ones. Only a partition's last
-    file takes the remainder, so the partition does not qualify again at once.
+    Each new file gets one task and a little less than `target_bytes` of the old ones. Only a
+    partition's last file takes the remainder, so the partition does not qualify again at once.
     """
-    snapshot = table.written_snapshot()
-    sizes = rewrite_plan(data_files(table, snapshot), [table.partition], small_bytes, target_bytes)
-    chosen = sizes.where("small_files >= 2").select(table.partition, "total_bytes")
-    scattered = dict(chosen.collect())
-    if not scattered:
+    snapshot, day = table.written_snapshot(), table.partition
+    files, size = data_files(table, snapshot), F.col("size_bytes")
+    plan = rewrite_plan(files, [day], small_bytes, target_bytes).where("needs_rewrite")
+    is_chosen = (size > target_bytes) | (size < small_bytes) & (F.col("small_files") >= 2)
+    name = F.substring_index("file_path", "/", -3)
+    listed = join_on_keys(files, plan, [day]).select(day, "rewrite_bytes", name, is_chosen)
+    work, chosen, kept = {}, [], []
+    for value, rewrite_bytes, encoded_name, to_rewrite in listed.collect():
+        work[value] = rewrite_bytes
+        (chosen if to_rewrite else kept).append(unquote(encoded_name))
+    if not work:
         return snapshot
+    kept += (folder for folder in snapshot.folders if partition_value(folder) not in work)
 
-    layout, tasks = [], 0
-    for value, size in scattered.items():
-        layout.append((value, size, tasks))
-        tasks += math.ceil(size / target_bytes)
-    schema = f"`{table.partition}` string, _bytes bigint, _first_task int"
-    plan = constant_rows(table.spark, layout, schema)
+    layout, tasks, file_bytes = [], 0, target_bytes * _FILL
+    for value, rewrite_bytes in work.items():
+        layout.append((value, rewrite_bytes, tasks))
+        tasks += math.ceil(rewrite_bytes / file_bytes)
+    places = constant_rows(table.spark, layout, f"`{day}` string, _bytes bigint, _first_task int")
 
-    rows = table.read(snapshot, scattered)
+    rows = table.read(replace(snapshot, folders=tuple(chosen)))
     offset = F.pmod(F.xxhash64(*(table.sort_by or rows.columns)), F.col("_bytes"))
-    task = F.col("_first_task") + (offset / target_bytes).cast("int")
-    spread = join_on_keys(rows, plan, [table.partition]).repartitionById(tasks, task)
-    return table.replace(snapshot, scattered, spread.select(*rows.columns), balance=False)
+    task = F.col("_first_task") + (offset / file_bytes).cast("int")
+    spread = join_on_keys(rows, places, [day]).repartitionById(tasks, task).select(*rows.columns)
+    return table.replace(replace(snapshot, folders=tuple(kept)), (), spread, balance=False)

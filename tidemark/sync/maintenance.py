@@ -74,7 +74,7 @@ class Maintenance:
             self.replica.compact()
 
     def resize(self) -> None:
-        """Merge the small files of each day."""
+        """Merge the small files of each day, and split the oversized ones."""
         with self.settings.lock(self.spark):
             file_sizes.resize_files(self.replica.base)
 
