@@ -50,13 +50,14 @@ def folder(spark, tmp_path) -> Folder:
 
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory) -> dict[str, str]:
-    """Folders of order tables: two realistic sizes, an awkward set, and one without rows."""
+    """Folders of order tables: three realistic sizes, an awkward set, and one without rows."""
     supplied = Path(os.environ["TEST_DATA_DIR"])
     tables = awkward_tables.make(seed=1)
     emptied = {name: rows if name == "sync_runs" else [] for name, rows in tables.items()}
     return {
         "small": str(supplied / "sf0.001"),
         "medium": str(supplied / "sf0.01"),
+        "large": str(supplied / "sf0.1"),
         "awkward": awkward_tables.write(tables, tmp_path_factory.mktemp("awkward")),
         "empty": awkward_tables.write(emptied, tmp_path_factory.mktemp("empty")),
     }

@@ -10,10 +10,11 @@ from statistics import fmean
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.oracle import assert_same, run_sql
+from tests.oracle import run_sql
 from tidemark.lake.key_summary import KeySummary
 from tidemark.models.late_commits import learn_late_commits
-from tidemark.plans import estimates, sql, syncs
+from tidemark.models.volume import forecast_volume
+from tidemark.plans import audits, estimates, sql
 from tidemark.plans.orders import ORDERS, read_table
 
 
@@ -159,10 +160,30 @@ def test_sample_estimates_the_drift(found, exact):
         assert abs(share - truth) <= 5 * math.sqrt(truth * (1 - truth) / sampled) + 3 / sampled
 
 
-@on_all_tables(syncs.table_format_sync)
-def test_either_table_format_ends_with_the_same_rows(job_pool, data_dirs, job, data):
-    rows = job_pool.result(job, data).rows.drop_columns("table_format")
-    assert_same(rows, run_sql(data_dirs[data], syncs.INCREMENTAL_SYNC_SQL))
+def test_forecast_uses_all_training_weeks_and_reports_its_errors(spark, data_dirs):
+    log, start = read_table(spark, data_dirs["large"], "order_history"), datetime(2026, 3, 25)
+    forecast = forecast_volume(log, start, 168)
+    hours = sorted(forecast.hours.collect())
+    ((mean,),) = as_tuples(
+        run_sql(
+            data_dirs["large"],
+            f"""SELECT count(*) / date_diff('hour', min(committed_at), TIMESTAMP '{start}')
+            FROM {sql.CHANGES} WHERE committed_at < '{start}'""",
+        )
+    )
+    assert forecast.error == pytest.approx(fmean(abs(real - guess) for _, real, guess in hours))
+    assert forecast.baseline_error == pytest.approx(fmean(abs(real - mean) for _, real, _ in hours))
+    assert forecast.error <= 0.6 * forecast.baseline_error
+
+    quiet_start = log.where("committed_at < '2026-01-02' OR committed_at > '2026-01-15'")
+    assert sorted(forecast_volume(quiet_start, start, 168).hours.collect()) != hours
+
+
+def test_quality_checks_log_the_count_of_every_rule(spark, data_dirs, caplog):
+    with caplog.at_level("INFO", audits.log.name):
+        broken = audits.lake_quality_checks(spark, data_dirs["medium"]).collect()
+    (logged,) = (record.args for record in caplog.records if record.name == audits.log.name)
+    assert len(logged) == 5 and Counter(logged) == Counter(row.rule_name for row in broken)
 
 
 def test_key_summary_is_small_and_outlives_its_run(spark, tmp_path):

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import clock_literal, hour_number, hour_start
@@ -13,8 +13,8 @@ from tidemark.storage import materialize
 
 log = logging.getLogger(__name__)
 
-_SEASON_DAYS = 42
-_LEVEL_DAYS = 14
+# Weighted medians take whole numbers. This is the weight of the present; none is less than 1.
+_FULL_WEIGHT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -29,23 +29,33 @@ class Forecast:
     baseline_error: float
 
 
-def forecast_volume(changes: DataFrame, start: datetime, hours: int) -> Forecast:
-    """Forecast the `hours` from the full hour `start` on, from the changes committed before it.
+def forecast_volume(
+    changes: DataFrame,
+    start: datetime,
+    hours: int,
+    season_half_life: float = 28,
+    level_half_life: float = 7,
+) -> Forecast:
+    """Forecast the `hours` from the full hour `start` on, from all changes committed before it.
 
-    An hour's forecast is the recent daily volume, times its weekday's factor, times its usual share
-    of a day. All three are medians, so an outage or a mass update does not carry into the future.
+    An hour's forecast is the daily volume, times its weekday's factor, times its usual share of a
+    day. All three are medians, so an outage or a mass update does not carry into the future. Every
+    past day counts, with a weight that halves every `level_half_life` days for the volume and every
+    `season_half_life` days for the two patterns.
     """
+
+    def median(value: str, half_life: float = season_half_life) -> Column:
+        weight = F.floor(F.pow(2.0, F.col("day") / half_life) * _FULL_WEIGHT) + 1
+        return F.percentile(value, 0.5, weight)
+
     origin = hour_number(clock_literal(start))
     counts = _hourly_counts(changes.withColumn("hour", hour_number("committed_at") - origin), hours)
     past, coming = counts.where("hour < 0"), counts.where("hour >= 0")
-    recent = past.where(F.col("day") >= -_SEASON_DAYS)
-    days = recent.groupBy("day", "weekday").agg(F.avg("changes").alias("rate"))
-    season_rate, level_rate = days.agg(
-        F.median("rate"), F.median(F.when(F.col("day") >= -_LEVEL_DAYS, F.col("rate")))
-    ).first()
-
-    usual = recent.groupBy("hour_of_day").agg(F.median("changes").alias("usual"))
-    weekdays = days.groupBy("weekday").agg(F.median("rate").alias("weekday_rate"))
+    days = past.groupBy("day", "weekday").agg(F.avg("changes").alias("rate"))
+    season_rate, level_rate = days.agg(median("rate"), median("rate", level_half_life)).first()
+
+    usual = past.groupBy("hour_of_day").agg(median("changes").alias("usual"))
+    weekdays = days.groupBy("weekday").agg(median("rate").alias("weekday_rate"))
     factor = F.lit(1.0)
     if season_rate:
         factor = F.coalesce("weekday_rate", F.lit(season_rate)) * (level_rate / season_rate**2)
