@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import ITEMS, ZONES, at, item, items, tuples, values
 from tidemark import (
+    ChangeWindow,
     FrameSource,
     LakeTable,
     MissingWatermark,
@@ -226,3 +227,22 @@ def test_lock_of_a_killed_run_lapses(spark, tmp_path):
     (tmp_path / "table.locks" / "run-killed" / str(time.time() - 1)).mkdir(parents=True)
     with table_lock(spark, str(tmp_path / "table")):
         pass
+
+
+def test_full_load_of_an_empty_window_leaves_the_lake(sync_of):
+    empty = ChangeWindow(None, at(5))
+    restamped = sync_of(item(1, "restamped", 9))
+    assert restamped.transfer(empty).outcome is Outcome.NO_CHANGES
+    assert restamped.sink.read().isEmpty()
+    sync_of(item(1, "a", 1)).full()
+    assert restamped.transfer(empty).outcome is Outcome.NO_CHANGES
+    assert (values(restamped.sink.read()), restamped.ledger.watermark()) == ({1: "a"}, at(5))
+
+
+def test_deletes_are_counted_after_deduplication(spark, sync_of):
+    restored = item(1, "a", 1, gone=1), item(1, "a", 2, gone=1), item(1, "back", 3)
+    rows = items(spark, *restored, item(2, "b", 1), item(2, "b", 2, gone=1))
+    sync = replace(sync_of(), source=FrameSource(rows, ITEMS))
+    for run in (sync.full, sync.incremental):
+        report = run()
+        assert (report.rows_read, report.deletes, sync.ledger.last_run()["deletes"]) == (5, 1, 1)

@@ -2,8 +2,6 @@
 
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.lake.file_sizes import SMALL_FILE_BYTES
@@ -11,6 +9,7 @@ from tidemark.lake.replica import COMPACT_EVERY
 from tidemark.lake.table import RETAINED_COMMITS, TARGET_FILE_BYTES
 from tidemark.operators.shape import DELETED
 from tidemark.spec import TableSpec
+from tidemark.storage import Folder
 
 # What Hudi needs from a session. These can only be set before the session starts.
 SESSION_SETTINGS = {
@@ -24,15 +23,6 @@ _META_PREFIX = "_hoodie_"
 _DELETE_MARKER = "_hoodie_is_deleted"
 
 
-def is_available(spark: SparkSession) -> bool:
-    """Whether the session knows the Hudi format."""
-    try:
-        spark.read.format(_FORMAT).load()
-    except (Py4JJavaError, PySparkException) as error:
-        return "DATA_SOURCE_NOT_FOUND" not in str(error)
-    return True
-
-
 @dataclass(frozen=True)
 class HudiTable:
     """A Hudi table. It takes the same prepared batches as a `Replica` and merges them itself."""
@@ -49,6 +39,10 @@ class HudiTable:
         if len(self.spec.ordering) != 1:
             raise ValueError("Hudi ranks the images of a key by exactly one column")
 
+    def exists(self) -> bool:
+        """Whether Hudi has made a table at the path."""
+        return Folder(self.spark, self.path).has(".hoodie")
+
     def check(self, batch: DataFrame) -> None:
         """Accept any columns. Hudi applies its own rules of schema evolution when it writes."""
 

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import text
 from tidemark.functions.clock import time_text
-from tidemark.lake import hudi
+from tidemark.functions.numbers import total
+from tidemark.lake.plain import PlainReplica
 from tidemark.lake.replica import pending_batches
 from tidemark.operators import key_ranges, schedule
 from tidemark.operators.capture import ChangeWindow
 from tidemark.operators.constants import constant_rows
 from tidemark.operators.reports import totals_by
-from tidemark.operators.shape import as_batch, live_rows, shape_rows
+from tidemark.operators.shape import live_rows, prepare_batch, shape_rows
 from tidemark.plans import orders, sql
 from tidemark.plans.orders import LOAD_TIME, ORDER_COLUMNS, ORDERS, PARCELS, read_table
 from tidemark.sources.dump import load_dump
 from tidemark.sources.frame import FrameSource
-from tidemark.storage import work_folder
+from tidemark.storage import materialize, work_folder
 from tidemark.sync import batches
 from tidemark.sync.catch_up import catch_up
 from tidemark.sync.run import Outcome, Sync
@@ -32,11 +33,11 @@ def full_sync(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIM
     This is how a replica starts, and how it is put right from scratch. Soft-deleted orders are left
     out, but their versions count towards the watermark. Returns the table.
     """
-    source, replica = orders.order_source(spark, data_dir), orders.new_replica(spark)
+    source, replica = orders.order_source(spark, data_dir), orders.new_plain_replica(spark)
     sync = Sync(source, replica, orders.new_ledger(spark))
     if sync.full(validate=True, load_time=load_time).outcome is Outcome.EMPTY_SOURCE:
         return live_rows(shape_rows(source.rows, ORDERS, load_time))
-    return replica.read()
+    return replica.read().select(*orders.LAKE_COLUMNS)
 
 
 FULL_SYNC_SQL = f"SELECT {sql.LAKE_ROW} FROM source_orders WHERE is_deleted <> 1"
@@ -96,20 +97,68 @@ UNION ALL SELECT 'delete', * FROM was ANTI JOIN now USING (order_id)
 """
 
 
-def table_format_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-load the lake's rows into a merge-on-read table, then sync it incrementally.
+def plain_lake_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put one plain lake folder through two full loads and three merges; total its days after each.
 
-    The table is a Hudi table if the session has the Hudi bundle, and the library's own Parquet
-    table otherwise. The column `table_format` says which one was written.
+    The totals are what a reader sees who knows nothing but the path. Each load opens the table
+    anew, and is recorded only once the path shows it. A load without rows changes nothing.
     """
-    table_format, sink = "parquet", orders.new_replica(spark)
-    if hudi.is_available(spark):
-        path = work_folder(spark).path
-        table_format, sink = "hudi", hudi.HudiTable(spark, path, ORDERS, orders.SOURCE_TABLE)
-    sink.load(as_batch(read_table(spark, data_dir, "lake_orders")))
-    sync = Sync(orders.order_source(spark, data_dir), sink, orders.stored_ledger(spark, data_dir))
-    sync.incremental(load_time=LOAD_TIME)
-    return sink.read().withColumn("table_format", F.lit(table_format))
+    spec, path = replace(ORDERS, load_time=None), work_folder(spark).path
+    ledger, landed = orders.new_ledger(spark), read_table(spark, data_dir, "order_batches")
+    loads = [
+        ("full", shape_rows(read_table(spark, data_dir, name).select(*ORDER_COLUMNS), spec))
+        for name in ("source_orders", "lake_orders")
+    ] + [
+        ("incremental", prepare_batch(landed.where(part), spec, arrival=["batch_no", "row_id"]))
+        for part in _PUBLISHED_BATCHES
+    ]
+    seen = constant_rows(
+        spark,
+        [],
+        """load_no int, order_date string, row_count bigint, total_amount decimal(22,2),
+        newest_version timestamp_ntz""",
+    )
+    for number, (mode, batch) in enumerate(loads, start=1):
+        lake = PlainReplica(spark, path, spec)
+        rows, watermark = batch.agg(F.count("*"), F.max(spec.version)).first()
+        if rows:
+            write = lake.upsert if mode == "incremental" and lake.exists() else lake.load
+            write(batch)
+            ledger.commit(mode, watermark, rows=rows)
+        if lake.exists():
+            days = spark.read.parquet(path).groupBy(F.expr("string(order_date) AS day"))
+            totals = days.agg(F.count("*"), total("amount"), F.max(spec.version))
+            seen = seen.union(materialize(totals.select(F.lit(number), "*").toDF(*seen.columns)))
+    return seen
+
+
+_PUBLISHED_BATCHES = ("batch_no < 4", "batch_no BETWEEN 4 AND 6", "batch_no > 6")
+
+
+def _published_sql(number: int, batches: str) -> str:
+    landed = f"(FROM order_batches WHERE {batches})"
+    images = f"""(
+        SELECT *, false AS fresh FROM load_{number - 1} UNION ALL
+        SELECT {sql.ORDER_ROW}, true FROM {sql.newest(landed, "updated_at", "batch_no", "row_id")}
+    )"""
+    return f"""load_{number} AS (
+        SELECT {sql.ORDER_ROW} FROM {sql.newest(images, "updated_at", "fresh")}
+        WHERE is_deleted <> 1
+    )"""
+
+
+PLAIN_LAKE_PUBLISH_SQL = f"""
+WITH load_1 AS (FROM source_orders WHERE is_deleted <> 1),
+load_2 AS (
+    SELECT {sql.ORDER_ROW} FROM lake_orders WHERE is_deleted <> 1
+    UNION ALL FROM load_1 WHERE NOT EXISTS (FROM lake_orders)
+),
+{", ".join(_published_sql(*load) for load in enumerate(_PUBLISHED_BATCHES, start=3))}
+SELECT load_no, {sql.ORDER_DATE} AS order_date, count(*) AS row_count,
+       {sql.total()} AS total_amount, max(updated_at) AS newest_version
+FROM ({" UNION ALL ".join(f"SELECT {n} AS load_no, * FROM load_{n}" for n in range(1, 6))})
+GROUP BY ALL
+"""
 
 
 def deferred_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """One run of the replication job."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from enum import StrEnum
@@ -9,9 +11,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from tidemark.operators.capture import DEFAULT_OVERLAP, ChangeWindow
-from tidemark.operators.shape import prepare_batch, shape_rows
-from tidemark.sources.base import Source
+from tidemark.operators.shape import DELETED, prepare_batch, shape_rows
+from tidemark.sources.base import Extract, Source
 from tidemark.spec import TableSpec
+from tidemark.storage import materialize, scratch_folder
 from tidemark.sync.ledger import RunLedger
 
 log = logging.getLogger(__name__)
@@ -22,6 +25,9 @@ class Sink(Protocol):
 
     spec: TableSpec
 
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+
     def check(self, batch: DataFrame) -> None:
         """Raise if a batch with these columns cannot be merged. No row is read."""
 
@@ -117,32 +123,45 @@ class Sync:
     ) -> RunReport:
         """Write one window and commit its upper bound, with `details`, to the ledger.
 
-        A window without a lower bound replaces the table. A failed validation undoes nothing.
+        A window without a lower bound replaces the table. An empty window leaves an existing table
+        as it is, and a failed validation undoes nothing.
         """
         started_at, is_full = self.ledger.now(), window.lower is None
         extract, table_commit = self.source.extract(window), None
-        prepare = shape_rows if self.source.unique_keys else prepare_batch
-        batch = prepare(extract.rows, self.sink.spec, load_time)
-        if is_full:
-            table_commit = self.sink.load(batch)
-        elif extract.row_count:
-            table_commit = self.sink.upsert(batch)
-        else:
-            self.sink.check(batch)
+        with self._prepared(extract, load_time) as (batch, deletes):
+            if is_full and (extract.row_count or not self.sink.exists()):
+                table_commit = self.sink.load(batch)
+            elif extract.row_count:
+                table_commit = self.sink.upsert(batch)
+            elif not is_full:
+                self.sink.check(batch)
         self.ledger.commit(
             "full" if is_full else "incremental",
             window.upper,
             lower_bound=window.lower,
             started_at=started_at,
             rows=extract.row_count,
-            deletes=extract.deletes,
+            deletes=deletes,
             table_commit=table_commit,
             **details,
         )
         outcome = Outcome.OK if extract.row_count else Outcome.NO_CHANGES
-        report = RunReport(outcome, window.lower, window.upper, extract.row_count, extract.deletes)
+        report = RunReport(outcome, window.lower, window.upper, extract.row_count, deletes)
         return self._reported(self._validated(report) if validate and extract.row_count else report)
 
+    @contextmanager
+    def _prepared(
+        self, extract: Extract, load_time: datetime | None
+    ) -> Iterator[tuple[DataFrame, int]]:
+        """The batch and its number of deletes. Of a key's several rows, only the newest counts."""
+        spec = self.sink.spec
+        if self.source.unique_keys or not extract.row_count:
+            yield shape_rows(extract.rows, spec, load_time), extract.deletes
+            return
+        with scratch_folder(extract.rows.sparkSession) as scratch:
+            batch = materialize(prepare_batch(extract.rows, spec, load_time), scratch)
+            yield batch, batch.where(DELETED).count()
+
     def _validated(self, report: RunReport) -> RunReport:
         expected, stored = self.source.active_count(report.watermark), self.sink.read().count()
         outcome = Outcome.OK if expected == stored else Outcome.MISMATCH

@@ -13,6 +13,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import SparkSession
 
 from tidemark.lake.hudi import HudiTable
+from tidemark.lake.plain import PlainReplica
 from tidemark.lake.replica import COMPACT_EVERY, Replica
 from tidemark.operators.capture import DEFAULT_OVERLAP
 from tidemark.operators.key_ranges import MAX_SPLITS
@@ -27,7 +28,7 @@ from tidemark.sync.run import MissingWatermark, Outcome, RunReport, Sink, Sync
 log = logging.getLogger(__name__)
 
 MODES = ("incremental", "full")
-SINKS = ("parquet", "hudi")
+SINKS = ("parquet", "plain", "hudi")
 TABLE_TYPES = ("MERGE_ON_READ", "COPY_ON_WRITE")
 
 _MINUTE = timedelta(minutes=1)
@@ -35,7 +36,10 @@ _MINUTE = timedelta(minutes=1)
 
 @dataclass(frozen=True)
 class SourceSettings:
-    """The `source` section: a database table (`url`) or files (`path`)."""
+    """The `source` section: a database table (`url`) or files (`path`).
+
+    Unless `unique_keys` says otherwise, a database table has one row per key and files need not.
+    """
 
     table: str
     key: str | list[str]
@@ -53,7 +57,7 @@ class SourceSettings:
     balance_splits: bool = True
     path: str | None = None
     format: str = "parquet"
-    unique_keys: bool = False
+    unique_keys: bool | None = None
     options: dict[str, str] | None = None
 
     def __post_init__(self):
@@ -69,7 +73,7 @@ class SourceSettings:
         """The source that these settings describe."""
         if self.path is not None:
             rows = spark.read.load(self.path, self.format, **(self.options or {}))
-            return FrameSource(rows, spec, self.unique_keys)
+            return FrameSource(rows, spec, bool(self.unique_keys))
         connection = {setting.name: getattr(self, setting.name) for setting in fields(Database)}
         database = Database(**{k: value for k, value in connection.items() if value is not None})
         return JdbcSource(
@@ -80,6 +84,7 @@ class SourceSettings:
             max_splits=self.num_partitions,
             split_column=self.split_col,
             balanced=self.balance_splits,
+            unique_keys=self.unique_keys is not False,
         )
 
 
@@ -174,6 +179,8 @@ class Settings:
         _check_choice("sink", sink, SINKS)
         if sink == "parquet":
             return self.open_replica(spark)
+        if sink == "plain":
+            return PlainReplica(spark, self.target.path, self.spec)
         return HudiTable(
             spark,
             self.target.path,
