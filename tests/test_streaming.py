@@ -1,7 +1,9 @@
 """Streaming jobs: late and repeated rows, restarts, and batches that run twice."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,14 +12,16 @@ from pyspark.sql.types import StructType
 
 from tests.oracle import assert_same, bag, run_sql
 from tests.support import ITEM_SCHEMA, ITEMS, at, item, replica_of, tuples, values
+from tidemark.lake.totals import TotalsTable
 from tidemark.operators.constants import constant_rows
 from tidemark.plans import sql, streams
+from tidemark.sources.feed import decode
 from tidemark.storage import Folder
 from tidemark.streaming.job import await_all, landed_files
 from tidemark.streaming.matching import FollowUpMatch, Side
 from tidemark.streaming.monitors import ChangeRates, DeadlineAlerts, LiveTotals
-from tidemark.streaming.state import StateTable
-from tidemark.streaming.upsert import FeedUpsert, RowUpsert
+from tidemark.streaming.sinks import ResultTable
+from tidemark.streaming.upsert import FeedDedupe, FeedUpsert, RowUpsert
 
 LOG_SCHEMA = f"change_id bigint, committed_at timestamp_ntz, op string, actor string, {ITEM_SCHEMA}"
 
@@ -42,15 +46,17 @@ def change(change_id: int, key: int, value: str, minute: int, op: str = "U") ->
 def catch_up_twice(monkeypatch):
     """Runs a job that dies after its last write, so that the restart repeats the batch."""
 
-    def run(job, *inputs) -> list[tuple]:
-        put = StateTable.put
-
-        def put_and_die(table, rows):
-            put(table, rows)
+    def dying_after(write):
+        def write_and_die(*arguments):
+            write(*arguments)
             raise RuntimeError("stopped on purpose")
 
+        return write_and_die
+
+    def run(job, *inputs) -> list[tuple]:
         with monkeypatch.context() as patch:
-            patch.setattr(StateTable, "put", put_and_die)
+            patch.setattr(ResultTable, "put", dying_after(ResultTable.put))
+            patch.setattr(TotalsTable, "add", dying_after(TotalsTable.add))
             with pytest.raises(StreamingQueryException, match="on purpose"):
                 await_all(job.start(*inputs))
         return catch_up(job, *inputs)
@@ -126,6 +132,82 @@ def test_late_origin_replaces_the_unmatched_row(folder, catch_up_twice):
     assert matched == [(*in_time, 20, at(0)), (*too_late, None, None)]
 
 
+def test_a_feed_takes_any_plain_decimal_that_fits(spark):
+    amounts = ["12.300", "12.3", "0012", "12.301", "1e3", "10000000000.00"]
+    payloads = [(json.dumps({"op": "c", "after": {"amount": text}}),) for text in amounts]
+    messages = constant_rows(spark, payloads, "payload string")
+    decoded = decode(messages, StructType.fromDDL("amount decimal(12,2)"), exact_scale=False)
+    expected = [Decimal("12.30"), Decimal("12.30"), Decimal(12), None, None, None]
+    assert [row.amount for row in decoded.collect()] == expected
+
+
+def test_dedupe_keeps_each_message_once_through_a_failed_batch(folder):
+    job, inbox = FeedDedupe(folder, ["id"]), Inbox(folder, "id bigint, payload string")
+    await_all(job.start(inbox.stream_after((1, "a"), (1, "a")), state_partitions=3))
+    assert folder.child("progress/state/0").names() == ["0", "1", "2"]
+
+    second = inbox.stream_after((1, "a"), (1, None), (2, "b"))
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        await_all(job.start(second.where("assert_true(id < 2, 'stopped on purpose') IS NULL")))
+    assert catch_up(job, second) == [(1, None), (1, "a"), (2, "b")]
+
+
+def rows_scanned(spark, action) -> int:
+    """The most rows that one Parquet scan delivered while `action` ran."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    events.waitUntilEmpty()
+    before, most = store.executionsList().last().executionId(), 0
+    action()
+    events.waitUntilEmpty()
+    for number in range(before + 1, store.executionsList().last().executionId() + 1):
+        shown = store.executionMetrics(number).mkString("|").split("|")
+        metrics = dict(entry.split(" -> ") for entry in shown if entry)
+        for node in listed(store.planGraph(number).allNodes()):
+            for metric in listed(node.metrics()) if node.name().startswith("Scan parquet") else ():
+                if metric.name() == "number of output rows":
+                    rows = metrics.get(str(metric.accumulatorId()), "0")
+                    most = max(most, int(rows.replace(",", "")))
+    return most
+
+
+def test_a_one_row_trigger_does_not_read_the_stored_rows(spark, folder):
+    roles = F.expr("value = 'paid'"), F.expr("value = 'sent'")
+    for job in (
+        LiveTotals(folder.child("totals"), ITEMS, ["value"], amount="change_id"),
+        DeadlineAlerts(folder.child("alerts"), ["id"], *roles, timedelta(minutes=10)),
+    ):
+        inbox = Inbox(folder, LOG_SCHEMA)
+        many = inbox.stream_after(*(change(key, key, "paid", 0) for key in range(200)))
+        assert rows_scanned(spark, lambda: await_all(job.start(many))) >= 200
+        one = inbox.stream_after(change(200, 7, "sent", 1))
+        assert rows_scanned(spark, lambda: await_all(job.start(one))) <= 3
+
+
+def test_a_one_message_trigger_reads_only_its_part_of_the_snapshot(spark, folder, tmp_path):
+    spec = replace(ITEMS, version=None, watermark="changed")
+    stored = [item(key, "a", 1, day=key // 20 + 1) for key in range(200)]
+    replica = replica_of(spark, tmp_path / "lake", *stored, spec=spec, compact_every=None)
+    job = FeedUpsert(folder, replica, replica.read(), StructType.fromDDL(ITEM_SCHEMA)[1:])
+    inbox = Inbox(folder, "message_id bigint, change_id bigint, id bigint, payload string")
+    one = inbox.stream_after((1, 1, 7, '{"op": "d"}'))
+    assert rows_scanned(spark, lambda: await_all(job.start(one))) == 20
+
+
+def test_the_pairs_of_a_busy_key_come_from_several_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr("tidemark.streaming.matching.PAIRS_PER_TASK", 1000)
+    sides = Side("reply", "sent"), Side("ask", "asked")
+    replies, asks = (
+        spark.range(0, 100, 1, 1).selectExpr(
+            "1 AS id", f"id AS {side.row_id}", f"TIMESTAMP_NTZ '{at(0)}' {side.time}", "true _new"
+        )
+        for side in sides
+    )
+    pairs = FollowUpMatch(folder, ["id"], *sides, timedelta(hours=1)).edits(replies, asks, folder)
+    by_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 10_000 and max(by_task) < 4000
+
+
 @pytest.mark.parametrize("data", ["awkward", "small", "empty"])
 class TestOrderStreams:
     """The jobs of which SQL can state only a part."""

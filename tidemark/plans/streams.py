@@ -39,11 +39,11 @@ def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = read_table(spark, data_dir, "lake_orders").drop("ingested_at")
     replica = orders.new_replica(spark, ORDERS_IN_FEED_ORDER)
     replica.base.overwrite(snapshot)
-    job = FeedUpsert(work_folder(spark), replica, snapshot, FEED_IMAGE)
+    job = FeedUpsert(work_folder(spark), replica, replica.read(), FEED_IMAGE)
     return _replay_feed(spark, data_dir, job)
 
 
-_VALID_MESSAGES = "(FROM " + decoded_feed_sql(r"-?\d+(\.\d\d?)?") + " WHERE outcome = 'ok')"
+_VALID_MESSAGES = "(FROM " + decoded_feed_sql(r"-?\d+(\.\d\d?0*)?") + " WHERE outcome = 'ok')"
 STREAM_FEED_UPSERT_SQL = f"""
 WITH deciding AS (
     SELECT m.* FROM {sql.newest(_VALID_MESSAGES, "change_id", "message_id")} m

@@ -23,16 +23,22 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 @contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def scoped_settings(
+    spark: SparkSession, settings: Mapping[str, str], *, override: bool = False
+) -> Iterator[None]:
     """Supply settings that Spark only takes from the session, for the length of a block.
 
-    A setting that the session's owner has made is left as it is.
+    Without `override`, a setting that the session's owner has made is left as it is.
     """
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key in settings if override or earlier[key] is None]
+    for key in changed:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in changed:
+            if earlier[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, earlier[key])

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidemark.operators.keyed import estimated_bytes
 from tidemark.session import scoped_settings
 from tidemark.storage import Folder, work_folder
 
 _DELIVERY = "delivery"
+_BYTES_PER_STATE_PARTITION = 2**30
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,7 +38,7 @@ class StreamJob(Protocol):
     """A job that keeps its progress in a folder, and resumes from it when started again."""
 
     def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start on these streams. By default the job stops once it has caught up."""
+        """Start on these streams, with the options of `launch`; by default until caught up."""
 
     def read(self) -> DataFrame:
         """The job's result so far."""
@@ -50,17 +52,19 @@ def landed_files(
     return reader.parquet(path)
 
 
-def launch(writer: DataStreamWriter, progress: Folder, **trigger) -> StreamingQuery:
+def launch(
+    writer: DataStreamWriter, progress: Folder, state_partitions: int | None = None, **trigger
+) -> StreamingQuery:
     """Start a query that saves its progress and state in `progress`.
 
-    The first start fixes the number of state partitions for good: `spark.sql.shuffle.partitions`
-    if the session sets it, else one per core.
+    The first start fixes the number of `state_partitions` for good. It defaults to the session's
+    shuffle partitions, and never depends on how many executors happen to be running.
     """
     spark = progress.spark
     settings = _STATE_STORE | (_LOCAL_PROGRESS if progress.is_local else {})
-    settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    width = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     writer = writer.option("checkpointLocation", progress.path)
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, settings), scoped_settings(spark, width, override=True):
         return writer.trigger(**trigger or {"availableNow": True}).start()
 
 
@@ -94,25 +98,33 @@ def replay(job: StreamJob, *tables: tuple[DataFrame, str], deliveries: int = 3)
 
     Each table comes with an integer column that says in which order its rows arrived, by which it
     is cut into about equal `deliveries`. For each, the job starts from its saved progress, is shown
-    one more delivery, catches up and stops.
+    one more delivery, catches up and stops. The state is made as wide as the tables need.
     """
     inboxes = [(_land(rows, arrival, deliveries), rows.schema) for rows, arrival in tables]
+    spark = tables[0][0].sparkSession
+    size = sum(estimated_bytes(spark.read.schema(s).parquet(inbox.path)) for inbox, s in inboxes)
+    width = max(size // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
     for count in range(1, deliveries + 1):
         shown = f"{_DELIVERY}={{{','.join(map(str, range(count)))}}}"
         streams = [
             landed_files(inbox.spark, f"{inbox.path}/{shown}", schema) for inbox, schema in inboxes
         ]
-        await_all(job.start(*streams))
+        await_all(job.start(*streams, state_partitions=width))
     return job.read()
 
 
-def _land(rows: DataFrame, arrival: str, deliveries: int) -> Folder:
-    """Write the rows in one pass, into one folder per delivery."""
+def deal(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    """Add the number of each row's `delivery`, from 0."""
     shares = [place / deliveries for place in range(1, deliveries)]
     cuts = rows.approxQuantile(arrival, shares, 0.01) if shares else []
     number = sum((F.when(F.col(arrival) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    return rows.withColumn(_DELIVERY, number)
+
+
+def _land(rows: DataFrame, arrival: str, deliveries: int) -> Folder:
+    """Write the rows in one pass, into one folder per delivery."""
     inbox = work_folder(rows.sparkSession)
-    rows.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(inbox.path)
+    deal(rows, arrival, deliveries).write.partitionBy(_DELIVERY).parquet(inbox.path)
     if not inbox.names():
         # An empty file still makes a batch, in which the job creates its tables.
         rows.write.parquet(inbox.child(f"{_DELIVERY}=0").path)

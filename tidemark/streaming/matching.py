@@ -4,7 +4,7 @@ Spark's own outer stream join needs a watermark to give up waiting. Here an unma
 written at once instead, and taken back if its match arrives after all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,11 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.clock import clock_literal, hour_number, interval
 from tidemark.functions.numbers import floor_div
-from tidemark.operators.keyed import join_on_keys, latest_per_key
-from tidemark.operators.shape import DELETED, as_batch
-from tidemark.storage import Folder
+from tidemark.operators.keyed import broadcast_if_few, near_keys
+from tidemark.operators.shape import as_batch
+from tidemark.storage import Folder, materialize, scratch_folder
 from tidemark.streaming.job import for_each_batch
-from tidemark.streaming.state import StateTable, remember
+from tidemark.streaming.sinks import BATCH_ID, ResultTable, append_batch
+
+PAIRS_PER_TASK = 1_000_000
+
+_MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -41,8 +45,8 @@ class FollowUpMatch:
     ):
         self.folder, self.keys, self.within = folder, list(keys), within
         self.follow_up, self.origin = follow_up, origin
-        self._pair = (follow_up.row_id, origin.row_id)
-        self._joined = StateTable(folder.child("joined"), self._pair, follow_up.time)
+        pair = follow_up.row_id, origin.row_id
+        self._joined = ResultTable(folder.child("joined"), pair, follow_up.time)
 
     def start(self, follow_ups: DataFrame, origins: DataFrame, **trigger) -> list[StreamingQuery]:
         both = follow_ups.selectExpr("struct(*) AS follow_up").unionByName(
@@ -54,48 +58,88 @@ class FollowUpMatch:
         return self._joined.read()
 
     def _apply(self, both: DataFrame, batch_id: int) -> None:
-        arrived, earlier = remember(both.distinct(), batch_id, self.folder.child("arrivals"))
-        follow_ups, origins = (_rows_of(arrived, side) for side in both.columns)
-        waiting, known = self._near(earlier, arrived)
-
-        fresh = as_batch(self._match(follow_ups, known.union(origins), "left"))
-        # A late match adds its pair, and takes back the row that said there was none.
-        found = self._match(waiting, origins, "inner").withColumn(
-            DELETED, F.explode(F.lit([False, True]))
-        )
-        partner = self.origin.row_id
-        edits = fresh.union(found.withColumn(partner, F.when(~F.col(DELETED), F.col(partner))))
-        self._joined.put(latest_per_key(edits, self._pair, [DELETED]))
-
-    def _near(self, earlier: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The earlier follow-ups and origins close enough in time to match what has arrived.
-
-        The bounds reach the scan, so that a job which keeps up reads only its recent files.
+        arrivals = self.folder.child("arrivals")
+        append_batch(both.distinct(), batch_id, arrivals)
+        stored = self.folder.spark.read.schema(both.schema).parquet(arrivals.path)
+        with scratch_folder(self.folder.spark) as scratch:
+            follow_ups, origins = (
+                materialize(rows, scratch) for rows in self._within_reach(stored, batch_id)
+            )
+            self._joined.put(self.edits(follow_ups, origins, scratch))
+
+    def _within_reach(self, stored: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Each side's distinct rows that may match what has arrived, marked as `_new` or not.
+
+        Key ranges and time bounds reach the scan, so a job that keeps up reads only recent files.
         """
-        time = F.coalesce(f"follow_up.{self.follow_up.time}", f"origin.{self.origin.time}")
+        follow_ups, origins = (_rows_of(stored, side) for side in ("follow_up", "origin"))
+        sides = (follow_ups, self.follow_up.time), (origins, self.origin.time)
+        is_new = F.col(BATCH_ID) == batch_id
+        left, right = (rows.where(is_new).select(*self.keys, time) for rows, time in sides)
+        arrived, time = left.union(right), self.follow_up.time
         first, last = map(clock_literal, arrived.agg(F.min(time), F.max(time)).first())
         reach = first - interval(self.within), last + interval(self.within)
-        return (
-            _rows_of(earlier, "follow_up").where(F.col(self.follow_up.time).between(*reach)),
-            _rows_of(earlier, "origin").where(F.col(self.origin.time).between(*reach)),
-        )
+        for rows, time in sides:
+            near = near_keys(rows.where(F.col(time).between(*reach)), arrived, self.keys)
+            yield near.groupBy(*rows.drop(BATCH_ID).columns).agg(F.min(is_new).alias("_new"))
+
+    def edits(self, follow_ups: DataFrame, origins: DataFrame, scratch: Folder) -> DataFrame:
+        """The batch of result rows that the `_new` rows of both sides add and take back.
 
-    def _match(self, follow_ups: DataFrame, origins: DataFrame, how: str) -> DataFrame:
-        """Join on key and period, so that a row only meets the rows of its key near it in time."""
+        Rows meet in cells of one key and period, and so only those near each other in time.
+        """
         start, moment = F.col(self.origin.time), F.col(self.follow_up.time)
         end = start + interval(self.within)
-        reached = F.sequence(self._period(start), self._period(end))
-        return join_on_keys(
-            follow_ups.withColumn("_period", self._period(moment)),
-            origins.withColumn("_period", F.explode(reached)),
-            [*self.keys, "_period"],
-            how,
-            moment.between(start, end),
-        ).drop("_period")
+        reached = F.explode(F.sequence(self._period(start), self._period(end)))
+        follow_ups = self._in_cells(follow_ups, self._period(moment))
+        origins = self._in_cells(origins, reached).drop(*self.keys)
+        follow_ups, origins = self._spread(follow_ups, origins, scratch)
+        origins = origins.withColumnsRenamed({"_cell": "_origin_cell", "_new": "_new_origin"})
+        is_new_pair = F.expr("_cell = _origin_cell AND (_new OR _new_origin)")
+        matches = is_new_pair & moment.between(start, end)
+
+        added = follow_ups.join(origins, matches, "left").where("_new OR _new_origin")
+        # A late match takes back the row that said there was none.
+        withdrawn = follow_ups.where("NOT _new").join(origins, matches, "left_semi")
+        edits = as_batch(added).unionByName(as_batch(withdrawn, True), allowMissingColumns=True)
+        return edits.drop("_cell", "_origin_cell", "_new", "_new_origin")
+
+    def _in_cells(self, rows: DataFrame, period: Column) -> DataFrame:
+        cell = F.struct(*self.keys, "_period")
+        return rows.withColumn("_period", period).withColumn("_cell", cell).drop("_period")
+
+    def _spread(
+        self, follow_ups: DataFrame, origins: DataFrame, scratch: Folder
+    ) -> list[DataFrame]:
+        """Split the cells with more than `PAIRS_PER_TASK`: deal out follow-ups, repeat origins.
+
+        Adaptive execution would not, because it goes by a join's input, which stays small.
+        """
+        sides = follow_ups.selectExpr("_cell", "true AS follows").union(
+            origins.selectExpr("_cell", "false")
+        )
+        pairs = F.expr("count_if(follows) * double(count_if(NOT follows))")
+        parts = sides.groupBy("_cell").agg(F.ceil(pairs / PAIRS_PER_TASK).alias("_parts"))
+        busy = materialize(parts.where("_parts > 1"), scratch)
+        cells, extra_tasks = busy.agg(F.count("*"), F.sum("_parts")).first()
+        if not cells:
+            return [follow_ups, origins]
+        tasks = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")) + extra_tasks
+        count = F.coalesce("_parts", F.lit(1))
+        own = F.pmod(F.xxhash64(self.follow_up.row_id), count)
+        every = F.explode(F.sequence(F.lit(0), count - 1))
+        return [
+            rows.join(broadcast_if_few(busy, cells), "_cell", "left")
+            .withColumn("_part", part)
+            .withColumn("_cell", F.struct("_cell", "_part"))
+            .drop("_parts", "_part")
+            .repartition(min(tasks, _MAX_TASKS), "_cell")
+            for rows, part in ((follow_ups, own), (origins, every))
+        ]
 
     def _period(self, time: Column) -> Column:
         return floor_div(hour_number(time), self.within // timedelta(hours=1) + 1)
 
 
 def _rows_of(both: DataFrame, side: str) -> DataFrame:
-    return both.where(F.isnotnull(side)).select(f"{side}.*")
+    return both.where(F.isnotnull(side)).select(f"{side}.*", BATCH_ID)

@@ -1,24 +1,23 @@
 """Live figures and alerts from the stream of a change log."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.clock import clock_literal, format_time, interval, read_time
+from tidemark.functions.clock import clock_literal, format_time, interval, micros_between, read_time
 from tidemark.lake.totals import TotalsTable
 from tidemark.operators.capture import DEFAULT_OVERLAP
 from tidemark.operators.change_log import COMMIT_ORDER, is_late, is_live
-from tidemark.operators.keyed import broadcast_if_few, join_on_keys, latest_per_key, with_keys
-from tidemark.operators.merge import winning_changes
-from tidemark.operators.shape import DELETED, as_batch
+from tidemark.operators.keyed import broadcast_if_few, join_on_keys, near_keys
+from tidemark.operators.shape import DELETED
 from tidemark.spec import TableSpec
 from tidemark.storage import Folder, Journal, materialize, scratch_folder
 from tidemark.streaming.job import drop_repeats, for_each_batch
-from tidemark.streaming.state import StateTable, remember
+from tidemark.streaming.retractions import signed_replacements
+from tidemark.streaming.sinks import ResultTable, append_batch
 
 
 class ChangeRates:
@@ -34,7 +33,7 @@ class ChangeRates:
     ):
         self.folder, self.spec, self.overlap = folder, spec, overlap
         self.length, self.slide = length, slide
-        self._rates = StateTable(folder.child("rates"), ("window_start", "actor"), "window_start")
+        self._rates = ResultTable(folder.child("rates"), ("window_start", "actor"), "window_start")
 
     def start(self, log: DataFrame, **trigger) -> list[StreamingQuery]:
         facts = log.select(
@@ -66,43 +65,41 @@ class ChangeRates:
 class LiveTotals:
     """Keeps the `row_count` and `total_amount` of the live rows of each group.
 
-    It remembers each key's last change, so that a newer one can take the earlier values back.
+    Spark's state holds each key's last change, so that a newer one can take its values back.
     """
 
     def __init__(self, folder: Folder, spec: TableSpec, groups: Sequence[str], amount: str):
-        self.folder, self.spec, self.groups, self.amount = folder, spec, list(groups), amount
-        totals = folder.child("totals")
-        self._totals = TotalsTable(totals.spark, totals.path, [*groups, "live"], amount)
-        self._states = StateTable(folder.child("states"), spec.keys, "committed_at", keys_move=True)
+        self.folder, self.spec = folder, spec
+        self._totals = TotalsTable(folder.spark, folder.child("totals").path, groups, amount)
 
     def start(self, log: DataFrame, **trigger) -> list[StreamingQuery]:
-        needed = dict.fromkeys([*self.spec.keys, *COMMIT_ORDER, *self.groups, self.amount])
-        changes = log.select(*needed, is_live(self.spec).alias("live"))
-        return [for_each_batch(changes, self._apply, self.folder.child("progress"), **trigger)]
+        committed = micros_between(clock_literal(datetime.min), "committed_at")
+        signed = signed_replacements(
+            log.withColumn("live", is_live(self.spec)),
+            self.spec.keys,
+            [committed, F.col("change_id")],
+            [*self._totals.inputs, "live"],
+        )
+        return [for_each_batch(signed, self._add, self.folder.child("progress"), **trigger)]
 
     def read(self) -> DataFrame:
-        return self._totals.table.read().where("live").drop("live")
+        return self._totals.table.read()
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Totals are committed before states, so a repeated batch still finds its old states."""
-        if not self._totals.table.snapshot().number:
-            self._totals.rebuild(changes.where(F.lit(False)))
-        by_commit = replace(self.spec, version=COMMIT_ORDER[0], tiebreak=COMMIT_ORDER[1:])
+    def _add(self, signed: DataFrame, batch_id: int) -> None:
+        """The totals skip a repeated batch, but Spark's state still needs it computed."""
         with scratch_folder(self.folder.spark) as scratch:
-            newest = materialize(latest_per_key(changes, self.spec.keys, COMMIT_ORDER), scratch)
-            states = self._states.lookup(newest)
-            winners = winning_changes(states, as_batch(newest), by_commit, self._totals.inputs)
-            winners = materialize(winners, scratch)
-            self._totals.refresh(winners, batch_id)
-            self._states.put(winners.select(*changes.columns))
+            signed = materialize(signed.where("live"), scratch)
+            if not self._totals.table.snapshot().number:
+                self._totals.rebuild(signed.limit(0))
+            self._totals.add(signed, batch_id)
 
 
 class DeadlineAlerts:
     """Alerts on keys for which no change `closes` within `deadline` of the first that `opens`.
 
-    An alert has `opened_at`, `due_at` and `closed_at`. Time is the greatest `committed_at` seen. A
-    key is checked again whenever it changes or time passes its deadline, so a late row can withdraw
-    an alert.
+    An alert has `opened_at`, `due_at` and `closed_at`. Spark's state holds four times per key, and
+    a table holds the keys that are still open or were closed late. An open one shows as an alert
+    once the greatest `committed_at` seen passes its deadline. A late row can withdraw an alert.
     """
 
     def __init__(
@@ -115,63 +112,62 @@ class DeadlineAlerts:
     ):
         self.folder, self.keys, self.deadline = folder, list(keys), deadline
         self.opens, self.closes = opens, closes
-        self._alerts = StateTable(folder.child("alerts"), keys, "opened_at", keys_move=True)
-        self._clock = Journal(folder.child("clock"))
+        self._watched = ResultTable(folder.child("alerts"), keys, "opened_at", keys_move=True)
+        self._closings, self._clock = folder.child("closings"), Journal(folder.child("clock"))
 
     def start(self, log: DataFrame, **trigger) -> list[StreamingQuery]:
-        roles = self.opens.alias("opens"), self.closes.alias("closes")
-        changes = log.select(*self.keys, "committed_at", *roles)
-        return [for_each_batch(changes, self._apply, self.folder.child("progress"), **trigger)]
+        time = F.col("committed_at")
+        summaries = log.groupBy(*self.keys).agg(
+            F.min(F.when(self.opens, time)).alias("opened_at"),
+            F.min(F.when(self.closes, time)).alias("first_closing"),
+            F.max(F.when(self.closes, time)).alias("last_closing"),
+            F.max(time).alias("newest"),
+        )
+        closings = log.where(self.closes).select(*self.keys, time.alias("closing"))
+        both = summaries.unionByName(closings, allowMissingColumns=True)
+        return [for_each_batch(both, self._apply, self.folder.child("progress"), **trigger)]
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        judged_at = F.coalesce("closed_at", clock_literal(self._now()))
+        return self._watched.read().where(judged_at > F.col("due_at"))
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Each step can be repeated. The clock moves last, so a repeat checks the same keys."""
+    def _now(self) -> datetime:
         tick = self._clock.last_number()
-        then = read_time(self._clock.read(tick)["now"]) if tick else datetime.min
-        seen = Observation()
-        observed = changes.observe(seen, F.max("committed_at").cast("string").alias("newest"))
-        marked = observed.where("opens OR closes")
-        arrived, earlier = remember(marked, batch_id, self.folder.child("marks"))
-        now = max(then, read_time(seen.get["newest"]) or then)
-
-        since, until = (clock_literal(time) - interval(self.deadline) for time in (then, now))
-        expiring = earlier.where(F.col("opens") & F.col("committed_at").between(since, until))
-        with scratch_folder(self.folder.spark) as scratch:
-            affected = materialize(arrived.union(expiring).select(*self.keys).distinct(), scratch)
-            periods = self._periods(arrived.union(earlier), affected, scratch)
-            in_time = F.coalesce("closed_at", clock_literal(now)) <= F.col("due_at")
-            self._alerts.put(periods.withColumn(DELETED, in_time))
-        self._clock.write(tick + 1, {"now": format_time(now)})
+        return read_time(self._clock.read(tick)["now"]) if tick else datetime.min
 
-    def _periods(self, marks: DataFrame, affected: DataFrame, scratch: Folder) -> DataFrame:
-        """When each affected key was opened, is due and was closed.
-
-        One aggregation settles nearly all keys. Only those that were also closed before they were
-        opened need a second look at their rows.
+    def _apply(self, both: DataFrame, batch_id: int) -> None:
+        """Take the new summaries of the keys that changed, and the closings that came with them."""
+        with scratch_folder(self.folder.spark) as scratch:
+            both = materialize(both, scratch)
+            closings = both.where("closing IS NOT NULL").select(*self.keys, "closing")
+            append_batch(closings.sortWithinPartitions(*self.keys), batch_id, self._closings)
+            periods = self._periods(both.where("opened_at IS NOT NULL"))
+            self._watched.put(periods.withColumn(DELETED, F.expr("(closed_at <= due_at) IS TRUE")))
+            (newest,) = both.agg(F.max("newest")).first()
+        if newest and newest > self._now():
+            self._clock.write(self._clock.last_number() + 1, {"now": format_time(newest)})
+
+    def _periods(self, opened: DataFrame) -> DataFrame:
+        """When each of these keys was opened, is due and was closed.
+
+        The summary settles nearly all keys. Only for those that were also closed before they were
+        opened are the stored closings read, within their key ranges.
         """
-        every_key = marks.groupBy(*self.keys).agg(
-            F.expr("min(committed_at) FILTER (WHERE opens) AS opened_at"),
-            F.expr("min(committed_at) FILTER (WHERE closes) AS first_closing"),
-            F.expr("max(committed_at) FILTER (WHERE closes) AS last_closing"),
-        )
-        # Spark filters before it aggregates while the affected keys are few enough to broadcast.
-        opened = with_keys(every_key, affected, self.keys).where("opened_at IS NOT NULL")
-        opened = materialize(opened, scratch)
         unsettled = "first_closing < opened_at AND opened_at <= last_closing"
         periods = opened.where(f"({unsettled}) IS NOT TRUE").selectExpr(
             *self.keys,
             "opened_at",
             "IF(first_closing >= opened_at, first_closing, NULL) AS closed_at",
         )
-        reopened = opened.where(unsettled)
+        reopened = opened.where(unsettled).select(*self.keys, "opened_at")
         if count := reopened.count():
+            stored = self.folder.spark.read.parquet(self._closings.path)
+            closings = near_keys(stored, reopened, self.keys)
             periods = periods.union(
-                join_on_keys(marks.where("closes"), broadcast_if_few(reopened, count), self.keys)
-                .where("committed_at >= opened_at")
+                join_on_keys(closings, broadcast_if_few(reopened, count), self.keys)
+                .where("closing >= opened_at")
                 .groupBy(*self.keys, "opened_at")
-                .agg(F.min("committed_at"))
+                .agg(F.min("closing"))
             )
         due = (F.col("opened_at") + interval(self.deadline)).alias("due_at")
         return periods.select(*self.keys, "opened_at", due, "closed_at")

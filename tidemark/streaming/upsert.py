@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemark.lake.replica import Replica
-from tidemark.operators.keyed import side_by_side, with_keys
+from tidemark.operators.keyed import near_keys, side_by_side, with_keys
 from tidemark.operators.shape import DELETED, as_batch, shape_rows
 from tidemark.sources.feed import decode
 from tidemark.storage import Folder, materialize, scratch_folder
 from tidemark.streaming.job import drop_repeats, for_each_batch, launch
+from tidemark.streaming.sinks import BATCH_ID, append_batch
 
 
 def newest_so_far(
@@ -56,7 +57,8 @@ class FeedUpsert:
 
     The feed's own order decides between messages, so the replica's spec has no version: what is
     written last wins. The feed may start before the snapshot was taken; a snapshot row therefore
-    stands as long as its watermark column is ahead of its key's newest message.
+    stands as long as its watermark column is ahead of its key's newest message. A trigger reads
+    only those key ranges of the snapshot that its messages fall in.
     """
 
     folder: Folder
@@ -71,33 +73,32 @@ class FeedUpsert:
     def start(self, messages: DataFrame, **trigger) -> list[StreamingQuery]:
         keys, order = self.replica.spec.keys, ["change_id", "message_id"]
         decoded = decode(messages, self.image, exact_scale=False)
-        valid = decoded.where("outcome = 'ok'").select(*keys, *order, "op", *self.image.names)
-        invalid = decoded.where("outcome <> 'ok'").select(*messages.columns, "outcome")
-        quarantine = invalid.writeStream.format("parquet").option("path", self._quarantine)
-        deciding = newest_so_far(valid, keys, order).drop(*order)
-        return [
-            for_each_batch(deciding, self._merge, self.folder.child("progress"), **trigger),
-            launch(quarantine, self.folder.child("quarantine_progress"), **trigger),
-        ]
+        # An unusable message is a key of its own, so one query parses and routes all of them.
+        unusable = F.when(F.col("outcome") != "ok", F.struct(*messages.columns, "outcome"))
+        rows = decoded.select(*keys, *order, "op", *self.image.names, unusable.alias("unusable"))
+        deciding = newest_so_far(rows, [*keys, "unusable.message_id"], order).drop(*order)
+        return [for_each_batch(deciding, self._merge, self.folder.child("progress"), **trigger)]
 
     def read(self) -> DataFrame:
         return self.replica.read()
 
     def quarantined(self) -> DataFrame:
         """The messages that could not be used, each once, with their `outcome`."""
-        return self.folder.spark.read.parquet(self._quarantine)
+        stored = self.folder.spark.read.parquet(self.folder.child("quarantine").path)
+        return stored.drop(BATCH_ID).distinct()
 
-    @property
-    def _quarantine(self) -> str:
-        return self.folder.child("quarantine").path
-
-    def _merge(self, deciding: DataFrame, _batch_id: int) -> None:
+    def _merge(self, deciding: DataFrame, batch_id: int) -> None:
         spec = self.replica.spec
         stamp = spec.watermark_column
-        shaped = shape_rows(deciding, spec).withColumn(DELETED, F.expr(f"{DELETED} OR op = 'd'"))
         with scratch_folder(self.folder.spark) as scratch:
-            fed = materialize(shaped.drop("op"), scratch)
-            original = as_batch(with_keys(self.snapshot, fed, spec.keys)).select(*fed.columns)
+            deciding = materialize(deciding, scratch)
+            unusable = deciding.where("unusable IS NOT NULL").select("unusable.*")
+            append_batch(unusable, batch_id, self.folder.child("quarantine"))
+
+            shaped = shape_rows(deciding.where("unusable IS NULL").drop("unusable"), spec)
+            fed = shaped.withColumn(DELETED, F.expr(f"{DELETED} OR op = 'd'")).drop("op")
+            original = with_keys(near_keys(self.snapshot, fed, spec.keys), fed, spec.keys)
+            original = as_batch(original).select(*fed.columns)
             pairs = side_by_side(spec.keys, "left", fed=fed, original=original)
             chosen = pairs.selectExpr(f"IF(original.{stamp} > fed.{stamp}, original, fed) AS row")
             self.replica.upsert(chosen.select("row.*"))
