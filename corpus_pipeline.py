@@ -15,7 +15,7 @@ from tidemark.llm.jaccard_join import JaccardJoin
 from tidemark.llm.language_id import identify_languages, train_language_model
 from tidemark.llm.mixing import apply_mix
 from tidemark.llm.queries import is_held_out, read_table, standard_mix
-from tidemark.storage import work_folder
+from tidemark.storage import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and reread."""
-    docs, results = read_table(spark, sf_dir, "documents"), work_folder(spark)
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), results.child(name))
-    return docs
+    """Apply the stages to the folder's `documents`, writing each result as Parquet to reread it."""
+    *filters, (_, last) = STAGES
+    docs = read_table(spark, sf_dir, "documents")
+    with scratch_folder(spark) as scratch:
+        for name, function in filters:
+            docs = stage(function(spark, docs, sf_dir), scratch.child(name))
+        return stage(last(spark, docs, sf_dir))

@@ -61,7 +61,7 @@ def test_edited_copies_are_found_and_clean_documents_left_alone(spark):
     docs = made_odd(documents(spark, dict(enumerate(leaks + clean))))
     found = by_id(Decontaminator().screen(docs, benchmark(spark, items)))
 
-    assert [found[n]["item_id"] for n in range(len(found))] == [5] * len(leaks) + [None] * len(clean)
+    assert [found[n]["item_id"] for n in sorted(found)] == [5] * len(leaks) + [None] * len(clean)
     assert [n for n in sorted(found) if found[n]["contaminated"]] == [*range(len(leaks))]
     assert [found[0][name] for name in ("score", "start_word", "end_word")] == [1, 50, 90]
     assert found[2]["score"] == pytest.approx((32 * MATCH + 8 * MISMATCH) / (40 * MATCH))

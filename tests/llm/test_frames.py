@@ -28,8 +28,8 @@ def test_a_salted_join_spreads_a_hot_key(session_with):
     )
     rows = spark.range(3000).selectExpr("id", "IF(id < 2900, 0, id) AS key")
     table = spark.range(2950).selectExpr("id AS key", "-id AS value")
-    joined = salted_join(rows, table, "key", ["id"], "left").withColumn("task", F.spark_partition_id())
-    found = by_id(joined, "id")
+    joined = salted_join(rows, table, "key", ["id"], "left")
+    found = by_id(joined.withColumn("task", F.spark_partition_id()), "id")
     assert [found[n]["value"] for n in (0, 2899, 2900, 2999)] == [0, 0, -2900, None]
     assert np.bincount([row["task"] for row in found.values()]).max() < 600
 
@@ -38,7 +38,7 @@ def test_a_salted_join_spreads_a_hot_key(session_with):
 def test_words_are_the_runs_of_word_characters(texts):
     words = arrays.split_words(pa.array(["skipped", *texts])[1:], str.isalnum)
     expected = [re.findall(r"\w+", text.lower()) for text in texts]
-    found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    found = [bytes(words.data[start:end]).decode() for start, end in zip(words.starts, words.ends)]
     assert found == sum(expected, []) and np.diff(words.bounds).tolist() == [*map(len, expected)]
     assert len({*zip(found, words.hashes)}) == len({*found}) == len({*words.hashes})
 

@@ -57,7 +57,7 @@ def test_scores_are_calibrated_and_rejection_raises_precision(spark, model):
     found = by_id(identify_languages(labelled(spark, seeds, 1), model))
     right = {seed: found[seed]["lang_pred"] == sentence(seed, 1)[1] for seed in seeds}
     accuracy = sum(right.values()) / len(seeds)
-    assert sum(row["score"] for row in found.values()) / len(seeds) == pytest.approx(accuracy, abs=0.08)
+    assert abs(sum(row["score"] for row in found.values()) / len(seeds) - accuracy) <= 0.08
     accepted = [right[seed] for seed in seeds if not found[seed]["rejected"]]
     assert len(seeds) / 2 < len(accepted) < len(seeds) and sum(accepted) / len(accepted) > accuracy
 
@@ -76,5 +76,5 @@ def test_tables_with_little_or_nothing_to_learn_from(spark):
         return [(found[n]["lang_pred"], found[n]["rejected"]) for n in sorted(found)]
 
     assert predict({}) == []
-    assert predict({1: "some words", 2: "123"}, lang=[None, "xx"]) == [("und", False), ("und", True)]
+    assert predict({1: "words", 2: "123"}, lang=[None, "xx"]) == [("und", False), ("und", True)]
     assert predict({1: "some words", 2: "other"}, lang=["en", None]) == [("en", False)] * 2

@@ -53,7 +53,8 @@ def test_notices_count_only_as_whole_lines_or_paragraphs(spark):
 
 
 def test_a_catalog_from_files_that_is_too_large_to_broadcast(spark, tmp_path, monkeypatch):
-    for name, text in {"Own-1.0": "Do as\nyou like.", "Twin": "do as you like", "Blank": "-"}.items():
+    known = {"Own-1.0": "Do as\nyou like.", "Twin": "do as you like", "Blank": "-"}
+    for name, text in known.items():
         (tmp_path / f"{name}.txt").write_text(text)
     monkeypatch.setattr(license_scan, "MAX_BROADCAST_DIGESTS", 0)
     docs = documents(spark, {1: "DO AS YOU LIKE!", 2: ""})

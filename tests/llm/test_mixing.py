@@ -52,7 +52,8 @@ def test_the_job_on_realistic_documents(spark):
 
 
 def test_odd_texts_and_sources(spark):
-    texts = [None, "", "a\u00a0b\x0bc\x1cd", prose("long", 200_000), *(prose(n, 900) for n in range(400))]
+    texts = [None, "", "a\u00a0b\x0bc\x1cd", prose("long", 200_000)]
+    texts += [prose(n, 900) for n in range(400)]
     sources = ["empty", "empty", "Z", "é", *["a", None, "", "😀"] * 100]
     docs = made_odd(documents(spark, dict(enumerate(texts)), source=sources))
     rows = [{"doc_id": n, "text": t, "source": s} for n, (t, s) in enumerate(zip(texts, sources))]
@@ -68,7 +69,7 @@ def test_odd_texts_and_sources(spark):
 
 def test_documents_are_taken_in_key_order_whatever_the_partitioning(spark):
     docs = spark.range(3000).selectExpr(
-        "id AS doc_id", "'' AS text", "'web' AS source", "id % 7 AS tokens", "1 + id % 2 * 8 AS grade"
+        "id AS doc_id", "'' AS text", "'web' AS source", "id % 7 AS tokens", "1 + id % 2 * 8 grade"
     )
     settings = {"budget_share": 1.1, "size": "tokens", "quality": "grade"}
     plan = by_id(plan_mix(docs, {"web": 1}, **settings))

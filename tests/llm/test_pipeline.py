@@ -18,7 +18,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     texts = {n: prose(n, 120) for n in range(60)}
     texts |= {100: None, 101: "", 102: "12 34", 103: texts[0].upper(), 104: texts[1] + " kalo"}
     texts |= {105: f"{prose('host', 80)} {ITEM}", 106: prose("long", 100_000)}
-    labels, sources = ([values[n % 3] for n in texts] for values in (["xx", "xx", None], ["a", "b", None]))
+    labels, sources = zip(*([("xx", "a"), ("xx", "b"), (None, None)][n % 3] for n in texts))
     write_tables(spark, tmp_path, made_odd(documents(spark, texts, lang=labels, source=sources)))
 
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")

@@ -16,6 +16,7 @@ from tidemark.llm import arrays, bwt, queries, substring_dedup
 from tidemark.llm.substring_dedup import remove_repeats
 
 STRINGS = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=30).map(bytes)
+SHARD = st.lists(STRINGS, min_size=1, max_size=4)
 
 
 def brute_force(texts, window):
@@ -30,7 +31,7 @@ def brute_force(texts, window):
                 gone[at : at + window] = b"x" * window
         result[doc_id] = {
             "n_bytes": len(text),
-            "removed": [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", gone)],
+            "removed": [{"start": x.start(), "end": x.end()} for x in re.finditer(b"x+", gone)],
             "kept": bytes(byte for byte, lost in zip(text, gone) if not lost),
         }
     return result
@@ -47,7 +48,7 @@ def test_the_transform_of_a_textbook_word():
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 33))
+@given(st.lists(SHARD, min_size=1, max_size=4), st.integers(1, 33))
 def test_a_merge_orders_all_suffixes_by_their_first_symbols(shards, depth):
     merged = bwt.merge([transform_of(strings) for strings in shards], depth)
     strings = sum(shards, [])

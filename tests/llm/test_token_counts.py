@@ -7,6 +7,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, made_odd, prose
 from tidemark.llm.token_counts import (
@@ -68,16 +69,17 @@ def test_stored_trees_follow_odd_edits_at_little_cost(spark, tokenizer, count, t
         (long, [(700_000, 700_010, "we'll")], f"{long[:700_000]}we'll{long[700_010:]}"),
     ]
     texts = {n: text for n, (text, _, _) in enumerate(cases)}
-    index_tokens(made_odd(documents(spark, texts)), tokenizer).write.parquet(str(tmp_path / "trees"))
-    edits = spark.createDataFrame([(n, c[1]) for n, c in enumerate(cases)], f"doc_id long, edits {EDITS}")
-    stored = spark.read.parquet(str(tmp_path / "trees")).join(edits, "doc_id")
+    index_tokens(made_odd(documents(spark, texts)), tokenizer).write.parquet(f"{tmp_path}/trees")
+    rows = [(n, edits) for n, (_, edits, _) in enumerate(cases)]
+    edits = spark.createDataFrame(rows, f"doc_id long, edits {EDITS}")
+    stored = spark.read.parquet(f"{tmp_path}/trees").join(edits, "doc_id")
     found = by_id(apply_edits(stored, tokenizer))
-    assert [(found[n]["n_tokens_before"], found[n]["text"], found[n]["n_tokens"]) for n in texts] == [
-        (count(before or ""), after, count(after)) for before, _, after in cases
-    ]
+    for n, (before, _, after) in enumerate(cases):
+        assert found[n]["n_tokens_before"] == count(before or "")
+        assert (found[n]["text"], found[n]["n_tokens"]) == (after, count(after))
     assert found[7]["chars_encoded"] < 1000
 
 
 def test_no_documents(spark, tokenizer):
     indexed = index_tokens(documents(spark, {}), tokenizer)
-    assert apply_edits(indexed.selectExpr("*", f"CAST(NULL AS {EDITS}) AS edits"), tokenizer).isEmpty()
+    assert apply_edits(indexed, tokenizer, F.lit(None).cast(EDITS)).isEmpty()

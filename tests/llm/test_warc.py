@@ -15,7 +15,7 @@ from tidemark.llm.warc_format import format_record
 PAGES = "page_id long, url string, html string"
 RECORDS = [
     format_record({"WARC-Type": "warcinfo"}, b""),
-    format_record({"WARC-Type": "resource", "WARC-Target-URI": "a:\r\n b"}, b"\r\n\r\nWARC/1.1\r\n"),
+    format_record({"WARC-Target-URI": "a:\r\n b"}, b"\r\n\r\nWARC/1.1\r\n"),
     format_record({"warc-type": "metadata"}, prose("long", 400_000).encode()),
 ]
 

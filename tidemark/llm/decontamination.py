@@ -96,7 +96,7 @@ class Decontaminator:
         )
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Per match: `doc_id`, `item_id`, `score`, `start_word` (from 0) and `end_word` after it."""
+        """Per match: `doc_id`, `item_id`, `score`, `start_word` from 0, `end_word` after it."""
         return self._matches(texts_of(docs), benchmark)
 
     def _matches(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -136,12 +136,13 @@ class Decontaminator:
                 )
 
         id_type = benchmark.schema["item_id"].dataType.simpleString()
+        schema = f"item long, item_id {id_type}, words array<long>, grams array<long>"
         return (
             benchmark.where("text IS NOT NULL")
             .groupBy("text")
             .agg(F.min("item_id").alias("item_id"))
             .withColumn("item", F.xxhash64("text"))
-            .mapInArrow(split, f"item long, item_id {id_type}, words array<long>, grams array<long>")
+            .mapInArrow(split, schema)
             .where(F.size("words") >= self.min_words)
             .withColumn("grams", F.array_distinct("grams"))
         )

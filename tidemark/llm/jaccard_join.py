@@ -238,7 +238,8 @@ def _overlaps(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     """Each text's number of distinct n-grams, and how many every two different texts share."""
     count = len(bounds) - 1
     order = np.argsort(grams)
-    entries = np.sort(np.cumsum(arrays.changes(grams[order])) * count + arrays.owners(bounds)[order])
+    kinds = np.cumsum(arrays.changes(grams[order]))
+    entries = np.sort(kinds * count + arrays.owners(bounds)[order])
     columns, texts = np.divmod(entries[arrays.changes(entries)], count)
     sizes = np.bincount(texts, minlength=count)
     shared = np.bincount(columns)[columns] > 1

@@ -73,7 +73,11 @@ _VERBS = ("available", "distributed", "licensed", "released")
 _LINKS = ("under", "under a", "under the", "under the terms of the")
 
 # The GNU licences with their versions, and the conditions that Creative Commons licences combine.
-_GNU = {"AGPL": ("Affero ", ("3.0",)), "GPL": ("", ("2.0", "3.0")), "LGPL": ("Lesser ", ("2.1", "3.0"))}
+_GNU = {
+    "AGPL": ("Affero ", ["3.0"]),
+    "GPL": ("", ["2.0", "3.0"]),
+    "LGPL": ("Lesser ", ["2.1", "3.0"]),
+}
 _CC = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 
 

@@ -60,8 +60,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_folder(spark) as scratch:
         whole, seekable = scratch.child("whole").path, scratch.child("seekable").path
         warc.write_archives(read_table(spark, data_dir, "pages"), whole, datetime.now(UTC))
-        damaged = warc.normalise_archives(spark, whole, seekable).where("damage IS NOT NULL").first()
-        if damaged:
+        report = warc.normalise_archives(spark, whole, seekable)
+        if damaged := report.where("damage IS NOT NULL").first():
             raise OSError(f"{damaged.archive} is damaged: {damaged.damage}")
         return warc.list_captures(warc.read_records(spark, seekable))
 

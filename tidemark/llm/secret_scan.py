@@ -88,7 +88,9 @@ def find_secrets(
         .when(F.col("owners") > 1, "shared")
         .otherwise("live")
     )
-    finding = F.struct("start", "end", "kind", "base", "digest", "repositories", "owners", "verdict")
+    finding = F.struct(
+        "start", "end", "kind", "base", "digest", "repositories", "owners", "verdict"
+    )
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", finding.alias("finding"))))
     findings = (
         salted_join(candidates, stage(_ownership(candidates)), "digest", ["doc_id"])

@@ -130,7 +130,7 @@ def build_tree(text: str, counts: PretokenCounts) -> SegmentTree:
 def apply_edit(
     text: str, tree: SegmentTree, start: int, end: int, replacement: str, counts: PretokenCounts
 ) -> tuple[str, int]:
-    """Replace `text[start:end]` and update the tree. Returns the text and the characters encoded."""
+    """Replace `text[start:end]` and update the tree; return the text and characters encoded."""
     tokenizer = counts.tokenizer
     first, origin = tree.find(max(start - tokenizer.lookahead, 0))
     last, last_start = tree.find(max(end - 1, 0))
@@ -176,7 +176,9 @@ def index_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return texts.mapInArrow(index, from_arrow_schema(_INDEXED))
 
 
-def apply_edits(indexed: DataFrame, tokenizer: Tokenizer, edits: Column | str = "edits") -> DataFrame:
+def apply_edits(
+    indexed: DataFrame, tokenizer: Tokenizer, edits: Column | str = "edits"
+) -> DataFrame:
     """Edit documents that `index_tokens` or an earlier call indexed with the same tokenizer.
 
     `edits` is an array of `start`, `end` and `replacement`. Positions are code points from 0, end
@@ -201,7 +203,7 @@ def apply_edits(indexed: DataFrame, tokenizer: Tokenizer, edits: Column | str =
 
 
 def _with_counts(batches, shared) -> Iterator[tuple[pa.RecordBatch, PretokenCounts]]:
-    """Slices of a task's rows with its one set of counts, which a task without rows never builds."""
+    """Slices of a task's rows with its one set of counts, which is built at the first row."""
     counts = None
     for batch in arrays.slices(batches):
         counts = PretokenCounts(Tokenizer(**shared.value)) if counts is None else counts

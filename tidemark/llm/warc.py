@@ -37,10 +37,14 @@ INDEX_SUFFIX = ".index.jsonl"
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _GZIP_WINDOW = 31
 
-_INDEX = "archive string, offset long, length long, record_type string, record_id string, url string"
+_INDEX = (
+    "archive string, offset long, length long, record_type string, record_id string, url string"
+)
 _REPORT = pa.schema(
     {"archive": pa.string(), "records": pa.int64(), "bytes": pa.int64(), "damage": pa.string()}
 )
@@ -102,10 +106,10 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
     keeps the whole records before the fault, and `damage` says what went wrong; otherwise it is
     null. An empty file gives an empty archive, and an empty folder gives no rows.
     """
-    folders = {"source": Folder(spark, source).qualified_path, "target": _empty_folder(spark, target)}
+    source, target = Folder(spark, source).qualified_path, _empty_folder(spark, target)
     files = spark.read.load(source, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     names = files.select(F.substring_index("path", "/", -1).alias("name"))
-    normalise = partial(_normalise_files, **folders, level=level)
+    normalise = partial(_normalise_files, source=source, target=target, level=level)
     return stage(names.mapInArrow(normalise, from_arrow_schema(_REPORT)))
 
 
