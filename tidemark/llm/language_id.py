@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import arrays
 from tidemark.llm.frames import stage, texts_of
+from tidemark.operators.keyed import broadcast_if_few
 
 UNDETERMINED = "und"
 
@@ -131,13 +132,14 @@ def _sample(docs: DataFrame, training: Training) -> pa.Table:
     """Labelled excerpts in a repeatable, shuffled order. Each begins with a letter."""
     labelled = texts_of(docs, lang=F.col("lang").cast("string")).where("lang IS NOT NULL")
     counts = stage(labelled.groupBy("lang").count())
+    languages = counts.count()
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), F.lit(1 << 52))
     place = draw / (1 << 52) * F.col("count")
     room = F.greatest(F.length("text") - training.excerpt_chars, F.lit(1))
     excerpt = F.substring("text", (draw % room + 1).cast("int"), training.excerpt_chars)
     drawn = (
-        labelled.join(counts, "lang")
-        .where(place < training.max_rows / max(counts.count(), 1))
+        labelled.join(broadcast_if_few(counts, languages), "lang")
+        .where(place < training.max_rows / max(languages, 1))
         .select(place.alias("place"), "doc_id", "lang", excerpt.alias("excerpt"))
         .withColumn("excerpt", F.regexp_replace("excerpt", r"^\P{L}+", ""))
     )

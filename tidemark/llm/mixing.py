@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import one_row_per_id, stage, texts_of
+from tidemark.operators.keyed import broadcast_if_few
 
 ROWS_PER_KEY_RANGE = 100_000
 
@@ -72,7 +73,7 @@ def plan_mix(
     remainder = F.col("target") - epochs * F.col("source_size")
     drawn = F.col("size_before") + F.col("size") / 2 < remainder
     return (
-        _with_size_before(rows.join(sources, "group"))
+        _with_size_before(rows.join(broadcast_if_few(sources, sources.count()), "group"))
         .withColumn("copies", epochs + drawn.cast("long"))
         .select("doc_id", "group.source", "size", "source_size", "target", "copies")
         .withColumn("taken", F.col("copies") * F.col("size"))
