@@ -5,6 +5,7 @@ that owner's repositories repeat it. Everything here is a DataFrame function, an
 of candidates leave the task that found them.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -126,7 +127,8 @@ def _candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         for number, rule in enumerate(rules)
     ]
     value = F.col("match.value")
-    varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DISTINCT_CHARACTERS
+    unused = F.call_function("translate", F.lit(string.printable), value, F.lit(""))
+    varied = len(string.printable) - F.length(unused) >= _MIN_DISTINCT_CHARACTERS
     so_far = Window.partitionBy("doc_id", "rule").orderBy("number")
     return (
         texts.select(*holder, "text", *values)

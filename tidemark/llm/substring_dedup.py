@@ -38,6 +38,7 @@ _OUTLINE = (
     "doc_id long, offset int, size int, digest binary, "
     "segments array<struct<anchor: long, recurs: boolean, start: int, length: int>>"
 )
+_SEGMENT = "doc_id long, offset int, anchor long, crowded boolean, data binary"
 _SHARD = (
     "bucket long, preceding binary, heads array<int>, lengths array<int>, "
     "places array<struct<string: int, doc_id: long, offset: int>>"
@@ -145,17 +146,26 @@ def _cut_shared_segments(
         .groupBy(*_PIECE)
         .agg(F.collect_list(F.struct("anchor", "crowded", "start", "length")).alias("segments"))
     )
-    return (
-        pieces.join(wanted, _PIECE)
-        .select(*_PIECE, "data", F.inline("segments"))
-        .selectExpr(
-            "doc_id",
-            "offset + start AS offset",
-            "anchor",
-            "crowded",
-            "substring(data, start + 1, length) AS data",
+    return pieces.join(wanted, _PIECE).mapInArrow(_slice_segments, _SEGMENT)
+
+
+def _slice_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per listed segment. Spark's `substring` would copy the whole piece for each."""
+    for batch in arrays.slices(batches, "data"):
+        listed, pieces = batch["segments"], batch["data"].to_pylist()
+        rows = arrays.owners(listed.offsets.to_numpy())
+        anchors, crowded, starts, lengths = listed.flatten().flatten()
+        spans = zip(rows.tolist(), starts.to_numpy().tolist(), lengths.to_numpy().tolist())
+        data = [pieces[row][start : start + length] for row, start, length in spans]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "offset": pc.add(batch["offset"].take(rows), starts),
+                "anchor": anchors,
+                "crowded": crowded,
+                "data": pa.array(data, pa.binary()),
+            }
         )
-    )
 
 
 def _outline(
