@@ -15,6 +15,7 @@ from tidemark.session import scoped_settings
 from tidemark.storage import Folder, work_folder
 
 _DELIVERY = "delivery"
+_WIDTH = "spark.sql.shuffle.partitions"
 _BYTES_PER_STATE_PARTITION = 2**30
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,7 +63,7 @@ def launch(
     """
     spark = progress.spark
     settings = _STATE_STORE | (_LOCAL_PROGRESS if progress.is_local else {})
-    width = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    width = {_WIDTH: str(state_partitions)} if state_partitions else {}
     writer = writer.option("checkpointLocation", progress.path)
     with scoped_settings(spark, settings), scoped_settings(spark, width, override=True):
         return writer.trigger(**trigger or {"availableNow": True}).start()
@@ -98,7 +99,8 @@ def replay(job: StreamJob, *tables: tuple[DataFrame, str], deliveries: int = 3)
 
     Each table comes with an integer column that says in which order its rows arrived, by which it
     is cut into about equal `deliveries`. For each, the job starts from its saved progress, is shown
-    one more delivery, catches up and stops. The state is made as wide as the tables need.
+    one more delivery, catches up and stops. Unless the session sets its shuffle partitions, the
+    state is made as wide as the tables need.
     """
     inboxes = [(_land(rows, arrival, deliveries), rows.schema) for rows, arrival in tables]
     spark = tables[0][0].sparkSession
@@ -109,7 +111,9 @@ def replay(job: StreamJob, *tables: tuple[DataFrame, str], deliveries: int = 3)
         streams = [
             landed_files(inbox.spark, f"{inbox.path}/{shown}", schema) for inbox, schema in inboxes
         ]
-        await_all(job.start(*streams, state_partitions=width))
+        with scoped_settings(spark, {_WIDTH: str(width)}):
+            queries = job.start(*streams)
+        await_all(queries)
     return job.read()
 
 
