@@ -244,9 +244,9 @@ def running_balances(log: DataFrame, spec: TableSpec, owner: str, amount: str) -
             before.{owner}, false, IF(before.live, -1, 0), before.{amount},
             {owner}, true, IF(live, 1, 0), {amount}
         ) AS ({owner}, is_own, sign, {amount})""",
-    ).where("is_own OR sign <> 0")
-    order = [*COMMIT_ORDER, "is_own"]
-    balances = Sequences(log.withColumn("is_own", F.lit(True)), [owner], order).scan(
+    )
+    bookings = materialize(bookings.where("is_own OR sign <> 0"))
+    balances = Sequences(bookings, [owner], [*COMMIT_ORDER, "is_own"]).scan(
         bookings,
         live_rows=running_sum("sign"),
         live_amount=running_sum(F.col(amount) * F.col("sign").cast("decimal(1,0)")),
