@@ -62,6 +62,15 @@ def test_scores_are_calibrated_and_rejection_raises_precision(spark, model):
     assert len(seeds) / 2 < len(accepted) < len(seeds) and sum(accepted) / len(accepted) > accuracy
 
 
+@pytest.mark.parametrize("wrong_in_100", [3, 30])
+def test_noisy_labels_do_not_make_the_model_reject_clean_texts(spark, wrong_in_100):
+    docs = labelled(spark, range(1500), 60)
+    swapped = F.when(docs.lang == "north", "south").otherwise("north")
+    is_wrong = F.pmod(F.hash("doc_id"), F.lit(100)) < wrong_in_100
+    noisy = docs.withColumn("lang", F.when(is_wrong, swapped).otherwise(docs.lang))
+    assert identify_languages(docs, train_language_model(noisy)).where("rejected").count() <= 15
+
+
 def test_the_sample_is_bounded_and_keeps_a_rare_language(spark):
     docs = labelled(spark, [*range(0, 2000, 2), 1, 3, 5], 100)
     sample = language_id._sample(docs, Training(max_rows=40, excerpt_chars=50)).to_pylist()

@@ -35,8 +35,11 @@ class Training:
 
     The sample holds at most `max_rows` documents, shared evenly by the languages, and of each an
     excerpt of at most `excerpt_chars` from a place that its id picks. The model has `buckets`
-    times `dimensions` weights, whatever the corpus. Its rejections are calibrated so that a share
-    `precision` of the accepted texts is labelled rightly.
+    times `dimensions` weights, whatever the corpus.
+
+    A text needs a calibrated score of `min_score`. If that would reject more than a share
+    `max_false_rejections` of the calibration texts that the model gets right, as with noisy labels
+    or kindred languages, the limit is lowered until it does not.
     """
 
     max_rows: int = 4000
@@ -45,7 +48,8 @@ class Training:
     dimensions: int = 16
     epochs: int = 3
     learning_rate: float = 1.0
-    precision: float = 0.99
+    min_score: float = 0.65
+    max_false_rejections: float = 0.01
     seed: int = 0
 
 
@@ -93,7 +97,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     model = LanguageModel(tuple(languages), *weights)
     if not aside.any():
         return model
-    return _calibrate(model, *_examples(excerpts[aside], labels[aside]), training.precision)
+    return _calibrate(model, *_examples(excerpts[aside], labels[aside]), training)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -212,7 +216,7 @@ def _descend(
 
 
 def _calibrate(
-    model: LanguageModel, texts: pa.Array, labels: np.ndarray, precision: float
+    model: LanguageModel, texts: pa.Array, labels: np.ndarray, training: Training
 ) -> LanguageModel:
     """Fit the temperature by likelihood, then set both limits, on texts not used in training."""
     logits, familiarity, _ = model.judge(texts)
@@ -223,15 +227,11 @@ def _calibrate(
         np.geomspace(0.05, 20, 61),
         key=lambda value: -(targets * np.log(_softmax(logits / value) + 1e-300)).sum(),
     )
-    scores = _softmax(logits / temperature).max(axis=1).round(6)
-    order = np.argsort(-scores, kind="stable")
-    right_so_far = np.cumsum((logits.argmax(axis=1) == labels)[order])
-    precise = np.flatnonzero(right_so_far >= precision * np.arange(1, len(order) + 1))
-    # A calibrated score of `precision` is good enough, even if some of the labels are wrong.
-    min_score = min(scores[order[precise[-1]]], precision) if len(precise) else precision
+    right = _softmax(logits / temperature).max(axis=1)[logits.argmax(axis=1) == labels]
+    attainable = np.quantile(right, training.max_false_rejections) if len(right) else 0.0
     return replace(
         model,
         temperature=float(temperature),
-        min_score=float(min_score),
-        min_familiarity=float(np.quantile(familiarity, 0.01) / 2),
+        min_score=min(training.min_score, float(attainable)),
+        min_familiarity=float(np.quantile(familiarity, training.max_false_rejections) / 2),
     )
