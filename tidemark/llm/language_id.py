@@ -115,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(**shared.value)
         names = np.array(model.languages or (UNDETERMINED,), object)
-        for batch in arrays.slices(batches, size=1 << 22):
+        for batch in arrays.slices(batches, size=1 << 20):
             logits, familiarity, has_letters = model.judge(batch["text"])
             scores = _softmax(logits).max(axis=1).round(6) * (has_letters & bool(model.languages))
             accepted = (scores >= model.min_score) & (familiarity >= model.min_familiarity)
