@@ -27,6 +27,8 @@ def slices(
             part = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
             for start, end in pairwise([*np.flatnonzero(changes(part)), batch.num_rows]):
                 yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and would otherwise sit idle on Arrow's freed memory.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,8 @@ from tidemark.storage import Folder, materialize
 SALTS = 1024
 
 _STAGE_SETTINGS = {
+    # An Arrow batch is held several times over, outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
