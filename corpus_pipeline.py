@@ -31,7 +31,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep the smallest id. Texts without words all stay."""
-    return without(docs, JaccardJoin().classes(docs).where("doc_id <> class_id"))
+    return without(docs, JaccardJoin().membership(docs).where("doc_id <> class_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,12 +33,16 @@ def brute_force(texts):
     return {n: {"class_id": min(classes[n]), "n_links": links[n]} for n in texts}
 
 
-def variants(count):
+def brute_force_membership(texts):
+    return {n: {"class_id": row["class_id"]} for n, row in brute_force(texts).items()}
+
+
+def variants(count, edits=(0, 3)):
     """Near copies of one text, many of whose pairs lie close to the threshold."""
     rng, words = random.Random(1), prose("base", 150).split()
     for _ in range(count):
         edited = list(words)
-        for at in rng.sample(range(150), rng.randint(0, 3)):
+        for at in rng.sample(range(150), rng.randint(*edits)):
             edited[at] += "x"
         yield " ".join(edited)
 
@@ -62,7 +66,9 @@ def test_odd_texts_and_the_exact_threshold(spark):
             -2,
         )
     )
-    assert by_id(JaccardJoin().classes(made_odd(documents(spark, texts)))) == brute_force(texts)
+    docs = made_odd(documents(spark, texts))
+    assert by_id(JaccardJoin().classes(docs)) == brute_force(texts)
+    assert by_id(JaccardJoin().membership(docs)) == brute_force_membership(texts)
 
 
 @pytest.mark.parametrize("limits", [{}, {"texts_per_block": 16}, {"grams_per_block": 3000}])
@@ -71,6 +77,35 @@ def test_tiles_count_every_link_of_a_large_group_once(spark, limits):
     assert by_id(JaccardJoin(**limits).classes(documents(spark, texts))) == brute_force(texts)
 
 
+@pytest.fixture
+def texts_sent(monkeypatch):
+    """For each pass of verification, how many texts went to its tiles."""
+    sent, link = [], JaccardJoin._link
+
+    def counting(self, tiles):
+        sent.append(sum(row["count"] for row in tiles.count().collect()))
+        return link(self, tiles)
+
+    monkeypatch.setattr(JaccardJoin, "_link", counting)
+    return sent
+
+
+def test_membership_finds_the_rare_links_that_neighbouring_blocks_miss(spark, texts_sent):
+    texts = dict(enumerate(variants(160, edits=(3, 4))))
+    found = by_id(JaccardJoin(texts_per_block=6).membership(documents(spark, texts)))
+    assert found == brute_force_membership(texts)
+    assert 10 < len({row["class_id"] for row in found.values()}) < 150 and len(texts_sent) == 2
+
+
+def test_membership_of_a_large_group_of_near_copies_takes_linear_work(spark, texts_sent):
+    for count in (200, 800):
+        texts = {n: f"{prose('base', 150)} page{n}" for n in range(count)}
+        found = JaccardJoin(texts_per_block=16).membership(documents(spark, texts))
+        assert by_id(found) == dict.fromkeys(texts, {"class_id": 0})
+    small, large = texts_sent
+    assert large < 5 * small
+
+
 def test_pairs_between_representatives_stand_for_all_links(spark):
     texts = dict(enumerate(variants(50)))
     links, members = JaccardJoin(texts_per_block=16).pairs(documents(spark, texts))
@@ -82,6 +117,7 @@ def test_pairs_between_representatives_stand_for_all_links(spark):
 
 def test_no_documents(spark):
     assert JaccardJoin().classes(documents(spark, {})).count() == 0
+    assert JaccardJoin().membership(documents(spark, {})).count() == 0
 
 
 def test_the_job_on_realistic_documents(spark):

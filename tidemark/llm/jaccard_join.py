@@ -6,6 +6,9 @@
    every two blocks make a *tile*, so that no task holds more than two blocks.
 3. A tile compares the full n-gram sets of its texts. A pair belongs to the first band in which it
    collides, so it is judged exactly once and candidate pairs never become rows.
+
+Counting links takes every tile. Finding the classes alone does not, as two texts that are already
+connected need no comparison.
 """
 
 import math
@@ -17,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays
@@ -26,6 +29,7 @@ from tidemark.operators.components import connected_components
 from tidemark.storage import Folder, scratch_folder
 
 _SIGNATURE = "doc_id long, wording binary, grams long, bands array<long>"
+_LINKED = "representative long, leader long, links long"
 _MATRIX_CELLS = 1 << 22
 
 
@@ -68,19 +72,12 @@ class JaccardJoin:
 
         A class is all that chains of links connect, and its id is its smallest `doc_id`.
         """
+        texts = texts_of(docs)
         with scratch_folder(docs.sparkSession) as scratch:
-            members, tiles = self._prepare(docs, scratch)
-            linked = tiles.applyInArrow(
-                lambda tile: self._summarise(tile), "representative long, leader long, links long"
-            )
-            linked = stage(linked, scratch)
-            parts = connected_components(linked.selectExpr("representative AS a", "leader AS b"))
-            smallest = parts.groupBy("component").agg(F.min("node").alias("class_id"))
-            classed = salted_join(parts, smallest, "component", ["node"]).selectExpr(
-                "node AS representative", "class_id"
-            )
+            members, placed = self._prepare(texts, scratch)
+            linked = stage(self._link(_all_tiles(texts, placed)), scratch)
             links = linked.groupBy("representative").agg(F.sum("links").alias("links"))
-            found = stage(links.join(classed, "representative"), scratch)
+            found = stage(links.join(_connect(linked), "representative"), scratch)
             return stage(
                 salted_join(members, found, "representative", ["doc_id"], "left").selectExpr(
                     "doc_id",
@@ -89,21 +86,43 @@ class JaccardJoin:
                 )
             )
 
+    def membership(self, docs: DataFrame) -> DataFrame:
+        """The `doc_id` and `class_id` of `classes`, without the quadratic cost of counting links.
+
+        Each block first meets only its two neighbours, which connects a group of near copies in
+        linear time. The *strays* that this leaves outside their bucket's largest class then meet
+        the whole bucket, so a pair is skipped only if it is known to be in one class.
+        """
+        texts = texts_of(docs)
+        with scratch_folder(docs.sparkSession) as scratch:
+            members, placed = self._prepare(texts, scratch)
+            linked = stage(self._link(_neighbour_tiles(texts, placed)), scratch)
+            classed = stage(_connect(linked), scratch)
+            unsettled = stage(self._unsettled(placed, classed, scratch), scratch)
+            if not unsettled.isEmpty():
+                further = stage(self._link(_stray_tiles(texts, unsettled)), scratch)
+                classed = stage(_connect(linked.unionByName(further)), scratch)
+            return stage(
+                salted_join(members, classed, "representative", ["doc_id"], "left").selectExpr(
+                    "doc_id", "coalesce(class_id, representative) AS class_id"
+                )
+            )
+
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Links between representatives (`a` < `b`, `jaccard`), and each `doc_id`'s representative.
 
         A large group of near copies has quadratically many links; `classes` only counts them.
         """
+        texts = texts_of(docs)
         with scratch_folder(docs.sparkSession) as scratch:
-            members, tiles = self._prepare(docs, scratch)
-            links = tiles.applyInArrow(
+            members, placed = self._prepare(texts, scratch)
+            links = _all_tiles(texts, placed).applyInArrow(
                 lambda tile: self._list_links(tile), "a long, b long, jaccard double"
             )
             return stage(links), stage(members.drop("copies"))
 
-    def _prepare(self, docs: DataFrame, scratch: Folder):
-        """Each document's `representative` and number of `copies`, and the texts by tile."""
-        texts = texts_of(docs)
+    def _prepare(self, texts: DataFrame, scratch: Folder) -> tuple[DataFrame, DataFrame]:
+        """Each document's `representative` and `copies`, and the representatives' `buckets`."""
         signatures = stage(texts.mapInArrow(lambda rows: self._sign(rows), _SIGNATURE), scratch)
         wordings = signatures.select("doc_id", "wording")
         firsts = wordings.groupBy("wording").agg(
@@ -118,16 +137,7 @@ class JaccardJoin:
             scratch,
         )
         placed = representatives.join(self._buckets(representatives, scratch), "doc_id")
-        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        tiles = (
-            texts.join(stage(placed, scratch), "doc_id")
-            .select("doc_id", "text", "copies", "bands", F.inline("buckets"))
-            .withColumn("block", F.pmod(F.xxhash64("doc_id", "bucket"), F.col("blocks")))
-            .withColumn("other", other)
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .drop("blocks", "other")
-        )
-        return members, tiles.groupBy("bucket", "low", "high")
+        return members, stage(placed, scratch)
 
     def _buckets(self, representatives: DataFrame, scratch: Folder) -> DataFrame:
         """Per `doc_id`, the `buckets` in which it has company, with their numbers of `blocks`.
@@ -137,9 +147,6 @@ class JaccardJoin:
         entries = representatives.select(
             "doc_id", "grams", F.posexplode("bands").alias("band", "bucket")
         )
-        load = F.greatest(
-            F.col("texts") / self.texts_per_block, F.col("grams") / self.grams_per_block
-        )
         # Staged, so that adaptive execution may split the join below on a large bucket.
         buckets = stage(
             entries.groupBy("band", "bucket")
@@ -152,7 +159,7 @@ class JaccardJoin:
             .where("texts > 1")
             .groupBy("texts", "grams", "first", "members")
             .agg(F.min_by("bucket", "band").alias("bucket"))
-            .select("bucket", F.least(F.ceil(load), F.col("texts")).alias("blocks")),
+            .select("bucket", self._blocks(F.col("texts"), F.col("grams")).alias("blocks")),
             scratch,
         )
         return (
@@ -161,6 +168,48 @@ class JaccardJoin:
             .agg(F.collect_list(F.struct("band", "bucket", "blocks")).alias("buckets"))
         )
 
+    def _unsettled(self, placed: DataFrame, classed: DataFrame, scratch: Folder) -> DataFrame:
+        """Like `placed`, but only the `buckets` that have several blocks and several classes.
+
+        They gain the number of `stray_blocks`, and whether this text `is_stray` there.
+        """
+        entries = stage(
+            placed.select("doc_id", "grams", F.inline("buckets"))
+            .where("blocks > 1")
+            .join(classed.withColumnRenamed("representative", "doc_id"), "doc_id", "left")
+            .withColumn("class_id", F.coalesce("class_id", "doc_id")),
+            scratch,
+        )
+        stray_blocks = self._blocks(F.expr("texts - main.texts"), F.expr("grams - main.grams"))
+        mixed = (
+            entries.groupBy("bucket", "class_id")
+            .agg(F.count("*").alias("texts"), F.sum("grams").alias("grams"))
+            .groupBy("bucket")
+            .agg(
+                F.max(F.struct("texts", "grams", "class_id")).alias("main"),
+                F.sum("texts").alias("texts"),
+                F.sum("grams").alias("grams"),
+            )
+            .where("texts > main.texts")
+            .select("bucket", "main", stray_blocks.alias("stray_blocks"))
+        )
+        place = F.struct("band", "bucket", "blocks", "stray_blocks", "is_stray")
+        return (
+            salted_join(entries, mixed, "bucket", ["doc_id"])
+            .withColumn("is_stray", F.expr("class_id <> main.class_id"))
+            .groupBy("doc_id")
+            .agg(F.collect_list(place).alias("buckets"))
+            .join(placed.drop("buckets"), "doc_id")
+        )
+
+    def _blocks(self, texts: Column, grams: Column) -> Column:
+        """The number of blocks that so many texts and n-grams fill."""
+        load = F.greatest(texts / self.texts_per_block, grams / self.grams_per_block)
+        return F.least(F.ceil(load), texts)
+
+    def _link(self, tiles: GroupedData) -> DataFrame:
+        return tiles.applyInArrow(lambda tile: self._summarise(tile), _LINKED)
+
     def _sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, rows = choose_banding(self.threshold, self.recall, self.max_hashes)
         seeds = arrays.mix(np.arange(1, bands * rows + 1, dtype=np.uint64) * arrays.GOLDEN)
@@ -234,6 +283,51 @@ class JaccardJoin:
         )
 
 
+def _connect(linked: DataFrame) -> DataFrame:
+    """Per linked `representative`, the smallest one that it is connected to as `class_id`."""
+    parts = connected_components(linked.selectExpr("representative AS a", "leader AS b"))
+    smallest = parts.groupBy("component").agg(F.min("node").alias("class_id"))
+    return salted_join(parts, smallest, "component", ["node"]).selectExpr(
+        "node AS representative", "class_id"
+    )
+
+
+def _all_tiles(texts: DataFrame, placed: DataFrame) -> GroupedData:
+    """Every block meets every block of its bucket."""
+    return _tiles(texts, placed, _dealt("blocks"), F.expr("sequence(0, blocks - 1)"))
+
+
+def _neighbour_tiles(texts: DataFrame, placed: DataFrame) -> GroupedData:
+    """Every block meets the two beside it in a ring. A bucket's only block meets itself."""
+    beside = F.expr("array(pmod(block - 1, blocks), pmod(block + 1, blocks))")
+    return _tiles(texts, placed, _dealt("blocks"), F.array_distinct(beside))
+
+
+def _stray_tiles(texts: DataFrame, unsettled: DataFrame) -> GroupedData:
+    """The strays fill the first blocks, which meet all blocks. The others meet only those."""
+    is_stray, first = F.col("is_stray"), F.col("stray_blocks")
+    block = F.when(is_stray, _dealt("stray_blocks")).otherwise(first + _dealt("blocks"))
+    met = F.when(is_stray, first + F.col("blocks")).otherwise(first)
+    return _tiles(texts, unsettled, block, F.sequence(F.lit(0), met - 1))
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "bucket"), F.col(blocks))
+
+
+def _tiles(texts: DataFrame, placed: DataFrame, block: Column, others: Column) -> GroupedData:
+    """In each of its buckets, send a text to the tiles of its `block` and each of the `others`."""
+    return (
+        texts.join(placed, "doc_id")
+        .select("doc_id", "text", "copies", "bands", F.inline("buckets"))
+        .withColumn("block", block)
+        .withColumn("other", F.explode(others))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("doc_id", "text", "copies", "bands", "band", "bucket", "block", "low", "high")
+        .groupBy("bucket", "low", "high")
+    )
+
+
 def _overlaps(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of distinct n-grams, and how many every two different texts share."""
     count = len(bounds) - 1
