@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, made_odd, prose, supplied, supplied_rows
+from tests.support import plan_of
 from tidemark.llm import mixing, queries
-from tidemark.llm.mixing import apply_mix, plan_mix
+from tidemark.llm.mixing import apply_mix, plan_mix, weights_in_turn
+from tidemark.operators.sequences import MIN_SEGMENT_ROWS
 
 
 def water_fill(sizes, weights, budget, epochs):
@@ -67,6 +69,16 @@ def test_odd_texts_and_sources(spark):
     ]
 
 
+def test_many_sources_are_ranked_by_several_tasks(session_with):
+    spark = session_with({MIN_SEGMENT_ROWS: 50})
+    names = sorted(f"{first}{n}" for first in ("Z", "a", '"', "é", "\uffee", "😀") for n in range(99))
+    names.append(None)
+    sources = spark.createDataFrame([(name,) for name in reversed(names)], "source string")
+    weighed = weights_in_turn([3, 1, 2])(sources).select("source", "weight")
+    assert dict(weighed.collect()) == dict(zip(names, cycle([3, 1, 2])))
+    assert "hashpartitioning(_segment" in plan_of(weighed)
+
+
 def test_documents_are_taken_in_key_order_whatever_the_partitioning(spark):
     docs = spark.range(3000).selectExpr(
         "id AS doc_id", "'' AS text", "'web' AS source", "id % 7 AS tokens", "1 + id % 2 * 8 grade"
@@ -89,8 +101,9 @@ def test_unweighted_sources_get_nothing_and_unusable_qualities_come_last(spark):
     docs = spark.createDataFrame(
         [*rows, (8, "word", "other", 1.0)], "doc_id long, text string, source string, q double"
     )
-    plan = by_id(plan_mix(docs, {None: 1.0}, budget_share=4 / 9, quality="q"))
-    assert [plan[n]["copies"] for n in range(9)] == [0, 0, 0, 0, 1, 1, 1, 1, 0]
+    for weights in ({None: 1.0}, {None: 1.0, "other": math.nan}):
+        plan = by_id(plan_mix(docs, weights, budget_share=4 / 9, quality="q"))
+        assert [plan[n]["copies"] for n in range(9)] == [0, 0, 0, 0, 1, 1, 1, 1, 0]
 
 
 def test_no_documents(spark):

@@ -6,20 +6,21 @@ until their sizes add up to what is left.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import one_row_per_id, stage, texts_of
 from tidemark.operators.keyed import broadcast_if_few
+from tidemark.operators.sequences import Sequences, running_sum
 
 ROWS_PER_KEY_RANGE = 100_000
 
 _MIN_RANGES_PER_UNIT = 64
 _LEAST_QUALITY, _MOST_QUALITY = 1e-100, 1e100
 
-Weights = Mapping[str | None, float] | Callable[[Column], Column]
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 
 def word_count(text: Column | str) -> Column:
@@ -27,6 +28,22 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
 
 
+def weights_in_turn(pattern: Sequence[float]) -> Weights:
+    """Deal a repeating pattern of weights to the sources, by their names' code points, null last.
+
+    Many sources, such as the hosts of a crawl, are ranked in segments and not by a single task.
+    """
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        sources = sources.withColumn("unnamed", F.isnull("source"))
+        by_name = Sequences(sources, [], ["unnamed", "source"])
+        ranked = by_name.scan(sources, place=running_sum(F.lit(1)))
+        turn = ((F.col("place") - 1) % len(pattern)).cast("int")
+        return ranked.withColumn("weight", F.get(F.lit([*pattern]), turn))
+
+    return weigh
+
+
 def plan_mix(
     docs: DataFrame,
     weights: Weights,
@@ -40,10 +57,10 @@ def plan_mix(
     """Decide how many `copies` of each document the mix takes.
 
     The sources, named in the column `source`, share `budget_share` times the sum of all sizes by
-    their `weights`: a mapping, or an expression over the table of distinct source names. No target
-    exceeds `max_epochs` times its source; the excess goes to the others, again by weight. `size`
-    defaults to the text's `word_count` and `quality` to 1. Documents are taken whole, so a source
-    misses its target by half a document at most.
+    their `weights`: a mapping, or a function that adds `weight` to a table with one row per
+    `source`. No target exceeds `max_epochs` times its source; the excess goes to the others, again
+    by weight. `size` defaults to the text's `word_count` and `quality` to 1. Documents are taken
+    whole, so a source misses its target by half a document at most.
 
     Returns `doc_id`, `source`, `size`, `source_size`, `target`, `copies` and `taken`, their total
     size. Null is a source like any other, and a source without a positive weight gets nothing. A
@@ -97,12 +114,14 @@ def _log_key(doc_id: Column, quality: Column, seed: int) -> Column:
 
 def _targets(rows: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
     """Per source: `source_rows`, `source_size` and `target`."""
-    weight = _weight(F.col("group.source"), weights).cast("double")
-    sources = stage(
+    totals = stage(
         rows.groupBy("group")
         .agg(F.count("*").alias("source_rows"), F.sum("size").alias("source_size"))
-        .withColumn("weight", F.greatest(weight, F.lit(0.0)))
+        .withColumn("source", F.col("group.source"))
     )
+    weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
+    weighed = _weigh(totals, weights).withColumn("weight", weight)
+    sources = stage(weighed.select("group", "source_rows", "source_size", "weight"))
     limit = F.col("source_size") * float(max_epochs)
     per_weight, full_sources = 0.0, -1
     while True:
@@ -117,12 +136,13 @@ def _targets(rows: DataFrame, weights: Weights, share: float, max_epochs: float)
         per_weight, full_sources = sums.budget / sums.weight, sums.full_sources
 
 
-def _weight(source: Column, weights: Weights) -> Column:
+def _weigh(sources: DataFrame, weights: Weights) -> DataFrame:
     if callable(weights):
-        return weights(source)
+        return weights(sources)
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     table = F.map_from_arrays(F.lit([*named]).cast("array<string>"), F.lit([*named.values()]))
-    return F.when(source.isNull(), weights.get(None)).otherwise(F.try_element_at(table, source))
+    unnamed = F.when(F.isnull("source"), weights.get(None))
+    return sources.withColumn("weight", unnamed.otherwise(F.try_element_at(table, "source")))
 
 
 def _with_size_before(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import warc
@@ -16,7 +16,7 @@ from tidemark.llm.exact_dedup import find_exact_duplicates
 from tidemark.llm.jaccard_join import JaccardJoin
 from tidemark.llm.language_id import identify_languages, train_language_model
 from tidemark.llm.license_scan import scan_licenses
-from tidemark.llm.mixing import plan_mix
+from tidemark.llm.mixing import plan_mix, weights_in_turn
 from tidemark.llm.secret_scan import find_secrets
 from tidemark.llm.substring_dedup import remove_repeats
 from tidemark.storage import scratch_folder
@@ -40,14 +40,10 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
     Prose is preferred to symbols: a text's quality is its share of letters and white space.
     """
-
-    def weight(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.get(F.lit(list(SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS))
-
+    weights = weights_in_turn(SOURCE_WEIGHTS)
     prose = F.length(F.regexp_replace("text", r"[^\p{L}\s]+", ""))
     quality = F.try_divide(prose, F.length("text"))
-    return plan_mix(docs, weight, budget_share=1.5, max_epochs=2, quality=quality)
+    return plan_mix(docs, weights, budget_share=1.5, max_epochs=2, quality=quality)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
