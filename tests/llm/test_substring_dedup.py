@@ -93,6 +93,17 @@ def test_no_anchor_brings_more_segments_than_its_limit(spark, folder):
     assert max(row["count"] for row in segments.groupBy("anchor").count().collect()) <= 20
 
 
+def test_copies_of_a_frequent_segment_are_dealt_over_shards_and_still_meet(spark):
+    copies = spark.range(4000).selectExpr("id AS doc_id", "0 AS offset", "4000 uses", "X'61' data")
+    shards = copies.groupBy(substring_dedup._shard(250)).count().collect()
+    assert max(row["count"] for row in shards) < 350
+
+    rng, passage = random.Random(0), prose("hot", 50)
+    texts = {n: f"{prose(n, 9)}{passage[rng.randrange(99) :]}{prose(-n, 9)}" for n in range(1, 60)}
+    found = remove_repeats(documents(spark, texts), segments_per_bucket=4)
+    assert by_id(found) == brute_force(texts, 200)
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, {})).count() == 0
 

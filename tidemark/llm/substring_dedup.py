@@ -22,7 +22,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays, bwt
@@ -38,7 +38,7 @@ _OUTLINE = (
     "doc_id long, offset int, size int, digest binary, "
     "segments array<struct<anchor: long, recurs: boolean, start: int, length: int>>"
 )
-_SEGMENT = "doc_id long, offset int, anchor long, crowded boolean, data binary"
+_SEGMENT = "doc_id long, offset int, anchor long, uses long, data binary"
 _SHARD = (
     "bucket long, preceding binary, heads array<int>, lengths array<int>, "
     "places array<struct<string: int, doc_id: long, offset: int>>"
@@ -73,8 +73,8 @@ def remove_repeats(
         buckets = segments.count() // segments_per_bucket + 1
         repeats = (
             segments.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
-            .withColumn("shard", F.pmod(F.xxhash64("data"), F.lit(SHARDS_PER_BUCKET)))
-            .drop("anchor")
+            .withColumn("shard", _shard(segments_per_bucket / SHARDS_PER_BUCKET))
+            .drop("anchor", "uses")
             .groupBy("bucket", "shard")
             .applyInArrow(lambda shard: _transform_shard(shard), _SHARD)
             .groupBy("bucket")
@@ -88,6 +88,16 @@ def remove_repeats(
     return texts.join(spans, "doc_id", "left").mapInArrow(_cut_out, _RESULT)
 
 
+def _shard(segments_per_shard: float) -> Column:
+    """Equal segments share a shard, which transforms them once, unless they could overfill it.
+
+    The segments of so frequent an anchor are dealt by their place, over as many shards as needed.
+    """
+    needed = F.ceil(F.col("uses") / segments_per_shard)
+    dealt_by = F.when(needed > 1, F.xxhash64(*_PIECE)).otherwise(F.xxhash64("data"))
+    return F.pmod(dealt_by, F.greatest(needed, F.lit(SHARDS_PER_BUCKET)))
+
+
 def _divide(
     texts: DataFrame, window: int, limit: int, scratch: Folder
 ) -> tuple[DataFrame, DataFrame]:
@@ -105,10 +115,10 @@ def _divide(
         copied = stage(_identical_pieces(outlines), scratch)
         copies.append(copied.selectExpr("doc_id", "offset AS start", "offset + size AS end"))
         distinct = outlines.join(copied.where("NOT is_first"), _PIECE, "left_anti")
-        cut = stage(_cut_shared_segments(pieces, distinct, limit, scratch), scratch)
+        cut = stage(_cut_shared_segments(pieces, distinct, scratch), scratch)
         # The last pieces are distinct single windows, which nothing can divide further.
-        crowded = F.col("crowded") & F.lit(number < len(anchor_lengths))
-        segments.append(cut.where(~crowded).drop("crowded"))
+        crowded = (F.col("uses") > limit) & F.lit(number < len(anchor_lengths))
+        segments.append(cut.where(~crowded))
         pieces = cut.where(crowded).select(*_PIECE, "data")
         if pieces.isEmpty():
             break
@@ -128,23 +138,20 @@ def _identical_pieces(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _cut_shared_segments(
-    pieces: DataFrame, outlines: DataFrame, limit: int, scratch: Folder
-) -> DataFrame:
-    """The segments whose anchor occurs more than once, with their bytes."""
+def _cut_shared_segments(pieces: DataFrame, outlines: DataFrame, scratch: Folder) -> DataFrame:
+    """The segments whose anchor has two or more `uses`, with their bytes."""
     segments = outlines.select(*_PIECE, F.inline("segments"))
     # Staged, so that adaptive execution may split the join below on a frequent anchor.
     shared = stage(
         segments.groupBy("anchor")
         .agg(F.sum(F.col("recurs").cast("int") + 1).alias("uses"))
-        .where("uses > 1")
-        .select("anchor", (F.col("uses") > limit).alias("crowded")),
+        .where("uses > 1"),
         scratch,
     )
     wanted = (
         segments.join(shared, "anchor")
         .groupBy(*_PIECE)
-        .agg(F.collect_list(F.struct("anchor", "crowded", "start", "length")).alias("segments"))
+        .agg(F.collect_list(F.struct("anchor", "uses", "start", "length")).alias("segments"))
     )
     return pieces.join(wanted, _PIECE).mapInArrow(_slice_segments, _SEGMENT)
 
@@ -154,7 +161,7 @@ def _slice_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in arrays.slices(batches, "data"):
         listed, pieces = batch["segments"], batch["data"].to_pylist()
         rows = arrays.owners(listed.offsets.to_numpy())
-        anchors, crowded, starts, lengths = listed.flatten().flatten()
+        anchors, uses, starts, lengths = listed.flatten().flatten()
         spans = zip(rows.tolist(), starts.to_numpy().tolist(), lengths.to_numpy().tolist())
         data = [pieces[row][start : start + length] for row, start, length in spans]
         yield pa.record_batch(
@@ -162,7 +169,7 @@ def _slice_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 "doc_id": batch["doc_id"].take(rows),
                 "offset": pc.add(batch["offset"].take(rows), starts),
                 "anchor": anchors,
-                "crowded": crowded,
+                "uses": uses,
                 "data": pa.array(data, pa.binary()),
             }
         )
