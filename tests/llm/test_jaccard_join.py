@@ -3,7 +3,10 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, made_odd, prose, supplied, supplied_texts
 from tidemark.llm import queries
@@ -106,6 +109,33 @@ def test_membership_of_a_large_group_of_near_copies_takes_linear_work(spark, tex
     assert large < 5 * small
 
 
+def test_counting_the_links_of_a_large_group_of_near_copies_takes_linear_work(spark, texts_sent):
+    words = prose("base", 150).split()
+    for count in (200, 800):
+        texts = {
+            n: " ".join([*words[: n % 150], f"page{n}", *words[n % 150 + 1 :]])
+            for n in range(count)
+        }
+        texts |= {-1: texts[0], -2: " ".join(words[:128]), -3: " ".join(words[:100])}
+        found = by_id(JaccardJoin(texts_per_block=16).classes(documents(spark, texts)))
+        assert found == brute_force(texts) and 0 < found[-2]["n_links"] < count
+    small, large = texts_sent
+    assert large < 5 * small
+
+
+@given(
+    st.lists(st.sets(st.integers(0, 24), max_size=4), min_size=1, max_size=8),
+    st.sampled_from([0.5, 0.8, 0.9, 1.0]),
+)
+def test_texts_close_to_a_centre_are_all_similar(differences, threshold):
+    sets = [set(range(20)) ^ difference for difference in differences]
+    texts = [" ".join(map(str, words)) for words in sets]
+    block = pa.table({"doc_id": range(len(sets)), "copies": [1] * len(sets), "text": texts})
+    close = JaccardJoin(ngram=1, threshold=threshold)._centre(block)["doc_id"].to_pylist()
+    for a, b in combinations(close, 2):
+        assert len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+
+
 def test_pairs_between_representatives_stand_for_all_links(spark):
     texts = dict(enumerate(variants(50)))
     links, members = JaccardJoin(texts_per_block=16).pairs(documents(spark, texts))

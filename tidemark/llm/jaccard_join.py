@@ -7,8 +7,9 @@
 3. A tile compares the full n-gram sets of its texts. A pair belongs to the first band in which it
    collides, so it is judged exactly once and candidate pairs never become rows.
 
-Counting links takes every tile. Finding the classes alone does not, as two texts that are already
-connected need no comparison.
+Tiles within a *group*, whose pairs are settled beforehand, are skipped. To count links, a group is
+a clique: texts so close to one set of n-grams that every two must be similar. To find the classes
+alone, it is enough that its texts are connected.
 """
 
 import math
@@ -30,6 +31,7 @@ from tidemark.storage import Folder, scratch_folder
 
 _SIGNATURE = "doc_id long, wording binary, grams long, bands array<long>"
 _LINKED = "representative long, leader long, links long"
+_CENTRED = "doc_id long, copies long, centre binary"
 _MATRIX_CELLS = 1 << 22
 
 
@@ -70,12 +72,16 @@ class JaccardJoin:
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per document: `doc_id`, `class_id` and `n_links`, the number of documents similar to it.
 
-        A class is all that chains of links connect, and its id is its smallest `doc_id`.
+        A class is all that chains of links connect, and its id is its smallest `doc_id`. Links
+        within a clique follow from its size, so only the *strays* outside a bucket's largest
+        clique meet the whole bucket.
         """
         texts = texts_of(docs)
         with scratch_folder(docs.sparkSession) as scratch:
             members, placed = self._prepare(texts, scratch)
-            linked = stage(self._link(_all_tiles(texts, placed)), scratch)
+            cliques = stage(self._cliques(texts, _in_large_buckets(placed), scratch), scratch)
+            unsettled = stage(self._unsettled(placed, cliques, "leader", scratch), scratch)
+            linked = stage(self._link(_stray_tiles(texts, unsettled)), scratch).unionByName(cliques)
             links = linked.groupBy("representative").agg(F.sum("links").alias("links"))
             found = stage(links.join(_connect(linked), "representative"), scratch)
             return stage(
@@ -90,7 +96,7 @@ class JaccardJoin:
         """The `doc_id` and `class_id` of `classes`, without the quadratic cost of counting links.
 
         Each block first meets only its two neighbours, which connects a group of near copies in
-        linear time. The *strays* that this leaves outside their bucket's largest class then meet
+        linear time. The strays that this leaves outside their bucket's largest class then meet
         the whole bucket, so a pair is skipped only if it is known to be in one class.
         """
         texts = texts_of(docs)
@@ -98,7 +104,8 @@ class JaccardJoin:
             members, placed = self._prepare(texts, scratch)
             linked = stage(self._link(_neighbour_tiles(texts, placed)), scratch)
             classed = stage(_connect(linked), scratch)
-            unsettled = stage(self._unsettled(placed, classed, scratch), scratch)
+            crowded = _in_large_buckets(placed)
+            unsettled = stage(self._unsettled(crowded, classed, "class_id", scratch), scratch)
             if not unsettled.isEmpty():
                 further = stage(self._link(_stray_tiles(texts, unsettled)), scratch)
                 classed = stage(_connect(linked.unionByName(further)), scratch)
@@ -122,7 +129,10 @@ class JaccardJoin:
             return stage(links), stage(members.drop("copies"))
 
     def _prepare(self, texts: DataFrame, scratch: Folder) -> tuple[DataFrame, DataFrame]:
-        """Each document's `representative` and `copies`, and the representatives' `buckets`."""
+        """Each document's `representative` and `copies`, and the representatives' `buckets`.
+
+        Every representative starts as a `group` of its own.
+        """
         signatures = stage(texts.mapInArrow(lambda rows: self._sign(rows), _SIGNATURE), scratch)
         wordings = signatures.select("doc_id", "wording")
         firsts = wordings.groupBy("wording").agg(
@@ -137,7 +147,7 @@ class JaccardJoin:
             scratch,
         )
         placed = representatives.join(self._buckets(representatives, scratch), "doc_id")
-        return members, stage(placed, scratch)
+        return members, stage(placed, scratch).withColumn("group", F.col("doc_id"))
 
     def _buckets(self, representatives: DataFrame, scratch: Folder) -> DataFrame:
         """Per `doc_id`, the `buckets` in which it has company, with their numbers of `blocks`.
@@ -165,38 +175,74 @@ class JaccardJoin:
         return (
             entries.join(buckets, "bucket")
             .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("band", "bucket", "blocks")).alias("buckets"))
+            .agg(F.collect_list(F.struct("blocks", "bucket", "band")).alias("buckets"))
         )
 
-    def _unsettled(self, placed: DataFrame, classed: DataFrame, scratch: Folder) -> DataFrame:
-        """Like `placed`, but only the `buckets` that have several blocks and several classes.
+    def _cliques(self, texts: DataFrame, crowded: DataFrame, scratch: Folder) -> DataFrame:
+        """Per `representative` in a clique: the clique's `leader`, and its `links` within it.
 
-        They gain the number of `stray_blocks`, and whether this text `is_stray` there.
+        A text goes to one block of its largest bucket. Blocks of the same near copies agree on
+        their centre, so the clique reaches across blocks and buckets, however many they are.
         """
-        entries = stage(
-            placed.select("doc_id", "grams", F.inline("buckets"))
-            .where("blocks > 1")
-            .join(classed.withColumnRenamed("representative", "doc_id"), "doc_id", "left")
-            .withColumn("class_id", F.coalesce("class_id", "doc_id")),
+        largest = F.array_max("buckets")["bucket"]
+        homes = crowded.select("doc_id", "copies", "grams", largest.alias("bucket"))
+        sizes = homes.groupBy("bucket").agg(
+            self._blocks(F.count("*"), F.sum("grams")).alias("blocks")
+        )
+        dealt = salted_join(homes, sizes, "bucket", ["doc_id"]).select(
+            "doc_id", "copies", "bucket", _dealt("blocks").alias("block")
+        )
+        blocks = texts.join(stage(dealt, scratch), "doc_id").groupBy("bucket", "block")
+        centred = stage(blocks.applyInArrow(lambda block: self._centre(block), _CENTRED), scratch)
+        cliques = centred.groupBy("centre").agg(
+            F.min("doc_id").alias("leader"), F.sum("copies").alias("documents")
+        )
+        return (
+            salted_join(centred, cliques, "centre", ["doc_id"])
+            .where("documents > copies")
+            .selectExpr("doc_id AS representative", "leader", "documents - copies AS links")
+        )
+
+    def _unsettled(
+        self, placed: DataFrame, settled: DataFrame, group: str, scratch: Folder
+    ) -> DataFrame:
+        """Like `placed`, with the `group` of each `settled` text, but only buckets of several.
+
+        A bucket has `main_blocks` for its largest group and `stray_blocks` for the texts of which
+        `is_stray` holds. If setting that group apart saves no block, all its texts are strays.
+        """
+        groups = settled.select(F.col("representative").alias("doc_id"), group)
+        placed = stage(
+            placed.join(groups, "doc_id", "left")
+            .withColumn("group", F.coalesce(group, "group"))
+            .drop(group),
             scratch,
         )
+        entries = placed.select("doc_id", "grams", "group", F.inline("buckets"))
         stray_blocks = self._blocks(F.expr("texts - main.texts"), F.expr("grams - main.grams"))
         mixed = (
-            entries.groupBy("bucket", "class_id")
+            entries.groupBy("bucket", "group")
             .agg(F.count("*").alias("texts"), F.sum("grams").alias("grams"))
             .groupBy("bucket")
             .agg(
-                F.max(F.struct("texts", "grams", "class_id")).alias("main"),
+                F.max(F.struct("texts", "grams", "group")).alias("main"),
                 F.sum("texts").alias("texts"),
                 F.sum("grams").alias("grams"),
             )
             .where("texts > main.texts")
             .select("bucket", "main", stray_blocks.alias("stray_blocks"))
         )
-        place = F.struct("band", "bucket", "blocks", "stray_blocks", "is_stray")
+        apart = F.col("stray_blocks") < F.col("blocks")
+        main_blocks = self._blocks(F.col("main.texts"), F.col("main.grams"))
+        place = F.struct(
+            "band",
+            "bucket",
+            "stray_blocks",
+            F.when(apart, main_blocks).otherwise(0).alias("main_blocks"),
+            (~apart | (F.col("group") != F.col("main.group"))).alias("is_stray"),
+        )
         return (
             salted_join(entries, mixed, "bucket", ["doc_id"])
-            .withColumn("is_stray", F.expr("class_id <> main.class_id"))
             .groupBy("doc_id")
             .agg(F.collect_list(place).alias("buckets"))
             .join(placed.drop("buckets"), "doc_id")
@@ -243,11 +289,27 @@ class JaccardJoin:
         words = arrays.split_words(texts, lambda character: not character.isspace())
         return arrays.word_ngrams(words, self.ngram)
 
+    def _centre(self, block: pa.Table) -> pa.Table:
+        """The texts close to a block's centre, the n-grams that most of them have, and its digest.
+
+        Two texts share at least the centre less what either is missing, and together they have at
+        most the centre and what either adds. That ratio is no lower than the worse of the two
+        texts would reach with a partner as far off as itself, which is the test applied here.
+        """
+        kinds, columns, texts = _incidence(*self._grams(block["text"].combine_chunks()))
+        is_central = 2 * np.bincount(columns) > len(block)
+        size, held = is_central.sum(), np.bincount(texts, is_central[columns])
+        missing, added = size - held, np.bincount(texts) - held
+        is_close = (size - 2 * missing) / (size + 2 * added) >= self.threshold
+        close = block.select(["doc_id", "copies"]).filter(is_close)
+        digest = blake2b(kinds[is_central], digest_size=16).digest()
+        return close.append_column("centre", pa.repeat(digest, len(close)))
+
     def _verify(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The links that this tile owns: two row numbers and the similarity of each."""
         band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
-        blocks = tile["block"].to_numpy()
-        owned = (blocks == low)[:, None] & (blocks == high)
+        blocks, groups = tile["block"].to_numpy(), tile["group"].to_numpy()
+        owned = (blocks == low)[:, None] & (blocks == high) & (groups[:, None] != groups)
         if low == high:
             owned = np.triu(owned, 1)
         bands = pc.list_flatten(tile["bands"]).to_numpy().reshape(len(blocks), -1)
@@ -292,6 +354,12 @@ def _connect(linked: DataFrame) -> DataFrame:
     )
 
 
+def _in_large_buckets(placed: DataFrame) -> DataFrame:
+    """Like `placed`, but only the `buckets` that have several blocks."""
+    large = F.filter("buckets", lambda bucket: bucket["blocks"] > 1)
+    return placed.withColumn("buckets", large).where(F.size("buckets") > 0)
+
+
 def _all_tiles(texts: DataFrame, placed: DataFrame) -> GroupedData:
     """Every block meets every block of its bucket."""
     return _tiles(texts, placed, _dealt("blocks"), F.expr("sequence(0, blocks - 1)"))
@@ -306,8 +374,8 @@ def _neighbour_tiles(texts: DataFrame, placed: DataFrame) -> GroupedData:
 def _stray_tiles(texts: DataFrame, unsettled: DataFrame) -> GroupedData:
     """The strays fill the first blocks, which meet all blocks. The others meet only those."""
     is_stray, first = F.col("is_stray"), F.col("stray_blocks")
-    block = F.when(is_stray, _dealt("stray_blocks")).otherwise(first + _dealt("blocks"))
-    met = F.when(is_stray, first + F.col("blocks")).otherwise(first)
+    block = F.when(is_stray, _dealt("stray_blocks")).otherwise(first + _dealt("main_blocks"))
+    met = F.when(is_stray, first + F.col("main_blocks")).otherwise(first)
     return _tiles(texts, unsettled, block, F.sequence(F.lit(0), met - 1))
 
 
@@ -317,24 +385,31 @@ def _dealt(blocks: str) -> Column:
 
 def _tiles(texts: DataFrame, placed: DataFrame, block: Column, others: Column) -> GroupedData:
     """In each of its buckets, send a text to the tiles of its `block` and each of the `others`."""
+    carried = ("doc_id", "text", "copies", "group", "bands")
     return (
         texts.join(placed, "doc_id")
-        .select("doc_id", "text", "copies", "bands", F.inline("buckets"))
+        .select(*carried, F.inline("buckets"))
         .withColumn("block", block)
         .withColumn("other", F.explode(others))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("doc_id", "text", "copies", "bands", "band", "bucket", "block", "low", "high")
+        .select(*carried, "band", "bucket", "block", "low", "high")
         .groupBy("bucket", "low", "high")
     )
 
 
+def _incidence(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams in order, and once per text that has one: its number and the text's."""
+    count = len(bounds) - 1
+    order = np.argsort(grams)
+    is_new = arrays.changes(grams[order])
+    entries = np.sort((np.cumsum(is_new) - 1) * count + arrays.owners(bounds)[order])
+    return grams[order[is_new]], *np.divmod(entries[arrays.changes(entries)], count)
+
+
 def _overlaps(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of distinct n-grams, and how many every two different texts share."""
     count = len(bounds) - 1
-    order = np.argsort(grams)
-    kinds = np.cumsum(arrays.changes(grams[order]))
-    entries = np.sort(kinds * count + arrays.owners(bounds)[order])
-    columns, texts = np.divmod(entries[arrays.changes(entries)], count)
+    _, columns, texts = _incidence(grams, bounds)
     sizes = np.bincount(texts, minlength=count)
     shared = np.bincount(columns)[columns] > 1
     columns, texts = np.cumsum(arrays.changes(columns[shared])) - 1, texts[shared]
