@@ -52,6 +52,36 @@ def test_notices_count_only_as_whole_lines_or_paragraphs(spark):
     ]
 
 
+def test_standard_headers_are_found_in_the_comments_of_source_files(spark):
+    headers = {
+        "Apache-2.0": """
+            # Copyright 2031 Nobody Ltd
+            #
+            # Licensed under the Apache License, Version 2.0 (the "License");
+            # you may not use this file except in compliance with the License.
+            # You may obtain a copy of the License at
+            #
+            #     http://www.apache.org/licenses/LICENSE-2.0
+        """,
+        "LGPL-2.1-or-later": """
+            /* Copyright (C) 1999 Someone
+             * This library is free software; you can redistribute it and/or
+             * modify it under the terms of the GNU Lesser General Public
+             * License as published by the Free Software Foundation; either
+             * version 2.1 of the License, or (at your option) any later version.
+             */
+        """,
+        "MPL-2.0": """
+            // This Source Code Form is subject to the terms of the Mozilla Public
+            // License, v. 2.0. If a copy of the MPL was not distributed with this
+            // file, You can obtain one at http://mozilla.org/MPL/2.0/.
+        """,
+    }
+    texts = dict(enumerate(f"{header}\n{prose(1, 20)}" for header in headers.values()))
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert [found[n]["licenses"] for n in texts] == [[name] for name in headers]
+
+
 def test_a_catalog_from_files_that_is_too_large_to_broadcast(spark, tmp_path, monkeypatch):
     known = {"Own-1.0": "Do as\nyou like.", "Twin": "do as you like", "Blank": "-"}
     for name, text in known.items():

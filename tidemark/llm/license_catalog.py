@@ -65,6 +65,23 @@ CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """,
 }
 
+# The paragraph that names the licence in the file headers that the long licences prescribe.
+_HEADERS = {
+    "Apache-2.0": """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
+""",
+    "MPL-2.0": """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+}
+_GNU_HEADER = """
+This {thing} is free software: you can redistribute it and/or modify it under the terms of the
+GNU {qualifier}General Public License as published by the Free Software Foundation, either
+version {number} of the License, or (at your option) any later version.
+"""
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # A one-sentence notice is a subject, a verb, a link and a licence's name.
@@ -102,9 +119,20 @@ def _names() -> dict[str, list[str]]:
     return names
 
 
+def _headers() -> list[tuple[str, str]]:
+    """The file headers, each with its licence."""
+    headers = [*_HEADERS.items()]
+    for family, (qualifier, versions) in _GNU.items():
+        for version, thing in product(versions, ("file", "library", "program")):
+            number = version.removesuffix(".0")
+            text = _GNU_HEADER.format(thing=thing, qualifier=qualifier, number=number)
+            headers.append((f"{family}-{version}-or-later", text))
+    return headers
+
+
 def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """The short licences with and without a title, and the usual notices of the common ones."""
-    entries = [(ALL_RIGHTS_RESERVED, "All rights reserved.")]
+    """The short licences with and without a title, and the common ones' headers and notices."""
+    entries = [(ALL_RIGHTS_RESERVED, "All rights reserved."), *_headers()]
     for identifier, text in TEXTS.items():
         titles = ("", f"{identifier} License", f"The {identifier} License ({identifier})")
         entries += [(identifier, f"{title}\n{text}") for title in titles]
