@@ -93,7 +93,7 @@ class JaccardJoin:
             )
 
     def membership(self, docs: DataFrame) -> DataFrame:
-        """The `doc_id` and `class_id` of `classes`, without the quadratic cost of counting links.
+        """The `doc_id` and `class_id` of `classes`, which is cheaper where near copies are loose.
 
         Each block first meets only its two neighbours, which connects a group of near copies in
         linear time. The strays that this leaves outside their bucket's largest class then meet
