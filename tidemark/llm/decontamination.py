@@ -104,9 +104,12 @@ class Decontaminator:
             items = stage(self._items(benchmark), scratch)
             seeds = stage(self._rare_seeds(texts, items, scratch), scratch)
             wanted = stage(self._seeded_passages(texts, seeds), scratch)
+            passages = texts.join(wanted, "doc_id").mapInArrow(
+                _cut, "doc_id long, item long, start long, passage array<long>"
+            )
+            # Staged, as two Python steps in one task would double an executor's Python workers.
             aligned = (
-                texts.join(wanted, "doc_id")
-                .mapInArrow(_cut, "doc_id long, item long, start long, passage array<long>")
+                stage(passages, scratch)
                 .join(items.select("item", "words"), "item")
                 .mapInArrow(_align_all, "doc_id long, item long, points long, start long, end long")
             )
