@@ -74,6 +74,33 @@ def test_a_leak_is_found_even_if_the_corpus_makes_its_ngrams_common(spark):
     assert by_id(matches).keys() == texts.keys()
 
 
+@pytest.mark.parametrize("copies", [1, 200])
+def test_edited_and_partial_leaks_match_alike_however_often_they_repeat(spark, copies):
+    # The leaks are made up for the test. Some copies share a passage at different offsets.
+    long_item = prose("long item", 59)
+    leaks = [
+        (1, reworded(4), (30 * MATCH + 10 * MISMATCH) / (40 * MATCH)),
+        (2, " ".join(long_item.split()[20:33]), 13 / 59),
+    ]
+    texts, expected = {}, {}
+    for item_id, leak, score in leaks:
+        for copy in range(copies):
+            doc_id, start = len(texts), 2 * copy
+            texts[doc_id] = f"{'before ' * start}{leak} after{copy % 3}"
+            expected[doc_id] = (item_id, pytest.approx(score), start, start + len(leak.split()))
+    items = benchmark(spark, [(1, ITEM), (2, long_item)])
+    found = by_id(Decontaminator().matches(documents(spark, texts), items))
+    assert {n: tuple(match.values()) for n, match in found.items()} == expected
+
+
+def test_a_passage_that_many_items_share_matches_each_of_them(spark):
+    shared = prose("shared", 13)
+    items = benchmark(spark, [(n, f"{shared} {prose(n, 46)}") for n in range(30)])
+    docs = documents(spark, {1: shared, 2: " ".join(shared.split()[:5])})
+    matches = Decontaminator().matches(docs, items).collect()
+    assert sorted((row.doc_id, row.item_id) for row in matches) == [(1, n) for n in range(30)]
+
+
 @pytest.mark.parametrize(("texts", "items"), [({}, [(1, ITEM)]), ({1: ITEM}, [])])
 def test_either_table_may_be_empty(spark, texts, items):
     found = Decontaminator().screen(documents(spark, texts), benchmark(spark, items))

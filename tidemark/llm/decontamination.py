@@ -1,19 +1,20 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-Short word n-grams that are rare in the corpus serve as seeds. They join documents to items, and
-the passage around the seeds is then aligned with the item by the Smith-Waterman algorithm.
+The items' short word n-grams serve as seeds. They join documents to items, and each distinct
+passage around the seeds is then aligned with the item by the Smith-Waterman algorithm.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays
-from tidemark.llm.frames import stage, texts_of
+from tidemark.llm.frames import salted_join, stage, texts_of
 from tidemark.storage import Folder, scratch_folder
 
 # Points for a word that agrees, one that was replaced, and one that was added or left out.
@@ -48,11 +49,9 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 class Decontaminator:
     """Compares documents with a benchmark of `item_id` and `text`.
 
-    Words are lower-cased runs of letters and digits. An n-gram of `seed_words` is common if it
-    would pair more than `common_share` of the documents with an item, and more than `common_floor`.
-    An item gives up its common n-grams, but never more than `max_dropped_share` of all it has: a
-    copy that keeps more than that is found however often the corpus repeats it. A document is
-    aligned with an item if they share `min_seeds` seeds, or all that the item has.
+    Words are lower-cased runs of letters and digits. Every n-gram of `seed_words` in an item is a
+    seed. A document is aligned with an item if they share `min_seeds` seeds, or all that the item
+    has. A match thus depends on these two alone, however often other texts repeat their words.
 
     An alignment's `score` is its share of the points of a verbatim copy. It is a match if it is
     worth `passage_words` verbatim words, or else `min_words` of them with a score of `min_score`.
@@ -65,9 +64,6 @@ class Decontaminator:
 
     seed_words: int = 3
     min_seeds: int = 2
-    common_share: float = 1e-4
-    common_floor: int = 20
-    max_dropped_share: float = 0.25
     min_score: float = 0.5
     min_words: int = 6
     passage_words: int = 13
@@ -102,26 +98,40 @@ class Decontaminator:
     def _matches(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
         with scratch_folder(texts.sparkSession) as scratch:
             items = stage(self._items(benchmark), scratch)
-            seeds = stage(self._rare_seeds(texts, items, scratch), scratch)
-            wanted = stage(self._seeded_passages(texts, seeds), scratch)
-            passages = texts.join(wanted, "doc_id").mapInArrow(
-                _cut, "doc_id long, item long, start long, passage array<long>"
+            wanted = stage(self._seeded_passages(texts, items, scratch), scratch)
+            cut = texts.join(wanted, "doc_id").mapInArrow(
+                _cut, "doc_id long, item long, offset long, passage array<long>, digest binary"
             )
             # Staged, as two Python steps in one task would double an executor's Python workers.
-            aligned = (
-                stage(passages, scratch)
-                .join(items.select("item", "words"), "item")
-                .mapInArrow(_align_all, "doc_id long, item long, points long, start long, end long")
-            )
-            points, score = F.col("points"), F.col("points") / (MATCH * F.size("words"))
+            passages = stage(cut, scratch)
+            verdicts = stage(self._verdicts(passages, items), scratch)
+            places = passages.select("doc_id", "offset", "digest")
             return stage(
-                aligned.where(points >= MATCH * self.min_words)
-                .join(items, "item")
-                .where((score >= self.min_score) | (points >= MATCH * self.passage_words))
-                .withColumn("score", score)
-                .selectExpr("doc_id", "item_id", "score", "start AS start_word", "end AS end_word")
+                salted_join(places, verdicts, "digest", ["doc_id"]).selectExpr(
+                    "doc_id",
+                    "item_id",
+                    "score",
+                    "offset + start AS start_word",
+                    "offset + end AS end_word",
+                )
             )
 
+    def _verdicts(self, passages: DataFrame, items: DataFrame) -> DataFrame:
+        """Per `digest` that is a match: `item_id`, `score`, `start` and `end` in the passage."""
+        aligned = (
+            passages.select("digest", "item", "passage")
+            .dropDuplicates(["digest"])
+            .join(items.select("item", "words"), "item")
+            .mapInArrow(_align_all, "digest binary, item long, points long, start long, end long")
+        )
+        points, score = F.col("points"), F.col("points") / (MATCH * F.size("words"))
+        return (
+            aligned.where(points >= MATCH * self.min_words)
+            .join(items, "item")
+            .where((score >= self.min_score) | (points >= MATCH * self.passage_words))
+            .select("digest", "item_id", score.alias("score"), "start", "end")
+        )
+
     def _items(self, benchmark: DataFrame) -> DataFrame:
         """Per distinct text: a key as `item`, its `item_id`, `words` and distinct `grams`."""
 
@@ -150,33 +160,15 @@ class Decontaminator:
             .withColumn("grams", F.array_distinct("grams"))
         )
 
-    def _rare_seeds(self, texts: DataFrame, items: DataFrame, scratch: Folder) -> DataFrame:
-        """The n-grams by which each item is sought, with its `length` and number of `seeds`."""
-        grams = stage(
-            items.select("item", F.size("words").alias("length"), F.explode("grams").alias("gram")),
-            scratch,
-        )
-        in_corpus = self._sightings(texts, grams).groupBy("gram").agg(F.count("*").alias("docs"))
-        in_items = grams.groupBy("gram").agg(F.count("*").alias("items"))
-        pairs = in_items.join(in_corpus, "gram").selectExpr("gram", "docs * items AS pairs")
-        of_item = Window.partitionBy("item")
-        commonest_first = of_item.orderBy(F.desc_nulls_last("pairs"), "gram")
-        limit = max(self.common_floor, self.common_share * texts.count())
-        is_rare = F.coalesce("pairs", F.lit(0)) <= limit
-        return (
-            grams.join(pairs, "gram", "left")
-            .withColumn("commoner", F.cume_dist().over(commonest_first))
-            .where(is_rare | (F.col("commoner") > self.max_dropped_share))
-            .select("gram", "item", "length", F.count("*").over(of_item).alias("seeds"))
-        )
-
-    def _seeded_passages(self, texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    def _seeded_passages(self, texts: DataFrame, items: DataFrame, scratch: Folder) -> DataFrame:
         """Per document with enough seeds of some items, the `passages` to align with them."""
+        seeds = stage(_seeds(items), scratch)
+        sightings = stage(self._sightings(texts, seeds), scratch)
         # Gaps cost points, which limits how far beyond its seeds an alignment can reach.
         reach = F.col("length") * (1 + MATCH // -GAP)
         return (
-            self._sightings(texts, seeds)
-            .join(seeds, "gram")
+            salted_join(sightings, seeds, "gram", ["doc_id"])
+            .select("doc_id", "first", "last", F.inline("holders"))
             .groupBy("doc_id", "item", "length", "seeds")
             .agg(
                 F.count("*").alias("found"),
@@ -215,6 +207,17 @@ class Decontaminator:
         return texts.mapInArrow(sight, "doc_id long, gram long, first long, last long")
 
 
+def _seeds(items: DataFrame) -> DataFrame:
+    """Per `gram` its `holders`: each `item` that has it, its `length` and number of `seeds`."""
+    holder = F.struct("item", F.size("words").alias("length"), F.size("grams").alias("seeds"))
+    return (
+        items.select(holder.alias("holder"), "grams")
+        .select("holder", F.explode("grams").alias("gram"))
+        .groupBy("gram")
+        .agg(F.collect_list("holder").alias("holders"))
+    )
+
+
 def _bitmap(grams: DataFrame) -> np.ndarray:
     """64-bit cells in which each `gram` has set the bit that its low bits name."""
     bits = min(_FILTER_BITS_PER_GRAM << grams.count().bit_length(), MAX_FILTER_BITS)
@@ -229,7 +232,7 @@ def _bitmap(grams: DataFrame) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per passage, with the hashes of its words."""
+    """One row per passage, with the hashes of its words and a `digest` of them and the item."""
     for batch in arrays.slices(batches):
         words = arrays.split_words(batch["text"], str.isalnum)
         rows = arrays.owners(batch["passages"].offsets.to_numpy())
@@ -238,13 +241,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(arrays.changes(np.cumsum(counts) // arrays.SLICE_BYTES))
         for part in np.split(np.arange(len(rows)), cuts[1:]):
             at = arrays.ranges(words.bounds[rows[part]] + starts[part], counts[part])
-            hashes = words.hashes[at].view(np.int64)
+            hashes, bounds = words.hashes[at].view(np.int64), arrays.bounds_of(counts[part])
+            digests = [
+                hashlib.sha256(item.tobytes() + passage.tobytes()).digest()
+                for item, passage in zip(items[part], np.split(hashes, bounds[1:-1]))
+            ]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows[part]),
                     "item": items[part],
-                    "start": starts[part],
-                    "passage": arrays.as_lists(hashes, arrays.bounds_of(counts[part])),
+                    "offset": starts[part],
+                    "passage": arrays.as_lists(hashes, bounds),
+                    "digest": pa.array(digests, pa.binary()),
                 }
             )
 
@@ -256,13 +264,12 @@ def _align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for item, passage in zip(batch["words"], batch["passage"])
         ]
         points, starts, ends = np.array(alignments, np.int64).reshape(-1, 3).T
-        offsets = batch["start"].to_numpy()
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                "digest": batch["digest"],
                 "item": batch["item"],
                 "points": points,
-                "start": offsets + starts,
-                "end": offsets + ends,
+                "start": starts,
+                "end": ends,
             }
         )
