@@ -3,6 +3,7 @@
 import hashlib
 import re
 import textwrap
+from pathlib import Path
 
 from tests.llm.support import by_id, documents, made_odd, prose, supplied, supplied_texts
 from tidemark.llm import license_scan, queries
@@ -38,6 +39,25 @@ def test_copies_of_a_licence_match_and_changed_ones_do_not(spark):
     assert [found[n]["licenses"] for n in texts] == [[name] if name else [] for _, name in cases]
 
 
+def test_the_entire_texts_of_long_licences_match_and_changed_ones_do_not(spark):
+    folder = Path(license_scan.__file__).with_name("licenses")
+    with_appendix = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only"]
+    others = ["CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "LGPL-3.0-only", "MPL-2.0"]
+    cases = []
+    for name in with_appendix + others:
+        text = (folder / f"{name}.txt").read_text("utf-8")
+        commented = textwrap.indent(f"Copyright 2031 Nobody Ltd\n\n{text.upper()}", "# ")
+        cases += [(text, name), (commented.replace("\n", "\r\n"), name)]
+        # The altered and the cut-off licence are made up for the test.
+        cases += [(text.replace(" not ", " ", 1), None), (text[: len(text) // 2], None)]
+        if name in with_appendix:
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            cases += [(terms, name), (terms + end, name)]
+    texts = dict(enumerate(text for text, _ in cases))
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert [found[n]["license"] for n in texts] == [name for _, name in cases]
+
+
 def test_notices_count_only_as_whole_lines_or_paragraphs(spark):
     texts = {
         1: f"{prose('long', 200_000)}\n# SPDX-License-Identifier: MPL-2.0\nAll rights reserved",

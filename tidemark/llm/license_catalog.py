@@ -1,12 +1,13 @@
 """Known licence texts and notices, as tables of `license` (an SPDX identifier) and `text`."""
 
+from importlib import resources
 from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The published wording of the short licences. `read_license_folder` adds any others.
+# The published wording of the short licences. The long ones are files in the `licenses` folder.
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -82,6 +83,9 @@ GNU {qualifier}General Public License as published by the Free Software Foundati
 version {number} of the License, or (at your option) any later version.
 """
 
+# What follows this line only says how to apply a licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # A one-sentence notice is a subject, a verb, a link and a licence's name.
@@ -130,9 +134,20 @@ def _headers() -> list[tuple[str, str]]:
     return headers
 
 
+def _long_texts() -> list[tuple[str, str]]:
+    """The long licences' texts, with and without what follows the terms, each with its licence."""
+    texts = []
+    for file in (resources.files(__package__) / "licenses").iterdir():
+        if file.name.endswith(".txt"):
+            identifier, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+            terms, end, _ = text.partition(_END_OF_TERMS)
+            texts += [(identifier, form) for form in {text, terms + end, terms}]
+    return texts
+
+
 def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """The short licences with and without a title, and the common ones' headers and notices."""
-    entries = [(ALL_RIGHTS_RESERVED, "All rights reserved."), *_headers()]
+    """The common licences' texts, headers and notices; short texts with and without a title."""
+    entries = [(ALL_RIGHTS_RESERVED, "All rights reserved."), *_headers(), *_long_texts()]
     for identifier, text in TEXTS.items():
         titles = ("", f"{identifier} License", f"The {identifier} License ({identifier})")
         entries += [(identifier, f"{title}\n{text}") for title in titles]
