@@ -52,9 +52,12 @@ def incremental_sync(
     stored one unless that is newer. Without a watermark it raises `MissingWatermark`; a failed
     count check is logged and undoes nothing.
     """
-    sync = orders.stored_sync(spark, data_dir, compact_every=1)
+    source, replica = orders.order_source(spark, data_dir), orders.new_plain_replica(spark)
+    stored = read_table(spark, data_dir, "lake_orders")
+    replica.table.overwrite(stored)
+    sync = Sync(source, replica, orders.stored_ledger(spark, data_dir))
     sync.incremental(validate=True, load_time=load_time)
-    return sync.sink.read()
+    return replica.read().select(*stored.columns)
 
 
 INCREMENTAL_SYNC_SQL = f"SELECT * EXCLUDE (fresh) FROM {sql.merged(sql.NEXT_WINDOW)}"
