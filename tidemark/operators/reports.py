amount_cube: count each customer inside one task

Symptom: amount_cube wrote and read 113 MB of shuffle for a 16 MB table.
Evidence: The exact distinct count sent each customer once per subtotal; that stage turned 450,362 rows into 3,044,432 and wrote 95 MB.
Fix: totals_cube partitions by customer before repeating rows, so only counts and sums move on. Customers too busy for one task, found by a second scan of one column and broadcast (under four ids per shuffle partition), stay spread out and keep the distinct count.
Effect: at 1 GB of input CPU 248 -> 229 s, shuffle 1.17 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 554 -> 235 MB; at 6 GB of input CPU 1390 -> 602 s, shuffle 5.03 -> 1.95 GB, spill 2.89 -> 1.60 GB, read 0.52 -> 0.63 GB, longest task 72 -> 24 s, peak JVM execution memory of a task 2416 -> 1175 MB; with hot keys, at 1 GB of input CPU 230 -> 192 s, shuffle 0.99 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.10 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 520 -> 235 MB.

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.numbers import total
+from tidemark.functions.numbers import sum_or_zero, total
 from tidemark.operators.keyed import join_on_keys
 
+_MAX_PARTITION_SHARE = 0.25
+
 
 def totals_by(rows: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
     """The `row_count` and exact `total_amount` of each group; one row if there are no groups."""
@@ -19,14 +21,71 @@ def totals_by(rows: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
 def totals_cube(rows: DataFrame, groups: Sequence[str], amount: str, member: str) -> DataFrame:
     """`totals_by` for every subset of `groups`, with the exact number of distinct `members`.
 
-    A cube repeats its input for each subset, so the rows are summed by member first.
+    A distinct count over a cube shuffles each member once for every subtotal that it is in, so it
+    is only used for the few members too busy for one task. The rows of any other member meet in
+    one task before they are repeated, and only counts and sums leave it. `member` is read twice.
     """
-    finest = totals_by(rows, [*groups, member], amount)
-    return finest.cube(*groups).agg(
-        F.sum("row_count").alias("row_count"),
-        F.count_distinct(member).alias("members"),
-        total("total_amount").alias("total_amount"),
+    rows = rows.withColumn("_member", F.col(member))
+    finest = totals_by(rows, [*groups, "_member"], amount)
+    row_count = F.sum("row_count").alias("row_count")
+    total_amount = total("total_amount").alias("total_amount")
+    if not groups:
+        return finest.cube().agg(row_count, F.count("_member").alias("members"), total_amount)
+
+    # Sorted by the last column, one copy serves a subset both with and without that column.
+    *leading, last = groups
+    keys = ["_subset", *leading]
+    copies = _repeat_per_subset(_gather_members(finest, _busy_members(rows), groups), leading)
+    by_last = Window.partitionBy("_member", "_salt", *keys).orderBy(last)
+    numbered = copies.withColumns(
+        {"_number": F.row_number().over(by_last), "_rank": F.rank().over(by_last)}
     )
+    # A member counts at its first row of each value of the last column, or at its first of all.
+    counted = numbered.groupBy(*keys, last, "_busy_member").agg(
+        row_count,
+        total_amount,
+        F.expr("count(_member) FILTER (WHERE _number = _rank) AS _with_last"),
+        F.expr("count(_member) FILTER (WHERE _number = 1) AS _without_last"),
+    )
+    has_last = F.grouping(last) == 0
+    gathered = F.when(has_last, sum_or_zero("_with_last")).otherwise(sum_or_zero("_without_last"))
+    members = (gathered + F.count_distinct("_busy_member")).alias("members")
+    subsets = counted.groupingSets([[*keys, last], keys], *keys, last)
+    return subsets.agg(row_count, members, total_amount).drop("_subset")
+
+
+def _busy_members(rows: DataFrame) -> DataFrame:
+    """Each `_member` that would take up too much of one shuffle partition, as `_busy_member`.
+
+    There can only be a few for each partition, however many rows and members there are.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.where("_member IS NOT NULL").groupBy("_member").count()
+    most = sizes.agg(F.sum("count") / partitions * _MAX_PARTITION_SHARE).scalar()
+    return sizes.where(F.col("count") > most).selectExpr("_member AS _busy_member")
+
+
+def _gather_members(rows: DataFrame, busy: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Partition rows by `_member`, except that those of busy and null members spread by `_salt`.
+
+    A busy member moves from `_member`, which becomes null, to `_busy_member`.
+    """
+    marked = rows.join(F.broadcast(busy), F.expr("_member = _busy_member"), "left")
+    marked = marked.withColumn("_member", F.when(F.isnull("_busy_member"), F.col("_member")))
+    salted = marked.withColumn("_salt", F.when(F.isnull("_member"), F.hash(*groups)))
+    return salted.repartition("_member", "_salt")
+
+
+def _repeat_per_subset(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row once for every `_subset` of `columns`, with null in those that it leaves out.
+
+    Spark remembers how rows are partitioned across an explode, but not across a cube.
+    """
+    copies = rows.withColumn("_subset", F.explode(F.lit(list(range(2 ** len(columns))))))
+    for place, column in enumerate(columns):
+        is_kept = F.getbit("_subset", F.lit(place)) == 1
+        copies = copies.withColumn(column, F.when(is_kept, F.col(column)))
+    return copies
 
 
 def top_members(rows: DataFrame, group: str, member: str, amount: str, count: int) -> DataFrame:
